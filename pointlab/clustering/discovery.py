@@ -5,16 +5,17 @@ after the discard, compression and retained sets of Bradley, Fayyad and Reina (K
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.clustering.assignment import assign
+from pointlab.clustering.assignment import assign, by_label
 from pointlab.clustering.model import MAX_CLUSTERS, Cluster
 from pointlab.clustering.moments import MOMENTS, mean_position, merge_moments, moment_aggregates, standard_deviations
 from pointlab.functions.grid import CELL, degree_cell
 from pointlab.operators.regions import REGION, with_region
-from pointlab.workspace import checkpointed, collect_at_most, small_frame
+from pointlab.workspace import checkpointed, collect_at_most
 
 
 def discover_clusters(
@@ -27,8 +28,8 @@ def discover_clusters(
 ) -> DataFrame:
     """One row per group of points, with its `kind`, moments, centre and spread. `n` adds up to the input.
 
-    - `core`: touching cells that each hold `core_share` of all points, plus every other cell whose
-      mean lies within `max_score` standard deviations of them.
+    - `core`: touching cells that each hold `core_share` of all points, plus every other cell or
+      group of touching cells whose mean lies within `max_score` standard deviations of them.
     - `grown`: touching cells among the rest that together hold at least `min_points`.
     - `outlier`: the smaller groups that remain.
 
@@ -38,25 +39,31 @@ def discover_clusters(
     n_points = cells.agg(F.sum("n")).first()[0] or 0
     is_core = F.col("n") >= max(min_points, math.ceil(core_share * n_points))
     cores = checkpointed(merge_moments(with_region(cells.where(is_core)), REGION))
+    absorb = _absorber(cores, max_score)
 
-    rest = checkpointed(_with_absorbing_core(cells.where(~is_core), cores, max_score))
-    absorbed = rest.where("region_x IS NOT NULL").select(*REGION, *MOMENTS)
-    leftover = with_region(rest.where("region_x IS NULL").drop(*REGION))
+    rest = checkpointed(absorb(cells.where(~is_core).withColumnsRenamed(dict(zip(CELL, REGION)))))
+    unabsorbed = rest.where("NOT is_core").drop("is_core").withColumnsRenamed(dict(zip(REGION, CELL)))
+    # The thin fringe around a core is far from it cell by cell, but close to it as a whole.
+    leftover = absorb(merge_moments(with_region(unabsorbed), REGION))
 
-    leftover_kind = F.when(F.col("n") >= min_points, "grown").otherwise("outlier")
-    groups = merge_moments(cores.unionByName(absorbed), REGION).withColumn("kind", F.lit("core"))
-    groups = groups.unionByName(merge_moments(leftover, REGION).withColumn("kind", leftover_kind))
-    return groups.select(*REGION, "kind", *MOMENTS, *mean_position(), *standard_deviations())
+    parts = cores.withColumn("is_core", F.lit(True)).unionByName(rest.where("is_core")).unionByName(leftover)
+    kind = F.when(F.col("is_core"), "core").when(F.col("n") >= min_points, "grown").otherwise("outlier")
+    groups = merge_moments(parts, [*REGION, "is_core"])
+    return groups.select(*REGION, kind.alias("kind"), *MOMENTS, *mean_position(), *standard_deviations())
 
 
-def _with_absorbing_core(cells: DataFrame, cores: DataFrame, max_score: float) -> DataFrame:
-    """Add the region of the core that absorbs each cell, or nulls if none is close enough."""
+def _absorber(cores: DataFrame, max_score: float) -> Callable[[DataFrame], DataFrame]:
+    """A step that renames each group after the core that its mean is close to, if any, and sets `is_core`."""
     rows = sorted(collect_at_most(cores.select(*REGION, *MOMENTS), MAX_CLUSTERS, "core clusters"))
-    if not rows:
-        return cells.withColumns(dict.fromkeys(REGION, F.lit(None).cast("int")))
     centres = [Cluster(label, *(row[name] for name in MOMENTS)).centre for label, row in enumerate(rows)]
-    names = [(label, row.region_x, row.region_y) for label, row in enumerate(rows)]
-    regions = small_frame(cells.sparkSession, names, "label INT, region_x INT, region_y INT")
-    scored = assign(cells.select("*", *mean_position()), centres)
-    close = scored.select(*CELL, *MOMENTS, F.when(F.col("score") <= max_score, F.col("label")).alias("label"))
-    return close.join(F.broadcast(regions), "label", "left").drop("label")
+
+    def absorb(groups: DataFrame) -> DataFrame:
+        if not centres:
+            return groups.withColumn("is_core", F.lit(False))
+        is_close = F.col("score") <= max_score
+        of_core = {name: by_label({label: row[name] for label, row in enumerate(rows)}) for name in REGION}
+        renamed = [F.when(is_close, of_core[name].cast("int")).otherwise(F.col(name)).alias(name) for name in REGION]
+        scored = assign(groups.select("*", *mean_position()), centres)
+        return scored.select(*renamed, *MOMENTS, is_close.alias("is_core"))
+
+    return absorb

@@ -3,18 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+SECONDS_PER_HOUR = 3600
 
 
-def epoch_micros(timestamp: Column | str) -> Column:
-    """Microseconds since the start of 1970."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), timestamp)
+def seconds_between(start: str, end: str) -> Column:
+    """The exact seconds from one timestamp to another. `timestampdiff` would see the zone's clock changes."""
+    return F.expr(f"CAST({end} - {start} AS DECIMAL(19, 6))")
 
 
-def as_instant(timestamp: Column | str) -> Column:
-    """The same moment as a zoned timestamp, which is the type that watermarks need."""
-    return F.timestamp_micros(epoch_micros(timestamp))
+def epoch_second(timestamp: str) -> Column:
+    """The whole seconds since the start of 1970."""
+    return F.floor(seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", timestamp)).cast("bigint")
 
 
 def calendar_day(timestamp: str) -> Column:

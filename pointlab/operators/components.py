@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node without neighbours needs an edge to itself.
     """
     by_tile = edges.select("tile", "src", "dst").groupBy("tile")
-    pieces = by_tile.applyInArrow(_solve_tile, "node BIGINT, piece BIGINT")
+    pieces = by_tile.applyInArrow(_solve_tile, "node BIGINT, piece BIGINT").repartition("node").distinct()
     # A node has one row for each tile that it touches, and its edges only reach adjoining tiles.
     pieces = checkpointed(pieces.withColumn("lowest", F.min("piece").over(Window.partitionBy("node"))))
     labels = pieces.where("piece = lowest").select("node", "piece")

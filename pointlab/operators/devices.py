@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.geo import MILES_PER_KM, haversine, position
 from pointlab.functions.grid import CELL, degree_cell
-from pointlab.functions.times import MICROS_PER_HOUR, calendar_day, epoch_micros
+from pointlab.functions.times import SECONDS_PER_HOUR, calendar_day, seconds_between
 from pointlab.operators.ordering import with_previous
 from pointlab.operators.proximity import distance_from_group_mean
 from pointlab.workspace import checkpointed
@@ -72,7 +72,7 @@ def daily_travel(fixes: DataFrame, *, min_jump_km: float = 1.0, max_km_per_hour:
     steps = with_previous(track, ["device_id", "report_day"], TRACK_ORDER).withColumns(
         {
             "km": haversine(position("previous."), position()),
-            "hours": (epoch_micros("reported_at") - epoch_micros("previous.reported_at")) / MICROS_PER_HOUR,
+            "hours": seconds_between("previous.reported_at", "reported_at").cast("double") / SECONDS_PER_HOUR,
         }
     )
     km = F.col("km")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointlab.sources import files
-from pointlab.workspace import cached, collect_at_most, small_frame
+from pointlab.workspace import collect_at_most, small_frame
 
 MARKER = "_COMPLETE"
 MAX_PARTITIONS_PER_LOAD = 100_000
@@ -56,10 +56,12 @@ class _VersionedTable:
 class AppendTable(_VersionedTable):
     """A table that is the sum of its loads."""
 
-    def append(self, load_id: str, rows: DataFrame) -> None:
-        """Add the rows of a load, unless that load is already in the table."""
-        if load_id not in self._folders:
-            self._write(load_id, rows)
+    def append(self, load_id: str, rows: DataFrame) -> bool:
+        """Add the rows of a load unless that load is already in the table, and tell whether it was new."""
+        if load_id in self._folders:
+            return False
+        self._write(load_id, rows)
+        return True
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The rows of all complete loads, or of the named ones."""
@@ -79,16 +81,8 @@ class UpsertTable(_VersionedTable):
         """The table as the last complete load left it."""
         return self._read(self._current.values())
 
-    def upsert(self, load_id: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, replacing stored ones that have the same keys."""
-        with cached(changes):
-            self._rewrite(load_id, changes, lambda old: old.join(changes, [*keys], "anti").unionByName(changes))
-
     def merge(self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold rows in: `combine` reduces the stored and the new rows together to one row per key."""
-        self._rewrite(load_id, changes, lambda old: combine(old.unionByName(changes)))
-
-    def _rewrite(self, load_id: str, changes: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert a load, once: `combine` reduces the stored and the new rows together to one row per key."""
         if load_id in self._folders:
             return
         affected = self.read()
@@ -96,7 +90,7 @@ class UpsertTable(_VersionedTable):
             values = changes.select(self.partition_by).distinct()
             touched = collect_at_most(values, MAX_PARTITIONS_PER_LOAD, "partitions in one load")
             affected = affected.where(F.col(self.partition_by).isin([row[0] for row in touched]))
-        self._make_current(self._write(load_id, update(affected)))
+        self._make_current(self._write(load_id, combine(affected.unionByName(changes))))
 
     def _make_current(self, folder: str) -> None:
         if self.partition_by:

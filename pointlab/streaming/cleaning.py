@@ -54,4 +54,6 @@ class ReportDeduplication(StreamJob):
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(f"batch-{batch_id}", batch)
+        if not self.table.append(f"batch-{batch_id}", batch):
+            # Spark saves a batch's state while its rows are read, so a repeated batch must still be read.
+            batch.write.format("noop").mode("append").save()

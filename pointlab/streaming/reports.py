@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.functions.geo import has_reception, on_globe
-from pointlab.functions.times import MICROS_PER_HOUR, as_instant, epoch_micros
+from pointlab.functions.times import epoch_second
 
 EVENT_TIME = "event_time"
 
@@ -18,8 +18,7 @@ def only_fixes(reports: DataFrame) -> DataFrame:
 
 def is_timely(hours: int) -> Column:
     """Whether the handset's clock is set, and within `hours` of the arrival time either way."""
-    offset = F.abs(epoch_micros("received_at") - epoch_micros("reported_at"))
-    return F.coalesce(offset <= hours * MICROS_PER_HOUR, F.lit(False))
+    return F.expr(f"coalesce(abs(received_at - reported_at) <= INTERVAL {hours} HOURS, false)")
 
 
 def timely_with_watermark(fixes: DataFrame, hours: int) -> DataFrame:
@@ -28,7 +27,7 @@ def timely_with_watermark(fixes: DataFrame, hours: int) -> DataFrame:
     One clock may be `hours` ahead and the next as far behind, so the watermark trails by twice
     that. Wrong clocks are filtered out first, and cannot move it.
     """
-    timely = fixes.where(is_timely(hours)).withColumn(EVENT_TIME, as_instant("reported_at"))
+    timely = fixes.where(is_timely(hours)).withColumn(EVENT_TIME, F.timestamp_seconds(epoch_second("reported_at")))
     return timely.withWatermark(EVENT_TIME, f"{2 * hours} hours 1 second")
 
 

@@ -1,10 +1,12 @@
 """Sessions of device activity on the live feed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pointlab.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros
+from pointlab.functions.times import SECONDS_PER_HOUR, epoch_second
 from pointlab.operators.devices import trackable
 from pointlab.sources.stored import AppendTable
 from pointlab.streaming.feeds import StreamJob
@@ -27,7 +29,7 @@ class DeviceSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, *, gap_minutes: int = 30, hours: int = 24):
         super().__init__(spark, path)
-        self.gap = gap_minutes * MICROS_PER_MINUTE
+        self.gap_seconds = 60 * gap_minutes
         self.hours = hours
         self.table = AppendTable(spark, f"{self.path}/sessions", self.SCHEMA, partition_by="is_open")
 
@@ -57,18 +59,18 @@ class DeviceSessions(StreamJob):
         )
         # Fixes in the same gap-long slot always share a session. Uniting them first leaves a device
         # with at most one row per slot, however many handsets share its id.
-        slots = _unite(singles.withColumn("part", F.floor(epoch_micros("first_at") / self.gap)))
+        slots = _unite(singles.withColumn("part", F.floor(epoch_second("first_at") / self.gap_seconds)))
         with cached(_unite(self._number_sessions(slots.unionByName(self.open_sessions())))) as sessions:
-            newest = sessions.agg(F.max(epoch_micros("last_at"))).first()[0] or 0
-            oldest_possible_fix = newest - 2 * self.hours * MICROS_PER_HOUR
-            is_open = epoch_micros("last_at") >= oldest_possible_fix - self.gap
+            newest = sessions.agg(F.max(epoch_second("last_at"))).first()[0] or 0
+            oldest_possible_fix = newest - 2 * self.hours * SECONDS_PER_HOUR
+            is_open = epoch_second("last_at") >= oldest_possible_fix - self.gap_seconds
             self.table.append(f"batch-{batch_id}", sessions.withColumn("is_open", is_open))
 
     def _number_sessions(self, spans: DataFrame) -> DataFrame:
         """Add `part`, which goes up wherever a span starts more than the gap after all earlier ones end."""
         in_order = Window.partitionBy("device_id").orderBy("first_at", "last_at")
-        ended = F.max(epoch_micros("last_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("is_start", epoch_micros("first_at") - ended > self.gap)
+        ended = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = spans.withColumn("is_start", F.col("first_at") - ended > timedelta(seconds=self.gap_seconds))
         return marked.withColumn("part", F.count_if("is_start").over(in_order))
 
 
