@@ -1,46 +1,37 @@
 """Labelling points with their nearest cluster: exact, inside the JVM and without a shuffle."""
 
-import json
-import math
 from collections.abc import Sequence
 from functools import lru_cache
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.clustering.model import Centre
+from pointlab.clustering.contenders import with_contenders
+from pointlab.clustering.model import CENTRES_TYPE, Centre
 from pointlab.functions.geo import position
 from pointlab.functions.metrics import Metric, mahalanobis, mahalanobis_squared, planar_squared
-
-CENTRES_TYPE = "ARRAY<STRUCT<label INT, longitude DOUBLE, latitude DOUBLE, var_lon DOUBLE, var_lat DOUBLE>>"
+from pointlab.functions.planning import computed_once, json_literal
 
 # Up to this many clusters are written out one by one, which Spark compiles to straight-line code.
 MAX_UNROLLED = 16
-MAX_GRID_SIDE = 256
-MAX_CONTENDERS = 1_000_000
 
-_METRICS_WITH_BOUNDS = (planar_squared, mahalanobis_squared, mahalanobis)
-_VARIANCES = {"longitude": "var_lon", "latitude": "var_lat"}
+_METRICS_WITH_CONTENDERS = (planar_squared, mahalanobis_squared, mahalanobis)
 
 
 def assign(points: DataFrame, centres: Sequence[Centre], metric: Metric = mahalanobis) -> DataFrame:
     """Add the `label` of the cluster with the lowest `score`. The lowest label wins a tie."""
     centres = sorted(centres)
-    if len(centres) > MAX_UNROLLED and metric in _METRICS_WITH_BOUNDS:
-        return assign_among(_with_contenders(points, centres, scaled=metric is not planar_squared), metric)
+    if len(centres) > MAX_UNROLLED and metric in _METRICS_WITH_CONTENDERS:
+        return assign_among(with_contenders(points, centres, scaled=metric is not planar_squared), metric)
     return assign_among(points.withColumn("centres", _literal(centres)), metric, len(centres))
 
 
 def assign_among(points: DataFrame, metric: Metric, max_centres: int | None = None) -> DataFrame:
     """As `assign`, for rows that each carry their own array of `centres` in label order."""
-    scored = points.withColumn("_scores", _scores(metric, max_centres))
-    best = scored.withColumn("score", F.array_min("_scores"))
-    label = F.expr("get(centres, int(array_position(_scores, score)) - 1).label")
-    # The generator keeps a later filter or join on the label from computing all scores again.
     kept = [name for name in points.columns if name not in ("centres", "label", "score")]
-    return best.select(*kept, F.inline(F.array(F.struct(label.alias("label"), "score"))))
+    scored = points.withColumn("_scores", _scores(metric, max_centres)).selectExpr("*", "array_min(_scores) AS _best")
+    label = F.expr("get(centres, int(array_position(_scores, _best)) - 1).label")
+    return scored.select(*kept, computed_once({"label": label, "score": F.col("_best")}))
 
 
 def rank_clusters(points: DataFrame, centres: Sequence[Centre], metric: Metric = mahalanobis) -> DataFrame:
@@ -57,11 +48,6 @@ def by_label(values: dict[int, float]) -> Column:
     return F.get(json_literal(table, "ARRAY<DOUBLE>"), F.col("label") - min(values))
 
 
-def json_literal(value: list, data_type: str) -> Column:
-    """A nested constant. Spark folds it while planning, and it reaches the JVM in a single call."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 @lru_cache(maxsize=64)
 def _scores(metric: Metric, max_centres: int | None) -> Column:
     """A point's score against each of its `centres`. Loops reuse the expression with new centres."""
@@ -74,55 +60,3 @@ def _scores(metric: Metric, max_centres: int | None) -> Column:
 
 def _literal(centres: Sequence[Centre]) -> Column:
     return json_literal([centre._asdict() for centre in centres], CENTRES_TYPE)
-
-
-def _with_contenders(points: DataFrame, centres: Sequence[Centre], *, scaled: bool) -> DataFrame:
-    """Give each point, as `centres`, only the clusters that can win somewhere in its grid cell.
-
-    The grid lies over the model, with a rim of cells that reach to infinity. It depends on the
-    model alone, and is made coarser until it is small enough to broadcast.
-    """
-    columns = dict(zip(Centre._fields, map(np.array, zip(*centres)), strict=True))
-    spreads = {axis: columns[name] if scaled else 1.0 for axis, name in _VARIANCES.items()}
-    side = min(3 * math.isqrt(len(centres)), MAX_GRID_SIDE)
-    while True:
-        across, up = (_GridAxis(columns[axis], spreads[axis], side) for axis in _VARIANCES)
-        counts, members = _contenders(across, up)
-        if len(members) <= MAX_CONTENDERS or side == 1:
-            break
-        side //= 2
-    structs = pa.StructArray.from_arrays([pa.array(values[members]) for values in columns.values()], Centre._fields)
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    grid = pa.table({"_cell": np.arange(len(counts)), "centres": pa.ListArray.from_arrays(offsets, structs)})
-    contenders = points.sparkSession.createDataFrame(grid, f"_cell BIGINT, centres {CENTRES_TYPE}")
-    cell = across.cell_of("longitude") * (side + 2) + up.cell_of("latitude")
-    return points.withColumn("_cell", cell).join(F.broadcast(contenders), "_cell", "left").drop("_cell")
-
-
-class _GridAxis:
-    """One axis of the grid, with the least and greatest term that each cluster can score in each cell."""
-
-    def __init__(self, means: np.ndarray, variances: np.ndarray | float, side: int):
-        margin = max(float(np.ptp(means)), 1e-3) / 10
-        self.side = side
-        self.start = float(means.min()) - margin
-        self.step = (float(np.ptp(means)) + 2 * margin) / side
-        edges = np.concatenate([[-np.inf], self.start + self.step * np.arange(side + 1), [np.inf]])
-        # Cells overlap a little, so that rounding cannot place a point outside its own.
-        low, high = edges[:-1, None] - 1e-6 * self.step, edges[1:, None] + 1e-6 * self.step
-        self.least = (np.clip(means, low, high) - means) ** 2 / variances
-        self.greatest = np.maximum(means - low, high - means) ** 2 / variances
-
-    def cell_of(self, coordinate: str) -> Column:
-        inner = f"floor(({coordinate} - ({self.start!r}D)) / {self.step!r}D)"
-        return F.expr(f"least(greatest({inner}, -1), {self.side}) + 1")
-
-
-def _contenders(across: _GridAxis, up: _GridAxis) -> tuple[np.ndarray, np.ndarray]:
-    """Per cell, how many clusters and which score at their best no worse than another at its worst."""
-    counts, members = [], []
-    for least, greatest in zip(across.least, across.greatest, strict=True):
-        can_win = least + up.least <= (greatest + up.greatest).min(axis=1, keepdims=True) * (1 + 1e-9)
-        counts.append(can_win.sum(axis=1))
-        members.append(can_win.nonzero()[1])
-    return np.concatenate(counts), np.concatenate(members)

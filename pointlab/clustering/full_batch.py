@@ -7,12 +7,12 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.clustering.assignment import assign
 from pointlab.clustering.model import SETTLED_DEGREES, Centre, has_settled
-from pointlab.functions.geo import cartesian, haversine, position
+from pointlab.functions.geo import Position, cartesian, position
 from pointlab.functions.metrics import Metric, planar_squared
 from pointlab.workspace import cached, small_frame
 
@@ -56,8 +56,11 @@ def refine_in_plane(
 def refine_on_sphere(
     points: DataFrame, centres: Sequence[Centre], *, threshold: float = SETTLED_DEGREES, max_passes: int = MAX_PASSES
 ) -> Refinement:
-    """Move each centre to the direction of its points' summed unit vectors, which is right at the
-    poles and across the 180th meridian, until none moves `threshold` degrees of arc."""
+    """Move each centre toward its points on the sphere until none moves `threshold` degrees of arc.
+
+    A centre is the direction of its points' summed unit vectors, which is right at the poles and
+    across the 180th meridian.
+    """
 
     def to_direction(centre: Centre, total: Row) -> Centre:
         if math.hypot(total.x, total.y, total.z) <= CANCELLED_LENGTH * total.n:
@@ -70,9 +73,9 @@ def refine_on_sphere(
         chord = 2 * math.sin(math.radians(threshold) / 2)
         return all(math.dist(_unit_vector(old), _unit_vector(new)) < chord for old, new in zip(before, after))
 
-    vectors = points.select("longitude", "latitude").withColumns(cartesian(position(), radius=1.0))
+    vectors = points.select(*(value.alias(axis) for axis, value in cartesian(position(), radius=1.0).items()))
     start = [Centre(centre.label, _wrapped(centre.longitude), centre.latitude) for centre in centres]
-    return _refine(vectors, start, haversine, to_direction, settled, max_passes)
+    return _refine(vectors, start, _chord_squared, to_direction, settled, max_passes)
 
 
 def _refine(
@@ -96,6 +99,12 @@ def _refine(
     return state
 
 
+def _chord_squared(_: Position, centre: Centre) -> Column:
+    """Ranks centres as great-circle distance does, from the row's unit vector and without its trigonometry."""
+    gaps = [F.col(axis) - value for axis, value in cartesian(centre, radius=1.0).items()]
+    return sum(gap * gap for gap in gaps)
+
+
 def _wrapped(longitude: float) -> float:
     """The same meridian, named by a longitude above -180 and up to 180."""
     return longitude if -180 < longitude <= 180 else 180 - (180 - longitude) % 360

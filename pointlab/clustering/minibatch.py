@@ -10,15 +10,17 @@ is one Spark aggregation, shared by all fits that run together; only moments lea
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointlab.clustering.assignment import CENTRES_TYPE, assign_among
+from pointlab.clustering.assignment import assign_among
 from pointlab.clustering.model import (
+    CENTRES_TYPE,
     MOMENTS_SCHEMA,
     SETTLED_DEGREES,
     Cluster,
@@ -27,20 +29,21 @@ from pointlab.clustering.model import (
     centres_of,
     has_settled,
 )
-from pointlab.clustering.moments import moment_aggregates
+from pointlab.clustering.moments import cluster_moments
 from pointlab.functions.geo import Position
-from pointlab.functions.metrics import great_circle_squared, mahalanobis_squared
+from pointlab.functions.metrics import Metric, great_circle_squared, mahalanobis_squared
+from pointlab.functions.planning import json_literal
 from pointlab.operators.sampling import DEFAULT_SEED, DEFAULT_STRIDE, DEFAULT_TAKE, seeded_sample, stride_batches
-from pointlab.workspace import cached, small_frame
+from pointlab.workspace import cached, session_setting, small_frame
 
 METRICS = {"mahalanobis": mahalanobis_squared, "great_circle": great_circle_squared}
 SEED_MOMENTS = ("wide", "exact")
 RESULT_SCHEMA = "label INT, n BIGINT, longitude DOUBLE, latitude DOUBLE, n_steps INT, converged BOOLEAN"
 
 # Most fits end early, so batches are laid out for this many steps first, and then for ever more.
-FIRST_HORIZON = 20
+FIRST_HORIZON = 50
 HORIZON_GROWTH = 8
-SCORES_PER_TASK = 200_000
+ASSIGNMENTS_PER_TASK = 200_000
 
 
 class TooFewPoints(ValueError):
@@ -82,21 +85,24 @@ class FitSettings:
 
 @dataclass
 class Fit:
-    """One fit, finished or not. `states[i]` is the model after i steps."""
+    """One fit, finished or not. `states[i]` is the model after i steps.
+
+    Where the points have a `set_no` column, a fit sees only those with its own number.
+    """
 
     settings: FitSettings
     n_points: int
     states: list[Model]
-    point_set: str = ""
+    set_no: int = 0
     out_of_points: bool = False
 
     @classmethod
-    def start(cls, settings: FitSettings, n_points: int, sample: Sequence[Position], point_set: str = "") -> "Fit":
+    def start(cls, settings: FitSettings, n_points: int, sample: Sequence[Position], set_no: int = 0) -> "Fit":
         """A fit whose cluster j is made of the sampled points 2j and 2j + 1."""
         if len(sample) < settings.sample_size:
             raise TooFewPoints(f"{settings.k} clusters need {settings.sample_size} points; found {len(sample)}.")
         model = tuple(_pair_cluster(j, sample[2 * j], sample[2 * j + 1], settings) for j in range(settings.k))
-        return cls(settings, n_points, [model], point_set)
+        return cls(settings, n_points, [model], set_no)
 
     @property
     def model(self) -> Model:
@@ -176,37 +182,34 @@ def draw_samples(points: DataFrame, variants: Sequence[FitSettings]) -> dict[int
     return samples
 
 
-def run_fits(
-    points: DataFrame,
-    fits: Sequence[Fit],
-    *,
-    by_set: bool = False,
-    after_step: Callable[[Fit], None] = lambda _: None,
-) -> None:
-    """Step fits that share a schedule and a metric until all have stopped.
-
-    With `by_set`, each fit sees only the points of its `point_set`; otherwise all see every point.
-    """
+def run_fits(points: DataFrame, fits: Sequence[Fit], *, after_step: Callable[[Fit], None] = lambda _: None) -> None:
+    """Step fits that share a schedule and a metric until all have stopped."""
     running = [each for each in fits if each.running]
-    if not running:
-        return
-    settings = running[0].settings
     if len({(each.n_steps, each.settings.take, each.settings.stride, each.settings.metric) for each in running}) > 1:
         raise ValueError("Fits that run together must be at the same step and share schedule and metric.")
-    point_set = F.col("point_set") if by_set else F.lit(running[0].point_set)
-    points = points.select(point_set.alias("point_set"), "file_name", "point_id", *Position._fields)
-
-    horizon = FIRST_HORIZON
     while running:
-        if running[0].n_steps < horizon:
-            with cached(_lay_out_batches(points, settings, range(running[0].n_steps, horizon))) as batches:
-                sizes = dict(batches.groupBy("batch").count().collect())
-                while running and (step := running[0].n_steps) < horizon:
-                    _step(batches.where(f"batch = {step}"), sizes.get(step, 0), running)
-                    for each in running:
-                        after_step(each)
-                    running = [each for each in running if each.running]
-        horizon *= HORIZON_GROWTH
+        first_step = running[0].n_steps
+        steps = range(first_step, max(FIRST_HORIZON, HORIZON_GROWTH * first_step))
+        with _batches(points, running[0].settings, steps) as (batches, sizes):
+            while running and (step := running[0].n_steps) in steps:
+                _step(batches.where(f"batch = {step}"), sizes.get(step, 0), running)
+                for each in running:
+                    after_step(each)
+                running = [each for each in running if each.running]
+
+
+def assign_to_fits(points: DataFrame, fits: Sequence[Fit], metric: Metric) -> DataFrame:
+    """Each point once for every fit that sees it, with that fit's index as `fit_no`, a `label` and a `score`.
+
+    The models are one array constant, so all steps of a loop share their compiled code.
+    """
+    by_set = [[] for _ in range(max(each.set_no for each in fits) + 1)]
+    for number, each in enumerate(fits):
+        centres = [centre._asdict() for centre in centres_of(each.model)]
+        by_set[each.set_no].append({"fit_no": number, "centres": centres})
+    models = json_literal(by_set, f"ARRAY<ARRAY<STRUCT<fit_no INT, centres {CENTRES_TYPE}>>>")
+    paired = _with_set_no(points).select(*Position._fields, F.inline(F.get(models, "set_no")))
+    return assign_among(paired, metric, max(each.settings.k for each in fits))
 
 
 def _pair_cluster(label: int, first: Position, second: Position, settings: FitSettings) -> Cluster:
@@ -218,26 +221,33 @@ def _pair_cluster(label: int, first: Position, second: Position, settings: FitSe
     return Cluster(label, 2, *sums, *squares)
 
 
-def _lay_out_batches(points: DataFrame, settings: FitSettings, steps: range) -> DataFrame:
-    """The batches of some steps, sorted so that a step's filter skips the other steps' cached blocks."""
-    batches = stride_batches(
-        points, take=settings.take, stride=settings.stride, files=["point_set", "file_name"], n_batches=steps.stop
+def _with_set_no(points: DataFrame) -> DataFrame:
+    return points if "set_no" in points.columns else points.withColumn("set_no", F.lit(0))
+
+
+@contextmanager
+def _batches(points: DataFrame, settings: FitSettings, steps: range) -> Iterator[tuple[DataFrame, dict[int, int]]]:
+    """The cached batches of some steps, and their sizes. Sorted, so that a step skips the others' blocks."""
+    n_batches = min(steps.stop, settings.max_steps or steps.stop)
+    narrow = _with_set_no(points).select("set_no", "file_name", "point_id", *Position._fields)
+    schedule = stride_batches(
+        narrow, take=settings.take, stride=settings.stride, files=["set_no", "file_name"], n_batches=n_batches
     )
-    ahead = batches.where(f"batch >= {steps.start}").select("batch", "point_set", *Position._fields)
-    return ahead.sortWithinPartitions("batch")
+    ahead = schedule.where(f"batch >= {steps.start}").select("batch", "set_no", *Position._fields)
+    # Spark drops all but the head of each file before the shuffle, if heads are no longer than this setting.
+    head_setting = "spark.sql.optimizer.windowGroupLimitThreshold", min(settings.stride * n_batches, 2**31 - 1)
+    with session_setting(points.sparkSession, *head_setting), cached(ahead.sortWithinPartitions("batch")) as batches:
+        yield batches, dict(batches.groupBy("batch").count().collect())
 
 
 def _step(batch: DataFrame, n_rows: int, fits: Sequence[Fit]) -> None:
-    """Advance every fit by one batch. Models go in as data, so all steps share their compiled code."""
+    """Advance every fit by one batch, with no more tasks than the batch is worth."""
     gains = defaultdict(list)
     if n_rows:
-        models = [(number, each.point_set, centres_of(each.model)) for number, each in enumerate(fits)]
-        schema = f"fit_no INT, point_set STRING, centres {CENTRES_TYPE}"
-        fits_per_set = len(fits) / len({each.point_set for each in fits})
-        tasks = batch.coalesce(math.ceil(n_rows * fits_per_set / SCORES_PER_TASK))
-        paired = tasks.join(F.broadcast(small_frame(batch.sparkSession, models, schema)), "point_set")
-        labelled = assign_among(paired, METRICS[fits[0].settings.metric], max(each.settings.k for each in fits))
-        for number, *moments in labelled.groupBy("fit_no", "label").agg(*moment_aggregates()).collect():
+        fits_per_set = len(fits) / len({each.set_no for each in fits})
+        tasks = batch.coalesce(math.ceil(n_rows * fits_per_set / ASSIGNMENTS_PER_TASK))
+        labelled = assign_to_fits(tasks, fits, METRICS[fits[0].settings.metric])
+        for number, *moments in cluster_moments(labelled, ["fit_no", "label"]).collect():
             gains[number].append(Cluster(*moments))
     for number, each in enumerate(fits):
         each.advance(gains[number])

@@ -6,29 +6,29 @@ that is too large for a task takes its steps as Spark aggregations, together wit
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pointlab.clustering.minibatch import RESULT_SCHEMA, Fit, FitSettings, run_fits
 from pointlab.clustering.model import Cluster, Model, centres_of
-from pointlab.functions.geo import Position
+from pointlab.functions.geo import Position, on_globe
 from pointlab.functions.metrics import mahalanobis_squared
 from pointlab.operators.joins import lookup_join
-from pointlab.operators.sampling import batch_number, draw_order, seeded_sample
+from pointlab.operators.sampling import seeded_sample, stride_batches
 from pointlab.workspace import checkpointed, small_frame
 
 log = logging.getLogger(__name__)
 
 SET_RESULT_SCHEMA = f"point_set STRING, {RESULT_SCHEMA}"
 MAX_POINTS_PER_TASK = 1_000_000
-LARGE_SETS_AT_ONCE = 10_000
+LARGE_SETS_AT_ONCE = 2_000
 
 
 class SetFits(NamedTuple):
@@ -39,60 +39,59 @@ class SetFits(NamedTuple):
 
 
 def fit_each_set(
-    points: DataFrame, settings: FitSettings = FitSettings(), *, max_points_per_task: int = MAX_POINTS_PER_TASK
+    rows: DataFrame, settings: FitSettings = FitSettings(), *, max_points_per_task: int = MAX_POINTS_PER_TASK
 ) -> SetFits:
-    """Fit each `point_set` as an input of its own, with its own start, step limit and stop."""
-    if settings.metric != "mahalanobis":
-        max_points_per_task = 0
-    sizes = checkpointed(points.groupBy("point_set").agg(F.count("*").alias("n_points")))
+    """Fit each `point_set`'s points on the globe as an input of their own, with their own start and stop."""
+    points = rows.where(on_globe())
+    # A task gets only the scheduled share of a set's points, and knows only the default metric.
+    limit = max_points_per_task * settings.stride // settings.take if settings.metric == "mahalanobis" else 0
+    sizes = checkpointed(rows.groupBy("point_set").agg(F.count_if(on_globe()).alias("n_points")))
     too_small = sizes.where(F.col("n_points") < settings.sample_size)
     if n_too_small := too_small.count():
         log.warning("%d point sets have fewer than %d points and get no model", n_too_small, settings.sample_size)
 
-    small = sizes.where(F.col("n_points").between(settings.sample_size, max_points_per_task))
-    large = sizes.where(F.col("n_points") > max(max_points_per_task, settings.sample_size - 1))
+    small = sizes.where(F.col("n_points").between(settings.sample_size, limit))
+    large = sizes.where(F.col("n_points") > max(limit, settings.sample_size - 1))
     results = [_fit_small_sets(lookup_join(points, small, ["point_set"]), settings)]
-    for wave in batched(large.coalesce(1).toLocalIterator(), LARGE_SETS_AT_ONCE):
-        results.append(_fit_large_sets(points, dict(wave), settings))
+    for wave in batched(large.toLocalIterator(), LARGE_SETS_AT_ONCE):
+        results.append(_fit_large_sets(points, wave, settings))
     return SetFits(reduce(DataFrame.unionByName, results), too_small)
 
 
-def _fit_large_sets(points: DataFrame, sizes: Mapping[str, int], settings: FitSettings) -> DataFrame:
+def _starting_points(points: DataFrame, set_column: str, settings: FitSettings) -> DataFrame:
+    return seeded_sample(points, settings.sample_size, seed=settings.seed, groups=[set_column], key=settings.draw_key)
+
+
+def _fit_large_sets(points: DataFrame, sets: Sequence[Row], settings: FitSettings) -> DataFrame:
     spark = points.sparkSession
-    names = small_frame(spark, [(name,) for name in sizes], "point_set STRING")
-    members = points.join(F.broadcast(names), "point_set", "semi")
-    drawn = seeded_sample(
-        members, settings.sample_size, seed=settings.seed, groups=["point_set"], key=settings.draw_key
-    )
+    numbers = [(each.point_set, number) for number, each in enumerate(sets)]
+    members = points.join(F.broadcast(small_frame(spark, numbers, "point_set STRING, set_no INT")), "point_set")
     samples = defaultdict(list)
-    for row in sorted(drawn.select("point_set", "draw", *Position._fields).collect()):
-        samples[row.point_set].append(Position(row.longitude, row.latitude))
-    fits = [Fit.start(settings, n_points, samples[name], name) for name, n_points in sizes.items()]
-    run_fits(members, fits, by_set=True)
-    return small_frame(spark, [(fit.point_set, *row) for fit in fits for row in fit.result_rows()], SET_RESULT_SCHEMA)
+    drawn = _starting_points(members, "set_no", settings).select("set_no", "draw", *Position._fields)
+    for number, _, *place in sorted(drawn.collect()):
+        samples[number].append(Position(*place))
+    fits = [Fit.start(settings, each.n_points, samples[number], number) for number, each in enumerate(sets)]
+    run_fits(members, fits)
+    rows = [(sets[fit.set_no].point_set, *row) for fit in fits for row in fit.result_rows()]
+    return small_frame(spark, rows, SET_RESULT_SCHEMA)
 
 
 def _fit_small_sets(points: DataFrame, settings: FitSettings) -> DataFrame:
-    """Spark picks each set's starting points and batches after one shuffle; only these reach Python."""
-    in_set = Window.partitionBy("point_set").orderBy(draw_order(settings.seed, settings.draw_key), "point_id")
-    in_file = Window.partitionBy("point_set", "file_name").orderBy("point_id")
-    numbered = points.repartition("point_set").withColumns(
-        {"draw": F.row_number().over(in_set) - 1, "file_position": F.row_number().over(in_file) - 1}
-    )
-    needed = numbered.select(
-        "point_set", "n_points", "draw", batch_number(settings.take, settings.stride), *Position._fields
-    ).where(f"draw < {settings.sample_size} OR batch IS NOT NULL")
+    """Spark picks the starting points and the batches of all sets. Only these reach a set's task."""
+    batches = stride_batches(points, take=settings.take, stride=settings.stride, files=["point_set", "file_name"])
+    needed = _starting_points(points, "point_set", settings).unionByName(batches, allowMissingColumns=True)
 
     def fit_one_set(rows: pd.DataFrame) -> pd.DataFrame:
         places = rows[list(Position._fields)].to_numpy()
-        first_draws = np.argsort(rows["draw"].to_numpy())[: settings.sample_size]
-        fit = Fit.start(settings, int(rows["n_points"].iloc[0]), [Position(*row) for row in places[first_draws]])
-        batches = rows.groupby("batch").indices
+        drawn = np.argsort(rows["draw"].to_numpy())[: settings.sample_size]
+        fit = Fit.start(settings, int(rows["n_points"].iloc[0]), [Position(*place) for place in places[drawn]])
+        in_batch = rows.groupby("batch").indices
         while fit.running:
-            fit.advance(_batch_moments(places[batches.get(fit.n_steps, [])], fit.model))
+            fit.advance(_batch_moments(places[in_batch.get(fit.n_steps, [])], fit.model))
         return pd.DataFrame([(rows["point_set"].iloc[0], *row) for row in fit.result_rows()])
 
-    return needed.groupBy("point_set").applyInPandas(fit_one_set, SET_RESULT_SCHEMA)
+    by_set = needed.select("point_set", "n_points", "draw", "batch", *Position._fields).groupBy("point_set")
+    return by_set.applyInPandas(fit_one_set, SET_RESULT_SCHEMA)
 
 
 def _batch_moments(places: np.ndarray, model: Model) -> list[Cluster]:

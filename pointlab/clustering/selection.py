@@ -6,9 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.clustering.assignment import CENTRES_TYPE, assign_among, json_literal
-from pointlab.clustering.minibatch import Fit, FitSettings, TooFewPoints, fit_variants
-from pointlab.clustering.model import centres_of
+from pointlab.clustering.minibatch import Fit, FitSettings, TooFewPoints, assign_to_fits, fit_variants
 from pointlab.functions.metrics import planar_squared
 from pointlab.workspace import small_frame
 
@@ -17,11 +15,7 @@ def costs(points: DataFrame, fits: Sequence[Fit]) -> list[float]:
     """For each fit, the sum of every point's squared distance to its nearest centre, in one pass."""
     if not fits:
         return []
-    models = [[centre._asdict() for centre in centres_of(fit.model)] for fit in fits]
-    each_model = F.posexplode(json_literal(models, f"ARRAY<{CENTRES_TYPE}>")).alias("fit_no", "centres")
-    paired = points.select("longitude", "latitude", each_model)
-    scored = assign_among(paired, planar_squared, max(fit.settings.k for fit in fits))
-    totals = dict(scored.groupBy("fit_no").agg(F.sum("score")).collect())
+    totals = dict(assign_to_fits(points, fits, planar_squared).groupBy("fit_no").sum("score").collect())
     return [totals[number] for number in range(len(fits))]
 
 

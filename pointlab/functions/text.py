@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear on very long junk fields.
 DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 INTEGER_PATTERN = r"\A[+-]?+[0-9]++\z"
-WORD_SEPARATOR = r"[ \t\n\x0B\f\r]"
-LINE_ENDING = r"\r\n|\n|\r"
 
 
 def is_finite(value: Column) -> Column:
@@ -48,12 +46,8 @@ def quote_csv_field(field: Column) -> Column:
     return F.when(field.contains(",") | field.contains('"'), quoted).otherwise(field)
 
 
-def split_words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, WORD_SEPARATOR), "")
-
-
-def split_lines(text: Column) -> Column:
-    """The lines of a text. A final line ending starts no further line; null text has no lines."""
-    pieces = F.split(F.coalesce(text, F.lit("")), LINE_ENDING)
-    return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
+def with_plain_line_endings(text: Column) -> Column:
+    """The text with every line, the last one too, ending in one line feed. Null text becomes empty."""
+    ended = F.when(text.endswith("\n") | text.endswith("\r"), text).when(text != "", F.concat(text, F.lit("\n")))
+    feed = F.lit("\n")
+    return F.replace(F.replace(ended.otherwise(""), F.lit("\r\n"), feed), F.lit("\r"), feed)

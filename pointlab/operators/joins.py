@@ -10,6 +10,8 @@ from pointlab.workspace import checkpointed, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.pointlab.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+# Heavy keys are recognised in a sample. It decides how rows are spread, never which are joined.
+SAMPLED_SHARE = 0.02
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,6 +19,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     The lookup is computed once and measured. If it is small it is broadcast, and `rows` are not
     shuffled at all. Otherwise both are shuffled, with the heaviest keys spread over many tasks.
+    Finding those takes a further pass over `rows`, so checkpoint them first if they are costly.
     """
     lookup = checkpointed(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -35,10 +38,12 @@ def _size_in_bytes(frame: DataFrame) -> int:
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give each key as many salts as it would fill tasks, and repeat its lookup rows once per salt."""
     tasks = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(keys).agg(F.count("*").alias("_size"))
-    tasks_filled = F.ceil(F.col("_size") * tasks / sizes.agg(F.sum("_size")).scalar()).cast("int")
+    sample = rows.select(keys).sample(fraction=SAMPLED_SHARE, seed=0)
+    sizes = checkpointed(sample.groupBy(keys).agg(F.count("*").alias("_size")))
+    n_sampled = sizes.agg(F.sum("_size")).first()[0] or 1
+    tasks_filled = F.ceil(F.col("_size") * tasks / n_sampled).cast("int")
     # Fewer than `tasks` keys can each fill more than one task, which bounds this broadcast.
-    heavy = F.broadcast(checkpointed(sizes.select(*keys, tasks_filled.alias("_salts")).where("_salts > 1")))
+    heavy = F.broadcast(sizes.select(*keys, tasks_filled.alias("_salts")).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
     salted_rows = rows.join(heavy, keys, "left").select(*rows.columns, salt.alias("_salt"))

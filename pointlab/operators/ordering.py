@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointlab.functions.planning import computed_once
 from pointlab.operators.joins import lookup_join
 from pointlab.workspace import shuffle_partitions
 
@@ -38,13 +39,12 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, m
     for bit in reversed(range(max_cuts.bit_length())):
         passed = F.get("_cuts", found + (2**bit - 1)) <= place
         searched = searched.withColumn("_found", found + F.when(passed, 2**bit).otherwise(0))
-    result = F.struct(
-        found.alias("slice"),
-        F.get("_cuts", found - 1).eqNullSafe(place).alias("starts_slice"),
-        F.col("_cuts").isNotNull().alias("is_sliced"),
-    )
-    # The generator keeps the optimizer from copying the whole search into later filters and joins.
-    return searched.select(*rows.columns, F.inline(F.array(result)))
+    result = {
+        "slice": found,
+        "starts_slice": F.get("_cuts", found - 1).eqNullSafe(place),
+        "is_sliced": F.col("_cuts").isNotNull(),
+    }
+    return searched.select(*rows.columns, computed_once(result))
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -39,7 +39,7 @@ def nearest_link(points: DataFrame, links: DataFrame, *, max_km: float = 100.0)
     winners = tied.groupBy(F.col("query_id").alias("point_id")).agg(
         F.min("site_id").alias("link_id"), F.min_by("km", "site_id").alias("distance_km")
     )
-    named = lookup_join(winners, links.select("link_id", "link"), ["link_id"])
+    named = lookup_join(checkpointed(winners), links.select("link_id", "link"), ["link_id"])
     every_point = points.select("point_id").join(named, "point_id", "left")
     return every_point.select("point_id", "link_id", "link", "distance_km")
 

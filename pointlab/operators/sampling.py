@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.functions.grid import CELL, degree_cell
@@ -14,25 +14,18 @@ DEFAULT_TAKE = 10
 DEFAULT_STRIDE = 50
 
 
-def draw_order(seed: int, key: str) -> Column:
-    """A shuffled order of the rows: the MD5 hex of `<seed>:<key>`, which any engine can reproduce."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-
-
 def seeded_sample(
     points: DataFrame, size: int, *, seed: int = DEFAULT_SEED, groups: Sequence[str] = (), key: str = "point_id"
 ) -> DataFrame:
-    """Exactly `size` points of each group (or all it has), without replacement, numbered by `draw` from 0."""
-    shuffled = points.withColumn("_order", draw_order(seed, key))
+    """Exactly `size` points of each group (or all it has), without replacement, numbered by `draw` from 0.
+
+    Points are drawn in the order of the MD5 hex of `<seed>:<key>`, which any engine can reproduce.
+    """
+    shuffled = points.withColumn("_order", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
     drawn = first_rows(shuffled, groups, ["_order", "point_id"], size, "draw")
     return drawn.withColumn("draw", F.col("draw") - 1).drop("_order")
 
 
-def batch_number(take: int, stride: int) -> Column:
-    """The `batch` that a `file_position` belongs to, or null if the schedule passes over it."""
-    return F.expr(f"if(file_position % {stride} < {take}, file_position div {stride}, NULL) AS batch")
-
-
 def stride_batches(
     points: DataFrame,
     *,
@@ -51,7 +44,8 @@ def stride_batches(
     else:
         heads = first_rows(points, files, ["point_id"], stride * (n_batches - 1) + take, "file_position")
         numbered = heads.withColumn("file_position", F.expr("file_position - 1L"))
-    return numbered.select("*", batch_number(take, stride)).where("batch IS NOT NULL")
+    in_strides = numbered.withColumn("batch", F.expr(f"file_position div {stride}"))
+    return in_strides.where(f"file_position < batch * {stride} + {take}")
 
 
 def thin_points(

@@ -1,10 +1,10 @@
 """Space-separated files in which each file has its own header: column types, and conversion to CSV."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointlab.functions.planning import computed_once
 from pointlab.functions.text import empty_to_null, quote_csv_field, split_fields, to_integer, to_number
-from pointlab.sources.delimited import with_parsed
 from pointlab.sources.lines import file_headers, with_header
 
 # From the narrowest type to the widest.
@@ -18,14 +18,14 @@ def split_by_header(lines: DataFrame) -> DataFrame:
     """
     filled = lines.where(F.col("line_text") != "")
     pieces = {"names": split_fields(F.col("header"), " "), "fields": split_fields(F.col("line_text"), " ")}
-    split = with_parsed(with_header(filled, file_headers(filled)), pieces)
+    split = with_header(filled, file_headers(filled)).select("*", computed_once(pieces))
     return split.withColumn("fits", F.size("fields") <= F.size("names"))
 
 
 def to_csv_lines(split: DataFrame) -> DataFrame:
     """The lines that fit, with `line_text` and `header` as CSV. Short lines are padded with empty fields."""
 
-    def as_csv(fields: str):
+    def as_csv(fields: str) -> Column:
         return F.array_join(F.transform(fields, quote_csv_field), ",")
 
     padding = F.expr("repeat(',', size(names) - size(fields))")

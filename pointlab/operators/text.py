@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.functions.text import split_lines, split_words
+from pointlab.functions.text import with_plain_line_endings
 from pointlab.operators.ordering import first_rows
 
 PREVIEW_ROWS = 5
+WORD_SEPARATOR = r"[ \t\n\x0B\f\r]"
 
 
 def count_words(texts: DataFrame, column: str) -> DataFrame:
-    """The `occurrences` of each `word`, with case and punctuation kept."""
-    words = texts.select(F.explode(split_words(F.col(column))).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("occurrences"))
+    """The `occurrences` of each `word` between ASCII white space, with case and punctuation kept."""
+    pieces = texts.select(F.explode(F.split(column, WORD_SEPARATOR)).alias("word"))
+    return pieces.where(F.col("word") != "").groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
     """Every line of every document: `doc_id`, `line_no` from 1, and `line_text`."""
-    lines = documents.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("index", "line_text"))
-    return lines.selectExpr("doc_id", "index + 1 AS line_no", "line_text")
+    lines = _split_at_endings(documents).selectExpr("doc_id", "posexplode(slice(pieces, 1, size(pieces) - 1))")
+    return lines.selectExpr("doc_id", "pos + 1 AS line_no", "col AS line_text")
 
 
 def count_lines(documents: DataFrame) -> DataFrame:
     """`n_lines` of each document; 0 for null or empty text."""
-    return documents.select("doc_id", F.size(split_lines(F.col("text"))).cast("bigint").alias("n_lines"))
+    return _split_at_endings(documents).selectExpr("doc_id", "size(pieces) - 1L AS n_lines")
 
 
 def preview_files(lines: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -34,3 +35,8 @@ def preview_files(lines: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 def preview_rows(frame: DataFrame, order: str, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of a table by the column `order`, found without sorting the table."""
     return frame.orderBy(order).limit(count)
+
+
+def _split_at_endings(documents: DataFrame) -> DataFrame:
+    """Each document's `pieces`: its lines, and the empty piece after the last line ending."""
+    return documents.select("doc_id", F.split(with_plain_line_endings(F.col("text")), "\n").alias("pieces"))

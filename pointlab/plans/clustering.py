@@ -1,5 +1,6 @@
 """Jobs that fit clusters to raw files, and that keep stored models up to date."""
 
+import hashlib
 import logging
 from collections import defaultdict
 from dataclasses import replace
@@ -109,12 +110,16 @@ def fit_resumably(
     """Fit clusters, saving the state after every step. Run it again on the same input to resume."""
     source = read_fit_input(spark, input_path, file_format=file_format, strict=strict)
     table = AppendTable(spark, state_path, STATE_SCHEMA)
+    identity = repr((source.n_points, source.extent, replace(settings, max_steps=None)))
+    fit_id = hashlib.sha256(identity.encode()).hexdigest()[:12]
 
     def save(fit: Fit) -> None:
-        table.append(f"iteration-{fit.n_steps}", fit.history(spark, [fit.n_steps]).coalesce(1))
+        table.append(f"{fit_id}-iteration-{fit.n_steps}", fit.history(spark, [fit.n_steps]).coalesce(1))
 
     if not table.loads:
         save(source.fit(replace(settings, max_steps=0)))
+    if not table.loads[0].startswith(fit_id):
+        raise ValueError(f"{state_path} holds the states of a fit with other points or settings.")
     minibatch.run_fits(source.points, [Fit(settings, source.n_points, _saved_states(table))], after_step=save)
     return table.read()
 

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from pointlab.sources.device_logs import (
     write_locations,
 )
 from pointlab.sources.files import write_table
-from pointlab.sources.lines import read_lines
+from pointlab.sources.lines import list_files, read_lines
 from pointlab.sources.stored import AppendTable
 from pointlab.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
+FILES_PER_LOAD = 10_000
+
 
 def clean_device_logs(spark: SparkSession, input_path: str, output_path: str, *, overwrite: bool = False) -> DataFrame:
     """Clean raw device logs into a folder of location files, without a shuffle."""
@@ -63,10 +66,13 @@ class LocationStore:
         self._locations = AppendTable(spark, f"{path}/locations", f"file_name STRING, {LOCATION_SCHEMA.toDDL()}")
         self._ledger = AppendTable(spark, f"{path}/ledger", "file_name STRING, n_lines BIGINT, n_rejected BIGINT")
 
+    def not_loaded(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `file_name` is not in the ledger."""
+        return lookup_join(rows, self._ledger.read().select("file_name"), ["file_name"], "anti")
+
     def load_new_files(self, lines: DataFrame) -> int:
         """Add the locations of those files in `lines` that are not loaded yet; return how many files."""
-        loaded = self._ledger.read().select("file_name")
-        status = parse_location_fields(lookup_join(lines, loaded, ["file_name"], "anti"))
+        status = parse_location_fields(self.not_loaded(lines))
         tallies = [F.count("*").alias("n_lines"), F.count(rejection_reason()).alias("n_rejected")]
         entries = checkpointed(status.groupBy("file_name").agg(*tallies))
         n_files = entries.count()
@@ -91,5 +97,9 @@ class LocationStore:
 def load_new_device_logs(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Add the log files that have arrived since the last run to a location store."""
     store = LocationStore(spark, output_path)
-    store.load_new_files(read_lines(spark, input_path, numbered=False))
+    new_files = store.not_loaded(list_files(spark, input_path))
+    lines = read_lines(spark, input_path, numbered=False)
+    # Spark applies a filter on file names to its listing, so files that are loaded are never opened again.
+    for chunk in batched(new_files.toLocalIterator(), FILES_PER_LOAD):
+        store.load_new_files(lines.where(F.col("file_name").isin([row.file_name for row in chunk])))
     return store.audit()

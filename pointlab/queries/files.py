@@ -10,18 +10,18 @@ from pointlab.plans import point_files
 from pointlab.plans.text import split_documents
 from pointlab.sources.delimited import read_csv, write_csv, write_delimited
 from pointlab.sources.points import LINK_SCHEMA, only_points, parse_csv_points, read_csv_points, read_links
-from pointlab.sources.tables import LINE_TABLES, read_table, table_path, valid_points
+from pointlab.sources.tables import LINE_TABLES, read_documents, read_table, table_path, valid_points
 from pointlab.workspace import scratch_path
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the documents."""
-    return text.count_words(read_table(spark, data_dir, "documents"), "text")
+    return text.count_words(read_documents(spark, data_dir), "text")
 
 
 def text_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines in each document. The lines themselves are stored on the side."""
-    return split_documents(read_table(spark, data_dir, "documents"), scratch_path(spark, "document-lines"))
+    return split_documents(read_documents(spark, data_dir), scratch_path(spark, "document-lines"))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

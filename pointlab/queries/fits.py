@@ -12,7 +12,7 @@ from pointlab.operators import sampling
 from pointlab.plans.clustering import fit_files, fit_resumably, fit_with_history, read_fit_input
 from pointlab.queries.scoring import stored_centres
 from pointlab.sources.files import write_table
-from pointlab.sources.tables import device_fixes, table_path, valid_links, valid_points
+from pointlab.sources.tables import device_fixes, read_table, table_path, valid_links, valid_points
 from pointlab.workspace import cached, scratch_path
 
 POINT_FILES = "point_csv_lines"
@@ -62,7 +62,7 @@ def kmeans_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_per_point_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters for every point set. Sets with too few points are listed on the side."""
-    fits = fit_each_set(valid_points(spark, data_dir))
+    fits = fit_each_set(read_table(spark, data_dir, "geo_points"))
     write_table(fits.too_small, scratch_path(spark, "sets-too-small"))
     return fits.clusters
 

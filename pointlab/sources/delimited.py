@@ -1,11 +1,10 @@
 """Delimited text: unquoted fields by position, and ordinary CSV with a header."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from pointlab.functions.planning import computed_once
 from pointlab.functions.text import empty_to_null, split_fields, to_number
 from pointlab.sources.files import output_folder
 from pointlab.sources.lines import read_lines
@@ -13,16 +12,6 @@ from pointlab.sources.lines import read_lines
 _FIELD_PARSERS = {StringType(): empty_to_null, DoubleType(): to_number}
 
 
-def with_parsed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns that later filters will test, computing them only once per row.
-
-    Spark copies a plain column's expression into every filter on it. A generator's output is
-    filtered where it stands.
-    """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(record)))
-
-
 def parse_fields(
     lines: DataFrame, schema: StructType, delimiter: str | Column, *, keep: list[str] | None = None
 ) -> DataFrame:
@@ -38,7 +27,7 @@ def parse_fields(
         if keep is None or field.name in keep
     }
     split = lines.withColumn("_fields", split_fields(F.col("line_text"), delimiter))
-    return with_parsed(split, {"n_fields": F.size(fields), **columns}).drop("_fields")
+    return split.select(*lines.columns, computed_once({"n_fields": F.size(fields), **columns}))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, delimiter: str = ",") -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from pointlab.sources.delimited import parse_fields, read_delimited, with_parsed, write_delimited
+from pointlab.functions.planning import computed_once
+from pointlab.sources.delimited import parse_fields, read_delimited, write_delimited
 
 
 def _text_then_position(*text_fields: str) -> StructType:
@@ -32,7 +33,7 @@ def parse_location_fields(lines: DataFrame, delimiter: str | Column = ",") -> Da
 def parse_mixed_delimiters(lines: DataFrame) -> DataFrame:
     """Parse each line by the first known `delimiter` in it. Lines without any are dropped."""
     first = F.regexp_substr("line_text", F.lit(f"[{KNOWN_DELIMITERS}]"))
-    delimited = with_parsed(lines, {"delimiter": first}).where(F.col("delimiter").isNotNull())
+    delimited = lines.select("*", computed_once({"delimiter": first})).where(F.col("delimiter").isNotNull())
     return parse_location_fields(delimited, F.col("delimiter"))
 
 

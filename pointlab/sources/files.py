@@ -5,12 +5,14 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 WILDCARD = re.compile(r"[*?\[\]{}\\]")
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -56,6 +58,21 @@ def input_folder_depth(spark: SparkSession, path: str) -> int:
     return location.depth()
 
 
+def across_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a small Parquet scan over all cores, ahead of work that is costly per row.
+
+    A row group is read by one task, so an input with far fewer of them than there are cores
+    would leave most cores idle. Larger inputs are not shuffled.
+    """
+    spark = scan.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    if len(paths) >= cores:
+        return scan
+    located = (_locate(spark, unquote(path)) for path in paths)
+    n_bytes = sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+    return scan.repartition(cores, key) if n_bytes < cores * ROW_GROUP_BYTES / 4 else scan
+
+
 @contextmanager
 def output_folder(spark: SparkSession, path: str, *, overwrite: bool = False) -> Iterator[str]:
     """Give the path to write to, so that the result ends up at `path`.

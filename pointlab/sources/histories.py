@@ -11,8 +11,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointlab.sources.delimited import with_parsed
-from pointlab.sources.files import output_folder
+from pointlab.functions.planning import computed_once
+from pointlab.sources.files import across_all_cores, output_folder
 from pointlab.sources.lines import source_file_name
 from pointlab.sources.tables import SCHEMAS, is_table
 
@@ -42,7 +42,7 @@ def read_histories(spark: SparkSession, path: str) -> DataFrame:
     A file also gives its `file_name`, and its `run_id` is a hash of that name.
     """
     if is_table(path):
-        return spark.read.schema(SCHEMAS["cluster_histories"]).parquet(path)
+        return across_all_cores(spark.read.schema(SCHEMAS["cluster_histories"]).parquet(path), "run_id")
     name = source_file_name(spark, path)
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64(name).alias("run_id"), name.alias("file_name"), F.col("value").alias("history_json")
@@ -59,14 +59,13 @@ def check_histories(histories: DataFrame) -> DataFrame:
     objects = F.col("_objects")
     is_one_object = (F.size(objects) == 2) & (F.get(objects, 1)["end"] == closing)
     entries = F.filter(F.map_entries(F.get(objects, 0)), lambda entry: ~entry.key.isin(*BOUNDS))
-    parsed = with_parsed(
-        histories.withColumn("_objects", F.from_json(listed, "ARRAY<MAP<STRING, STRING>>", _STRICT_JSON)),
-        {
-            "_is_one_object": F.coalesce(is_one_object, F.lit(False)),
-            "bounds": F.from_json(text, ", ".join(f"{name} INT" for name in BOUNDS), _STRICT_JSON),
-            "iterations": F.transform(entries, _parse_iteration),
-        },
-    )
+    parts = {
+        "_is_one_object": F.coalesce(is_one_object, F.lit(False)),
+        "bounds": F.from_json(text, ", ".join(f"{name} INT" for name in BOUNDS), _STRICT_JSON),
+        "iterations": F.transform(entries, _parse_iteration),
+    }
+    parsed = histories.withColumn("_objects", F.from_json(listed, "ARRAY<MAP<STRING, STRING>>", _STRICT_JSON))
+    parsed = parsed.select(*histories.columns, computed_once(parts))
     numbers = F.col("iterations.iteration")
     # As a map value, an iteration given as quoted JSON text looks the same as a real object.
     has_quoted_iteration = text.rlike(r'"[0-9]++"\s*+:\s*+"\s*+\{')
@@ -76,7 +75,7 @@ def check_histories(histories: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct(F.array_compact(numbers))) < F.size(numbers), "bad_iteration_key")
         .when(~F.forall("iterations.lists", _are_parallel) | has_quoted_iteration, "bad_lists")
     )
-    return with_parsed(parsed, {"fault": fault}).drop("_objects", "_is_one_object")
+    return parsed.select(*histories.columns, "bounds", "iterations", computed_once({"fault": fault}))
 
 
 def history_rows(checked: DataFrame) -> DataFrame:

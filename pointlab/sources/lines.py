@@ -32,6 +32,14 @@ def read_lines(spark: SparkSession, path: str, *, numbered: bool = True) -> Data
     return _number_lines(lines) if numbered else lines.drop("block")
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` of each file that `read_lines` would read, without reading any text."""
+    if is_table(path):
+        return read_lines(spark, path).select("file_name").distinct()
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return listing.select(source_file_name(spark, path).alias("file_name"))
+
+
 def source_file_name(spark: SparkSession, path: str) -> Column:
     """The name of the file that a scanned row came from, relative to the input's folder."""
     above_input = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{input_folder_depth(spark, path)}}}/"

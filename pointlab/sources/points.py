@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pointlab.functions.geo import has_position, on_globe
+from pointlab.functions.planning import computed_once
 from pointlab.functions.text import has_text, split_fields, to_number
-from pointlab.sources.delimited import parse_fields, read_delimited, with_parsed
+from pointlab.sources.delimited import parse_fields, read_delimited
 from pointlab.sources.lines import file_headers, read_lines, with_header
 
 POINT_SCHEMA = StructType([StructField("latitude", DoubleType()), StructField("longitude", DoubleType())])
@@ -61,10 +62,10 @@ def parse_tsv_points(lines: DataFrame, layouts: DataFrame | None = None) -> Data
     """Parse the data lines of tab files, each by its own header. Unusable files give no rows."""
     layouts = tsv_layouts(lines) if layouts is None else layouts
     usable = layouts.where("is_usable").drop("header", "is_usable")
-    fields = split_fields(F.col("line_text"), "\t")
-    coordinates = {name: to_number(F.get(fields, F.col(f"{name}_field"))) for name in POINT_SCHEMA.names}
     data_lines = with_header(lines, usable).where(~F.col("is_header"))
-    return with_parsed(data_lines, coordinates).select(*lines.columns, *coordinates)
+    split = data_lines.withColumn("fields", split_fields(F.col("line_text"), "\t"))
+    coordinates = {name: to_number(F.get("fields", f"{name}_field")) for name in POINT_SCHEMA.names}
+    return split.select(*lines.columns, computed_once(coordinates))
 
 
 def read_tsv_points(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:

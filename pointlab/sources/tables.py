@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pointlab.functions.geo import has_reception, on_globe
+from pointlab.sources.files import across_all_cores
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_text STRING"
 LINE_TABLES = ("device_log_lines", "point_csv_lines", "point_tsv_lines", "link_lines")
@@ -44,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` table, ready for work on its long texts."""
+    return across_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `geo_points` that lie on the globe."""
     return read_table(spark, data_dir, "geo_points").where(on_globe())

@@ -18,7 +18,7 @@ from pointlab.queries import fits
 from pointlab.queries.common_sql import CSV_POINTS, LINK_POINTS, VALID_POINTS
 from pointlab.queries.devices_sql import LOCATIONS_BY_LINE
 from pointlab.sources.stored import MARKER
-from pointlab.sources.tables import valid_points
+from pointlab.sources.tables import read_table
 from tests import brute_force
 from tests.builders import points_frame, write_files
 from tests.compare import assert_same_rows, fetch
@@ -118,7 +118,7 @@ def test_sweep_and_best_of_seeds(spark, data_dir):
     assert_same_rows(fits.kmeans_best_of_seeds(spark, data_dir), [(*cluster[:4], seed, cost) for cluster in best])
 
 
-@pytest.mark.parametrize("max_points_per_task", [0, 550, 10**6])
+@pytest.mark.parametrize("max_points_per_task", [0, 110, 10**6])
 def test_each_set_gets_its_own_fit_whatever_its_size(spark, awkward_dir, max_points_per_task):
     expected = [
         (name, *cluster)
@@ -127,9 +127,9 @@ def test_each_set_gets_its_own_fit_whatever_its_size(spark, awkward_dir, max_poi
             brute_force.fit_rows(awkward_dir, f"{VALID_POINTS} WHERE point_set = '{name}'")
         )
     ]
-    found = fit_each_set(valid_points(spark, awkward_dir), max_points_per_task=max_points_per_task)
+    found = fit_each_set(read_table(spark, awkward_dir, "geo_points"), max_points_per_task=max_points_per_task)
     assert_same_rows(found.clusters, expected)
-    assert_same_rows(found.too_small, [("seven", 7)])
+    assert_same_rows(found.too_small, [("seven", 7), ("invalid", 0)])
 
 
 def test_a_fit_longer_than_the_first_horizon_under_any_partitioning(spark):
@@ -189,3 +189,5 @@ def test_resuming_ignores_a_half_written_state_and_a_finished_fit_stays(spark, p
     written = set(states.rglob("*"))
     assert_same_rows(fit_resumably(spark, point_files, str(states)), uninterrupted)
     assert set(states.rglob("*")) == written
+    with pytest.raises(ValueError, match="other points or settings"):
+        fit_resumably(spark, point_files, str(states), settings=FitSettings(k=3))
