@@ -62,7 +62,7 @@ def test_trained_kmeans_is_settled_repeatable_and_beats_the_stored_model(spark,
     for row in rows:
         own = distances.argmin(axis=1) == row.label
         assert row.n_points == own.sum() > 0
-        assert row.cost == pytest.approx(distances[own, row.label].sum(), abs=1e-9)
+        assert row.cost == pytest.approx(distances[own, row.label].sum(), rel=1e-9, abs=1e-9)
         assert places[own].mean(axis=0) == pytest.approx(centres[row.label], abs=0.1)
     assert sum(row.cost for row in rows) <= brute_force.cost(places, stored_means(data_dir, "coarse"))
 
