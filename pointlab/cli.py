@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "map-points": maps.map_point_files,
     "map-links": maps.map_link_files,
     "map-devices": maps.map_device_logs,
+    "draw-map": maps.draw_map,
     "validate-points": point_files.validate_point_files,
     "load-catalog": point_files.load_point_catalog,
     "convert": point_files.convert_space_files,

@@ -45,7 +45,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     # Fewer than `tasks` keys can each fill more than one task, which bounds this broadcast.
     heavy = F.broadcast(sizes.select(*keys, tasks_filled.alias("_salts")).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    salt = F.spark_partition_id() % salts
     salted_rows = rows.join(heavy, keys, "left").select(*rows.columns, salt.alias("_salt"))
     repeated = lookup.join(heavy, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

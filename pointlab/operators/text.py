@@ -28,8 +28,9 @@ def count_lines(documents: DataFrame) -> DataFrame:
 
 
 def preview_files(lines: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first lines of every file, with their `line_no` from 1."""
-    return first_rows(lines, ["file_name"], ["line_id"], count, "line_no").select("file_name", "line_no", "line_text")
+    """The first lines of every file by `line_order`, with their `line_no` from 1."""
+    heads = first_rows(lines, ["file_name"], ["line_order"], count, "line_no")
+    return heads.select("file_name", "line_no", "line_text")
 
 
 def preview_rows(frame: DataFrame, order: str, count: int = PREVIEW_ROWS) -> DataFrame:

@@ -20,7 +20,7 @@ from pointlab.operators.cleaning import rejection_reason
 from pointlab.sources.device_logs import parse_location_fields
 from pointlab.sources.files import write_table
 from pointlab.sources.histories import load_histories, write_history
-from pointlab.sources.lines import read_lines
+from pointlab.sources.lines import scan_lines
 from pointlab.sources.points import only_points, parse_csv_points, parse_links
 from pointlab.sources.stored import AppendTable, UpsertTable
 from pointlab.sources.tables import SCHEMAS
@@ -54,8 +54,8 @@ class FitInput(NamedTuple):
 def read_fit_input(spark: SparkSession, path: str, *, file_format: str = "points", strict: bool = False) -> FitInput:
     """Read and measure files of one of the `FORMATS`. With `strict`, a line that is no point is an error."""
     parse, is_point = FORMATS[file_format]
-    lines = read_lines(spark, path)
-    points = only_points(parse(lines), strict=strict, is_point=is_point()).withColumnRenamed("line_id", "point_id")
+    lines = scan_lines(spark, path, ordered=True)
+    points = only_points(parse(lines), strict=strict, is_point=is_point()).withColumnRenamed("line_order", "point_id")
     n_points, *extent = points.agg(F.count("*"), *extent_aggregates()).first()
     n_skipped = lines.count() - n_points
     log.info("Read %d points and skipped %d lines", n_points, n_skipped)

@@ -18,7 +18,7 @@ from pointlab.sources.device_logs import (
     write_locations,
 )
 from pointlab.sources.files import write_table
-from pointlab.sources.lines import list_files, read_lines
+from pointlab.sources.lines import list_files, read_lines, scan_lines
 from pointlab.sources.stored import AppendTable
 from pointlab.workspace import checkpointed
 
@@ -29,7 +29,7 @@ FILES_PER_LOAD = 10_000
 
 def clean_device_logs(spark: SparkSession, input_path: str, output_path: str, *, overwrite: bool = False) -> DataFrame:
     """Clean raw device logs into a folder of location files, without a shuffle."""
-    status = parse_location_fields(read_lines(spark, input_path, numbered=False))
+    status = parse_location_fields(scan_lines(spark, input_path))
     write_locations(clean_locations(status), output_path, overwrite=overwrite)
     return read_locations(spark, output_path)
 
@@ -98,7 +98,7 @@ def load_new_device_logs(spark: SparkSession, input_path: str, output_path: str)
     """Add the log files that have arrived since the last run to a location store."""
     store = LocationStore(spark, output_path)
     new_files = store.not_loaded(list_files(spark, input_path))
-    lines = read_lines(spark, input_path, numbered=False)
+    lines = scan_lines(spark, input_path)
     # Spark applies a filter on file names to its listing, so files that are loaded are never opened again.
     for chunk in batched(new_files.toLocalIterator(), FILES_PER_LOAD):
         store.load_new_files(lines.where(F.col("file_name").isin([row.file_name for row in chunk])))

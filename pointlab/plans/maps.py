@@ -3,12 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointlab.functions.geo import has_position
 from pointlab.functions.grid import Extent
 from pointlab.operators.density import DEFAULT_SIZE, DEVICE_MAP_SIZE, density_grid, density_map, equalize, tile_pyramid
+from pointlab.operators.images import paint_tiles
 from pointlab.plans.device_etl import clean_device_logs
-from pointlab.sources.files import write_table
+from pointlab.sources.files import create_file, write_table
 from pointlab.sources.lines import read_lines
 from pointlab.sources.points import parse_tsv_points, read_links, tsv_layouts
 from pointlab.workspace import checkpointed
@@ -51,6 +53,16 @@ def map_device_logs(
     return equalize(density_grid(locations, size, size))
 
 
+def draw_map(spark: SparkSession, cells_path: str, image_path: str, *, size: int = DEFAULT_SIZE) -> DataFrame:
+    """Paint a saved density map of `size` cells a side as one PNG file."""
+    tiles = checkpointed(paint_tiles(spark.read.parquet(cells_path), tile_size=size))
+    painted = tiles.take(2)
+    if [(tile.tile_x, tile.tile_y) for tile in painted] != [(0, 0)]:
+        raise ValueError(f"The map in {cells_path} does not fill one image of size {size}: it is empty or larger.")
+    create_file(spark, image_path, painted[0].png)
+    return tiles.select(F.lit(image_path).alias("image"), F.octet_length("png").alias("n_bytes"))
+
+
 def extract_window(points: DataFrame, window: Extent, output_path: str, *, overwrite: bool = False) -> DataFrame:
     """Store the rows inside a map window, as input for regional jobs."""
     return write_table(points.where(window.holds_position()), output_path, overwrite=overwrite)

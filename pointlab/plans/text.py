@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from pointlab.operators.text import PREVIEW_ROWS, count_lines, count_words, document_lines, preview_files
 from pointlab.sources.files import write_table
-from pointlab.sources.lines import read_lines
+from pointlab.sources.lines import scan_lines
 
 
 def count_words_in_files(spark: SparkSession, input_path: str) -> DataFrame:
     """Count the words of UTF-8 text files, given by `file:` URI or on the default file system."""
-    return count_words(read_lines(spark, input_path, numbered=False), "line_text")
+    return count_words(scan_lines(spark, input_path), "line_text")
 
 
 def count_lines_in_files(spark: SparkSession, input_path: str) -> DataFrame:
     """Count the lines of each text file that has any."""
-    return read_lines(spark, input_path, numbered=False).groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    return scan_lines(spark, input_path).groupBy("file_name").agg(F.count("*").alias("n_lines"))
 
 
 def preview_text_files(spark: SparkSession, input_path: str, *, count: int = PREVIEW_ROWS) -> DataFrame:
     """Show the first lines of each text file."""
-    return preview_files(read_lines(spark, input_path), count)
+    return preview_files(scan_lines(spark, input_path, ordered=True), count)
 
 
 def split_documents(documents: DataFrame, lines_path: str, *, overwrite: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Counting, previewing, checking and converting raw files."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pointlab.operators import text
 from pointlab.plans import point_files
 from pointlab.plans.text import split_documents
 from pointlab.sources.delimited import read_csv, write_csv, write_delimited
+from pointlab.sources.lines import scan_lines
 from pointlab.sources.points import LINK_SCHEMA, only_points, parse_csv_points, read_csv_points, read_links
 from pointlab.sources.tables import LINE_TABLES, read_documents, read_table, table_path, valid_points
 from pointlab.workspace import scratch_path
@@ -81,6 +83,6 @@ def sink_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, schema=LINK_SCHEMA.toDDL())
 
 
-def _for_each_source(spark: SparkSession, data_dir: str, analyse) -> DataFrame:
-    results = {name: analyse(read_table(spark, data_dir, name)) for name in LINE_TABLES}
+def _for_each_source(spark: SparkSession, data_dir: str, analyse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    results = {name: analyse(scan_lines(spark, table_path(data_dir, name), ordered=True)) for name in LINE_TABLES}
     return reduce(DataFrame.union, [rows.select(F.lit(name).alias("source"), "*") for name, rows in results.items()])

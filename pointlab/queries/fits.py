@@ -12,6 +12,7 @@ from pointlab.operators import sampling
 from pointlab.plans.clustering import fit_files, fit_resumably, fit_with_history, read_fit_input
 from pointlab.queries.scoring import stored_centres
 from pointlab.sources.files import write_table
+from pointlab.sources.points import only_points, parse_csv_points
 from pointlab.sources.tables import device_fixes, read_table, table_path, valid_links, valid_points
 from pointlab.workspace import cached, scratch_path
 
@@ -104,7 +105,8 @@ def stride_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stride_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch in which a fit would meet each scheduled position of the comma point files."""
-    schedule = sampling.stride_batches(read_fit_input(spark, table_path(data_dir, POINT_FILES)).points)
+    points = only_points(parse_csv_points(read_table(spark, data_dir, POINT_FILES)))
+    schedule = sampling.stride_batches(points.withColumnRenamed("line_id", "point_id"))
     return schedule.selectExpr("batch", "point_id AS line_id", "latitude", "longitude")
 
 

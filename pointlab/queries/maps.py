@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointlab.functions.grid import CELL, MAINLAND, degree_cell
 from pointlab.operators import approximate, bounds, density, devices, regions
 from pointlab.operators.density import DEFAULT_SIZE, DEVICE_MAP_SIZE
+from pointlab.operators.images import paint_tiles
 from pointlab.operators.sampling import thin_points
 from pointlab.operators.spreading import spread
 from pointlab.operators.viewports import viewport_densities
@@ -91,9 +92,13 @@ def point_set_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link counts for seven zoom levels, stored for a viewer."""
-    return maps.publish_tiles(valid_links(spark, data_dir), scratch_path(spark, "tiles")).withColumnRenamed(
-        "n_points", "n_links"
-    )
+    tiles = maps.publish_tiles(valid_links(spark, data_dir), scratch_path(spark, "tiles"))
+    return tiles.withColumnRenamed("n_points", "n_links")
+
+
+def density_tile_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tile of that pyramid as a PNG image, with colours equalised per zoom level."""
+    return paint_tiles(density.equalize(density.tile_pyramid(valid_links(spark, data_dir)), ["zoom"]), ["zoom"])
 
 
 def density_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from pointlab.functions.planning import computed_once
 from pointlab.functions.text import empty_to_null, split_fields, to_number
 from pointlab.sources.files import output_folder
-from pointlab.sources.lines import read_lines
+from pointlab.sources.lines import scan_lines
 
 _FIELD_PARSERS = {StringType(): empty_to_null, DoubleType(): to_number}
 
@@ -32,7 +32,7 @@ def parse_fields(
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, delimiter: str = ",") -> DataFrame:
     """Headerless, unquoted files as a table of `schema`, one row per line."""
-    return parse_fields(read_lines(spark, path, numbered=False), schema, delimiter).select(schema.names)
+    return parse_fields(scan_lines(spark, path), schema, delimiter).select(schema.names)
 
 
 def write_delimited(frame: DataFrame, path: str, delimiter: str = ",", *, overwrite: bool = False) -> None:

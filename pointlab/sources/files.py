@@ -4,7 +4,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,13 @@ def list_partitions(spark: SparkSession, folder: str, column: str) -> dict[str,
     return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if there already is one."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create one small file where there is none yet."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists.")
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -16,20 +16,30 @@ from pointlab.workspace import checkpointed
 LINES_PER_PART = 5_000_000
 
 
-def read_lines(spark: SparkSession, path: str, *, numbered: bool = True) -> DataFrame:
-    """The lines of a UTF-8 file, folder or pattern, or of a line table whose name ends in `.parquet`.
+def scan_lines(spark: SparkSession, path: str, *, ordered: bool = False) -> DataFrame:
+    """`file_name` and `line_text` of a UTF-8 file, folder or pattern, or of a table named `*.parquet`.
 
-    Numbering the lines of text files costs one stored copy of them. Jobs that need no `line_id`
-    pass `numbered=False` and get a plain scan.
+    With `ordered`, the column `line_order` sorts each file's lines. It is no id, since its values
+    may differ from one pass over the input to the next.
     """
+    if is_table(path):
+        lines, order = read_lines(spark, path), F.col("line_id")
+    else:
+        text = spark.read.text(path, recursiveFileLookup=True)
+        lines = text.select(
+            source_file_name(spark, path).alias("file_name"),
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+        order = F.struct("block", F.monotonically_increasing_id().alias("scan_id"))
+    return lines.select("file_name", "line_text", *([order.alias("line_order")] if ordered else []))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As `scan_lines`, with a lasting `line_id`. For text files that costs one stored copy of the lines."""
     if is_table(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        source_file_name(spark, path).alias("file_name"),
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
-    return _number_lines(lines) if numbered else lines.drop("block")
+    return _number_lines(scan_lines(spark, path, ordered=True))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +90,7 @@ def write_headed_files(lines: DataFrame, path: str, *, lines_per_part: int = LIN
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number lines from 0 by file name and position, however Spark split the files into blocks."""
-    scanned = checkpointed(lines.withColumn("scan_id", F.monotonically_increasing_id()))
+    scanned = checkpointed(lines.select("line_order.*", "file_name", "line_text"))
     blocks = scanned.groupBy("file_name", "block").agg(
         F.min("scan_id").alias("first_id"), F.count("*").alias("n_lines")
     )

@@ -12,7 +12,7 @@ from pointlab.functions.geo import has_position, on_globe
 from pointlab.functions.planning import computed_once
 from pointlab.functions.text import has_text, split_fields, to_number
 from pointlab.sources.delimited import parse_fields, read_delimited
-from pointlab.sources.lines import file_headers, read_lines, with_header
+from pointlab.sources.lines import file_headers, read_lines, scan_lines, with_header
 
 POINT_SCHEMA = StructType([StructField("latitude", DoubleType()), StructField("longitude", DoubleType())])
 LINK_SCHEMA = StructType([*POINT_SCHEMA, StructField("link", StringType())])
@@ -33,7 +33,7 @@ def only_points(parsed: DataFrame, *, strict: bool = False, is_point: Column | N
 
 def read_csv_points(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
     """The positions in comma point files."""
-    parsed = parse_csv_points(read_lines(spark, path, numbered=False))
+    parsed = parse_csv_points(scan_lines(spark, path))
     return only_points(parsed, strict=strict).select(POINT_SCHEMA.names)
 
 

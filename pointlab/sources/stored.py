@@ -42,7 +42,7 @@ class _VersionedTable:
         name = f"version={len(self._folders):09d}-{uuid.uuid4().hex[:8]}-{quote(load_id, safe='')}"
         folder = f"{self.path}/{name}"
         rows.select(self.columns).write.parquet(folder, partitionBy=self.partition_by)
-        files.create_marker(self.spark, f"{folder}/{MARKER}")
+        files.create_file(self.spark, f"{folder}/{MARKER}")
         self._folders[load_id] = folder
         return folder
 

@@ -12,7 +12,8 @@ NUMBER_SPELLINGS = [
     *["+33.5", "3.35e1", "335E-1", "33.", ".5", "  33.5 ", "033.50", "95", "0", "-0.0", "0e5", "1e-999"],
     *["", " ", "NaN", "Infinity", "-inf", "1e999", "33.5d", "0x21", "1_0", "33.5\t", "3 3", ".", "e5", "٣٣", "1\x85"],
 ]
-MODELS = ["Acme X1", "Borealis Note 3", "Solo", " Acme X1", "Acme ", "acme  X1", "Zölv Ü2", "", "  ", "\t", "\xa0", '"A B']
+USUAL_MODELS = ["Acme X1", "Borealis Note 3", "Solo"]
+MODELS = [*USUAL_MODELS, " Acme X1", "Acme ", "acme  X1", "Zölv Ü2", "", "  ", "\t", "\xa0", '"A B']
 EDGE_PLACES = [
     *[(None, 10.0), (10.0, None), (nan, 10.0), (10.0, nan), (inf, 1.0), (1.0, -inf), (-999.0, -999.0), (90.001, 5.0)],
     *[(0.0, 0.0), (-0.0, 12.0), (12.0, -0.0), (23.0, -125.0), (50.0, -67.0), (40.0, -100.0), (-40.0, 80.0)],
@@ -72,9 +73,10 @@ def _as_lines(rng: random.Random, files: dict[str, list[str]]) -> list[tuple]:
 
 def _device_logs(rng: random.Random) -> dict[str, list[str]]:
     odd = [log_line(model) for model in MODELS] + [log_line(latitude=text) for text in NUMBER_SPELLINGS]
-    odd += [log_line(longitude=0), log_line() + ",extra", log_line()[:-9], "," * 13, ",M,,,,,,,,,,,1,2", "\\,a\\ b" + ",1" * 12]
+    odd += [log_line(longitude=0), log_line() + ",extra", log_line()[:-9]]
+    odd += ["," * 13, ",M,,,,,,,,,,,1,2", "\\,a\\ b" + ",1" * 12]
     odd += [log_line(delimiter="|"), log_line("A,B C|D", delimiter=";"), log_line("A|B C"), log_line('"A, B"')]
-    usual = [log_line(rng.choice(MODELS[:3]), *_place(rng)) for _ in range(400)]
+    usual = [log_line(rng.choice(USUAL_MODELS), *_place(rng)) for _ in range(400)]
     return {"usual.log": usual + usual[:20], "odd ü=%2F+.log": odd, "banner.log": ["", "# restart"]}
 
 
@@ -82,7 +84,8 @@ def _comma_files(rng: random.Random) -> dict[str, list[str]]:
     def usual(count: int) -> list[str]:
         return ["{},{},x".format(*_place(rng)) for _ in range(count)]
 
-    odd = ["latitude,longitude", "", " \t", "33\t-80", "33,", ",", "33,-181"] + [f"{text},-80" for text in NUMBER_SPELLINGS]
+    odd = ["latitude,longitude", "", " \t", "33\t-80", "33,", ",", "33,-181"]
+    odd += [f"{text},-80" for text in NUMBER_SPELLINGS]
     return {"long": usual(700), "odd": odd + usual(90), "copies": ["35.0,-82.0"] * 300, "one": usual(1)}
 
 
@@ -100,9 +103,10 @@ def _tab_files(rng: random.Random) -> dict[str, list[str]]:
 
 def _link_files(rng: random.Random) -> dict[str, list[str]]:
     usual = ["{} {} <http://pages.example/{}>".format(*_place(rng, 20.0), number) for number in range(300)]
+    odd = ["", 'La,t "Lon" Link', "1 2 <a,b>", '3 4 <"é">', "5  <c>", "6", "7 8 <d e>", " ", "9 1 a\\b"]
     return {
         "headerless": usual + [f"{text} 7 <x>" for text in NUMBER_SPELLINGS],
-        "dir/ü %20+.txt": ["", 'La,t "Lon" Link', "1 2 <a,b>", '3 4 <"é">', "5  <c>", "6", "7 8 <d e>", " ", "9 1 a\\b"],
+        "dir/ü %20+.txt": odd,
         "types": ["a b c d e a", f"1 {2**63 - 1} {2**63} NaN  1.0", "+2 -5 1 1", "3"],
         "header only": ["Latitude Longitude"],
         "blank": ["", ""],
@@ -148,7 +152,7 @@ def _reports(rng: random.Random) -> list[tuple]:
 
 def _histories() -> list[str | None]:
     moving = {number: {1: (-80 + 8 / (number + 1), 30.0), 0: (-100.0, 40.0)} for number in (12, 0, 1, 2, 9, 11)}
-    relabelled = {0: {0: (0.0, 0.0), 1: (5.0, 5.0)}, 1: {0: (0.0, 0.0)}, 2: {0: (0.1, 0.0)}, 3: {0: (0.1, 0), 2: (1, 1)}}
+    relabelled = {0: {0: (0, 0), 1: (5.0, 5.0)}, 1: {0: (0.0, 0.0)}, 2: {0: (0.1, 0.0)}, 3: {0: (0.1, 0), 2: (1, 1)}}
     sound = history({0: {0: (1.0, 2.0), 1: (3.0, 4.0)}})
     text = json.dumps(sound)
     damaged_lists = [
@@ -159,7 +163,8 @@ def _histories() -> list[str | None]:
         )
     ]
     documents = [history(moving), history(relabelled), history({11: {0: (1, 2)}}), history({}), history({0: {}})]
-    documents += [history({"01": {0: (1, 2)}, 1: {0: (1, 2)}}), history({-1: {0: (1, 2)}}), history({"007": {0: (1, 2)}})]
+    documents += [history({"01": {0: (1, 2)}, 1: {0: (1, 2)}})]
+    documents += [history({key: {0: (1, 2)}}) for key in (-1, "007")]
     documents += [{**sound, key: value} for key, value in [("min_lat", 2.0), ("min_lat", "2"), ("max_lat", None)]]
     documents += [{**sound, key: value} for key, value in [("name", "x"), ("1", None), ("1", json.dumps(sound["0"]))]]
     return [

@@ -33,7 +33,8 @@ def variances(cluster: Sequence[float]) -> list[float]:
 
 
 def scaled_score(place: Place, cluster: Sequence[float]) -> float:
-    return sum((value - middle) ** 2 / spread for value, middle, spread in zip(place, mean(cluster), variances(cluster)))
+    axes = zip(place, mean(cluster), variances(cluster))
+    return sum((value - middle) ** 2 / spread for value, middle, spread in axes)
 
 
 def great_circle_score(place: Place, cluster: Sequence[float]) -> float:

@@ -15,12 +15,12 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_commit(after: int = 0) -> Iterator[None]:
     """Let `after` loads complete, and stop every further one."""
-    create_marker, commits = files.create_marker, count()
+    create_file, commits = files.create_file, count()
 
     def create_or_stop(*arguments: object) -> None:
         if next(commits) >= after:
             raise Stopped
-        create_marker(*arguments)
+        create_file(*arguments)
 
-    with mock.patch.object(files, "create_marker", create_or_stop):
+    with mock.patch.object(files, "create_file", create_or_stop):
         yield

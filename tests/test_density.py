@@ -79,13 +79,15 @@ def test_thinning_keeps_real_points_and_restores_each_count(spark, data_dir):
 
 
 def test_device_estimates_are_close_in_every_cell(spark, data_dir):
-    exact = sorted(fetch(data_dir, f"SELECT {degree_cell(4)}, count(*), count(DISTINCT device_id) FROM {FIXES} GROUP BY ALL"))
+    counts = "count(*), count(DISTINCT device_id)"
+    exact = sorted(fetch(data_dir, f"SELECT {degree_cell(4)}, {counts} FROM {FIXES} GROUP BY ALL"))
     for found, truth in zip(sorted(maps.approx_devices_per_cell(spark, data_dir).collect()), exact, strict=True):
         assert found[:3] == truth[:3] and abs(found.n_devices - truth[3]) <= max(2, truth[3] / 10)
 
 
 def test_a_large_device_estimate_ignores_repeats_and_order(spark):
-    fixes = spark.range(50_000, numPartitions=1).selectExpr("string(id) AS device_id", "1D AS longitude", "1D AS latitude")
+    devices = spark.range(50_000, numPartitions=1)
+    fixes = devices.selectExpr("string(id) AS device_id", "1D AS longitude", "1D AS latitude")
     variants = [fixes, fixes.sortWithinPartitions("device_id"), fixes.union(fixes).repartition(5)]
     (estimate,) = {devices_per_cell(variant).first().n_devices for variant in variants}
     assert estimate == pytest.approx(50_000, rel=0.03)
@@ -94,7 +96,8 @@ def test_a_large_device_estimate_ignores_repeats_and_order(spark):
 def test_robust_extent_is_within_its_rank_error(spark, data_dir):
     axes = "list(longitude ORDER BY longitude), list(latitude ORDER BY latitude)"
     exact = sorted(fetch(data_dir, f"SELECT point_set, {axes} FROM {VALID_POINTS} GROUP BY ALL"))
-    for row, (name, across, up) in zip(sorted(maps.approx_robust_extent(spark, data_dir).collect()), exact, strict=True):
+    found = sorted(maps.approx_robust_extent(spark, data_dir).collect())
+    for row, (name, across, up) in zip(found, exact, strict=True):
         assert row[:2] == (name, len(across))
         for estimate, values, share in zip(row[2:], [across, across, up, up], [0.01, 0.99] * 2):
             places = [place for place, value in enumerate(values, start=1) if value == estimate]
@@ -116,5 +119,6 @@ def test_the_preview_is_within_sampling_error(spark, data_dir):
     exact = {row[:2]: row[2] for row in fetch(data_dir, f"SELECT {degree_cell(1)}, count(*) FROM {FIXES} GROUP BY ALL")}
     found = {row[:2]: row.n_estimated for row in maps.approx_density_preview(spark, data_dir).collect()}
     assert found.keys() <= exact.keys() and all(estimate % 10 == 0 for estimate in found.values())
-    pairs = [(found.get(cell, 0), count) for cell, count in exact.items()] + [(sum(found.values()), sum(exact.values()))]
+    pairs = [(found.get(cell, 0), count) for cell, count in exact.items()]
+    pairs.append((sum(found.values()), sum(exact.values())))
     assert all(abs(estimate - count) <= 20 + 20 * math.sqrt(count) for estimate, count in pairs)

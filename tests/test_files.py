@@ -30,7 +30,8 @@ def text_of(folder):
 
 def test_only_finite_decimal_text_is_a_number(spark):
     numbers = {"1": 1.0, " +1.5  ": 1.5, "-.5": -0.5, "2.": 2.0, "1E-2": 0.01}
-    others = dict.fromkeys(["", "NaN", "Infinity", "1e999", "1d", "0x1p3", "\t1", "1\n", "1 2", "1.2.3", "9" * 9999 + "x"])
+    junk = ["", "NaN", "Infinity", "1e999", "1d", "0x1p3", "\t1", "1\n", "1 2", "1.2.3", "9" * 9999 + "x"]
+    others = dict.fromkeys(junk)
     texts = small_frame(spark, [(text,) for text in numbers | others], "text STRING")
     assert dict(texts.select("text", to_number(F.col("text"))).collect()) == numbers | others
 

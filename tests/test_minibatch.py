@@ -141,6 +141,13 @@ def test_a_fit_longer_than_the_first_horizon_under_any_partitioning(spark):
     assert_same_rows(fit.result_rows(), brute_force.fit_result(rows, **schedule))
 
 
+def test_text_files_are_fitted_in_line_order_however_they_are_split(spark, configure, point_files):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    places = enumerate(scattered(420))
+    rows = [("a" if number < 300 else "b", number, f"{y},{x}", x, y) for number, (x, y) in places]
+    assert_same_rows(fit_files(spark, point_files), brute_force.fit_result(rows))
+
+
 def test_an_empty_batch_ends_the_fit_unconverged(spark, tmp_path):
     files = {f"{name}.csv": [f"{y},{x}" for x, y in scattered(30, seed=name)] for name in range(5)}
     result = fit_files(spark, write_files(tmp_path, files))

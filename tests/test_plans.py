@@ -6,7 +6,7 @@ import pytest
 
 from pointlab.clustering.assignment import assign
 from pointlab.queries import devices, distances, files, fits, histories, maps, scoring
-from pointlab.sources.lines import read_lines
+from pointlab.sources.lines import scan_lines
 from pointlab.sources.tables import valid_points
 from tests.builders import write_files
 
@@ -49,7 +49,7 @@ def test_a_map_reads_two_columns_once_with_its_window_pushed_down(spark, sample_
 def test_a_filter_on_file_names_leaves_other_files_unopened(spark, tmp_path):
     # The second file is made up to fail if it is opened: it is not the gzip data that its name claims.
     folder = write_files(tmp_path, {"new.log": ["line"], "old.log.gz": ["not compressed"]})
-    assert len(read_lines(spark, folder, numbered=False).where("file_name IN ('new.log', 'next.log')").collect()) == 1
+    assert len(scan_lines(spark, folder).where("file_name IN ('new.log', 'next.log')").collect()) == 1
 
 
 def test_a_sample_is_cut_down_before_its_shuffle(spark, sample_dir, plan_of):

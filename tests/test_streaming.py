@@ -95,16 +95,16 @@ def test_report_jobs_survive_mishaps(spark, awkward_dir, tmp_path, configure, ma
 
 
 def test_hourly_counts_survive_mishaps_and_set_the_rest_aside(spark, awkward_dir, tmp_path):
-    model = stored_model(spark, awkward_dir, "coarse")
-    job = Feed(spark, tmp_path).run_with_mishaps(lambda *at: HourlyClusterCounts(*at, model), awkward_dir, "received_at")
+    model, feed = stored_model(spark, awkward_dir, "coarse"), Feed(spark, tmp_path)
+    job = feed.run_with_mishaps(lambda *at: HourlyClusterCounts(*at, model), awkward_dir, "received_at")
     expected = fetch(awkward_dir, streams_sql.STREAM_HOURLY_CLUSTER_COUNTS)
     assert_same_rows(job.result(), expected)
     assert job.untimely.read().count() == len(fetch(awkward_dir, FIXES)) - sum(row[2] for row in expected)
 
 
 def test_training_survives_mishaps(spark, awkward_dir, tmp_path):
-    model = stored_model(spark, awkward_dir, "coarse")
-    job = Feed(spark, tmp_path).run_with_mishaps(lambda *at: DailyTraining(*at, model), awkward_dir, "received_at")
+    model, feed = stored_model(spark, awkward_dir, "coarse"), Feed(spark, tmp_path)
+    job = feed.run_with_mishaps(lambda *at: DailyTraining(*at, model), awkward_dir, "received_at")
     assert_same_rows(job.result(), daily_models(awkward_dir))
 
 
