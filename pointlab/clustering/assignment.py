@@ -44,8 +44,8 @@ def rank_clusters(points: DataFrame, centres: Sequence[Centre], metric: Metric =
 
 def by_label(values: dict[int, float]) -> Column:
     """The value that belongs to the row's `label`."""
-    table = [values.get(label) for label in range(min(values), max(values) + 1)]
-    return F.get(json_literal(table, "ARRAY<DOUBLE>"), F.col("label") - min(values))
+    labels, facts = json_literal(list(values), "ARRAY<INT>"), json_literal(list(values.values()), "ARRAY<DOUBLE>")
+    return F.map_from_arrays(labels, facts)[F.col("label")]
 
 
 @lru_cache(maxsize=64)

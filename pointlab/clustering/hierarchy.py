@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.functions.grid import CELL, Extent, canvas_cell, extent_aggregates
+from pointlab.functions.planning import json_literal
 from pointlab.operators.bounds import measure_extent
-from pointlab.workspace import cached, small_frame
+from pointlab.workspace import cached
 
 HISTOGRAM_SIDE = 64
 LEAF_GROWTH_PER_PASS = 4
@@ -103,9 +104,10 @@ class _Leaf:
 
 def _histograms(points: DataFrame, tree: Tree, extents: dict[str, Extent]) -> dict[str, _Leaf]:
     """One pass, which returns at most `HISTOGRAM_SIDE` squared rows per leaf."""
-    schema = "branch STRING, " + ", ".join(f"{limit} DOUBLE" for limit in Extent._fields)
-    frames = small_frame(points.sparkSession, [(branch, *extent) for branch, extent in extents.items()], schema)
-    framed = points.select("*", branch_of(tree)).join(F.broadcast(frames), "branch")
+    limits = ", ".join(f"{limit} DOUBLE" for limit in Extent._fields)
+    by_branch = {branch: extent._asdict() for branch, extent in extents.items()}
+    own_extent = json_literal(by_branch, f"MAP<STRING, STRUCT<{limits}>>")[F.col("branch")]
+    framed = points.select("*", branch_of(tree)).withColumn("extent", own_extent).select("*", "extent.*")
     placed = framed.select("branch", *canvas_cell(Extent.of_row(), HISTOGRAM_SIDE, HISTOGRAM_SIDE), *points.columns)
     cells = placed.groupBy("branch", *CELL).agg(F.count("*").alias("n"), *extent_aggregates())
     table = cells.toArrow().to_pandas().sort_values(["branch", *CELL])

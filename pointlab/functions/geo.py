@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pointlab.functions.text import is_finite
+
 # Mean radius of the Earth, and the length of a kilometre in statute miles.
 EARTH_RADIUS_KM = 6371.0
 MILES_PER_KM = 0.621371
@@ -43,13 +45,12 @@ def has_reception() -> Column:
 
 
 def haversine(start: Position, end: Position, *, miles: bool = False) -> Column:
-    """Great-circle distance in kilometres or miles; null if a coordinate is null."""
+    """Great-circle distance in kilometres or miles. A null or NaN coordinate gives null or NaN."""
     start_lat, end_lat = F.lit(start.latitude), F.lit(end.latitude)
-    north = F.sin(F.radians(end_lat - start_lat) * 0.5)
-    east = F.sin(F.radians(F.lit(end.longitude) - start.longitude) * 0.5)
-    share = north**2 + F.cos(F.radians(start_lat)) * F.cos(F.radians(end_lat)) * east**2
-    # Rounding can lift the share above 1 between opposite points, where asin gives NaN.
-    half_angle = F.when(share.between(1.0, 2.0), math.pi / 2).otherwise(F.asin(F.sqrt(share)))
+    north, east = F.radians(end_lat - start_lat), F.radians(F.lit(end.longitude) - start.longitude)
+    share = F.sin(north * 0.5) ** 2 + F.cos(F.radians(start_lat)) * F.cos(F.radians(end_lat)) * F.sin(east * 0.5) ** 2
+    # Rounding can lift the share above 1 between opposite points. `least` would also hide null and NaN.
+    half_angle = F.when(is_finite(north + east), F.asin(F.sqrt(F.least(share, F.lit(1.0))))).otherwise(north + east)
     kilometres = half_angle * (2 * EARTH_RADIUS_KM)
     return kilometres * MILES_PER_KM if miles else kilometres
 

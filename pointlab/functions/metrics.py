@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pointlab.functions.geo import Position, haversine
+from pointlab.functions.geo import EARTH_RADIUS_KM, Position
 
 Metric = Callable[[Position, Any], Column]
 
@@ -34,9 +34,13 @@ def mahalanobis(point: Position, cluster: Any) -> Column:
 
 
 def great_circle_squared(point: Position, cluster: Any) -> Column:
-    """Kilometres to the mean along each axis, each divided by that axis's variance, then squared."""
-    east = haversine(point, Position(longitude=cluster.longitude, latitude=point.latitude))
-    north = haversine(point, Position(longitude=point.longitude, latitude=cluster.latitude))
+    """Kilometres to the mean along each axis, each divided by that axis's variance, then squared.
+
+    Both distances are the haversine formula, simplified for two places that share a coordinate.
+    """
+    half_chord = F.cos(F.radians(point.latitude)) * F.sin(F.radians(point.longitude - cluster.longitude) * 0.5)
+    east = F.asin(half_chord) * (2 * EARTH_RADIUS_KM)
+    north = F.radians(point.latitude - cluster.latitude) * EARTH_RADIUS_KM
     return (east / cluster.var_lon) ** 2 + (north / cluster.var_lat) ** 2
 
 

@@ -16,6 +16,6 @@ def computed_once(columns: Mapping[str, Column]) -> Column:
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
-def json_literal(value: list, data_type: str) -> Column:
+def json_literal(value: list | dict, data_type: str) -> Column:
     """A nested constant. It reaches the JVM in a single call, and Spark folds it while planning."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

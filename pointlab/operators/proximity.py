@@ -26,8 +26,9 @@ def nearest_link(points: DataFrame, links: DataFrame, *, max_km: float = 100.0)
     Among links within `TIE_KM` of the least distance, the lowest `link_id` wins.
     """
     reach, root_km = chord_km(max_km), 2 * max_km
-    # Of the links at one position only the first can win, so a crowded position becomes one site.
-    sites = links.groupBy("longitude", "latitude").agg(F.min("link_id").alias("site_id"))
+    # Of the links at one position only the first can win, so a crowded position or a pole is one site.
+    meridian = F.expr("if(abs(latitude) = 90, 0, longitude) AS longitude")
+    sites = links.groupBy(meridian, "latitude").agg(F.min("link_id").alias("site_id"))
     sites = sites.withColumns(cartesian(position())).withColumn("root", cube_key(root_km))
     sites = checkpointed(sites.withColumnsRenamed({"longitude": "site_longitude", "latitude": "site_latitude"}))
     queries = points.selectExpr("point_id AS query_id", "longitude", "latitude").withColumns(cartesian(position()))

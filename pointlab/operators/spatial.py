@@ -66,7 +66,7 @@ def nearest_sites(queries: DataFrame, sites: DataFrame, root_km: float, reach_km
 
     This is a branch-and-bound search (Fukunaga and Narendra, 1975) with one join per level. Any
     site that a query has seen bounds its answer, and cubes wholly beyond that bound are dropped.
-    Crowded cubes are split further, so the work per query does not grow with the density of sites.
+    Crowded cubes are split further, so the work per query grows only slowly with the density of sites.
     """
 
     def node(level: int) -> Column:

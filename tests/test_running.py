@@ -1,10 +1,14 @@
 """The command line, and the shared folder that jobs work in."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from pointlab.cli import JOBS, main
+from pointlab.clustering.minibatch import FitSettings
 from pointlab.workspace import collect_at_most, scratch_path, shared_folder
 from tests.builders import write_files
 
@@ -44,6 +48,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session(None))
 
 
+def test_executors_need_no_copy_of_the_package():
+    without_package = "import pickle, sys; sys.modules['pointlab'] = None; print(pickle.load(sys.stdin.buffer).k)"
+    shipped = cloudpickle.dumps(FitSettings(k=7))
+    assert subprocess.check_output([sys.executable, "-c", without_package], input=shipped).strip() == b"7"
+
+
 def test_a_result_that_should_be_small_is_never_cut_silently(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 2 rows"):
