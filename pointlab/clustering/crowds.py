@@ -14,22 +14,17 @@ from pyspark.sql import functions as F
 from pointlab.functions.geo import cartesian, chord_km, position
 from pointlab.operators.components import connected_components
 from pointlab.operators.joins import lookup_join
-from pointlab.operators.spatial import (
-    AXES,
-    box_aggregates,
-    box_gap,
-    cube,
-    cube_key,
-    distance,
-    nearest_sites,
-    with_cubes_in_reach,
-)
+from pointlab.operators.nearest import nearest_sites
+from pointlab.operators.spatial import AXES, box_aggregates, box_gap, cube, cube_key, distance, with_cubes_in_reach
 from pointlab.workspace import checkpointed
 
 # Components are first found within tiles that are this many radii wide.
 TILE_RADII = 128
+# Up to this many sites of a unit are compared with its neighbours one by one. More are searched for.
+MAX_SITES_COMPARED = 64
 
 _PLACE = ["longitude", "latitude"]
+_PAIR = ["tile", "unit", "other"]
 _CUBE = [f"cube_{axis}" for axis in AXES]
 
 
@@ -84,7 +79,8 @@ def _close_units(units: DataFrame, reach: float) -> DataFrame:
         F.col("other_unit").alias("other"),
         "n_rows",
         "other_n_rows",
-        F.expr("unit = other OR (n_sites = 1 AND other_n_sites = 1) AS all_in_reach"),
+        "n_sites",
+        "other_n_sites",
         (distance("anchor_", "other_anchor_") <= reach).alias("anchors_in_reach"),
     )
 
@@ -92,34 +88,45 @@ def _close_units(units: DataFrame, reach: float) -> DataFrame:
 def _contacts(close: DataFrame, sites: DataFrame, reach: float, min_rows: int) -> DataFrame:
     """The pairs of close units that matter and really touch, with the `n_rows` that `unit` has in reach.
 
-    A full unit is core anyway. So of two full units it is only asked whether they touch, and how a
-    full unit and a lone position meet is worked out from the side of the position.
+    A full unit is core anyway, so its count need not be exact. Of two full units it is only asked
+    whether they touch, and not even that if they are already known to touch a third one.
     """
-    pair = ["tile", "unit", "other"]
     is_full, other_is_full = F.col("n_rows") >= min_rows, F.col("other_n_rows") >= min_rows
-    is_certain = F.col("all_in_reach") | (is_full & other_is_full & F.col("anchors_in_reach"))
-    certain = close.where(is_certain).select(*pair, F.col("other_n_rows").alias("n_rows"))
-    undecided = close.where(~is_certain & other_is_full)
-    if undecided.isEmpty():
-        return certain
-
-    lone = undecided.where(~is_full).select(pair).join(sites.selectExpr("site_id AS unit", *AXES), "unit")
+    are_linked = is_full & other_is_full & F.col("anchors_in_reach")
+    is_certain = F.expr("unit = other OR (n_sites = 1 AND other_n_sites = 1)") | are_linked
+    contacts = close.where(is_certain).select(*_PAIR, F.col("other_n_rows").alias("n_rows"))
+
+    is_smaller = ~is_full | (F.array("n_sites", "unit") < F.array("other_n_sites", "other"))
+    undecided = close.where(~is_certain & other_is_full & is_smaller).select(*_PAIR, "n_sites")
+    doubtful = checkpointed(_without_common_link(undecided, close.where(are_linked)))
+    has_few_sites = F.col("n_sites") <= MAX_SITES_COMPARED
+    for condition, decide in ((has_few_sites, _compare_sites), (~has_few_sites, _search_sites)):
+        pairs = doubtful.where(condition).select(_PAIR)
+        if not pairs.isEmpty():
+            both_ways = "stack(2, unit, other, n_rows, other, unit, 0L) AS (unit, other, n_rows)"
+            contacts = contacts.unionByName(decide(pairs, sites, reach).selectExpr("tile", both_ways))
+    return contacts
+
+
+def _compare_sites(pairs: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
+    """Contacts from comparing the few sites of each `unit` with all sites of the full `other`."""
+    few = lookup_join(sites.select("unit", *AXES), pairs, ["unit"])
     members = sites.selectExpr("unit AS other", "n_rows", *(f"{axis} AS member_{axis}" for axis in AXES))
-    met = lookup_join(members, lone, ["other"]).where(distance("", "member_") <= reach)
-    counted = met.groupBy(pair).agg(F.sum("n_rows").alias("n_rows"))
-    both_ways = counted.selectExpr("tile", "stack(2, unit, other, n_rows, other, unit, 0L) AS (unit, other, n_rows)")
+    met = lookup_join(members, few, ["other"]).where(distance("", "member_") <= reach)
+    return met.groupBy(_PAIR).agg(F.sum("n_rows").alias("n_rows"))
+
 
-    touching = _touching(undecided.where(is_full).where("unit < other").select(pair), sites, reach)
-    return certain.unionByName(both_ways).unionByName(touching.withColumn("n_rows", F.lit(0)))
+def _without_common_link(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose units are not both linked to some third. Inside a crowded area none is left."""
+    first_legs = pairs.join(links.selectExpr("unit", "other AS via"), "unit")
+    bridged = first_legs.join(links.selectExpr("unit AS via", "other"), ["via", "other"], "semi")
+    return pairs.join(bridged.select("unit", "other"), ["unit", "other"], "anti")
 
 
-def _touching(pairs: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
-    """Those pairs of units in which some position of the one has a position of the other in reach."""
-    if pairs.isEmpty():
-        return pairs
-    queries = lookup_join(sites.select("unit", "site_id", *AXES), pairs, ["unit"])
-    queries = queries.selectExpr(*pairs.columns, *AXES, "struct(site_id, other) AS query_id", "other AS root")
+def _search_sites(pairs: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
+    """Contacts between two crowded units, from a nearest-neighbour search of the one's sites in the other."""
+    queries = lookup_join(sites.select("unit", *AXES), pairs, ["unit"]).withColumn("root", F.col("other"))
     targets = sites.selectExpr("unit AS root", "site_id", *AXES)
     targets = lookup_join(targets, pairs.selectExpr("other AS root").distinct(), ["root"], "semi")
     found = nearest_sites(queries, checkpointed(targets), reach, reach)
-    return found.where(F.col("distance") <= reach).select(pairs.columns).distinct()
+    return found.where(F.col("distance") <= reach).groupBy(_PAIR).agg(F.count("*").alias("n_rows"))

@@ -10,24 +10,28 @@ from pyspark.sql import functions as F
 from pointlab.operators.joins import lookup_join
 from pointlab.workspace import checkpointed
 
+SEAMS_PER_TASK = 1_000_000
+
+_PIECES = "node BIGINT, piece BIGINT"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the BIGINT edges `src`-`dst`, with the lowest node of its `component`.
 
     Every edge names a map `tile`, chosen by the caller so that a tile's edges fit in one task.
     Tiles are solved side by side, which collapses long chains at once. What remains are the seams
-    between tiles, and those are closed by contraction in a logarithmic number of passes.
+    between tiles, which are contracted in a logarithmic number of passes until few are left.
     A node without neighbours needs an edge to itself.
     """
     by_tile = edges.select("tile", "src", "dst").groupBy("tile")
-    pieces = by_tile.applyInArrow(_solve_tile, "node BIGINT, piece BIGINT").repartition("node").distinct()
+    pieces = by_tile.applyInArrow(_solve_tile, _PIECES).repartition("node").distinct()
     # A node has one row for each tile that it touches, and its edges only reach adjoining tiles.
     pieces = checkpointed(pieces.withColumn("lowest", F.min("piece").over(Window.partitionBy("node"))))
     labels = pieces.where("piece = lowest").select("node", "piece")
     seams = pieces.where("piece > lowest").selectExpr("piece AS src", "lowest AS dst")
     if seams.isEmpty():
         return labels.withColumnRenamed("piece", "component")
-    joined = lookup_join(labels, _contract(seams), ["piece"], "left")
+    joined = lookup_join(labels, _close_seams(seams), ["piece"], "left")
     return joined.select("node", F.coalesce("component", "piece").alias("component"))
 
 
@@ -45,26 +49,33 @@ def _solve_tile(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "piece": nodes[root]})
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Each `piece` with the lowest one of its `component`, by randomised contraction.
-
-    In a pass, every node joins the first node of its neighbourhood in a fresh random order, which
-    shrinks any graph by a constant share (Boegeholz, Brand and Todor, ICDE 2020).
-    """
+def _close_seams(edges: DataFrame) -> DataFrame:
+    """Each `piece` with the lowest one of its `component`: nodes join leaders until no edge is left."""
     members = None
-    for shuffle in count():
-        both_ways = edges.selectExpr("inline(array(struct(src AS node, dst), struct(dst AS node, src AS dst)))")
-        choices = both_ways.selectExpr("node", "explode(array(node, dst)) AS choice")
-        first_choice = F.expr(f"min_by(choice, xxhash64(choice, {shuffle})) AS to")
-        leaders = checkpointed(choices.groupBy("node").agg(first_choice))
+    for attempt in count():
+        is_last = edges.count() <= SEAMS_PER_TASK
+        if is_last:
+            leaders = edges.groupBy().applyInArrow(_solve_tile, _PIECES).toDF("node", "to")
+        else:
+            leaders = _random_leaders(edges, seed=attempt)
+        leaders = checkpointed(leaders)
         if members is None:
-            members = leaders.selectExpr("node AS piece", "to AS leader")
+            members = leaders.toDF("piece", "leader")
         else:
             members = checkpointed(_follow(members, "leader", leaders))
-        edges = checkpointed(_follow(_follow(edges, "src", leaders), "dst", leaders).where("src != dst").distinct())
-        if edges.isEmpty():
+        if is_last:
             lowest = members.groupBy("leader").agg(F.min("piece").alias("component"))
             return lookup_join(members, lowest, ["leader"]).drop("leader")
+        edges = checkpointed(_follow(_follow(edges, "src", leaders), "dst", leaders).where("src != dst").distinct())
+
+
+def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Send each `node` `to` the first of its neighbourhood in a random order.
+
+    That shrinks any graph by a constant share (Bögeholz, Brand and Todor, ICDE 2020).
+    """
+    choices = edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, choice)")
+    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("to"))
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.geo import MILES_PER_KM, cartesian, chord_km, haversine, position
 from pointlab.operators.joins import lookup_join
-from pointlab.operators.spatial import SLACK_KM, cube_key, distance, nearest_sites, with_cubes_in_reach
+from pointlab.operators.nearest import nearest_sites
+from pointlab.operators.spatial import SLACK_KM, cube_key, distance, with_cubes_in_reach
 from pointlab.workspace import checkpointed
 
 TIE_KM = 1e-9
+# The search starts from cubes this many reaches wide, so that most points need only one of them.
+ROOT_REACHES = 8
+
+_PLACE = ["longitude", "latitude"]
 
 
 def distance_from_group_mean(points: DataFrame, group: str) -> DataFrame:
     """Add the group's `mean_longitude` and `mean_latitude`, and `distance_km` and `distance_miles` from there."""
-    means = points.groupBy(group).agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in ("longitude", "latitude")))
+    means = points.groupBy(group).agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in _PLACE))
     measured = lookup_join(points, means, [group]).withColumn("distance_km", haversine(position(), position("mean_")))
     return measured.withColumn("distance_miles", F.col("distance_km") * MILES_PER_KM)
 
@@ -25,23 +30,23 @@ def nearest_link(points: DataFrame, links: DataFrame, *, max_km: float = 100.0)
 
     Among links within `TIE_KM` of the least distance, the lowest `link_id` wins.
     """
-    reach, root_km = chord_km(max_km), 2 * max_km
+    reach, root_km = chord_km(max_km), ROOT_REACHES * max_km
     # Of the links at one position only the first can win, so a crowded position or a pole is one site.
     meridian = F.expr("if(abs(latitude) = 90, 0, longitude) AS longitude")
     sites = links.groupBy(meridian, "latitude").agg(F.min("link_id").alias("site_id"))
     sites = sites.withColumns(cartesian(position())).withColumn("root", cube_key(root_km))
     sites = checkpointed(sites.withColumnsRenamed({"longitude": "site_longitude", "latitude": "site_latitude"}))
-    queries = points.selectExpr("point_id AS query_id", "longitude", "latitude").withColumns(cartesian(position()))
+    queries = points.select(_PLACE).distinct().withColumns(cartesian(position()))
     candidates = nearest_sites(with_cubes_in_reach(queries, root_km, reach, "root"), sites, root_km, reach)
 
-    measured = candidates.select("query_id", "site_id", haversine(position(), position("site_")).alias("km"))
-    least = F.min("km").over(Window.partitionBy("query_id"))
-    tied = measured.where(F.col("km") <= max_km).withColumn("least", least).where(f"km <= least + {TIE_KM}D")
-    winners = tied.groupBy(F.col("query_id").alias("point_id")).agg(
+    measured = candidates.select(*_PLACE, "site_id", haversine(position(), position("site_")).alias("km"))
+    compared = measured.withColumn("least", F.min("km").over(Window.partitionBy(_PLACE)))
+    tied = compared.where(F.col("km") <= F.least(F.col("least") + TIE_KM, F.lit(max_km)))
+    winners = tied.groupBy(_PLACE).agg(
         F.min("site_id").alias("link_id"), F.min_by("km", "site_id").alias("distance_km")
     )
     named = lookup_join(checkpointed(winners), links.select("link_id", "link"), ["link_id"])
-    every_point = points.select("point_id").join(named, "point_id", "left")
+    every_point = lookup_join(points.select("point_id", *_PLACE), named, _PLACE, "left")
     return every_point.select("point_id", "link_id", "link", "distance_km")
 
 
@@ -50,7 +55,7 @@ def links_within(centres: DataFrame, links: DataFrame, radii_km: Sequence[int])
 
     The columns of `centres` other than its position identify a centre, and are passed on.
     """
-    keys = [name for name in centres.columns if name not in ("longitude", "latitude")]
+    keys = [name for name in centres.columns if name not in _PLACE]
     reach = chord_km(max(radii_km))
     side_km = max(reach / 2, SLACK_KM)
     placed = centres.withColumnsRenamed({"longitude": "centre_longitude", "latitude": "centre_latitude"})

@@ -15,7 +15,7 @@ from pointlab.workspace import checkpointed
 REGION = ("region_x", "region_y")
 
 # Regions are first found within tiles of 2 ** TILE_BITS cells a side.
-TILE_BITS = 9
+TILE_BITS = 8
 
 
 def with_region(cells: DataFrame, *, tile_bits: int = TILE_BITS) -> DataFrame:

@@ -13,7 +13,7 @@ from pointlab.sources.files import input_folder_depth
 from pointlab.sources.tables import LINE_SCHEMA, is_table
 from pointlab.workspace import checkpointed
 
-LINES_PER_PART = 5_000_000
+LINES_PER_PART = 1_000_000
 
 
 def scan_lines(spark: SparkSession, path: str, *, ordered: bool = False) -> DataFrame:

@@ -6,8 +6,10 @@ import random
 import numpy as np
 import pytest
 
+from pointlab.clustering import crowds
 from pointlab.clustering.crowds import density_clusters
 from pointlab.functions.geo import Position, haversine
+from pointlab.operators import components, nearest
 from pointlab.operators.components import connected_components
 from pointlab.operators.regions import with_region
 from pointlab.queries import distances, distances_sql
@@ -18,6 +20,14 @@ from tests.compare import assert_matches_sql, assert_same_rows
 KM = 1 / 111.194927
 
 
+@pytest.fixture(params=[20, nearest.SITES_PER_SEARCH])
+def search_size(request, monkeypatch):
+    """With small searches, even test data has to be routed through many levels and split into shares."""
+    monkeypatch.setattr(nearest, "SITES_PER_SEARCH", request.param)
+    monkeypatch.setattr(nearest, "QUERIES_PER_SEARCH", request.param)
+    monkeypatch.setattr(crowds, "MAX_SITES_COMPARED", min(request.param // 5, crowds.MAX_SITES_COMPARED))
+
+
 def as_links(places):
     ids = random.Random(2).sample(range(10**6), len(places))
     return [(link_id, float(y), float(x), f"<{link_id}>") for link_id, (x, y) in zip(ids, places)]
@@ -45,8 +55,9 @@ def test_unknown_positions_have_no_distance(spark):
     assert_same_rows(spark.range(1).select(missing, not_a_number), [(None, math.nan)])
 
 
-@pytest.mark.parametrize("n_tiles", [1, 40])
-def test_components_of_a_random_graph(spark, n_tiles):
+@pytest.mark.parametrize(("n_tiles", "seams_per_task"), [(1, 0), (40, 0), (40, 50), (40, components.SEAMS_PER_TASK)])
+def test_components_of_a_random_graph(spark, monkeypatch, n_tiles, seams_per_task):
+    monkeypatch.setattr(components, "SEAMS_PER_TASK", seams_per_task)
     rng = random.Random(n_tiles)
     edges = [(rng.randrange(n_tiles), rng.randrange(-200, 200), rng.randrange(-200, 200)) for _ in range(260)]
     groups = {}
@@ -64,7 +75,7 @@ def test_a_region_winds_through_many_tiles(spark):
     assert_same_rows(with_region(cells, tile_bits=2), expected)
 
 
-def test_nearest_link_in_and_around_crowds_of_every_size(spark, tmp_path):
+def test_nearest_link_in_and_around_crowds_of_every_size(spark, tmp_path, search_size):
     rng = np.random.default_rng(1)
     spreads = [1e-7, 1e-5, 1e-3, 0.1]
     links = np.vstack([rng.normal((20 + 0.3 * n, 50), spread, (400, 2)) for n, spread in enumerate(spreads)])
@@ -83,7 +94,7 @@ def test_nearest_link_at_the_limit_and_in_a_tie(spark, tmp_path):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_density_clusters_of_clumps_that_barely_touch(spark, tmp_path, seed):
+def test_density_clusters_of_clumps_that_barely_touch(spark, tmp_path, search_size, seed):
     rng = np.random.default_rng(seed)
     clumps = [((2.25 * KM * x, 2.25 * KM * y), rng.choice([1, 2, 5, 80])) for x in range(7) for y in range(5)]
     links = np.vstack([rng.normal(centre, 0.07 * KM, (size, 2)) for centre, size in clumps])
