@@ -46,7 +46,11 @@ _FIT_OPTIONS = {field.name: field.default for field in dataclasses.fields(FitSet
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query, named like `maps.density_hotspots`, over a folder of the standard tables."""
     module, _, function = name.partition(".")
-    return getattr(importlib.import_module(f"pointlab.queries.{module}"), function)(spark, data_dir)
+    try:
+        query = getattr(importlib.import_module(f"pointlab.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ValueError(f"There is no query {name!r}; docs/queries.md lists them.") from error
+    return query(spark, data_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -77,11 +81,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["settings"] = FitSettings(**{name: arguments.pop(name) for name in _FIT_OPTIONS})
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("pointlab").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
-    if save_path:
-        write_table(result, save_path, overwrite=arguments.get("overwrite", False))
-    else:
-        result.show(truncate=False)
+    try:
+        result = job(build_session(), **arguments)
+        if save_path:
+            write_table(result, save_path, overwrite=arguments.get("overwrite", False))
+        else:
+            result.show(truncate=False)
+    except (FileExistsError, ValueError) as error:
+        raise SystemExit(f"pointlab: {error}") from error
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.functions.geo import cartesian, chord_km, position
+from pointlab.functions.geo import POSITION, cartesian, chord_km, position
 from pointlab.operators.components import connected_components
 from pointlab.operators.joins import lookup_join
 from pointlab.operators.nearest import nearest_sites
@@ -23,7 +23,6 @@ TILE_RADII = 128
 # Up to this many sites of a unit are compared with its neighbours one by one. More are searched for.
 MAX_SITES_COMPARED = 64
 
-_PLACE = ["longitude", "latitude"]
 _PAIR = ["tile", "unit", "other"]
 _CUBE = [f"cube_{axis}" for axis in AXES]
 
@@ -36,29 +35,36 @@ def density_clusters(rows: DataFrame, id_column: str, *, radius_km: float = 2.0,
     and takes the lowest such cluster. The rest is `noise`, without a cluster.
     """
     reach = chord_km(radius_km)
-    rows = rows.select(id_column, *_PLACE)
+    rows = rows.select(id_column, *POSITION)
     sites = checkpointed(_sites(rows, id_column, reach, min_rows))
     units = sites.groupBy("unit").agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_sites"), *box_aggregates("site_id")
     )
-    contacts = checkpointed(_contacts(checkpointed(_close_units(checkpointed(units), reach)), sites, reach, min_rows))
+    close = checkpointed(_close_units(checkpointed(units), reach))
+    contacts = checkpointed(_contacts(close, sites, reach, min_rows))
+    clustered = lookup_join(sites.select("unit", *POSITION), _cluster_units(contacts, min_rows), ["unit"])
+    labelled = lookup_join(rows, clustered.drop("unit"), POSITION, "left")
+    return labelled.select(id_column, "kind", "cluster_id").fillna({"kind": "noise"})
 
+
+def _cluster_units(contacts: DataFrame, min_rows: int) -> DataFrame:
+    """`kind` and `cluster_id` of each unit that touches a core. Every unit touches itself."""
     in_reach = contacts.groupBy("unit").agg(F.sum("n_rows").alias("n_rows"))
     cores = in_reach.where(F.col("n_rows") >= min_rows).select("unit")
     to_core = checkpointed(contacts.join(cores.withColumnRenamed("unit", "other"), "other", "semi"))
-    edges = to_core.where("unit <= other").join(cores, "unit", "semi").selectExpr("tile", "unit AS src", "other AS dst")
-    reached = to_core.join(connected_components(edges).withColumnRenamed("node", "other"), "other")
-    verdicts = reached.groupBy("unit").agg(
+    between_cores = to_core.where("unit <= other").join(cores, "unit", "semi")
+    components = connected_components(between_cores.selectExpr("tile", "unit AS src", "other AS dst"))
+    reached = to_core.join(components.withColumnRenamed("node", "other"), "other")
+    return reached.groupBy("unit").agg(
         F.expr("if(bool_or(unit = other), 'core', 'border') AS kind"), F.expr("min(component) AS cluster_id")
     )
-    by_place = lookup_join(sites.select("unit", *_PLACE), verdicts, ["unit"]).drop("unit")
-    return lookup_join(rows, by_place, _PLACE, "left").select(id_column, "kind", "cluster_id").fillna({"kind": "noise"})
 
 
 def _sites(rows: DataFrame, id_column: str, reach: float, min_rows: int) -> DataFrame:
     """The distinct positions, each with its `n_rows` and its `unit`, named by the unit's lowest id."""
-    sites = rows.groupBy(_PLACE).agg(F.min(id_column).alias("site_id"), F.count("*").alias("n_rows"))
-    sites = checkpointed(sites.withColumns(cartesian(position())).select("*", *cube(0.999 * reach / math.sqrt(3))))
+    sites = rows.groupBy(POSITION).agg(F.min(id_column).alias("site_id"), F.count("*").alias("n_rows"))
+    side_with_diagonal_in_reach = 0.999 * reach / math.sqrt(3)
+    sites = checkpointed(sites.withColumns(cartesian(position())).select("*", *cube(side_with_diagonal_in_reach)))
     cubes = sites.groupBy(_CUBE).agg(F.min("site_id").alias("unit"), F.sum("n_rows").alias("n_in_cube"))
     grouped = lookup_join(sites, cubes.where(F.col("n_in_cube") >= min_rows).drop("n_in_cube"), _CUBE, "left")
     return grouped.withColumn("unit", F.coalesce("unit", "site_id")).drop(*_CUBE)

@@ -30,7 +30,7 @@ from pointlab.clustering.model import (
     has_settled,
 )
 from pointlab.clustering.moments import cluster_moments
-from pointlab.functions.geo import Position
+from pointlab.functions.geo import POSITION, Position
 from pointlab.functions.metrics import Metric, great_circle_squared, mahalanobis_squared
 from pointlab.functions.planning import json_literal
 from pointlab.operators.sampling import DEFAULT_SEED, DEFAULT_STRIDE, DEFAULT_TAKE, seeded_sample, stride_batches
@@ -177,7 +177,7 @@ def draw_samples(points: DataFrame, variants: Sequence[FitSettings]) -> dict[int
         seeded_sample(points, size, seed=seed, key=variants[0].draw_key).withColumn("seed", F.lit(seed))
         for seed in samples
     ]
-    for row in sorted(reduce(DataFrame.union, draws).select("seed", "draw", *Position._fields).collect()):
+    for row in sorted(reduce(DataFrame.union, draws).select("seed", "draw", *POSITION).collect()):
         samples[row.seed].append(Position(row.longitude, row.latitude))
     return samples
 
@@ -208,7 +208,7 @@ def assign_to_fits(points: DataFrame, fits: Sequence[Fit], metric: Metric) -> Da
         centres = [centre._asdict() for centre in centres_of(each.model)]
         by_set[each.set_no].append({"fit_no": number, "centres": centres})
     models = json_literal(by_set, f"ARRAY<ARRAY<STRUCT<fit_no INT, centres {CENTRES_TYPE}>>>")
-    paired = _with_set_no(points).select(*Position._fields, F.inline(F.get(models, "set_no")))
+    paired = _with_set_no(points).select(*POSITION, F.inline(F.get(models, "set_no")))
     return assign_among(paired, metric, max(each.settings.k for each in fits))
 
 
@@ -229,11 +229,11 @@ def _with_set_no(points: DataFrame) -> DataFrame:
 def _batches(points: DataFrame, settings: FitSettings, steps: range) -> Iterator[tuple[DataFrame, dict[int, int]]]:
     """The cached batches of some steps, and their sizes. Sorted, so that a step skips the others' blocks."""
     n_batches = min(steps.stop, settings.max_steps or steps.stop)
-    narrow = _with_set_no(points).select("set_no", "file_name", "point_id", *Position._fields)
+    narrow = _with_set_no(points).select("set_no", "file_name", "point_id", *POSITION)
     schedule = stride_batches(
         narrow, take=settings.take, stride=settings.stride, files=["set_no", "file_name"], n_batches=n_batches
     )
-    ahead = schedule.where(f"batch >= {steps.start}").select("batch", "set_no", *Position._fields)
+    ahead = schedule.where(f"batch >= {steps.start}").select("batch", "set_no", *POSITION)
     # Spark drops all but the head of each file before the shuffle, if heads are no longer than this setting.
     head_setting = "spark.sql.optimizer.windowGroupLimitThreshold", min(settings.stride * n_batches, 2**31 - 1)
     with session_setting(points.sparkSession, *head_setting), cached(ahead.sortWithinPartitions("batch")) as batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pointlab.clustering.minibatch import RESULT_SCHEMA, Fit, FitSettings, run_fits
 from pointlab.clustering.model import Cluster, Model, centres_of
-from pointlab.functions.geo import Position, on_globe
+from pointlab.functions.geo import POSITION, Position, on_globe
 from pointlab.functions.metrics import mahalanobis_squared
 from pointlab.operators.joins import lookup_join
 from pointlab.operators.sampling import seeded_sample, stride_batches
@@ -67,7 +67,7 @@ def _fit_large_sets(points: DataFrame, sets: Sequence[Row], settings: FitSetting
     numbers = [(each.point_set, number) for number, each in enumerate(sets)]
     members = points.join(F.broadcast(small_frame(spark, numbers, "point_set STRING, set_no INT")), "point_set")
     samples = defaultdict(list)
-    drawn = _starting_points(members, "set_no", settings).select("set_no", "draw", *Position._fields)
+    drawn = _starting_points(members, "set_no", settings).select("set_no", "draw", *POSITION)
     for number, _, *place in sorted(drawn.collect()):
         samples[number].append(Position(*place))
     fits = [Fit.start(settings, each.n_points, samples[number], number) for number, each in enumerate(sets)]
@@ -82,7 +82,7 @@ def _fit_small_sets(points: DataFrame, settings: FitSettings) -> DataFrame:
     needed = _starting_points(points, "point_set", settings).unionByName(batches, allowMissingColumns=True)
 
     def fit_one_set(rows: pd.DataFrame) -> pd.DataFrame:
-        places = rows[list(Position._fields)].to_numpy()
+        places = rows[POSITION].to_numpy()
         drawn = np.argsort(rows["draw"].to_numpy())[: settings.sample_size]
         fit = Fit.start(settings, int(rows["n_points"].iloc[0]), [Position(*place) for place in places[drawn]])
         in_batch = rows.groupby("batch").indices
@@ -90,7 +90,7 @@ def _fit_small_sets(points: DataFrame, settings: FitSettings) -> DataFrame:
             fit.advance(_batch_moments(places[in_batch.get(fit.n_steps, [])], fit.model))
         return pd.DataFrame([(rows["point_set"].iloc[0], *row) for row in fit.result_rows()])
 
-    by_set = needed.select("point_set", "n_points", "draw", "batch", *Position._fields).groupBy("point_set")
+    by_set = needed.select("point_set", "n_points", "draw", "batch", *POSITION).groupBy("point_set")
     return by_set.applyInPandas(fit_one_set, SET_RESULT_SCHEMA)
 
 

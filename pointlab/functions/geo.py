@@ -10,12 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pointlab.functions.text import is_finite
+from pointlab.functions.numeric import is_finite
 
 # Mean radius of the Earth, and the length of a kilometre in statute miles.
 EARTH_RADIUS_KM = 6371.0
 MILES_PER_KM = 0.621371
 
+POSITION = ["longitude", "latitude"]
+
 
 class Position(NamedTuple):
     """A place given by columns or numbers. A cluster, or a struct with these fields, serves too."""
@@ -44,6 +46,11 @@ def has_reception() -> Column:
     return (F.col("latitude") != 0.0) & (F.col("longitude") != 0.0)
 
 
+def is_fix() -> Column:
+    """Whether a device report carries a real position."""
+    return on_globe() & has_reception()
+
+
 def haversine(start: Position, end: Position, *, miles: bool = False) -> Column:
     """Great-circle distance in kilometres or miles. A null or NaN coordinate gives null or NaN."""
     start_lat, end_lat = F.lit(start.latitude), F.lit(end.latitude)

@@ -1,28 +1,8 @@
-"""Fields, numbers, words and lines in text."""
+"""Fields and lines in text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear on very long junk fields.
-DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-INTEGER_PATTERN = r"\A[+-]?+[0-9]++\z"
-
-
-def is_finite(value: Column) -> Column:
-    """False for NaN and the infinities, which Spark orders above every finite number."""
-    return F.abs(value) < float("inf")
-
-
-def to_number(text: Column) -> Column:
-    """Finite decimal text as a double, else null. A bare cast would also accept `NaN` and `1d`."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(value), value)
-
-
-def to_integer(text: Column) -> Column:
-    """Optionally signed digits that fit 64 bits, else null."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-
 
 def has_text(text: Column) -> Column:
     """Whether there is any character above U+0020. Unlike `trim`, this sees tabs as blank."""

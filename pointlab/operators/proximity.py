@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointlab.functions.geo import MILES_PER_KM, cartesian, chord_km, haversine, position
+from pointlab.functions.geo import MILES_PER_KM, POSITION, cartesian, chord_km, haversine, position
 from pointlab.operators.joins import lookup_join
 from pointlab.operators.nearest import nearest_sites
 from pointlab.operators.spatial import SLACK_KM, cube_key, distance, with_cubes_in_reach
@@ -15,12 +15,10 @@ TIE_KM = 1e-9
 # The search starts from cubes this many reaches wide, so that most points need only one of them.
 ROOT_REACHES = 8
 
-_PLACE = ["longitude", "latitude"]
-
 
 def distance_from_group_mean(points: DataFrame, group: str) -> DataFrame:
     """Add the group's `mean_longitude` and `mean_latitude`, and `distance_km` and `distance_miles` from there."""
-    means = points.groupBy(group).agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in _PLACE))
+    means = points.groupBy(group).agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in POSITION))
     measured = lookup_join(points, means, [group]).withColumn("distance_km", haversine(position(), position("mean_")))
     return measured.withColumn("distance_miles", F.col("distance_km") * MILES_PER_KM)
 
@@ -36,17 +34,17 @@ def nearest_link(points: DataFrame, links: DataFrame, *, max_km: float = 100.0)
     sites = links.groupBy(meridian, "latitude").agg(F.min("link_id").alias("site_id"))
     sites = sites.withColumns(cartesian(position())).withColumn("root", cube_key(root_km))
     sites = checkpointed(sites.withColumnsRenamed({"longitude": "site_longitude", "latitude": "site_latitude"}))
-    queries = points.select(_PLACE).distinct().withColumns(cartesian(position()))
+    queries = points.select(POSITION).distinct().withColumns(cartesian(position()))
     candidates = nearest_sites(with_cubes_in_reach(queries, root_km, reach, "root"), sites, root_km, reach)
 
-    measured = candidates.select(*_PLACE, "site_id", haversine(position(), position("site_")).alias("km"))
-    compared = measured.withColumn("least", F.min("km").over(Window.partitionBy(_PLACE)))
+    measured = candidates.select(*POSITION, "site_id", haversine(position(), position("site_")).alias("km"))
+    compared = measured.withColumn("least", F.min("km").over(Window.partitionBy(POSITION)))
     tied = compared.where(F.col("km") <= F.least(F.col("least") + TIE_KM, F.lit(max_km)))
-    winners = tied.groupBy(_PLACE).agg(
+    winners = tied.groupBy(POSITION).agg(
         F.min("site_id").alias("link_id"), F.min_by("km", "site_id").alias("distance_km")
     )
     named = lookup_join(checkpointed(winners), links.select("link_id", "link"), ["link_id"])
-    every_point = lookup_join(points.select("point_id", *_PLACE), named, _PLACE, "left")
+    every_point = lookup_join(points.select("point_id", *POSITION), named, POSITION, "left")
     return every_point.select("point_id", "link_id", "link", "distance_km")
 
 
@@ -55,7 +53,7 @@ def links_within(centres: DataFrame, links: DataFrame, radii_km: Sequence[int])
 
     The columns of `centres` other than its position identify a centre, and are passed on.
     """
-    keys = [name for name in centres.columns if name not in _PLACE]
+    keys = [name for name in centres.columns if name not in POSITION]
     reach = chord_km(max(radii_km))
     side_km = max(reach / 2, SLACK_KM)
     placed = centres.withColumnsRenamed({"longitude": "centre_longitude", "latitude": "centre_latitude"})

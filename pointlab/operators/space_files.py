@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointlab.functions.numeric import to_integer, to_number
 from pointlab.functions.planning import computed_once
-from pointlab.functions.text import empty_to_null, quote_csv_field, split_fields, to_integer, to_number
+from pointlab.functions.text import empty_to_null, quote_csv_field, split_fields
 from pointlab.sources.lines import file_headers, with_header
 
 # From the narrowest type to the widest.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.functions.grid import Extent, canvas_cell
-from pointlab.functions.text import is_finite
+from pointlab.functions.numeric import is_finite
 from pointlab.operators.bounds import measure_extent
 from pointlab.operators.density import WORLD, equalize
 from pointlab.operators.joins import lookup_join

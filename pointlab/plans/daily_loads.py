@@ -12,7 +12,7 @@ from pointlab.functions.grid import CELL
 from pointlab.functions.times import calendar_day
 from pointlab.operators.devices import daily_density, last_locations
 from pointlab.sources.files import list_partitions
-from pointlab.sources.stored import UpsertTable
+from pointlab.sources.stored import UpsertTable, combining
 from pointlab.workspace import scratch_path
 
 LAST_LOCATION_SCHEMA = (
@@ -33,13 +33,9 @@ def update_last_locations(fixes: DataFrame, table_path: str) -> DataFrame:
 
 def update_daily_density(fixes: DataFrame, table_path: str) -> DataFrame:
     """Merge fixes into the stored grids per report day. A load rewrites only the days it reports on."""
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("report_day", *CELL).agg(F.sum("n_fixes").alias("n_fixes"))
-
     table = UpsertTable(fixes.sparkSession, table_path, DAILY_DENSITY_SCHEMA, partition_by="report_day")
     for load_id, load in _loads(daily_density(_not_loaded(fixes, table), also_by=[_LOAD]), table):
-        table.merge(load_id, load, add_up)
+        table.merge(load_id, load, combining(["report_day", *CELL], n_fixes=F.sum))
     return table.read()
 
 

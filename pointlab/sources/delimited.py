@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from pointlab.functions.numeric import to_number
 from pointlab.functions.planning import computed_once
-from pointlab.functions.text import empty_to_null, split_fields, to_number
+from pointlab.functions.text import empty_to_null, split_fields
 from pointlab.sources.files import output_folder
 from pointlab.sources.lines import scan_lines
 

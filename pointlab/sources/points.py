@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pointlab.functions.geo import has_position, on_globe
+from pointlab.functions.numeric import to_number
 from pointlab.functions.planning import computed_once
-from pointlab.functions.text import has_text, split_fields, to_number
+from pointlab.functions.text import has_text, split_fields
 from pointlab.sources.delimited import parse_fields, read_delimited
 from pointlab.sources.lines import file_headers, read_lines, scan_lines, with_header
 

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,8 @@ MAX_PARTITIONS_PER_LOAD = 100_000
 
 
 class _VersionedTable:
+    """The complete version folders under a path, each named by its number, a random part and its load id."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, *, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -97,3 +99,9 @@ class UpsertTable(_VersionedTable):
             self._current |= files.list_partitions(self.spark, folder, self.partition_by)
         else:
             self._current = {"": folder}
+
+
+def combining(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
+    """A rule for `UpsertTable.merge` that aggregates each named column over the rows with equal `keys`."""
+    columns = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*columns)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointlab.functions.geo import has_reception, on_globe
+from pointlab.functions.geo import is_fix, on_globe
 from pointlab.sources.files import across_all_cores
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_text STRING"
@@ -62,4 +62,4 @@ def valid_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `device_status` with a real position, redelivered copies included."""
-    return read_table(spark, data_dir, "device_status").where(on_globe() & has_reception())
+    return read_table(spark, data_dir, "device_status").where(is_fix())

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from pointlab.functions.geo import is_fix
 from pointlab.operators.cleaning import clean_locations
 from pointlab.operators.devices import trackable
 from pointlab.sources.device_logs import LOCATION_SCHEMA, parse_location_fields
 from pointlab.sources.stored import AppendTable
 from pointlab.streaming.feeds import StreamJob, text_feed
-from pointlab.streaming.reports import first_sightings, only_fixes, timely_with_watermark
+from pointlab.streaming.reports import first_sightings, timely_with_watermark
 
 
 class LogCleaning(StreamJob):
@@ -46,8 +47,8 @@ class ReportDeduplication(StreamJob):
         self.table = AppendTable(spark, f"{self.path}/locations", self.SCHEMA)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        accepted = timely_with_watermark(trackable(only_fixes(feed)), self.hours)
-        new = first_sightings(accepted, StructType.fromDDL(self.SCHEMA).names)
+        accepted = timely_with_watermark(trackable(feed.where(is_fix())), self.hours)
+        new = first_sightings(accepted, self.table.columns)
         return {"locations": new.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def result(self) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pointlab.clustering.assignment import assign
 from pointlab.clustering.model import Model, centres_of
+from pointlab.functions.geo import is_fix
 from pointlab.functions.grid import CELL, MAINLAND, Extent, canvas_cell
 from pointlab.functions.times import clock_hour
 from pointlab.operators.density import DEVICE_MAP_SIZE
 from pointlab.operators.text import count_words
-from pointlab.sources.stored import AppendTable, UpsertTable
+from pointlab.sources.stored import AppendTable, UpsertTable, combining
 from pointlab.streaming.feeds import StreamJob
-from pointlab.streaming.reports import is_timely, only_fixes
+from pointlab.streaming.reports import is_timely
 from pointlab.workspace import cached
 
 
@@ -31,10 +32,7 @@ class WordCounts(StreamJob):
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
-
-        self.table.merge(f"batch-{batch_id}", count_words(batch, self.column), add_up)
+        self.table.merge(f"batch-{batch_id}", count_words(batch, self.column), combining(["word"], occurrences=F.sum))
 
 
 class LiveDensityGrid(StreamJob):
@@ -60,12 +58,7 @@ class LiveDensityGrid(StreamJob):
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(cells: DataFrame) -> DataFrame:
-            return cells.groupBy(*CELL).agg(
-                F.sum("n_points").alias("n_points"), F.max("last_received_at").alias("last_received_at")
-            )
-
-        self.table.merge(f"batch-{batch_id}", batch, add_up)
+        self.table.merge(f"batch-{batch_id}", batch, combining(CELL, n_points=F.sum, last_received_at=F.max))
 
 
 class HourlyClusterCounts(StreamJob):
@@ -84,18 +77,15 @@ class HourlyClusterCounts(StreamJob):
         self.untimely = AppendTable(spark, f"{self.path}/untimely", self.UNTIMELY_SCHEMA)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        fixes = only_fixes(feed).select(*self.untimely.columns, is_timely(self.hours).alias("is_timely"))
+        fixes = feed.where(is_fix()).select(*self.untimely.columns, is_timely(self.hours).alias("is_timely"))
         return {"counts": fixes.writeStream.foreachBatch(self._store)}
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("hour_start", "label").agg(F.sum("n_fixes").alias("n_fixes"))
-
         with cached(batch):
             labelled = assign(batch.where("is_timely"), self.centres)
             counted = labelled.select(clock_hour("reported_at").alias("hour_start"), "label", F.expr("1L AS n_fixes"))
             self.untimely.append(f"batch-{batch_id}", batch.where("NOT is_timely"))
-            self.table.merge(f"batch-{batch_id}", counted, add_up)
+            self.table.merge(f"batch-{batch_id}", counted, combining(["hour_start", "label"], n_fixes=F.sum))

@@ -5,17 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.functions.geo import has_reception, on_globe
 from pointlab.functions.times import epoch_second
 
 EVENT_TIME = "event_time"
 
 
-def only_fixes(reports: DataFrame) -> DataFrame:
-    """The reports that carry a real position."""
-    return reports.where(on_globe() & has_reception())
-
-
 def is_timely(hours: int) -> Column:
     """Whether the handset's clock is set, and within `hours` of the arrival time either way."""
     return F.expr(f"coalesce(abs(received_at - reported_at) <= INTERVAL {hours} HOURS, false)")

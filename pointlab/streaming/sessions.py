@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pointlab.functions.geo import is_fix
 from pointlab.functions.times import SECONDS_PER_HOUR, epoch_second
 from pointlab.operators.devices import trackable
 from pointlab.sources.stored import AppendTable
 from pointlab.streaming.feeds import StreamJob
-from pointlab.streaming.reports import first_sightings, only_fixes, timely_with_watermark
+from pointlab.streaming.reports import first_sightings, timely_with_watermark
 from pointlab.workspace import cached
 
 
@@ -34,7 +35,7 @@ class DeviceSessions(StreamJob):
         self.table = AppendTable(spark, f"{self.path}/sessions", self.SCHEMA, partition_by="is_open")
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        timely = timely_with_watermark(trackable(only_fixes(feed)), self.hours)
+        timely = timely_with_watermark(trackable(feed.where(is_fix())), self.hours)
         fixes = first_sightings(timely, ["report_id", "device_id", "reported_at", "longitude", "latitude"])
         return {"sessions": fixes.writeStream.outputMode("update").foreachBatch(self._store)}
 
@@ -76,8 +77,9 @@ class DeviceSessions(StreamJob):
 
 def _unite(spans: DataFrame) -> DataFrame:
     """One span for each `part` of each device."""
-    return spans.groupBy("device_id", "part").agg(
+    united = spans.groupBy("device_id", "part").agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         *(F.sum(name).alias(name) for name in ("n_fixes", "sum_lon", "sum_lat")),
-    ).drop("part")
+    )
+    return united.drop("part")

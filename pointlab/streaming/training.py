@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pointlab.clustering.assignment import assign
 from pointlab.clustering.model import MOMENTS_SCHEMA, Model, absorb, centres_of, collect_model
 from pointlab.clustering.moments import cluster_moments, mean_position
+from pointlab.functions.geo import POSITION, is_fix
 from pointlab.functions.times import calendar_day
 from pointlab.sources.stored import AppendTable
 from pointlab.streaming.feeds import StreamJob
-from pointlab.streaming.reports import only_fixes
 from pointlab.workspace import cached, collect_at_most, small_frame
 
 MAX_DAYS_PER_BATCH = 100_000
@@ -31,7 +31,7 @@ class DailyTraining(StreamJob):
         self.table = AppendTable(spark, f"{self.path}/models", f"arrival_day DATE, {MOMENTS_SCHEMA}")
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        fixes = only_fixes(feed).select(calendar_day("received_at").alias("arrival_day"), "longitude", "latitude")
+        fixes = feed.where(is_fix()).select(calendar_day("received_at").alias("arrival_day"), *POSITION)
         return {"models": fixes.writeStream.foreachBatch(self._train)}
 
     def result(self) -> DataFrame:
@@ -43,11 +43,15 @@ class DailyTraining(StreamJob):
         """The load that holds each day's newest moments, in date order."""
         return {date.fromisoformat(load.partition("_")[0]): load for load in self.table.loads}
 
-    def _train(self, batch: DataFrame, batch_id: int) -> None:
+    def _resume(self) -> tuple[date, Model, Model]:
+        """The last day that was trained on, with the model from before that day and the model so far."""
         saves = self._latest_saves()
-        saved = [collect_model(self.table.read([load])) for load in list(saves.values())[-2:]]
-        *_, frozen, growing = self.initial, self.initial, *saved
-        open_day = max(saves, default=date.min)
+        last_two = [collect_model(self.table.read([load])) for load in list(saves.values())[-2:]]
+        models = [self.initial, self.initial, *last_two]
+        return max(saves, default=date.min), models[-2], models[-1]
+
+    def _train(self, batch: DataFrame, batch_id: int) -> None:
+        open_day, frozen, growing = self._resume()
         with cached(batch):
             days = collect_at_most(batch.select("arrival_day").distinct(), MAX_DAYS_PER_BATCH, "days in one batch")
             for (day,) in sorted(days):

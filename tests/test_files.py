@@ -6,7 +6,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from pointlab.functions.text import to_number
+from pointlab.functions.numeric import to_number
 from pointlab.plans.device_etl import clean_device_logs, load_device_logs, quarantine_device_logs
 from pointlab.plans.point_files import convert_space_files, load_point_catalog, validate_point_files
 from pointlab.plans.text import count_lines_in_files, count_words_in_files, preview_text_files, split_documents

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 
 from pointlab.cli import JOBS, main
 from pointlab.clustering.minibatch import FitSettings
-from pointlab.workspace import collect_at_most, scratch_path, shared_folder
+from pointlab.workspace import checkpointed, collect_at_most, scratch_path, shared_folder
 from tests.builders import write_files
 
 
@@ -42,6 +42,23 @@ def test_a_ready_made_query_is_shown(awkward_dir, capsys):
     assert "|-181    |181     |-91    |91     |" in capsys.readouterr().out
 
 
+def test_a_mistake_ends_with_a_plain_message(awkward_dir):
+    with pytest.raises(SystemExit, match="pointlab: There is no query 'maps.atlas'"):
+        main(["query", "maps.atlas", awkward_dir])
+
+
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    before = shared_folder(spark)
+    spark.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
+    try:
+        checkpointed(checkpointed(spark.range(3)).where("id > 0"))
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
+    (folder,) = tmp_path.iterdir()
+    assert len(list(folder.glob("rdd-*"))) == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert scratch_path(cluster_session("hdfs:///shared/"), "x").startswith("hdfs:///shared/pointlab/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
