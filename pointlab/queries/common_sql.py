@@ -74,8 +74,10 @@ def centres(model: str) -> str:
 def labelled(source: str, model: str, score: str = SCALED) -> str:
     """The source with the `label`, centre and `score` of each row's best cluster."""
     return f"""(
-        SELECT *, {score} AS score FROM (SELECT *, row_number() OVER () AS row_no FROM {source}), {centres(model)}
-        QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY score, label) = 1)"""
+        SELECT * FROM {source}
+        JOIN (SELECT longitude, latitude, unnest(min(struct_pack(score := {score}, label, mean_lon, mean_lat)))
+              FROM (SELECT DISTINCT longitude, latitude FROM {source}), {centres(model)}
+              GROUP BY longitude, latitude) USING (longitude, latitude))"""
 
 
 def degree_cell(cells_per_degree: int) -> str:

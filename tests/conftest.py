@@ -15,8 +15,12 @@ from tests.builders import write_tables
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The suite runs thousands of tiny jobs. Keeping no record of them saves time and memory.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "10",
+        "spark.ui.retainedStages": "10",
         # The clocks change in this zone during the test data's two weeks. No result may notice.
         "spark.sql.session.timeZone": "America/New_York",
     }
