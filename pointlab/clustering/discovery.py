@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.clustering.assignment import assign, by_label
-from pointlab.clustering.model import MAX_CLUSTERS, Cluster
+from pointlab.clustering.model import MAX_CLUSTERS, OUTLIER_SCORE, Cluster
 from pointlab.clustering.moments import MOMENTS, mean_position, merge_moments, moment_aggregates, standard_deviations
 from pointlab.functions.grid import CELL, degree_cell
 from pointlab.operators.regions import REGION, with_region
@@ -23,7 +23,7 @@ def discover_clusters(
     *,
     cells_per_degree: int = 8,
     core_share: float = 0.001,
-    max_score: float = 3.0,
+    max_score: float = OUTLIER_SCORE,
     min_points: int = 20,
 ) -> DataFrame:
     """One row per group of points, with its `kind`, moments, centre and spread. `n` adds up to the input.

@@ -28,14 +28,11 @@ def train_kmeans(
     """Learn `k` centres, labelled from west to east. Given `k` distinct positions, none is empty."""
     with cached(points.select("longitude", "latitude")) as places:
         start = propose_centres(summarise_grid(places), k, attempts=attempts, seed=seed)[0]
-        centres = _west_to_east(map(tuple, start.tolist()))
+        centres = _west_to_east(start.tolist())
         for _ in range(max_passes):
-            members = _members(places, centres)
-            means = [(round(row.longitude, STABLE_DECIMALS), round(row.latitude, STABLE_DECIMALS)) for row in members]
-            restarts = _farthest_members(members)[: k - len(members)]
-            spare = [means[0]] * (k - len(members) - len(restarts))
-            previous, centres = centres, _west_to_east(means + restarts + spare)
-            if not restarts and has_settled(previous, centres, threshold):
+            previous = centres
+            centres, any_restarted = _next_centres(_members(places, centres), k)
+            if not any_restarted and has_settled(previous, centres, threshold):
                 break
     return centres
 
@@ -62,7 +59,7 @@ def _as_frame(spark: SparkSession, centres: Sequence[Centre]) -> DataFrame:
     return small_frame(spark, [(each.label, each.longitude, each.latitude) for each in centres], CENTRES_SCHEMA)
 
 
-def _west_to_east(places) -> list[Centre]:
+def _west_to_east(places: Sequence[Sequence[float]]) -> list[Centre]:
     return [Centre(label, *place) for label, place in enumerate(sorted(places))]
 
 
@@ -80,7 +77,14 @@ def _members(points: DataFrame, centres: Sequence[Centre]) -> list[Row]:
     )
 
 
-def _farthest_members(members: Sequence[Row]) -> list[tuple[float, float]]:
-    """Places at which an empty cluster can start anew, those of the most scattered clusters first."""
+def _next_centres(members: Sequence[Row], k: int) -> tuple[list[Centre], bool]:
+    """Move each centre to its mean, and tell whether an empty one had to start anew.
+
+    It starts at the farthest point of the most scattered cluster. If no cluster can be divided,
+    there are fewer than `k` positions, and the spare centres stay empty on top of another.
+    """
+    means = [(round(row.longitude, STABLE_DECIMALS), round(row.latitude, STABLE_DECIMALS)) for row in members]
     divisible = sorted((row for row in members if row.scatter > 0), key=lambda row: -row.scatter)
-    return [(row.far_longitude, row.far_latitude) for row in divisible]
+    restarts = [(row.far_longitude, row.far_latitude) for row in divisible[: k - len(means)]]
+    spare = [means[0]] * (k - len(means) - len(restarts))
+    return _west_to_east(means + restarts + spare), bool(restarts)

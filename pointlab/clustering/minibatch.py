@@ -208,7 +208,7 @@ def assign_to_fits(points: DataFrame, fits: Sequence[Fit], metric: Metric) -> Da
         centres = [centre._asdict() for centre in centres_of(each.model)]
         by_set[each.set_no].append({"fit_no": number, "centres": centres})
     models = json_literal(by_set, f"ARRAY<ARRAY<STRUCT<fit_no INT, centres {CENTRES_TYPE}>>>")
-    paired = _with_set_no(points).select(*POSITION, F.inline(F.get(models, "set_no")))
+    paired = _with_set_no(points).select("*", F.inline(F.get(models, "set_no")))
     return assign_among(paired, metric, max(each.settings.k for each in fits))
 
 

@@ -19,6 +19,9 @@ CENTRES_TYPE = "ARRAY<STRUCT<label INT, longitude DOUBLE, latitude DOUBLE, var_l
 VARIANCE_FLOOR = 1e-12
 # A fit has converged once no centre moves this many degrees on either axis.
 SETTLED_DEGREES = 0.1
+# A point fits a cluster if it lies within this many standard deviations of it.
+OUTLIER_SCORE = 3.0
+# A model travels to every task, so its size is checked when it is loaded.
 MAX_CLUSTERS = 100_000
 
 

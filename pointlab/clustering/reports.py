@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointlab.clustering.assignment import assign, by_label
-from pointlab.clustering.model import Centre
+from pointlab.clustering.model import OUTLIER_SCORE, Centre
 from pointlab.clustering.moments import MOMENTS, ellipse_size, mean_position, moment_aggregates
-from pointlab.functions.geo import Position, haversine, position
+from pointlab.functions.geo import Position, has_position, haversine, on_globe, position
 from pointlab.functions.grid import CELL, degree_cell
 from pointlab.functions.metrics import mahalanobis_squared, planar_squared
 from pointlab.operators.ordering import first_rows, rows_at_percentiles
@@ -26,11 +26,21 @@ def summary_by_group(points: DataFrame, centres: Sequence[Centre], group: str) -
     return moments.select(group, "label", *MOMENTS, *mean_position(), *ellipse_size(), *spreads)
 
 
-def outliers(points: DataFrame, centres: Sequence[Centre], *, max_score: float = 3.0) -> DataFrame:
+def outliers(points: DataFrame, centres: Sequence[Centre], *, max_score: float = OUTLIER_SCORE) -> DataFrame:
     """The points that lie more than `max_score` standard deviations from even their best cluster."""
     return assign(points, centres).where(F.col("score") > max_score)
 
 
+def swapped_positions(rows: DataFrame, centres: Sequence[Centre], *, max_score: float = OUTLIER_SCORE) -> DataFrame:
+    """The unchecked rows that fit no cluster as given, but do with latitude and longitude exchanged.
+
+    They come with the corrected position, and with its `label` and `score`.
+    """
+    misfits = outliers(rows.where(has_position()), centres, max_score=max_score)
+    exchanged = misfits.withColumns({"latitude": F.col("longitude"), "longitude": F.col("latitude")})
+    return assign(exchanged.where(on_globe()), centres).where(F.col("score") <= max_score)
+
+
 def metric_agreement(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """How many points get each combination of planar, variance-scaled and great-circle labels."""
     metrics = {"planar_label": planar_squared, "scaled_label": mahalanobis_squared, "sphere_label": haversine}
@@ -46,12 +56,13 @@ def silhouette(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     plus their variance. That makes two passes enough, where the definition compares all pairs.
     """
     labelled = assign(points.select("longitude", "latitude"), centres)
-    clusters = labelled.groupBy("label").agg(
+    spreads = labelled.groupBy("label").agg(
         F.expr("count(*) AS n"),
         F.expr("avg(longitude) AS longitude"),
         F.expr("avg(latitude) AS latitude"),
         F.expr("var_pop(longitude) + var_pop(latitude) AS variance"),
-    ).collect()
+    )
+    clusters = spreads.collect()
     if len(clusters) < 2:
         rows = [(cluster.label, cluster.n, 0.0) for cluster in clusters]
         return small_frame(points.sparkSession, rows, "label INT, n_points BIGINT, silhouette DOUBLE")

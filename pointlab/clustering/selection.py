@@ -1,12 +1,17 @@
-"""Choosing between mini-batch fits by their cost over all points."""
+"""Comparing mini-batch fits over all points, to choose a number of clusters and a start."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.clustering.minibatch import Fit, FitSettings, TooFewPoints, assign_to_fits, fit_variants
+from pointlab.clustering.assignment import assign
+from pointlab.clustering.minibatch import METRICS, Fit, FitSettings, TooFewPoints, assign_to_fits, fit_variants
+from pointlab.clustering.model import centres_of
+from pointlab.functions.geo import POSITION
 from pointlab.functions.metrics import planar_squared
 from pointlab.workspace import small_frame
 
@@ -28,9 +33,38 @@ def sweep_k(points: DataFrame, ks: Iterable[int], settings: FitSettings = FitSet
 
 def best_of_seeds(points: DataFrame, seeds: Iterable[int], settings: FitSettings = FitSettings()) -> DataFrame:
     """The clusters of the cheapest fit among several starts, with its `seed` and `cost`."""
+    fits = _fit_seeds(points, seeds, settings)
+    cost, best = min(zip(costs(points, fits), fits), key=lambda priced: (priced[0], priced[1].settings.seed))
+    clusters = best.result(points.sparkSession).select("label", "n", "longitude", "latitude")
+    return clusters.withColumns({"seed": F.lit(best.settings.seed), "cost": F.lit(cost)})
+
+
+def seed_stability(points: DataFrame, seeds: Iterable[int], settings: FitSettings = FitSettings()) -> DataFrame:
+    """How far the fit from each `seed` groups the points as the fit from `settings.seed` does.
+
+    `agreement` is the adjusted Rand index (Hubert and Arabie, 1985): 1 for the same grouping under
+    any labels, and about 0 for unrelated ones. Low values mean that the clusters are mostly luck.
+    """
+    base, *others = _fit_seeds(points, [settings.seed, *seeds], settings)
+    metric = METRICS[settings.metric]
+    grouped = assign(points, centres_of(base.model), metric).selectExpr(*POSITION, "label AS base_label")
+    overlaps = np.zeros((len(others), settings.k, settings.k))
+    for *cell, n in assign_to_fits(grouped, others, metric).groupBy("fit_no", "base_label", "label").count().collect():
+        overlaps[tuple(cell)] = n
+    rows = [(fit.settings.seed, fit.converged, _adjusted_rand(table)) for fit, table in zip(others, overlaps)]
+    return small_frame(points.sparkSession, rows, "seed INT, converged BOOLEAN, agreement DOUBLE")
+
+
+def _fit_seeds(points: DataFrame, seeds: Iterable[int], settings: FitSettings) -> list[Fit]:
     fits = fit_variants(points, [replace(settings, seed=seed) for seed in seeds])
     if not fits:
         raise TooFewPoints(f"{settings.k} clusters need {settings.sample_size} points.")
-    cost, seed, best = min(zip(costs(points, fits), (fit.settings.seed for fit in fits), range(len(fits))))
-    columns = ["label", "n", "longitude", "latitude", F.lit(seed).alias("seed"), F.lit(cost).alias("cost")]
-    return fits[best].result(points.sparkSession).select(columns)
+    return fits
+
+
+def _adjusted_rand(overlaps: np.ndarray) -> float:
+    """From the number of points that each cluster of one fit shares with each cluster of another."""
+    sizes = overlaps, overlaps.sum(axis=1), overlaps.sum(axis=0), overlaps.sum()
+    paired_in_both, in_first, in_second, all_pairs = (float(np.sum(n * (n - 1) / 2)) for n in sizes)
+    by_chance, at_most = in_first * in_second / all_pairs, (in_first + in_second) / 2
+    return 1.0 if math.isclose(at_most, by_chance) else (paired_in_both - by_chance) / (at_most - by_chance)

@@ -7,7 +7,7 @@ however the ordering values are distributed. They decide only who does the work,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pointlab.functions.planning import computed_once
@@ -109,7 +109,7 @@ def first_rows(
     return winners.select(*rows.columns, place.alias(name)).where(F.col(name) <= count)
 
 
-def _slice_window(keys: Sequence[str], order: Sequence[str]):
+def _slice_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "slice").orderBy(*order)
 
 

@@ -1,10 +1,11 @@
 """Jobs over saved clustering histories."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointlab.sources.files import output_folder, write_table
 from pointlab.sources.histories import check_histories, history_rows, read_histories, split_histories
-from pointlab.workspace import cached
+from pointlab.workspace import cached, checkpointed
 
 
 def load_history_files(
@@ -12,7 +13,9 @@ def load_history_files(
 ) -> DataFrame:
     """Load JSON histories as cluster rows, setting the unsound ones aside with their fault."""
     histories = read_histories(spark, input_path)
-    checked = check_histories(histories)
+    # Both outputs come from one parse, and only the rejects still need their text after it.
+    rejected_text = F.when(F.col("fault").isNotNull(), F.col("history_json"))
+    checked = checkpointed(check_histories(histories).withColumn("history_json", rejected_text))
     unsound = checked.where("fault IS NOT NULL").select(*histories.columns, "fault")
     write_table(unsound, rejects_path, overwrite=overwrite)
     return history_rows(checked)

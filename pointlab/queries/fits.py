@@ -25,12 +25,12 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every iteration of that fit, read back from the JSON history that it saves."""
+    """Every iteration of the fit of the comma point files, read back from its JSON history."""
     return fit_with_history(spark, table_path(data_dir, POINT_FILES), scratch_path(spark, "history"))
 
 
 def kmeans_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved states of that fit, when it is stopped after one step and then resumed."""
+    """The saved states of the fit of the comma point files, stopped after one step and then resumed."""
     source, states = table_path(data_dir, POINT_FILES), scratch_path(spark, "fit-states")
     fit_resumably(spark, source, states, settings=FitSettings(max_steps=1))
     return fit_resumably(spark, source, states)
@@ -42,7 +42,7 @@ def seed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minibatch_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those moments after they have absorbed the first batch."""
+    """The moments of the fit of the comma point files after its first batch."""
     return _state_after(spark, data_dir, steps=1)
 
 
@@ -79,6 +79,12 @@ def kmeans_best_of_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
         return selection.best_of_seeds(points, range(42, 50))
 
 
+def kmeans_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far seven other starts group the points as the default start does."""
+    with cached(valid_points(spark, data_dir).drop("point_set")) as points:
+        return selection.seed_stability(points, range(43, 50))
+
+
 def kmeans_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of the `fine` model, refined against all points."""
     start = stored_centres(spark, data_dir, "fine")

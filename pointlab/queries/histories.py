@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointlab.clustering import history
 from pointlab.plans.histories import load_history_files, repair_history_files
 from pointlab.sources.files import write_table
-from pointlab.sources.histories import load_histories, render_histories
+from pointlab.sources.histories import load_histories, load_latest_runs, render_histories
 from pointlab.sources.tables import table_path
 from pointlab.workspace import scratch_path
 
@@ -22,6 +22,11 @@ def cluster_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_history_files(spark, table_path(data_dir, HISTORIES), scratch_path(spark, "repaired"))
 
 
+def cluster_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters of the last complete run in every history file, also in those that reruns appended to."""
+    return load_latest_runs(spark, table_path(data_dir, HISTORIES))
+
+
 def sink_cluster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the sound histories as compact JSON in iteration order, and load the result."""
     path = f"{scratch_path(spark, 'compact-histories')}.parquet"

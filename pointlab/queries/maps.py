@@ -44,7 +44,7 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equalize_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That grid with a colour level for each cell."""
+    """The default grid of the points, with a colour level for each cell."""
     return density.equalize(density_grid(spark, data_dir))
 
 
@@ -97,7 +97,7 @@ def density_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_tile_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tile of that pyramid as a PNG image, with colours equalised per zoom level."""
+    """Every tile of the link pyramid as a PNG image, with colours equalised per zoom level."""
     return paint_tiles(density.equalize(density.tile_pyramid(valid_links(spark, data_dir)), ["zoom"]), ["zoom"])
 
 

@@ -78,7 +78,7 @@ def merge_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, centre, ellipse and spread of the clusters of that model."""
+    """Size, centre, ellipse and spread of the `coarse` clusters once they have absorbed the points."""
     return moments.summarise(merge_moments(spark, data_dir))
 
 
@@ -101,6 +101,12 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return once_each(strays, "device_id", "latitude", "longitude", "label", "score")
 
 
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that fit a `coarse` cluster only with latitude and longitude exchanged, corrected."""
+    points = read_table(spark, data_dir, "geo_points")
+    return reports.swapped_positions(points, stored_centres(spark, data_dir, "coarse"))
+
+
 def cluster_metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the choice of distance changes the links' `world` clusters."""
     agreement = reports.metric_agreement(valid_links(spark, data_dir), stored_centres(spark, data_dir, "world"))

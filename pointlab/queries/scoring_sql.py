@@ -4,6 +4,7 @@ from pointlab.queries.common_sql import (
     DISTINCT_FIXES,
     KM_TO_CENTRE,
     MOMENT_SUMS,
+    ON_GLOBE,
     PLANAR,
     SCALED,
     TRACKED_FIXES,
@@ -67,6 +68,13 @@ CLUSTER_OUTLIERS = f"""
     SELECT report_id, device_id, latitude, longitude, label, score FROM {labelled(DISTINCT_FIXES, "coarse")}
     WHERE score > 3"""
 
+_EXCHANGED = f"""(
+    SELECT point_id, point_set, file_name, misfit.longitude AS latitude, misfit.latitude AS longitude
+    FROM {labelled("geo_points", "coarse")} AS misfit WHERE score > 3)"""
+SWAPPED_COORDINATES = f"""
+    SELECT point_id, point_set, file_name, latitude, longitude, label, score FROM {labelled(_EXCHANGED, "coarse")}
+    WHERE score <= 3 AND {ON_GLOBE}"""
+
 CLUSTER_METRIC_AGREEMENT = f"""
     SELECT planar_label, scaled_label, sphere_label, count(*) AS n_links
     FROM (SELECT first(label ORDER BY {PLANAR}, label) AS planar_label,

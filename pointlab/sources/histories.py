@@ -90,6 +90,12 @@ def load_histories(spark: SparkSession, path: str) -> DataFrame:
     return history_rows(check_histories(read_histories(spark, path)))
 
 
+def load_latest_runs(spark: SparkSession, path: str) -> DataFrame:
+    """As `load_histories`, but a file that holds several runs gives the last complete one."""
+    latest = split_histories(read_histories(spark, path)).where("is_latest").select("run_id", "history_json")
+    return history_rows(check_histories(latest))
+
+
 def render_histories(rows: DataFrame) -> DataFrame:
     """The inverse of `history_rows`: `run_id` and `history_json`, with iterations and labels in order."""
     clusters = F.sort_array(F.collect_list(F.struct(*LISTS)))

@@ -6,7 +6,7 @@ import pytest
 from pointlab.clustering.assignment import assign, rank_clusters
 from pointlab.clustering.model import Centre, load_model
 from pointlab.clustering.moments import cluster_moments, merge_moments, union_moments
-from pointlab.clustering.reports import silhouette
+from pointlab.clustering.reports import silhouette, swapped_positions
 from pointlab.functions.metrics import mahalanobis_squared, planar_squared
 from pointlab.plans.clustering import absorb_batch, export_by_cluster, open_model_table
 from pointlab.queries.scoring import stored_centres, stored_model
@@ -56,6 +56,12 @@ def test_silhouette_is_zero_for_a_lone_point_and_a_lone_cluster(spark):
     assert_same_rows(silhouette(points_frame(spark, [(0, 0), (1, 0)]), centres), [(0, 2, 0.0)])
 
 
+def test_only_points_that_need_the_swap_are_swapped(spark):
+    points = points_frame(spark, [(-100, 40), (41, -101), (10, 10), (60, 60)])
+    found = swapped_positions(points, [Centre(0, -100.0, 40.0), Centre(1, 10.0, 10.0)])
+    assert_same_rows(found.select("point_id", "longitude", "latitude", "label"), [(1, -101.0, 41.0, 0)])
+
+
 def test_an_unknown_model_is_an_error(spark, awkward_dir):
     with pytest.raises(ValueError, match="no cluster model named 'medium'"):
         stored_model(spark, awkward_dir, "medium")

@@ -5,7 +5,7 @@ import random
 import re
 
 from pointlab.plans.histories import load_history_files, repair_history_files
-from pointlab.queries.histories import cluster_history_load, cluster_history_repair
+from pointlab.queries.histories import cluster_history_latest, cluster_history_load, cluster_history_repair
 from pointlab.sources.histories import BOUNDS, LISTS, load_histories
 from tests.awkward_tables import history
 from tests.builders import write_files, write_tables
@@ -102,3 +102,13 @@ def test_repair_finds_the_objects_that_brute_force_finds(spark, data_dir):
             bounds = [found[name] if isinstance(found.get(name), int) else None for name in BOUNDS]
             expected.append((run_id, number, sum(map(str.isdigit, found)), *bounds, number == len(objects)))
     assert_same_rows(cluster_history_repair(spark, data_dir), expected)
+
+
+def test_the_latest_run_of_each_file_is_loaded(spark, data_dir):
+    expected = [
+        (run_id, *row)
+        for run_id, text in fetch(data_dir, "SELECT run_id, coalesce(history_json, '') FROM cluster_histories")
+        for latest in list(leading_objects(text))[-1:]
+        for row in strictly_read_rows(json.dumps(latest))
+    ]
+    assert_same_rows(cluster_history_latest(spark, data_dir), expected)

@@ -4,6 +4,7 @@ import json
 import logging
 import random
 
+import numpy as np
 import pytest
 
 from pointlab.clustering import minibatch
@@ -141,6 +142,31 @@ def test_a_fit_longer_than_the_first_horizon_under_any_partitioning(spark):
     assert_same_rows(fit.result_rows(), brute_force.fit_result(rows, **schedule))
 
 
+def test_a_fit_survives_losing_its_cached_batches(spark):
+    places = scattered(500)
+    points = points_frame(spark, places)
+    fit = minibatch.Fit.start(FitSettings(), len(places), minibatch.draw_samples(points, [FitSettings()])[42])
+    minibatch.run_fits(points, [fit], after_step=lambda _: spark.catalog.clearCache())
+    rows = [("file", number, number, *place) for number, place in enumerate(places)]
+    assert_same_rows(fit.result_rows(), brute_force.fit_result(rows))
+
+
+def test_stability_equals_counting_all_pairs_of_points(spark, awkward_dir):
+    rows = brute_force.fit_rows(awkward_dir)
+
+    def together(seed):
+        states, converged = brute_force.minibatch_fit(rows, seed=seed)
+        labels = np.argmin([[brute_force.scaled_score(row[3:], each) for each in states[-1]] for row in rows], axis=1)
+        return (labels[:, None] == labels)[np.triu_indices(len(rows), 1)], converged
+
+    expected, (base, _) = [], together(42)
+    for seed in range(43, 50):
+        other, converged = together(seed)
+        by_chance = base.mean() * other.mean() + (1 - base.mean()) * (1 - other.mean())
+        expected.append((seed, converged, float(((base == other).mean() - by_chance) / (1 - by_chance))))
+    assert_same_rows(fits.kmeans_seed_stability(spark, awkward_dir), expected)
+
+
 def test_text_files_are_fitted_in_line_order_however_they_are_split(spark, configure, point_files):
     configure("spark.sql.files.maxPartitionBytes", 700)
     places = enumerate(scattered(420))
