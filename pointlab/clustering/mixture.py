@@ -1,7 +1,7 @@
 """Elliptical clusters with soft membership: a Gaussian mixture, by expectation maximisation.
 
-Each pass is one aggregation of membership-weighted moments. MLlib's mixture takes no starting
-model and has no variance floor, so it collapses onto the repeated positions that location data has.
+Each pass is one aggregation of membership-weighted moments. The mixture in `pyspark.ml` takes no
+start and has no variance floor, so it collapses onto the repeated positions that location data has.
 """
 
 import math

@@ -14,7 +14,7 @@ from pointlab.clustering.assignment import assign
 from pointlab.clustering.minibatch import Fit, FitSettings
 from pointlab.clustering.model import MAX_CLUSTERS, MOMENTS_SCHEMA, Cluster, Model, centres_of, load_model
 from pointlab.clustering.moments import cluster_moments, merge_moments, summarise
-from pointlab.functions.geo import has_position
+from pointlab.functions.geo import POSITION, has_position
 from pointlab.functions.grid import Extent, extent_aggregates, padded_bounds
 from pointlab.operators.cleaning import rejection_reason
 from pointlab.sources.device_logs import parse_location_fields
@@ -54,10 +54,11 @@ class FitInput(NamedTuple):
 def read_fit_input(spark: SparkSession, path: str, *, file_format: str = "points", strict: bool = False) -> FitInput:
     """Read and measure files of one of the `FORMATS`. With `strict`, a line that is no point is an error."""
     parse, is_point = FORMATS[file_format]
-    lines = scan_lines(spark, path, ordered=True)
-    points = only_points(parse(lines), strict=strict, is_point=is_point()).withColumnRenamed("line_order", "point_id")
-    n_points, *extent = points.agg(F.count("*"), *extent_aggregates()).first()
-    n_skipped = lines.count() - n_points
+    parsed = parse(scan_lines(spark, path, ordered=True))
+    points = only_points(parsed, strict=strict, is_point=is_point()).withColumnRenamed("line_order", "point_id")
+    kept = parsed.select(*(F.when(is_point(), F.col(axis)).alias(axis) for axis in POSITION))
+    n_lines, n_points, *extent = kept.agg(F.count("*"), F.count("latitude"), *extent_aggregates()).first()
+    n_skipped = n_lines - n_points
     log.info("Read %d points and skipped %d lines", n_points, n_skipped)
     return FitInput(points, n_points, n_skipped, Extent(*extent))
 

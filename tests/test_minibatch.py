@@ -119,17 +119,20 @@ def test_sweep_and_best_of_seeds(spark, data_dir):
     assert_same_rows(fits.kmeans_best_of_seeds(spark, data_dir), [(*cluster[:4], seed, cost) for cluster in best])
 
 
+def fits_per_set(data_dir):
+    names = fetch(data_dir, f"SELECT point_set FROM {VALID_POINTS} GROUP BY ALL HAVING count(*) >= 8")
+    rows = {name: brute_force.fit_rows(data_dir, f"{VALID_POINTS} WHERE point_set = '{name}'") for (name,) in names}
+    return [(name, *cluster) for name, own in rows.items() for cluster in brute_force.fit_result(own)]
+
+
+def test_fits_of_all_point_sets(spark, sample_dir):
+    assert_same_rows(fits.kmeans_per_point_set(spark, sample_dir), fits_per_set(sample_dir))
+
+
 @pytest.mark.parametrize("max_points_per_task", [0, 110, 10**6])
 def test_each_set_gets_its_own_fit_whatever_its_size(spark, awkward_dir, max_points_per_task):
-    expected = [
-        (name, *cluster)
-        for (name,) in fetch(awkward_dir, f"SELECT point_set FROM {VALID_POINTS} GROUP BY ALL HAVING count(*) >= 8")
-        for cluster in brute_force.fit_result(
-            brute_force.fit_rows(awkward_dir, f"{VALID_POINTS} WHERE point_set = '{name}'")
-        )
-    ]
     found = fit_each_set(read_table(spark, awkward_dir, "geo_points"), max_points_per_task=max_points_per_task)
-    assert_same_rows(found.clusters, expected)
+    assert_same_rows(found.clusters, fits_per_set(awkward_dir))
     assert_same_rows(found.too_small, [("seven", 7), ("invalid", 0)])
 
 
