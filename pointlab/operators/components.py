@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes lie on a map."""
+"""Connected components of a graph whose edges come in tiles, such as those of a map."""
 
 from itertools import count
 
@@ -18,7 +18,7 @@ _PIECES = "node BIGINT, piece BIGINT"
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the BIGINT edges `src`-`dst`, with the lowest node of its `component`.
 
-    Every edge names a map `tile`, chosen by the caller so that a tile's edges fit in one task.
+    Every edge names a `tile`, chosen by the caller so that a tile's edges fit in one task.
     Tiles are solved side by side, which collapses long chains at once. What remains are the seams
     between tiles, which are contracted in a logarithmic number of passes until few are left.
     A node without neighbours needs an edge to itself.
@@ -31,22 +31,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     seams = pieces.where("piece > lowest").selectExpr("piece AS src", "lowest AS dst")
     if seams.isEmpty():
         return labels.withColumnRenamed("piece", "component")
-    joined = lookup_join(labels, _close_seams(seams), ["piece"], "left")
+    joined = lookup_join(labels, _close_seams(seams.distinct()), ["piece"], "left")
     return joined.select("node", F.coalesce("component", "piece").alias("component"))
 
 
-def _solve_tile(edges: pa.Table) -> pa.Table:
-    """Hook each root under a lower neighbouring root and flatten the trees, until no edge crosses two."""
-    nodes, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+def lowest_linked(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `n_nodes` - 1 of one task, the lowest node that the 2 x n edge `ends` connect each to.
+
+    Each root is hooked under a lower neighbouring root and the trees are flattened, until no edge crosses two.
+    """
+    root = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"node": nodes, "piece": nodes[root]})
+    return root
+
+
+def _solve_tile(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    return pa.table({"node": nodes, "piece": nodes[lowest_linked(len(nodes), ends.reshape(2, -1))]})
 
 
 def _close_seams(edges: DataFrame) -> DataFrame:

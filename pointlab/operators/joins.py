@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from pointlab.workspace import checkpointed, shuffle_partitions
 
@@ -15,7 +15,7 @@ SAMPLED_SHARE = 0.02
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a `lookup` of flat columns that has few rows per key (inner, left, semi or anti).
+    """Join `rows` to a `lookup` without arrays or maps that has few rows per key (inner, left, semi or anti).
 
     The lookup is computed once and measured. If it is small it is broadcast, and `rows` are not
     shuffled at all. Otherwise both are shuffled, with the heaviest keys spread over many tasks.
@@ -29,10 +29,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def _size_in_bytes(frame: DataFrame) -> int:
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    fixed_part = F.lit(8 * (len(frame.columns) + 1))
-    row_size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_part)
-    return frame.agg(F.sum(row_size)).first()[0] or 0
+    return frame.agg(F.sum(_value_size(F.struct("*"), frame.schema))).first()[0] or 0
+
+
+def _value_size(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_value_size(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlparse
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_IN_SHARED_FOLDER: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -35,9 +38,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into the shared folder, where it outlives any executor, unless it is there."""
+    if frame not in _IN_SHARED_FOLDER:
+        shared_folder(frame.sparkSession)
+        frame = frame.checkpoint()
+        _IN_SHARED_FOLDER.add(frame)
+    return frame
+
+
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table: smaller, and later reads skip the columns they don't need."""
+    path = scratch_path(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _IN_SHARED_FOLDER.add(table)
+    return table
 
 
 @contextmanager
