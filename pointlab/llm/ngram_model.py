@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointlab.llm.array_files import map_arrays, write_arrays
 from pointlab.llm.arrays import changes, places_in, scrambled
 from pointlab.llm.ngram_routing import BOUNDARY, HotContexts, Router, unpacked
-from pointlab.llm.ngram_trie import MAX_RANKED, summed, write_trie
+from pointlab.llm.ngram_trie import MAX_RANKED, RARE, summed, write_trie
 from pointlab.llm.tasks import PerWorker, chunks, whole_text
 from pointlab.llm.words import words_of
 from pointlab.workspace import scratch_path, session_setting, written
@@ -46,18 +46,26 @@ def trie_path(folder: str, shard: int) -> str:
 
 
 def train_model(
-    docs: DataFrame, *, text: str = "text", order: int = 3, discount: float = 0.75, shard_tokens: int = 1 << 20
+    docs: DataFrame,
+    *,
+    text: str = "text",
+    order: int = 3,
+    discount: float = 0.75,
+    shard_tokens: int = 1 << 20,
+    ranked_words: int = MAX_RANKED - 1,
 ) -> NgramModel:
     """Count all n-grams of all texts into a new folder under the shared one. None is pruned.
 
     A text's tokens are its words, split at ASCII white space with A to Z in lower case, and one end;
     a null text is empty. Words are told apart by a 63-bit hash. Repeated rows count as often as they
     occur, and other columns are ignored. The model interpolates absolutely discounted n-grams with
-    words smoothed by adding half a count. `shard_tokens` bounds the memory of a task and has no
-    effect on any score. A model of no rows gives every token the probability 1.
+    words smoothed by adding half a count. A model of no rows gives every token the probability 1.
+
+    `shard_tokens` bounds the memory of a task, and the `ranked_words` most frequent words get short
+    codes. Neither has any effect on a score.
     """
-    if order < 2 or not 0 < discount < 1:
-        raise ValueError("The order must be at least 2, and the discount between 0 and 1.")
+    if order < 2 or not 0 < discount < 1 or ranked_words >= MAX_RANKED:
+        raise ValueError(f"A model needs order >= 2, 0 < discount < 1 and ranked_words < {MAX_RANKED}.")
     spark, texts = docs.sparkSession, docs.select(whole_text(text))
     folder = scratch_path(spark, "ngram-model")
     # Each shuffle here is read once and is as large as the corpus, so Spark may drop it at once.
@@ -68,7 +76,8 @@ def train_model(
         n_tokens = sum(count * n_words for count, n_words in n_words_by_count.items())
         # Fewer than `MAX_HOT_CONTEXTS` contexts of one length can occur more often than this.
         hot_above = max(shard_tokens // 16, n_tokens // MAX_HOT_CONTEXTS)
-        router = _route_words(counts, n_words_by_count, hot_above, max(1, -(-n_tokens // shard_tokens)))
+        ranked_above = _highest_count_beyond(n_words_by_count, ranked_words)
+        router = _route_words(counts, ranked_above, hot_above, max(1, -(-n_tokens // shard_tokens)))
         while router.order < order:
             router = _route_longer_contexts(texts, router, hot_above)
         router = _write_tries(texts, router, folder, discount, shard_tokens)
@@ -87,21 +96,25 @@ def _keys_and_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(keys), table["n"].to_numpy()[np.argsort(keys)]
 
 
-def _route_words(counts: DataFrame, n_words_by_count: dict[int, int], hot_above: int, n_shards: int) -> Router:
-    """A router of bigrams. Ranks only shorten the codes of frequent words; all hot words have one."""
-    too_rare, n_ranked = 0, 0
+def _highest_count_beyond(n_words_by_count: dict[int, int], n_words: int) -> int:
+    """The count of the first word after the `n_words` most frequent, or 0."""
     for count in sorted(n_words_by_count, reverse=True):
-        n_ranked += n_words_by_count[count]
-        if n_ranked >= MAX_RANKED:
-            too_rare = count
-            break
-    hashes, totals = _keys_and_counts(counts.where(F.col("key").isNotNull() & (F.col("n") > too_rare)))
+        n_words -= n_words_by_count[count]
+        if n_words < 0:
+            return count
+    return 0
+
+
+def _route_words(counts: DataFrame, ranked_above: int, hot_above: int, n_shards: int) -> Router:
+    """A router of bigrams."""
+    hashes, totals = _keys_and_counts(counts.where(f"key IS NOT NULL AND n > {min(ranked_above, hot_above)}"))
     ranks = (np.argsort(np.argsort(-totals, kind="stable")) + BOUNDARY + 1).astype(np.uint32)
-    n_texts = counts.where("key IS NULL").agg(F.sum("n")).first()[0] or 0
-    keys, totals = scrambled(np.append(ranks, BOUNDARY).astype(np.uint64)), np.append(totals, n_texts)
+    is_ranked = totals > ranked_above
+    keys = scrambled(np.append(np.where(is_ranked, ranks, hashes | RARE), np.uint64(BOUNDARY)))
+    totals = np.append(totals, counts.where("key IS NULL").agg(F.sum("n")).first()[0] or 0)
     keys, totals = keys[totals > hot_above], totals[totals > hot_above]
     hot = HotContexts(np.sort(keys), totals[np.argsort(keys)], np.zeros_like(totals))
-    return Router(n_shards, hashes, ranks, (hot,))
+    return Router(n_shards, hashes[is_ranked], ranks[is_ranked], (hot,))
 
 
 def _route_longer_contexts(texts: DataFrame, router: Router, hot_above: int) -> Router:
