@@ -21,8 +21,6 @@ BLOCK_BYTES = 1 << 22
 MAX_HOT_CONTEXTS = 1 << 19
 DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_COUNTS = "key BIGINT, n BIGINT"
-
 
 class NgramModel(NamedTuple):
     """A trained model: the `folder` with its files, and the number of all and of distinct training tokens."""
@@ -70,7 +68,7 @@ def train_model(
     folder = scratch_path(spark, "ngram-model")
     # Each shuffle here is read once and is as large as the corpus, so Spark may drop it at once.
     with session_setting(spark, DROP_SHUFFLES_SETTING, True):
-        counts = written(_totals(texts.mapInArrow(_count_words, _COUNTS)), "word-counts")
+        counts = written(_totals(texts.mapInArrow(_count_words, "key BIGINT, n BIGINT")), "word-counts")
         # N tokens have fewer than sqrt(2N) different counts.
         n_words_by_count = dict(counts.groupBy("n").count().collect())
         n_tokens = sum(count * n_words for count, n_words in n_words_by_count.items())
@@ -90,10 +88,11 @@ def _totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy(counts.columns[:-1]).agg(F.sum("n").alias("n"))
 
 
-def _keys_and_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow()
-    keys = table["key"].to_numpy().view(np.uint64)
-    return np.sort(keys), table["n"].to_numpy()[np.argsort(keys)]
+def _by_key(counts: DataFrame) -> list[np.ndarray]:
+    """The columns of a bounded table, in the unsigned order of the first."""
+    keys, *others = (column.to_numpy() for column in counts.toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    return [column[order] for column in (keys.view(np.uint64), *others)]
 
 
 def _highest_count_beyond(n_words_by_count: dict[int, int], n_words: int) -> int:
@@ -107,7 +106,7 @@ def _highest_count_beyond(n_words_by_count: dict[int, int], n_words: int) -> int
 
 def _route_words(counts: DataFrame, ranked_above: int, hot_above: int, n_shards: int) -> Router:
     """A router of bigrams."""
-    hashes, totals = _keys_and_counts(counts.where(f"key IS NOT NULL AND n > {min(ranked_above, hot_above)}"))
+    hashes, totals = _by_key(counts.where(f"key IS NOT NULL AND n > {min(ranked_above, hot_above)}"))
     ranks = (np.argsort(np.argsort(-totals, kind="stable")) + BOUNDARY + 1).astype(np.uint32)
     is_ranked = totals > ranked_above
     keys = scrambled(np.append(np.where(is_ranked, ranks, hashes | RARE), np.uint64(BOUNDARY)))
@@ -120,8 +119,10 @@ def _route_words(counts: DataFrame, ranked_above: int, hot_above: int, n_shards:
 def _route_longer_contexts(texts: DataFrame, router: Router, hot_above: int) -> Router:
     """Make a router one order higher, by finding out which of its n-grams are hot contexts themselves."""
     shared = PerWorker(texts.sparkSession, Router.from_arrays, *router.arrays())
-    counts = _totals(texts.mapInArrow(partial(_count_hot_candidates, shared), _COUNTS))
-    keys, totals = _keys_and_counts(counts.where(F.col("n") > hot_above))
+    counts = _totals(texts.mapInArrow(partial(_count_hot_candidates, shared), "key BIGINT, parent BIGINT, n BIGINT"))
+    keys, parents, totals = _by_key(counts.where(F.col("n") > hot_above))
+    # A child that is hot itself will lie in many shards, so it is counted here, once.
+    np.add.at(router.hot[-1].n_children, parents, 1)
     return router._replace(hot=(*router.hot, HotContexts(keys, totals, np.zeros_like(totals))))
 
 
@@ -140,7 +141,7 @@ def _write_tries(texts: DataFrame, router: Router, folder: str, discount: float,
     built = parcels.union(all_shards).groupBy("shard").applyInArrow(build, "length BIGINT, place BIGINT, n BIGINT")
     lengths, places, n_children = (column.to_numpy() for column in _totals(built).toArrow().columns)
     for length, contexts in enumerate(router.hot, 1):
-        contexts.n_children[places[lengths == length]] = n_children[lengths == length]
+        contexts.n_children[places[lengths == length]] += n_children[lengths == length]
     return router
 
 
@@ -160,8 +161,9 @@ def _count_hot_candidates(shared: PerWorker, batches: Iterator[pa.RecordBatch])
         codes, grams, _ = router.ngrams(chunk[0])
         is_hot_word = places_in(router.hot[0].keys, scrambled(codes)) >= 0
         found, keys = router.follow_hot(codes[grams[:, is_hot_word[grams].all(axis=0)]])
-        keys, counts = np.unique(keys[found[-1][0]], return_counts=True)
-        yield pa.record_batch({"key": keys.view(np.int64), "n": counts})
+        columns, parents = found[-1]
+        keys, firsts, counts = np.unique(keys[columns], return_index=True, return_counts=True)
+        yield pa.record_batch({"key": keys.view(np.int64), "parent": parents[firsts], "n": counts})
 
 
 def _count_ngrams(shared: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +176,7 @@ def _count_ngrams(shared: PerWorker, batches: Iterator[pa.RecordBatch]) -> Itera
 def _build_trie(
     router: Router, parts: Iterator[tuple[np.ndarray, ...]], path: str, discount: float, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write one shard, and tell how many words follow each hot context in it."""
+    """Write one shard, and tell how many children that are not hot each hot context has in it."""
     pending, n_unsummed = [], 0
     for grams, counts in parts:
         pending.append((grams, counts))
@@ -188,11 +190,12 @@ def _build_trie(
     pending.clear()
     grams, counts = summed(grams, counts)
 
-    shared_totals, is_node = [], changes(grams[0])
-    for length, (columns, places) in enumerate(router.follow_hot(grams)[0], 1):
-        shared_totals.append(np.zeros_like(counts))
-        shared_totals[-1][columns] = router.hot[length - 1].totals[places]
+    shared_totals, is_node = np.zeros(grams.shape, np.int64), changes(grams[0])
+    found = router.follow_hot(grams)[0]
+    for totals, contexts, (columns, places) in zip(shared_totals, router.hot, found):
+        totals[columns] = contexts.totals[places]
+    for length, (columns, places) in enumerate(found, 1):
         is_node |= changes(grams[length])
-        places, n_children = np.unique(places[is_node[columns]], return_counts=True)
+        places, n_children = np.unique(places[(is_node & (shared_totals[length] == 0))[columns]], return_counts=True)
         yield pa.record_batch({"length": np.full_like(places, length), "place": places, "n": n_children})
     write_trie(path, grams, counts, shared_totals, discount)

@@ -101,9 +101,7 @@ def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams.take(firsts, axis=1), np.bincount(ranks, counts).astype(np.int64)
 
 
-def write_trie(
-    path: str, grams: np.ndarray, counts: np.ndarray, shared_totals: list[np.ndarray], discount: float
-) -> None:
+def write_trie(path: str, grams: np.ndarray, counts: np.ndarray, shared_totals: np.ndarray, discount: float) -> None:
     """Store `summed` n-grams, smoothed by absolute discounting.
 
     `shared_totals[j]` is the corpus count of the first j + 1 words of each n-gram if other shards
@@ -126,8 +124,7 @@ def write_trie(
             quantised((node_counts - discount) / np.repeat(totals, n_children)),
             quantised(discount * n_children / totals),
         ]
-        if depth < len(shared_totals):
-            totals = np.maximum(node_counts, shared_totals[depth][nodes])
+        totals = np.maximum(node_counts, shared_totals[depth][nodes])
     write_arrays(path, sections)
 
 
