@@ -34,14 +34,15 @@ from pointlab.functions.geo import POSITION, Position
 from pointlab.functions.metrics import Metric, great_circle_squared, mahalanobis_squared
 from pointlab.functions.planning import json_literal
 from pointlab.operators.sampling import DEFAULT_SEED, DEFAULT_STRIDE, DEFAULT_TAKE, seeded_sample, stride_batches
-from pointlab.workspace import cached, session_setting, small_frame
+from pointlab.workspace import cached, small_frame
 
 METRICS = {"mahalanobis": mahalanobis_squared, "great_circle": great_circle_squared}
 SEED_MOMENTS = ("wide", "exact")
 RESULT_SCHEMA = "label INT, n BIGINT, longitude DOUBLE, latitude DOUBLE, n_steps INT, converged BOOLEAN"
 
 # Most fits end early, so batches are laid out for this many steps first, and then for ever more.
-FIRST_HORIZON = 50
+# By default that is under 1,000 points per file, a head that Spark cuts off before the shuffle.
+FIRST_HORIZON = 20
 HORIZON_GROWTH = 8
 ASSIGNMENTS_PER_TASK = 200_000
 
@@ -56,7 +57,7 @@ class FitSettings:
 
     `seed_moments="wide"` starts each sum of squares as the square of the pair's sum, which gives a
     starting cluster a very large variance. `"exact"` uses the true moments of the pair, which can
-    be so tight that the cluster never wins a point. `draw_key` is the column that the sample hashes.
+    be so tight that the cluster never wins a point.
     """
 
     k: int = 4
@@ -66,7 +67,6 @@ class FitSettings:
     threshold: float = SETTLED_DEGREES
     metric: str = "mahalanobis"
     seed_moments: str = "wide"
-    draw_key: str = "point_id"
     max_steps: int | None = None
 
     def __post_init__(self) -> None:
@@ -85,7 +85,7 @@ class FitSettings:
 
 @dataclass
 class Fit:
-    """One fit, finished or not. `states[i]` is the model after i steps.
+    """One fit, finished or not. `states[i]` is the model after `first_iteration` + i steps.
 
     Where the points have a `set_no` column, a fit sees only those with its own number.
     """
@@ -95,6 +95,7 @@ class Fit:
     states: list[Model]
     set_no: int = 0
     out_of_points: bool = False
+    first_iteration: int = 0
 
     @classmethod
     def start(cls, settings: FitSettings, n_points: int, sample: Sequence[Position], set_no: int = 0) -> "Fit":
@@ -112,7 +113,7 @@ class Fit:
     @property
     def n_steps(self) -> int:
         """The steps run so far, which is also the number of the next batch."""
-        return len(self.states) - 1
+        return self.first_iteration + len(self.states) - 1
 
     @property
     def converged(self) -> bool:
@@ -148,14 +149,14 @@ class Fit:
 
     def history(self, spark: SparkSession, iterations: Iterable[int]) -> DataFrame:
         """The moments of the chosen states, with their `iteration`."""
-        rows = [(iteration, *cluster) for iteration in iterations for cluster in self.states[iteration]]
+        states = dict(enumerate(self.states, self.first_iteration))
+        rows = [(iteration, *cluster) for iteration in iterations for cluster in states[iteration]]
         return small_frame(spark, rows, f"iteration INT, {MOMENTS_SCHEMA}")
 
 
-def fit(points: DataFrame, settings: FitSettings = FitSettings(), *, n_points: int | None = None) -> Fit:
-    """Fit one model to all points. Passing `n_points` saves counting them."""
-    sample = draw_samples(points, [settings])[settings.seed]
-    started = Fit.start(settings, points.count() if n_points is None else n_points, sample)
+def fit(points: DataFrame, settings: FitSettings = FitSettings()) -> Fit:
+    """Fit one model to all points."""
+    started = Fit.start(settings, points.count(), draw_samples(points, [settings])[settings.seed])
     run_fits(points, [started])
     return started
 
@@ -173,10 +174,7 @@ def draw_samples(points: DataFrame, variants: Sequence[FitSettings]) -> dict[int
     """For each seed, enough starting points for every variant, in the order drawn."""
     size = max(each.sample_size for each in variants)
     samples = {each.seed: [] for each in variants}
-    draws = [
-        seeded_sample(points, size, seed=seed, key=variants[0].draw_key).withColumn("seed", F.lit(seed))
-        for seed in samples
-    ]
+    draws = [seeded_sample(points, size, seed=seed).withColumn("seed", F.lit(seed)) for seed in samples]
     for row in sorted(reduce(DataFrame.union, draws).select("seed", "draw", *POSITION).collect()):
         samples[row.seed].append(Position(row.longitude, row.latitude))
     return samples
@@ -234,9 +232,7 @@ def _batches(points: DataFrame, settings: FitSettings, steps: range) -> Iterator
         narrow, take=settings.take, stride=settings.stride, files=["set_no", "file_name"], n_batches=n_batches
     )
     ahead = schedule.where(f"batch >= {steps.start}").select("batch", "set_no", *POSITION)
-    # Spark drops all but the head of each file before the shuffle, if heads are no longer than this setting.
-    head_setting = "spark.sql.optimizer.windowGroupLimitThreshold", min(settings.stride * n_batches, 2**31 - 1)
-    with session_setting(points.sparkSession, *head_setting), cached(ahead.sortWithinPartitions("batch")) as batches:
+    with cached(ahead.sortWithinPartitions("batch")) as batches:
         yield batches, dict(batches.groupBy("batch").count().collect())
 
 

@@ -5,10 +5,10 @@ that is too large for a task takes its steps as Spark aggregations, together wit
 """
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pointlab.clustering.minibatch import RESULT_SCHEMA, Fit, FitSettings, run_fits
 from pointlab.clustering.model import Cluster, Model, centres_of
 from pointlab.functions.geo import POSITION, Position, on_globe
-from pointlab.functions.metrics import mahalanobis_squared
+from pointlab.functions.metrics import Metric, great_circle_squared, mahalanobis_squared
 from pointlab.operators.joins import lookup_join
-from pointlab.operators.sampling import seeded_sample, stride_batches
-from pointlab.workspace import checkpointed, small_frame
+from pointlab.operators.sampling import lot, seeded_sample
+from pointlab.sources.files import write_table
+from pointlab.workspace import checkpointed, scratch_path, shuffle_partitions, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,8 @@ SET_RESULT_SCHEMA = f"point_set STRING, {RESULT_SCHEMA}"
 MAX_POINTS_PER_TASK = 1_000_000
 LARGE_SETS_AT_ONCE = 2_000
 
+_ARRAY_METRICS = {"mahalanobis": mahalanobis_squared, "great_circle": partial(great_circle_squared, maths=np)}
+
 
 class SetFits(NamedTuple):
     """The clusters of every fitted set, and `point_set` and `n_points` of those with too few points."""
@@ -42,24 +45,26 @@ def fit_each_set(
     rows: DataFrame, settings: FitSettings = FitSettings(), *, max_points_per_task: int = MAX_POINTS_PER_TASK
 ) -> SetFits:
     """Fit each `point_set`'s points on the globe as an input of their own, with their own start and stop."""
-    points = rows.where(on_globe())
-    # A task gets only the scheduled share of a set's points, and knows only the default metric.
-    limit = max_points_per_task * settings.stride // settings.take if settings.metric == "mahalanobis" else 0
+    spark, points = rows.sparkSession, rows.where(on_globe()).select("point_set", "file_name", "point_id", *POSITION)
     sizes = checkpointed(rows.groupBy("point_set").agg(F.count_if(on_globe()).alias("n_points")))
-    too_small = sizes.where(F.col("n_points") < settings.sample_size)
-    if n_too_small := too_small.count():
+    is_too_small = F.col("n_points") < settings.sample_size
+    is_large = ~is_too_small & (F.col("n_points") > max_points_per_task)
+    n_too_small, n_large = sizes.agg(F.count_if(is_too_small), F.count_if(is_large)).first()
+    if n_too_small:
         log.warning("%d point sets have fewer than %d points and get no model", n_too_small, settings.sample_size)
+    if not n_large:
+        return SetFits(_fit_small_sets(points, settings), sizes.where(is_too_small))
 
-    small = sizes.where(F.col("n_points").between(settings.sample_size, limit))
-    large = sizes.where(F.col("n_points") > max(limit, settings.sample_size - 1))
-    results = [_fit_small_sets(lookup_join(points, small, ["point_set"]), settings)]
-    for wave in batched(large.toLocalIterator(), LARGE_SETS_AT_ONCE):
-        results.append(_fit_large_sets(points, wave, settings))
-    return SetFits(reduce(DataFrame.unionByName, results), too_small)
-
-
-def _starting_points(points: DataFrame, set_column: str, settings: FitSettings) -> DataFrame:
-    return seeded_sample(points, settings.sample_size, seed=settings.seed, groups=[set_column], key=settings.draw_key)
+    # The second and last pass over the input divides it by wave, so that a wave reads only its own sets.
+    n_waves, folder = math.ceil(n_large / LARGE_SETS_AT_ONCE), scratch_path(spark, "set-fits")
+    large = sizes.where(is_large).withColumn("wave", F.pmod(F.xxhash64("point_set"), F.lit(n_waves)))
+    points = lookup_join(points, large.drop("n_points"), ["point_set"], "left")
+    points = write_table(points, f"{folder}/points", partition_by=["wave"])
+    _fit_small_sets(points.where("wave IS NULL"), settings).write.parquet(f"{folder}/clusters")
+    for in_wave in (F.col("wave") == wave for wave in range(n_waves)):
+        clusters = _fit_large_sets(points.where(in_wave), large.where(in_wave).collect(), settings)
+        clusters.coalesce(1).write.mode("append").parquet(f"{folder}/clusters")
+    return SetFits(spark.read.schema(SET_RESULT_SCHEMA).parquet(f"{folder}/clusters"), sizes.where(is_too_small))
 
 
 def _fit_large_sets(points: DataFrame, sets: Sequence[Row], settings: FitSettings) -> DataFrame:
@@ -67,8 +72,8 @@ def _fit_large_sets(points: DataFrame, sets: Sequence[Row], settings: FitSetting
     numbers = [(each.point_set, number) for number, each in enumerate(sets)]
     members = points.join(F.broadcast(small_frame(spark, numbers, "point_set STRING, set_no INT")), "point_set")
     samples = defaultdict(list)
-    drawn = _starting_points(members, "set_no", settings).select("set_no", "draw", *POSITION)
-    for number, _, *place in sorted(drawn.collect()):
+    drawn = seeded_sample(members, settings.sample_size, seed=settings.seed, groups=["set_no"])
+    for number, _, *place in sorted(drawn.select("set_no", "draw", *POSITION).collect()):
         samples[number].append(Position(*place))
     fits = [Fit.start(settings, each.n_points, samples[number], number) for number, each in enumerate(sets)]
     run_fits(members, fits)
@@ -77,25 +82,29 @@ def _fit_large_sets(points: DataFrame, sets: Sequence[Row], settings: FitSetting
 
 
 def _fit_small_sets(points: DataFrame, settings: FitSettings) -> DataFrame:
-    """Spark picks the starting points and the batches of all sets. Only these reach a set's task."""
-    batches = stride_batches(points, take=settings.take, stride=settings.stride, files=["point_set", "file_name"])
-    needed = _starting_points(points, "point_set", settings).unionByName(batches, allowMissingColumns=True)
+    """One shuffle brings each set to a task, which draws its start, numbers its batches and takes its steps."""
+    metric = _ARRAY_METRICS[settings.metric]
 
     def fit_one_set(rows: pd.DataFrame) -> pd.DataFrame:
-        places = rows[POSITION].to_numpy()
-        drawn = np.argsort(rows["draw"].to_numpy())[: settings.sample_size]
-        fit = Fit.start(settings, int(rows["n_points"].iloc[0]), [Position(*place) for place in places[drawn]])
-        in_batch = rows.groupby("batch").indices
+        if len(rows) < settings.sample_size:
+            return pd.DataFrame()
+        rows = rows.sort_values("point_id")
+        drawn = rows.sort_values("lot", kind="stable")[POSITION].to_numpy()[: settings.sample_size]
+        fit = Fit.start(settings, len(rows), [Position(*place) for place in drawn])
+        position = rows.groupby("file_name", dropna=False).cumcount()
+        batch = (position // settings.stride).where(position % settings.stride < settings.take, -1)
+        places, in_batch = rows[POSITION].to_numpy(), rows.groupby(batch).indices
         while fit.running:
-            fit.advance(_batch_moments(places[in_batch.get(fit.n_steps, [])], fit.model))
+            fit.advance(_batch_moments(places[in_batch.get(fit.n_steps, [])], fit.model, metric))
         return pd.DataFrame([(rows["point_set"].iloc[0], *row) for row in fit.result_rows()])
 
-    by_set = needed.select("point_set", "n_points", "draw", "batch", *POSITION).groupBy("point_set")
+    dealt = points.repartition(shuffle_partitions(points.sparkSession), "point_set")
+    by_set = dealt.select("*", lot("point_id", settings.seed)).groupBy("point_set")
     return by_set.applyInPandas(fit_one_set, SET_RESULT_SCHEMA)
 
 
-def _batch_moments(places: np.ndarray, model: Model) -> list[Cluster]:
+def _batch_moments(places: np.ndarray, model: Model, metric: Metric) -> list[Cluster]:
     """The moments that each cluster gains from an array of (longitude, latitude) rows."""
-    nearest = np.argmin([mahalanobis_squared(Position(*places.T), centre) for centre in centres_of(model)], axis=0)
+    nearest = np.argmin([metric(Position(*places.T), centre) for centre in centres_of(model)], axis=0)
     groups = {model[index].label: places[nearest == index] for index in np.unique(nearest)}
     return [Cluster(label, len(own), *own.sum(axis=0), *(own * own).sum(axis=0)) for label, own in groups.items()]

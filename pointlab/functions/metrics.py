@@ -6,6 +6,7 @@ The squared forms rank clusters just as their roots do.
 """
 
 from collections.abc import Callable
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import Column
@@ -33,14 +34,15 @@ def mahalanobis(point: Position, cluster: Any) -> Column:
     return F.sqrt(mahalanobis_squared(point, cluster))
 
 
-def great_circle_squared(point: Position, cluster: Any) -> Column:
+def great_circle_squared(point: Position, cluster: Any, maths: ModuleType = F) -> Column:
     """Kilometres to the mean along each axis, each divided by that axis's variance, then squared.
 
     Both distances are the haversine formula, simplified for two places that share a coordinate.
+    With NumPy as `maths`, the point may hold arrays.
     """
-    half_chord = F.cos(F.radians(point.latitude)) * F.sin(F.radians(point.longitude - cluster.longitude) * 0.5)
-    east = F.asin(half_chord) * (2 * EARTH_RADIUS_KM)
-    north = F.radians(point.latitude - cluster.latitude) * EARTH_RADIUS_KM
+    half_turn = maths.radians(point.longitude - cluster.longitude) * 0.5
+    east = maths.asin(maths.cos(maths.radians(point.latitude)) * maths.sin(half_turn)) * (2 * EARTH_RADIUS_KM)
+    north = maths.radians(point.latitude - cluster.latitude) * EARTH_RADIUS_KM
     return (east / cluster.var_lon) ** 2 + (north / cluster.var_lat) ** 2
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.planning import computed_once
 from pointlab.operators.joins import lookup_join
-from pointlab.workspace import shuffle_partitions
+from pointlab.workspace import checkpointed, shuffle_partitions
 
 SLICES_PER_TASK = 8
 MAX_SLICES = 100_000
+# A group of up to so many rows is no burden for one task.
+SHORT_GROUP_ROWS = 1_000_000
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, min_rows: int = 2) -> DataFrame:
@@ -62,7 +64,13 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     Rows that are equal in `keys` and `order` must be equal in all columns.
     """
-    sliced = with_slices(rows, keys, order).drop("is_sliced").distinct()
+    return with_previous_in_slices(with_slices(rows, keys, order), keys, order)
+
+
+def with_previous_in_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`with_previous` for the result of `with_slices`. Costly columns that are added in between are computed once."""
+    rows = sliced.drop("slice", "starts_slice", "is_sliced")
+    sliced = sliced.drop("is_sliced").distinct()
     # A row at a cut goes to both sides: it finds its predecessor in one, and is one in the other.
     sides = F.sequence(F.col("slice") - F.col("starts_slice").cast("int"), F.col("slice"))
     doubled = sliced.select(*rows.columns, F.posexplode(sides).alias("_side", "slice"))
@@ -109,6 +117,23 @@ def first_rows(
     return winners.select(*rows.columns, place.alias(name)).where(F.col(name) <= count)
 
 
+def head_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+    """`first_rows` for a `count` that is much of most groups, so that heats would only shuffle them twice.
+
+    The groups are measured first, and only the long ones run heats.
+    """
+
+    def directly(short: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return short.withColumn(name, place).where(F.col(name) <= count)
+
+    long_groups = rows.groupBy(*keys).count().where(F.col("count") > max(count, SHORT_GROUP_ROWS)).select(*keys)
+    if (long_groups := checkpointed(long_groups)).isEmpty():
+        return directly(rows)
+    short, long = (lookup_join(rows, long_groups, keys, how).select(rows.columns) for how in ("anti", "semi"))
+    return directly(short).union(first_rows(long, keys, order, count, name))
+
+
 def _slice_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "slice").orderBy(*order)
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.functions.grid import CELL, degree_cell
-from pointlab.operators.ordering import first_rows, with_position
+from pointlab.operators.ordering import first_rows, head_rows, with_position
 
 # The default seed, and the default mini-batch schedule: ten of every fifty points of a file.
 DEFAULT_SEED = 42
@@ -14,16 +14,18 @@ DEFAULT_TAKE = 10
 DEFAULT_STRIDE = 50
 
 
-def seeded_sample(
-    points: DataFrame, size: int, *, seed: int = DEFAULT_SEED, groups: Sequence[str] = (), key: str = "point_id"
-) -> DataFrame:
+def lot(key: str, seed: int = DEFAULT_SEED) -> Column:
+    """A row's place in a draw: the MD5 of `<seed>:<key>`, which any engine can reproduce."""
+    return F.unhex(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))).alias("lot")
+
+
+def seeded_sample(points: DataFrame, size: int, *, seed: int = DEFAULT_SEED, groups: Sequence[str] = ()) -> DataFrame:
     """Exactly `size` points of each group (or all it has), without replacement, numbered by `draw` from 0.
 
-    Points are drawn in the order of the MD5 hex of `<seed>:<key>`, which any engine can reproduce.
+    Points are drawn by the `lot` of their `point_id`.
     """
-    shuffled = points.withColumn("_order", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
-    drawn = first_rows(shuffled, groups, ["_order", "point_id"], size, "draw")
-    return drawn.withColumn("draw", F.col("draw") - 1).drop("_order")
+    drawn = first_rows(points.select("*", lot("point_id", seed)), groups, ["lot", "point_id"], size, "draw")
+    return drawn.withColumn("draw", F.col("draw") - 1).drop("lot")
 
 
 def stride_batches(
@@ -36,13 +38,13 @@ def stride_batches(
 ) -> DataFrame:
     """The mini-batch schedule: batch t holds each file's points `stride * t` onward, `take` of them.
 
-    Points are in `point_id` order. Asking for the first `n_batches` only is much cheaper, because
-    just the head of each file is shuffled.
+    Points are in `point_id` order. Asking for the first `n_batches` only is cheaper, because
+    just the head of each file has to be numbered.
     """
     if n_batches is None:
         numbered = with_position(points, files, ["point_id"], "file_position")
     else:
-        heads = first_rows(points, files, ["point_id"], stride * (n_batches - 1) + take, "file_position")
+        heads = head_rows(points, files, ["point_id"], stride * (n_batches - 1) + take, "file_position")
         numbered = heads.withColumn("file_position", F.expr("file_position - 1L"))
     in_strides = numbered.withColumn("batch", F.expr(f"file_position div {stride}"))
     return in_strides.where(f"file_position < batch * {stride} + {take}")

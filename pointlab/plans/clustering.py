@@ -2,8 +2,8 @@
 
 import hashlib
 import logging
-from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from pointlab.clustering import minibatch
 from pointlab.clustering.assignment import assign
 from pointlab.clustering.minibatch import Fit, FitSettings
-from pointlab.clustering.model import MAX_CLUSTERS, MOMENTS_SCHEMA, Cluster, Model, centres_of, load_model
+from pointlab.clustering.model import MOMENTS_SCHEMA, Model, centres_of, collect_model, load_model
 from pointlab.clustering.moments import cluster_moments, merge_moments, summarise
-from pointlab.functions.geo import POSITION, has_position
+from pointlab.functions.geo import POSITION, Position, has_position
 from pointlab.functions.grid import Extent, extent_aggregates, padded_bounds
 from pointlab.operators.cleaning import rejection_reason
+from pointlab.operators.sampling import lot
 from pointlab.sources.device_logs import parse_location_fields
 from pointlab.sources.files import write_table
 from pointlab.sources.histories import load_histories, write_history
 from pointlab.sources.lines import scan_lines
-from pointlab.sources.points import only_points, parse_csv_points, parse_links
+from pointlab.sources.points import parse_csv_points, parse_links, refuse_other_lines
 from pointlab.sources.stored import AppendTable, UpsertTable
 from pointlab.sources.tables import SCHEMAS
-from pointlab.workspace import collect_at_most
+from pointlab.workspace import written
 
 log = logging.getLogger(__name__)
 
@@ -35,32 +36,54 @@ FORMATS = {
     "device_logs": (parse_location_fields, lambda: rejection_reason().isNull()),
 }
 STATE_SCHEMA = f"iteration INT, {MOMENTS_SCHEMA}"
-MAX_SAVED_CLUSTERS = 10 * MAX_CLUSTERS
+# A history holds its bounds as 32-bit integers.
+MAX_BOUND = 2**31 - 1
 
 
 class FitInput(NamedTuple):
-    """The points in some files, with their number and extent, and the number of other lines."""
+    """The parsed points of some files, ready for a fit with `settings`; and the number of other lines."""
 
+    settings: FitSettings
     points: DataFrame
     n_points: int
     n_skipped: int
     extent: Extent
 
-    def fit(self, settings: FitSettings) -> Fit:
-        """Fit the points. The sample is drawn by line text, as files give their lines no lasting id."""
-        return minibatch.fit(self.points, replace(settings, draw_key="line_text"), n_points=self.n_points)
+    def start(self) -> Fit:
+        """The fit before its first step."""
+        drawn = self.points.orderBy("lot", "point_id").select(POSITION).take(self.settings.sample_size)
+        return Fit.start(self.settings, self.n_points, [Position(*row) for row in drawn])
 
+    def fit(self) -> Fit:
+        """The finished fit."""
+        fit = self.start()
+        minibatch.run_fits(self.points, [fit])
+        return fit
 
-def read_fit_input(spark: SparkSession, path: str, *, file_format: str = "points", strict: bool = False) -> FitInput:
-    """Read and measure files of one of the `FORMATS`. With `strict`, a line that is no point is an error."""
+
+def read_fit_input(
+    spark: SparkSession,
+    path: str,
+    settings: FitSettings = FitSettings(),
+    *,
+    file_format: str = "points",
+    strict: bool = False,
+) -> FitInput:
+    """Parse files of one of the `FORMATS` once, into a narrow table in the shared folder.
+
+    The start is drawn by line text, as files give their lines no lasting id. With `strict`, a line
+    that is no point is an error.
+    """
     parse, is_point = FORMATS[file_format]
     parsed = parse(scan_lines(spark, path, ordered=True))
-    points = only_points(parsed, strict=strict, is_point=is_point()).withColumnRenamed("line_order", "point_id")
-    kept = parsed.select(*(F.when(is_point(), F.col(axis)).alias(axis) for axis in POSITION))
-    n_lines, n_points, *extent = kept.agg(F.count("*"), F.count("latitude"), *extent_aggregates()).first()
+    point = F.struct("file_name", F.col("line_order").alias("point_id"), lot("line_text", settings.seed), *POSITION)
+    lines = written(parsed.select(F.when(is_point(), point).alias("point")), "fit-points").select("point.*")
+    n_lines, n_points, *extent = lines.agg(F.count("*"), F.count("latitude"), *extent_aggregates()).first()
     n_skipped = n_lines - n_points
+    if strict and n_skipped:
+        refuse_other_lines(parsed, is_point())
     log.info("Read %d points and skipped %d lines", n_points, n_skipped)
-    return FitInput(points, n_points, n_skipped, Extent(*extent))
+    return FitInput(settings, lines.where(has_position()), n_points, n_skipped, Extent(*extent))
 
 
 def fit_files(
@@ -72,7 +95,7 @@ def fit_files(
     strict: bool = False,
 ) -> DataFrame:
     """Fit clusters to point files, link files or device logs, and return the final centres."""
-    return read_fit_input(spark, input_path, file_format=file_format, strict=strict).fit(settings).result(spark)
+    return read_fit_input(spark, input_path, settings, file_format=file_format, strict=strict).fit().result(spark)
 
 
 def fit_with_history(
@@ -91,8 +114,10 @@ def fit_with_history(
     The state after a converging step hardly differs from the one before, and is left out unless
     `include_final` is set.
     """
-    source = read_fit_input(spark, input_path, file_format=file_format, strict=strict)
-    fit = source.fit(settings)
+    source = read_fit_input(spark, input_path, settings, file_format=file_format, strict=strict)
+    if any(abs(limit or 0) >= MAX_BOUND for limit in source.extent):
+        raise ValueError(f"The points reach too far for the whole-degree bounds of a history: {source.extent}.")
+    fit = source.fit()
     n_recorded = fit.n_steps if fit.converged and not include_final else fit.n_steps + 1
     summaries = summarise(fit.history(spark, range(n_recorded)), ["iteration", "label"])
     write_history(summaries.select("*", *padded_bounds(source.extent)), output_path, overwrite=overwrite)
@@ -109,7 +134,7 @@ def fit_resumably(
     strict: bool = False,
 ) -> DataFrame:
     """Fit clusters, saving the state after every step. Run it again on the same input to resume."""
-    source = read_fit_input(spark, input_path, file_format=file_format, strict=strict)
+    source = read_fit_input(spark, input_path, settings, file_format=file_format, strict=strict)
     table = AppendTable(spark, state_path, STATE_SCHEMA)
     identity = repr((source.n_points, source.extent, replace(settings, max_steps=None)))
     fit_id = hashlib.sha256(identity.encode()).hexdigest()[:12]
@@ -118,10 +143,13 @@ def fit_resumably(
         table.append(f"{fit_id}-iteration-{fit.n_steps}", fit.history(spark, [fit.n_steps]).coalesce(1))
 
     if not table.loads:
-        save(source.fit(replace(settings, max_steps=0)))
+        save(source.start())
     if not table.loads[0].startswith(fit_id):
         raise ValueError(f"{state_path} holds the states of a fit with other points or settings.")
-    minibatch.run_fits(source.points, [Fit(settings, source.n_points, _saved_states(table))], after_step=save)
+    # The last two states tell whether the fit has converged, and no others are read.
+    states = [collect_model(table.read([load])) for load in table.loads[-2:]]
+    resumed = Fit(settings, source.n_points, states, first_iteration=len(table.loads) - len(states))
+    minibatch.run_fits(source.points, [resumed], after_step=save)
     return table.read()
 
 
@@ -132,8 +160,9 @@ def export_by_cluster(points: DataFrame, model: Model, output_path: str, *, over
 
 def open_model_table(models: DataFrame, path: str) -> UpsertTable:
     """The writable model table at `path`, which starts out as a copy of `models`."""
-    table = UpsertTable(models.sparkSession, path, SCHEMAS["cluster_models"])
-    table.merge("initial", models, lambda rows: rows)
+    combine = partial(merge_moments, keys=["model_name", "label"])
+    table = UpsertTable(models.sparkSession, path, SCHEMAS["cluster_models"], combine)
+    table.merge("initial", models)
     return table
 
 
@@ -141,11 +170,4 @@ def absorb_batch(table: UpsertTable, model_name: str, points: DataFrame, batch_i
     """Add points to their clusters in a stored model. A `batch_id` is absorbed only once per model."""
     labelled = assign(points, centres_of(load_model(table.read(), model_name)))
     gains = cluster_moments(labelled).withColumn("model_name", F.lit(model_name))
-    table.merge(f"{model_name}/{batch_id}", gains, lambda rows: merge_moments(rows, ["model_name", "label"]))
-
-
-def _saved_states(table: AppendTable) -> list[Model]:
-    states = defaultdict(list)
-    for iteration, *moments in sorted(collect_at_most(table.read(), MAX_SAVED_CLUSTERS, "saved clusters")):
-        states[iteration].append(Cluster(*moments))
-    return [tuple(clusters) for clusters in states.values()]
+    table.merge(f"{model_name}/{batch_id}", gains)

@@ -1,17 +1,22 @@
 """Tables that are kept up to date from the device feed, one day of arrivals at a time.
 
-A day is merged once and is skipped from then on, so pass only days that have fully arrived.
+A table remembers how far each day is loaded, and a run asks the feed only for what came after. So a
+run at noon is completed by the next one, and a day that was left out can be added later. This relies
+on `received_at` being the order in which a day's rows reach the feed. For the latest day that is
+checked: rows that have turned up behind its mark are refused.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.functions.grid import CELL
 from pointlab.functions.times import calendar_day
 from pointlab.operators.devices import daily_density, last_locations
-from pointlab.sources.files import list_partitions
+from pointlab.sources.files import write_table
 from pointlab.sources.stored import UpsertTable, combining
 from pointlab.workspace import scratch_path
 
@@ -20,34 +25,73 @@ LAST_LOCATION_SCHEMA = (
 )
 DAILY_DENSITY_SCHEMA = "report_day DATE, cell_x INT, cell_y INT, n_fixes BIGINT"
 
-_LOAD = "arrival_day"
+_DAY = "arrival_day"
+
+
+class _Mark(NamedTuple):
+    """How far a day is loaded: up to which arrival, and with how many rows in all. It is the id of a load."""
+
+    last_arrival: datetime
+    n_rows: int
+
+    @classmethod
+    def of_load(cls, load_id: str) -> "_Mark":
+        arrival, n_rows = load_id.split("_")
+        return cls(datetime.fromisoformat(arrival), int(n_rows))
+
+    @property
+    def load_id(self) -> str:
+        return f"{self.last_arrival.isoformat().replace(':', '')}_{self.n_rows}"
 
 
 def update_last_locations(fixes: DataFrame, table_path: str) -> DataFrame:
     """Merge fixes into the table of each device's latest position. An older report never wins."""
-    table = UpsertTable(fixes.sparkSession, table_path, LAST_LOCATION_SCHEMA)
-    for load_id, load in _loads(last_locations(_not_loaded(fixes, table), also_by=[_LOAD]), table):
-        table.merge(load_id, load, last_locations)
-    return table.read()
+    table = UpsertTable(fixes.sparkSession, table_path, LAST_LOCATION_SCHEMA, last_locations)
+    return _update(table, fixes, last_locations)
 
 
 def update_daily_density(fixes: DataFrame, table_path: str) -> DataFrame:
-    """Merge fixes into the stored grids per report day. A load rewrites only the days it reports on."""
-    table = UpsertTable(fixes.sparkSession, table_path, DAILY_DENSITY_SCHEMA, partition_by="report_day")
-    for load_id, load in _loads(daily_density(_not_loaded(fixes, table), also_by=[_LOAD]), table):
-        table.merge(load_id, load, combining(["report_day", *CELL], n_fixes=F.sum))
-    return table.read()
+    """Merge fixes into the stored grids per report day. A load changes only the cells that it reports on."""
+    combine = combining(["report_day", *CELL], n_fixes=F.sum)
+    table = UpsertTable(fixes.sparkSession, table_path, DAILY_DENSITY_SCHEMA, combine, partition_by="report_day")
+    return _update(table, fixes, daily_density)
+
+
+def arrived_after(marks: Sequence[datetime]) -> Column:
+    """Whether a row came later than the mark of its day, if that has one: plain ranges that reach the scan."""
+    starts = [F.lit(True), *(F.expr(f"received_at > TIMESTAMP_NTZ '{mark}'") for mark in sorted(marks))]
+    ends = [*(F.expr(f"received_at < TIMESTAMP_NTZ '{mark.date()}'") for mark in sorted(marks)), F.lit(True)]
+    return _any_of([start & end for start, end in zip(starts, ends)])
 
 
-def _not_loaded(fixes: DataFrame, table: UpsertTable) -> DataFrame:
-    dated = fixes.withColumn(_LOAD, calendar_day("received_at"))
-    return dated.where(~F.col(_LOAD).cast("string").isin(table.loads))
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree, which stays shallow over years of days."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
+def _update(table: UpsertTable, fixes: DataFrame, summarise: Callable[..., DataFrame]) -> DataFrame:
+    """Merge each day's new rows in date order. They are summarised in one pass for all days."""
+    loaded = {mark.last_arrival.date(): mark for mark in map(_Mark.of_load, table.loads)}
+    if advanced := _advanced_marks(fixes, loaded):
+        new = fixes.where(arrived_after([mark.last_arrival for mark in loaded.values()]))
+        summary = summarise(new.withColumn(_DAY, calendar_day("received_at")), also_by=[_DAY])
+        staged = write_table(summary, scratch_path(table.spark, "daily-loads"), partition_by=[_DAY])
+        for mark in advanced:
+            table.merge(mark.load_id, staged.where(F.col(_DAY) == mark.last_arrival.date()).drop(_DAY))
+    return table.read()
 
 
-def _loads(summary: DataFrame, table: UpsertTable) -> Iterator[tuple[str, DataFrame]]:
-    """Each arrival day with its rows, in date order. The feed is scanned once for all of them."""
-    spark = summary.sparkSession
-    staged = scratch_path(spark, "daily-loads")
-    summary.write.partitionBy(_LOAD).parquet(staged)
-    for day, folder in list_partitions(spark, staged, _LOAD).items():
-        yield day, spark.read.schema(table.schema).parquet(folder)
+def _advanced_marks(fixes: DataFrame, loaded: dict[date, _Mark]) -> list[_Mark]:
+    """The next mark of each day that has new rows. The latest loaded day is counted again as a check."""
+    marks = sorted(mark.last_arrival for mark in loaded.values())
+    days = fixes.where(arrived_after(marks[:-1])).groupBy(calendar_day("received_at").alias(_DAY))
+    totals = days.agg(F.max("received_at"), F.count("*"), F.count_if(arrived_after(marks[-1:])))
+    advanced = []
+    for day, last_arrival, n_rows, n_new in sorted(totals.collect()):
+        n_loaded = loaded[day].n_rows if day in loaded else 0
+        if n_rows - n_new > n_loaded:
+            raise ValueError(f"The feed has rows from before {loaded[day].last_arrival} that the last run lacked.")
+        if n_new:
+            advanced.append(_Mark(last_arrival, n_loaded + n_new))
+    return advanced

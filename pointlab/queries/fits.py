@@ -140,5 +140,5 @@ def one_pass_cluster_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_after(spark: SparkSession, data_dir: str, steps: int) -> DataFrame:
-    fit = read_fit_input(spark, table_path(data_dir, POINT_FILES)).fit(FitSettings(max_steps=steps))
+    fit = read_fit_input(spark, table_path(data_dir, POINT_FILES), FitSettings(max_steps=steps)).fit()
     return fit.history(spark, [fit.n_steps]).drop("iteration")

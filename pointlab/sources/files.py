@@ -37,6 +37,12 @@ def list_partitions(spark: SparkSession, folder: str, column: str) -> dict[str,
     return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create one small file where there is none yet."""
     file_system, location = _locate(spark, path)

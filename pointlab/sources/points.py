@@ -24,12 +24,17 @@ def parse_csv_points(lines: DataFrame) -> DataFrame:
     return parse_fields(lines, POINT_SCHEMA, ",")
 
 
-def only_points(parsed: DataFrame, *, strict: bool = False, is_point: Column | None = None) -> DataFrame:
-    """The parsed lines that hold a point. With `strict`, any other line is an error."""
-    is_point = has_position() if is_point is None else is_point
-    if strict and (bad := parsed.where(~is_point).first()):
+def refuse_other_lines(parsed: DataFrame, is_point: Column) -> None:
+    """Raise an error that quotes a line without a point, if there is one."""
+    if bad := parsed.where(~is_point).first():
         raise ValueError(f"A line of {bad.file_name} holds no point: {bad.line_text!r}")
-    return parsed.where(is_point)
+
+
+def only_points(parsed: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The parsed lines that hold a point. With `strict`, any other line is an error."""
+    if strict:
+        refuse_other_lines(parsed, has_position())
+    return parsed.where(has_position())
 
 
 def read_csv_points(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
@@ -62,8 +67,7 @@ def tsv_layouts(lines: DataFrame) -> DataFrame:
 def parse_tsv_points(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Parse the data lines of tab files, each by its own header. Unusable files give no rows."""
     layouts = tsv_layouts(lines) if layouts is None else layouts
-    usable = layouts.where("is_usable").drop("header", "is_usable")
-    data_lines = with_header(lines, usable).where(~F.col("is_header"))
+    data_lines = with_header(lines, layouts).where("is_usable AND NOT is_header")
     split = data_lines.withColumn("fields", split_fields(F.col("line_text"), "\t"))
     coordinates = {name: to_number(F.get("fields", f"{name}_field")) for name in POINT_SCHEMA.names}
     return split.select(*lines.columns, computed_once(coordinates))

@@ -1,12 +1,14 @@
 """Parquet tables that take one load at a time, safely across replays and stops.
 
-Each load is written to a new `version=...` folder and counts only once a marker file is in it.
-So a stop in mid-write leaves the table as it was, and a load that is already there is skipped.
-A table expects one writer at a time. Old versions are left for the owner's retention policy.
+Each load is written to a new `version=...` folder and counts only once a marker of that name is in
+the table's log folder. So a stop in mid-write leaves the table as it was, a load that is already
+there is skipped, and one listing opens the table. A table expects one writer at a time. Versions
+that a later one has absorbed are left for the owner's retention policy.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,14 +16,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointlab.sources import files
-from pointlab.workspace import collect_at_most, small_frame
+from pointlab.workspace import small_frame
 
-MARKER = "_COMPLETE"
-MAX_PARTITIONS_PER_LOAD = 100_000
+LOG = "_loads"
+MAX_LIVE_VERSIONS = 16
+
+Combiner = Callable[[DataFrame], DataFrame]
+
+
+class _Version(NamedTuple):
+    """A complete folder. It holds the loads from number `first` up to its own `number`."""
+
+    number: int
+    first: int
+    attempt: str
+    load_id: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Version":
+        number, first, attempt, load_id = name.split("-", 3)
+        return cls(int(number), int(first), attempt, unquote(load_id))
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:09d}-{self.first}-{self.attempt}-{quote(self.load_id, safe='')}"
 
 
 class _VersionedTable:
-    """The complete version folders under a path, each named by its number, a random part and its load id."""
+    """The complete versions under a path."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, *, partition_by: str | None = None):
         self.spark = spark
@@ -29,30 +51,29 @@ class _VersionedTable:
         self.schema = schema
         self.partition_by = partition_by
         self.columns = StructType.fromDDL(schema).names
-        self._folders = {
-            unquote(version.split("-", 2)[2]): folder
-            for version, folder in files.list_partitions(spark, self.path, "version").items()
-            if files.exists(spark, f"{folder}/{MARKER}")
-        }
+        versions = map(_Version.named, files.list_names(spark, f"{self.path}/{LOG}"))
+        self._versions = {version.load_id: version for version in versions}
 
     @property
     def loads(self) -> list[str]:
         """The ids of the complete loads, oldest first."""
-        return list(self._folders)
-
-    def _write(self, load_id: str, rows: DataFrame) -> str:
-        name = f"version={len(self._folders):09d}-{uuid.uuid4().hex[:8]}-{quote(load_id, safe='')}"
-        folder = f"{self.path}/{name}"
-        rows.select(self.columns).write.parquet(folder, partitionBy=self.partition_by)
-        files.create_file(self.spark, f"{folder}/{MARKER}")
-        self._folders[load_id] = folder
-        return folder
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+        return list(self._versions)
+
+    def _folder(self, version: _Version) -> str:
+        return f"{self.path}/version={version.name}"
+
+    def _write(self, load_id: str, rows: DataFrame, absorbed: Sequence[_Version] = ()) -> None:
+        number = len(self._versions)
+        version = _Version(number, min([number, *(each.first for each in absorbed)]), uuid.uuid4().hex[:8], load_id)
+        rows.select(self.columns).write.parquet(self._folder(version), partitionBy=self.partition_by)
+        files.create_file(self.spark, f"{self.path}/{LOG}/{version.name}")
+        self._versions[load_id] = version
+
+    def _read(self, versions: Sequence[_Version]) -> DataFrame:
+        if not versions:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.columns)
+        return reader.parquet(*map(self._folder, versions)).select(self.columns)
 
 
 class AppendTable(_VersionedTable):
@@ -60,48 +81,61 @@ class AppendTable(_VersionedTable):
 
     def append(self, load_id: str, rows: DataFrame) -> bool:
         """Add the rows of a load unless that load is already in the table, and tell whether it was new."""
-        if load_id in self._folders:
+        if load_id in self._versions:
             return False
         self._write(load_id, rows)
         return True
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The rows of all complete loads, or of the named ones."""
-        return self._read([self._folders[load] for load in (self.loads if loads is None else loads)])
+        return self._read([self._versions[load] for load in (self.loads if loads is None else loads)])
 
 
 class UpsertTable(_VersionedTable):
-    """A keyed table. A load rewrites it, or with `partition_by` only the partitions it has rows for."""
+    """A keyed table. A load writes only the keys that it changes, and reading merges the loads.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, *, partition_by: str | None = None):
+    `combine` reduces rows to one per key, and must give the same result when it is applied in stages.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Combiner, *, partition_by: str | None = None
+    ):
         super().__init__(spark, path, schema, partition_by=partition_by)
-        self._current: dict[str, str] = {}
-        for folder in self._folders.values():
-            self._make_current(folder)
+        self._combine = combine
 
     def read(self) -> DataFrame:
         """The table as the last complete load left it."""
-        return self._read(self._current.values())
-
-    def merge(self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert a load, once: `combine` reduces the stored and the new rows together to one row per key."""
-        if load_id in self._folders:
-            return
-        affected = self.read()
-        if self.partition_by:
-            values = changes.select(self.partition_by).distinct()
-            touched = collect_at_most(values, MAX_PARTITIONS_PER_LOAD, "partitions in one load")
-            affected = affected.where(F.col(self.partition_by).isin([row[0] for row in touched]))
-        self._make_current(self._write(load_id, combine(affected.unionByName(changes))))
-
-    def _make_current(self, folder: str) -> None:
-        if self.partition_by:
-            self._current |= files.list_partitions(self.spark, folder, self.partition_by)
-        else:
-            self._current = {"": folder}
-
-
-def combining(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
-    """A rule for `UpsertTable.merge` that aggregates each named column over the rows with equal `keys`."""
+        live = self._live_versions()
+        return self._combine(self._read(live)) if len(live) > 1 else self._read(live)
+
+    def merge(self, load_id: str, changes: DataFrame) -> None:
+        """Upsert a load, once."""
+        if load_id not in self._versions:
+            absorbed = self._due_for_compaction()
+            rows = changes.unionByName(self._read(absorbed)) if absorbed else changes
+            self._write(load_id, self._combine(rows), absorbed)
+
+    def _live_versions(self) -> list[_Version]:
+        """The versions that no later one has absorbed, newest first."""
+        live = []
+        for version in reversed(self._versions.values()):
+            if not live or version.number < live[-1].first:
+                live.append(version)
+        return live
+
+    def _due_for_compaction(self) -> list[_Version]:
+        """Once there are many versions: the newest, up to one that is over twice their size.
+
+        A large version is thus rewritten only after changes of its own order of size.
+        """
+        live = self._live_versions()
+        if len(live) < MAX_LIVE_VERSIONS:
+            return []
+        sizes = [files.total_bytes(self.spark, self._folder(version)) for version in live]
+        return next((live[:n] for n in range(1, len(live)) if sizes[n] > 2 * sum(sizes[:n])), live)
+
+
+def combining(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Combiner:
+    """A rule for an `UpsertTable` that aggregates each named column over the rows with equal `keys`."""
     columns = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
     return lambda rows: rows.groupBy(*keys).agg(*columns)

@@ -20,10 +20,12 @@ from pointlab.workspace import cached
 class WordCounts(StreamJob):
     """Add the words in a feed's `column` to a stored table. No state is held in memory between batches."""
 
+    SCHEMA = "word STRING, occurrences BIGINT"
+
     def __init__(self, spark: SparkSession, path: str, *, column: str = "line_text"):
         super().__init__(spark, path)
         self.column = column
-        self.table = UpsertTable(spark, f"{self.path}/counts", "word STRING, occurrences BIGINT")
+        self.table = UpsertTable(spark, f"{self.path}/counts", self.SCHEMA, combining(["word"], occurrences=F.sum))
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"counts": feed.select(self.column).writeStream.foreachBatch(self._store)}
@@ -32,7 +34,7 @@ class WordCounts(StreamJob):
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(f"batch-{batch_id}", count_words(batch, self.column), combining(["word"], occurrences=F.sum))
+        self.table.merge(f"batch-{batch_id}", count_words(batch, self.column))
 
 
 class LiveDensityGrid(StreamJob):
@@ -44,7 +46,8 @@ class LiveDensityGrid(StreamJob):
         super().__init__(spark, path)
         self.window = window
         self.size = size
-        self.table = UpsertTable(spark, f"{self.path}/grid", self.SCHEMA)
+        combine = combining(CELL, n_points=F.sum, last_received_at=F.max)
+        self.table = UpsertTable(spark, f"{self.path}/grid", self.SCHEMA, combine)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         in_view = feed.where(self.window.holds_position()).select(
@@ -58,7 +61,7 @@ class LiveDensityGrid(StreamJob):
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(f"batch-{batch_id}", batch, combining(CELL, n_points=F.sum, last_received_at=F.max))
+        self.table.merge(f"batch-{batch_id}", batch)
 
 
 class HourlyClusterCounts(StreamJob):
@@ -73,7 +76,8 @@ class HourlyClusterCounts(StreamJob):
         super().__init__(spark, path)
         self.centres = centres_of(model)
         self.hours = hours
-        self.table = UpsertTable(spark, f"{self.path}/counts", self.SCHEMA)
+        combine = combining(["hour_start", "label"], n_fixes=F.sum)
+        self.table = UpsertTable(spark, f"{self.path}/counts", self.SCHEMA, combine)
         self.untimely = AppendTable(spark, f"{self.path}/untimely", self.UNTIMELY_SCHEMA)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -88,4 +92,4 @@ class HourlyClusterCounts(StreamJob):
             labelled = assign(batch.where("is_timely"), self.centres)
             counted = labelled.select(clock_hour("reported_at").alias("hour_start"), "label", F.expr("1L AS n_fixes"))
             self.untimely.append(f"batch-{batch_id}", batch.where("NOT is_timely"))
-            self.table.merge(f"batch-{batch_id}", counted, combining(["hour_start", "label"], n_fixes=F.sum))
+            self.table.merge(f"batch-{batch_id}", counted)

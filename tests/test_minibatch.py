@@ -6,19 +6,21 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pointlab.clustering import minibatch
+from pointlab.clustering import minibatch, per_set
 from pointlab.clustering.minibatch import FIRST_HORIZON, FitSettings, TooFewPoints
 from pointlab.clustering.model import VARIANCE_FLOOR, Centre, Cluster, has_settled
 from pointlab.clustering.moments import summarise
 from pointlab.clustering.per_set import fit_each_set
 from pointlab.clustering.selection import best_of_seeds, sweep_k
 from pointlab.functions.geo import Position
+from pointlab.operators import ordering
 from pointlab.plans.clustering import fit_files, fit_resumably, fit_with_history, read_fit_input
 from pointlab.queries import fits
 from pointlab.queries.common_sql import CSV_POINTS, LINK_POINTS, VALID_POINTS
 from pointlab.queries.devices_sql import LOCATIONS_BY_LINE
-from pointlab.sources.stored import MARKER
+from pointlab.sources.stored import LOG
 from pointlab.sources.tables import read_table
 from tests import brute_force
 from tests.builders import points_frame, write_files
@@ -119,23 +121,38 @@ def test_sweep_and_best_of_seeds(spark, data_dir):
     assert_same_rows(fits.kmeans_best_of_seeds(spark, data_dir), [(*cluster[:4], seed, cost) for cluster in best])
 
 
-def fits_per_set(data_dir):
+def fits_per_set(data_dir, **options):
     names = fetch(data_dir, f"SELECT point_set FROM {VALID_POINTS} GROUP BY ALL HAVING count(*) >= 8")
     rows = {name: brute_force.fit_rows(data_dir, f"{VALID_POINTS} WHERE point_set = '{name}'") for (name,) in names}
-    return [(name, *cluster) for name, own in rows.items() for cluster in brute_force.fit_result(own)]
+    return [(name, *cluster) for name, own in rows.items() for cluster in brute_force.fit_result(own, **options)]
 
 
 def test_fits_of_all_point_sets(spark, sample_dir):
     assert_same_rows(fits.kmeans_per_point_set(spark, sample_dir), fits_per_set(sample_dir))
 
 
-@pytest.mark.parametrize("max_points_per_task", [0, 110, 10**6])
-def test_each_set_gets_its_own_fit_whatever_its_size(spark, awkward_dir, max_points_per_task):
+@pytest.mark.parametrize("max_points_per_task", [0, 550, 10**6])
+def test_each_set_gets_its_own_fit_whatever_its_size(spark, awkward_dir, monkeypatch, max_points_per_task):
+    monkeypatch.setattr(per_set, "LARGE_SETS_AT_ONCE", 3)
     found = fit_each_set(read_table(spark, awkward_dir, "geo_points"), max_points_per_task=max_points_per_task)
     assert_same_rows(found.clusters, fits_per_set(awkward_dir))
     assert_same_rows(found.too_small, [("seven", 7), ("invalid", 0)])
 
 
+def test_fits_per_set_by_great_circle_distance(spark, awkward_dir):
+    found = fit_each_set(read_table(spark, awkward_dir, "geo_points"), FitSettings(metric="great_circle"))
+    assert_same_rows(found.clusters, fits_per_set(awkward_dir, score=brute_force.great_circle_score))
+
+
+def test_a_fit_of_one_file_too_long_for_a_task_beside_a_short_one(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SHORT_GROUP_ROWS", 1_000)
+    places = scattered(6_000)
+    names = ["short" if number % 20 == 0 else "long" for number in range(len(places))]
+    points = points_frame(spark, places).withColumn("file_name", F.expr("if(point_id % 20 = 0, 'short', 'long')"))
+    rows = [(name, number, number, *place) for number, (name, place) in enumerate(zip(names, places))]
+    assert_same_rows(minibatch.fit(points).result_rows(), brute_force.fit_result(rows))
+
+
 def test_a_fit_longer_than_the_first_horizon_under_any_partitioning(spark):
     places = scattered(4 * FIRST_HORIZON + 12)
     schedule = {"take": 1, "stride": 2, "threshold": 0.0}
@@ -215,11 +232,17 @@ def test_the_history_is_one_json_object_and_is_never_appended_to(spark, point_fi
     assert document["0"]["count"] == [2, 2, 2, 2]
 
 
+def test_bounds_that_a_history_cannot_hold_are_refused_before_the_fit(spark, tmp_path):
+    # One point is too few for a fit, which would be another error.
+    with pytest.raises(ValueError, match="reach too far"):
+        fit_with_history(spark, write_files(tmp_path / "in", {"a.csv": ["1e10,5"]}), str(tmp_path / "out"))
+
+
 def test_resuming_ignores_a_half_written_state_and_a_finished_fit_stays(spark, point_files, tmp_path):
     uninterrupted = fit_resumably(spark, point_files, str(tmp_path / "whole")).collect()
     states = tmp_path / "stopped"
     fit_resumably(spark, point_files, str(states), settings=FitSettings(max_steps=2))
-    (max(states.glob("version=*")) / MARKER).unlink()
+    max((states / LOG).iterdir()).unlink()
 
     assert_same_rows(fit_resumably(spark, point_files, str(states)), uninterrupted)
     written = set(states.rglob("*"))

@@ -3,26 +3,32 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from pointlab.plans.daily_loads import update_daily_density, update_last_locations
+from pointlab.plans.daily_loads import arrived_after, update_daily_density, update_last_locations
 from pointlab.plans.device_etl import LocationStore, load_new_device_logs
-from pointlab.sources.stored import AppendTable, UpsertTable
-from pointlab.sources.tables import SCHEMAS
+from pointlab.sources import files, stored
+from pointlab.sources.stored import AppendTable, UpsertTable, combining
+from pointlab.sources.tables import SCHEMAS, device_fixes
 from pointlab.workspace import small_frame
 from tests.builders import log_line, write_files
 from tests.compare import assert_same_rows
 from tests.faults import Stopped, stop_before_commit
 
 
-def reports(spark, *rows):
+def reports(spark, *rows, hour=12):
     """Fixes of one device from (report id, day of arrival, day reported, latitude)."""
     full = [
-        (report_id, datetime(2024, 3, arrived, 12), datetime(2024, 3, reported), "Acme X1", "device", latitude, 1.0)
+        (report_id, datetime(2024, 3, arrived, hour), datetime(2024, 3, reported), "Acme X1", "device", latitude, 1.0)
         for report_id, arrived, reported, latitude in rows
     ]
     return small_frame(spark, full, SCHEMAS["device_status"])
 
 
+def totals_table(spark, path):
+    return UpsertTable(spark, str(path), "id BIGINT, n BIGINT", combining(["id"], n=F.sum))
+
+
 def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
     def reopened():
         return AppendTable(spark, str(tmp_path), "id BIGINT")
@@ -43,7 +49,7 @@ def test_a_stop_in_mid_load_leaves_the_previous_locations_readable(spark, tmp_pa
     feed = reports(spark, (1, 4, 4, 10.0), (2, 5, 5, 20.0), (3, 6, 3, 30.0))
     with stop_before_commit(after=1), pytest.raises(Stopped):
         update_last_locations(feed, str(tmp_path))
-    assert UpsertTable(spark, str(tmp_path), "report_id BIGINT").read().collect() == [(1,)]
+    assert update_last_locations(reports(spark), str(tmp_path)).select("report_id").collect() == [(1,)]
 
     # The last to arrive is the oldest report, and must not win.
     assert_same_rows(update_last_locations(feed, str(tmp_path)).select("report_id", "latitude"), [(2, 20.0)])
@@ -52,7 +58,7 @@ def test_a_stop_in_mid_load_leaves_the_previous_locations_readable(spark, tmp_pa
     assert set(tmp_path.rglob("*")) == written
 
 
-def test_a_late_report_rewrites_only_its_own_day(spark, tmp_path):
+def test_a_late_report_changes_only_its_own_day(spark, tmp_path):
     feed = reports(spark, (1, 4, 4, 1.0), (2, 5, 5, 1.0), (3, 6, 4, 1.0), (3, 6, 4, 1.0))
     with stop_before_commit(after=2), pytest.raises(Stopped):
         update_daily_density(feed, str(tmp_path))
@@ -63,6 +69,44 @@ def test_a_late_report_rewrites_only_its_own_day(spark, tmp_path):
     assert [path.name for path in newest.glob("report_day=*")] == ["report_day=2024-03-04"]
 
 
+def test_upserts_write_what_changed_and_are_compacted_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 3)
+    loads = [(0, 20_000), (7, 8), (8, 9), (7, 8), (0, 20_000), (9, 10)]
+    for number, keys in enumerate(loads):
+        totals_table(spark, tmp_path).merge(str(number), spark.range(*keys).withColumn("n", F.lit(1)))
+    written = [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.glob("version=*"))]
+    assert written == [20_000, 1, 1, 2, 20_000, 20_000]
+    assert_same_rows(totals_table(spark, tmp_path).read().where("n != 2"), [(7, 4), (8, 3), (9, 3)])
+
+
+def test_opening_a_table_takes_one_listing(spark, tmp_path, monkeypatch):
+    for load_id in "abc":
+        totals_table(spark, tmp_path).merge(load_id, spark.sql("SELECT 1L AS id, 1L AS n"))
+    visited, locate = [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda spark, path: visited.append(path) or locate(spark, path))
+    assert totals_table(spark, tmp_path).read().collect() == [(1, 3)]
+    assert visited == [f"{tmp_path}/{stored.LOG}"]
+
+
+def test_a_partly_loaded_day_is_completed_or_refused(spark, tmp_path):
+    def loaded(feed):
+        return update_daily_density(feed, str(tmp_path)).first().n_fixes
+
+    morning, evening = reports(spark, (1, 5, 4, 1.0), hour=9), reports(spark, (2, 5, 4, 1.0), hour=21)
+    assert loaded(morning) == 1
+    with pytest.raises(ValueError, match="that the last run lacked"):
+        loaded(morning.union(reports(spark, (3, 5, 4, 1.0), hour=8)))
+    assert loaded(reports(spark, (5, 6, 4, 1.0))) == 2
+    assert loaded(morning.union(evening)) == loaded(evening) == 3
+    assert loaded(reports(spark, (6, 4, 4, 1.0))) == 4
+
+
+def test_loaded_days_are_left_out_by_the_scan(spark, sample_dir, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    device_fixes(spark, sample_dir).where(arrived_after([datetime(2024, 3, 4, 12)])).explain()
+    assert "GreaterThan(received_at,2024-03-04T12:00)" in capsys.readouterr().out.partition("PushedFilters")[2]
+
+
 @pytest.mark.parametrize("commits_before_stop", [0, 1])
 def test_log_files_are_loaded_exactly_once(spark, tmp_path, commits_before_stop):
     store = tmp_path / "store"
