@@ -3,18 +3,21 @@
 import math
 import posixpath
 from abc import ABC, abstractmethod
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pointlab.functions.times import calendar_day
 from pointlab.sources import files
-from pointlab.workspace import scratch_path
+from pointlab.workspace import scratch_path, shuffle_partitions
 
-MAX_BATCH_BYTES = 256 * 2**30
+# How much a micro-batch takes: bytes of files from a live feed, and rows from a replayed archive.
+BATCH_BYTES_SETTING = "spark.pointlab.batchBytes"
+BATCH_ROWS_SETTING = "spark.pointlab.batchRows"
+DEFAULT_BATCH_BYTES = 8 * 2**30
+DEFAULT_BATCH_ROWS = 50_000_000
 
 
 class StreamJob(ABC):
@@ -53,7 +56,7 @@ class StreamJob(ABC):
 
 def text_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that arrive in a folder, as `file_name` and `line_text`."""
-    lines = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder)
+    lines = _in_bounded_batches(spark).text(folder)
     return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
 
 
@@ -61,24 +64,30 @@ def table_feed(spark: SparkSession, path: str, schema: StructType | str) -> Data
     """The rows of a Parquet file or of a growing Parquet folder, in no particular order."""
     folder, name = posixpath.split(path.rstrip("/"))
     # A file stream cannot be pointed at a single file, but it can at a pattern that matches one.
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(
-        posixpath.join(folder, f"{{{name}}}")
-    )
+    return _in_bounded_batches(spark).schema(schema).parquet(posixpath.join(folder, f"{{{name}}}"))
 
 
-def replay_in_arrival_order(job: StreamJob, reports: DataFrame, *, deliveries: int = 2) -> DataFrame:
-    """Backfill a new job from archived reports, in up to `deliveries` runs of whole arrival days.
+def replay_in_arrival_order(job: StreamJob, reports: DataFrame, *, max_days: int = 3) -> DataFrame:
+    """Backfill a new job from archived reports, in consecutive slices of the feed.
 
     A table's files are in no order, and a job with a watermark would take rows as late that were
-    not. So the archive is laid out by day, and the days are moved into an inbox one delivery at a time.
+    not. So the archive is cut by arrival into slices of at most `max_days` and about
+    `BATCH_ROWS_SETTING` rows, which are moved into an inbox one by one. A job's state then holds one
+    slice beyond what its watermark needs, however long the archive is.
     """
     spark = reports.sparkSession
-    root = scratch_path(spark, "replay")
-    dated = reports.withColumn("arrival_day", calendar_day("received_at"))
-    dated.write.partitionBy("arrival_day").parquet(f"{root}/archive")
-    days = files.list_partitions(spark, f"{root}/archive", "arrival_day")
-    for delivery in batched(days.items(), max(math.ceil(len(days) / deliveries), 1)):
-        for day, folder in delivery:
-            files.move(spark, folder, f"{root}/inbox/{day}")
+    root, tasks = scratch_path(spark, "replay"), shuffle_partitions(spark)
+    n_slices = math.ceil(reports.count() / int(spark.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS))))
+    in_order = reports.repartitionByRange(max(n_slices, 1) * tasks, "received_at", "report_id")
+    # Both terms only grow along the feed, so their sum changes wherever one of the limits is reached.
+    number = F.floor(F.spark_partition_id() / tasks) + F.floor(F.unix_date(calendar_day("received_at")) / max_days)
+    in_order.withColumn("slice", number).write.partitionBy("slice").parquet(f"{root}/archive")
+    slices = files.list_partitions(spark, f"{root}/archive", "slice")
+    for name in sorted(slices, key=int):
+        files.move(spark, slices[name], f"{root}/inbox/{name}")
         job.catch_up(spark.readStream.schema(reports.schema).parquet(f"{root}/inbox/*"))
     return job.result()
+
+
+def _in_bounded_batches(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))

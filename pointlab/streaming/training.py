@@ -13,9 +13,7 @@ from pointlab.functions.geo import POSITION, is_fix
 from pointlab.functions.times import calendar_day
 from pointlab.sources.stored import AppendTable
 from pointlab.streaming.feeds import StreamJob
-from pointlab.workspace import cached, collect_at_most, small_frame
-
-MAX_DAYS_PER_BATCH = 100_000
+from pointlab.workspace import cached, small_frame
 
 
 class DailyTraining(StreamJob):
@@ -53,8 +51,7 @@ class DailyTraining(StreamJob):
     def _train(self, batch: DataFrame, batch_id: int) -> None:
         open_day, frozen, growing = self._resume()
         with cached(batch):
-            days = collect_at_most(batch.select("arrival_day").distinct(), MAX_DAYS_PER_BATCH, "days in one batch")
-            for (day,) in sorted(days):
+            for (day,) in sorted(batch.select("arrival_day").distinct().collect()):
                 load_id = f"{day.isoformat()}_batch-{batch_id}"
                 if load_id in self.table.loads:
                     continue

@@ -12,9 +12,10 @@ from pointlab.queries.scoring import stored_model
 from pointlab.sources.tables import SCHEMAS
 from pointlab.streaming.cleaning import LogCleaning, ReportDeduplication, clean_arriving_logs
 from pointlab.streaming.counts import HourlyClusterCounts, LiveDensityGrid, WordCounts
-from pointlab.streaming.feeds import table_feed
+from pointlab.streaming.feeds import BATCH_BYTES_SETTING, BATCH_ROWS_SETTING, replay_in_arrival_order, table_feed
 from pointlab.streaming.sessions import DeviceSessions
 from pointlab.streaming.training import DailyTraining
+from pointlab.workspace import small_frame
 from tests import brute_force
 from tests.builders import log_line, write_files, write_parquet
 from tests.compare import assert_same_rows, fetch
@@ -158,6 +159,35 @@ def test_deduplication_forgets_reports_that_can_have_no_more_copies(spark, tmp_p
     assert spark.read.format("statestore").load(str(feed.job_folder / "checkpoints/locations")).count() == 1
 
 
+def test_the_state_of_a_replay_stays_flat_as_the_archive_gains_days(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(BATCH_ROWS_SETTING, 4 * 48)
+
+    class Watched(ReportDeduplication):
+        def start(self, feed, **trigger):
+            runs.extend(started := super().start(feed, **trigger))
+            return started
+
+    peaks = []
+    for n_days in (8, 20):
+        runs, hours = [], range(24 * n_days)
+        archive = small_frame(spark, [report(hour, 60 * hour) for hour in hours] * 2, SCHEMAS["device_status"])
+        result = replay_in_arrival_order(Watched(spark, str(tmp_path / str(n_days))), archive, max_days=10**6)
+        assert_same_rows(result.select("reported_at"), [(NOON + timedelta(hours=hour),) for hour in hours])
+        peaks.append(max(batch.stateOperators[0].numRowsTotal for run in runs for batch in run.recentProgress))
+    # A slice has four days of hourly reports, and the watermark keeps two more.
+    assert peaks == pytest.approx([6 * 24] * 2, abs=4)
+
+
+def test_a_feed_is_read_in_batches_of_the_size_that_is_set(spark, tmp_path, configure):
+    configure(BATCH_BYTES_SETTING, 1)
+    feed = Feed(spark, tmp_path, "documents")
+    for number in range(3):
+        feed.deliver([(number, "word")])
+    job = feed.run(lambda *at: WordCounts(*at, column="text"))
+    assert (len(job.table.loads), job.result().collect()) == (3, [("word", 3)])
+
+
 def test_text_logs_are_cleaned_as_they_arrive(spark, tmp_path):
     for name in ("first", "second"):
         inbox = write_files(tmp_path / "inbox", {f"{name}.log": [log_line(name), ""]})
