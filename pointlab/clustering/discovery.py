@@ -4,7 +4,6 @@ The pass compresses the points into moments per grid cell. Everything else works
 after the discard, compression and retained sets of Bradley, Fayyad and Reina (KDD 1998).
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -23,41 +22,43 @@ def discover_clusters(
     *,
     cells_per_degree: int = 8,
     core_share: float = 0.001,
+    link_share: float = 0.0001,
     max_score: float = OUTLIER_SCORE,
-    min_points: int = 20,
 ) -> DataFrame:
     """One row per group of points, with its `kind`, moments, centre and spread. `n` adds up to the input.
 
-    - `core`: touching cells that each hold `core_share` of all points, plus every other cell or
-      group of touching cells whose mean lies within `max_score` standard deviations of them.
-    - `grown`: touching cells among the rest that together hold at least `min_points`.
-    - `outlier`: the smaller groups that remain.
+    - `core`: touching cells that each hold `core_share` of all points, plus every other cell whose
+      mean lies within `max_score` standard deviations of them, and the fringe just beyond.
+    - `grown`: touching cells among the rest that each hold `link_share`, and together `core_share`.
+    - `outlier`: the smaller groups, and each thinner cell by itself.
 
-    A group is named by `region_x` and `region_y`, the first of the cells that it started from.
+    All limits are shares, so more points from the same places give the same groups, and a thin
+    background never grows together. A group is named by `region_x` and `region_y`, the first of the
+    cells that it started from.
     """
     cells = checkpointed(points.groupBy(*degree_cell(cells_per_degree)).agg(*moment_aggregates()))
-    n_points = cells.agg(F.sum("n")).first()[0] or 0
-    is_core = F.col("n") >= max(min_points, math.ceil(core_share * n_points))
-    cores = checkpointed(merge_moments(with_region(cells.where(is_core)), REGION))
-    absorb = _absorber(cores, max_score)
+    share = F.col("n") / (cells.agg(F.sum("n")).first()[0] or 1)
+    cores = checkpointed(merge_moments(with_region(cells.where(share >= core_share)), REGION))
+    absorb = _absorber(cores)
 
-    rest = checkpointed(absorb(cells.where(~is_core).withColumnsRenamed(dict(zip(CELL, REGION)))))
-    unabsorbed = rest.where("NOT is_core").drop("is_core").withColumnsRenamed(dict(zip(REGION, CELL)))
-    # The thin fringe around a core is far from it cell by cell, but close to it as a whole.
-    leftover = absorb(merge_moments(with_region(unabsorbed), REGION))
+    rest = checkpointed(absorb(cells.where(share < core_share).withColumnsRenamed(dict(zip(CELL, REGION))), max_score))
+    can_link = ~F.col("is_core") & (share >= link_share)
+    linking = rest.where(can_link).drop("is_core").withColumnsRenamed(dict(zip(REGION, CELL)))
+    # The tail of a large core is dense enough to link up, but lies less than one deviation further out.
+    linked = absorb(merge_moments(with_region(linking), REGION), max_score + 1)
 
-    parts = cores.withColumn("is_core", F.lit(True)).unionByName(rest.where("is_core")).unionByName(leftover)
-    kind = F.when(F.col("is_core"), "core").when(F.col("n") >= min_points, "grown").otherwise("outlier")
+    parts = cores.withColumn("is_core", F.lit(True)).unionByName(rest.where(~can_link)).unionByName(linked)
+    kind = F.when(F.col("is_core"), "core").when(share >= core_share, "grown").otherwise("outlier")
     groups = merge_moments(parts, [*REGION, "is_core"])
     return groups.select(*REGION, kind.alias("kind"), *MOMENTS, *mean_position(), *standard_deviations())
 
 
-def _absorber(cores: DataFrame, max_score: float) -> Callable[[DataFrame], DataFrame]:
+def _absorber(cores: DataFrame) -> Callable[[DataFrame, float], DataFrame]:
     """A step that renames each group after the core that its mean is close to, if any, and sets `is_core`."""
     rows = sorted(collect_at_most(cores.select(*REGION, *MOMENTS), MAX_CLUSTERS, "core clusters"))
     centres = [Cluster(label, *(row[name] for name in MOMENTS)).centre for label, row in enumerate(rows)]
 
-    def absorb(groups: DataFrame) -> DataFrame:
+    def absorb(groups: DataFrame, max_score: float) -> DataFrame:
         if not centres:
             return groups.withColumn("is_core", F.lit(False))
         is_close = F.col("score") <= max_score

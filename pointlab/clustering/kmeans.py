@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.clustering.assignment import assign
-from pointlab.clustering.model import MAX_CLUSTERS, Centre, has_settled
+from pointlab.clustering.model import MAX_CLUSTERS, Centre, NotSettled, has_settled
 from pointlab.clustering.starts import STABLE_DECIMALS, propose_centres, summarise_grid
 from pointlab.functions.metrics import planar_squared
 from pointlab.operators.sampling import DEFAULT_SEED
@@ -25,7 +25,10 @@ def train_kmeans(
     threshold: float = 0.01,
     max_passes: int = 100,
 ) -> list[Centre]:
-    """Learn `k` centres, labelled from west to east. Given `k` distinct positions, none is empty."""
+    """Learn `k` centres, labelled from west to east. Given `k` distinct positions, none is empty.
+
+    Centres that still move by `threshold` after `max_passes` are an error, never a result.
+    """
     with cached(points.select("longitude", "latitude")) as places:
         start = propose_centres(summarise_grid(places), k, attempts=attempts, seed=seed)[0]
         centres = _west_to_east(start.tolist())
@@ -33,8 +36,8 @@ def train_kmeans(
             previous = centres
             centres, any_restarted = _next_centres(_members(places, centres), k)
             if not any_restarted and has_settled(previous, centres, threshold):
-                break
-    return centres
+                return centres
+    raise NotSettled(f"The centres still moved after {max_passes} passes; allow more with max_passes.")
 
 
 def score_kmeans(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from pointlab.clustering.model import NotSettled
 from pointlab.clustering.starts import GridSummary, propose_centres, squared_distances, summarise_grid
 from pointlab.operators.sampling import DEFAULT_SEED
 from pointlab.workspace import cached, small_frame
@@ -82,7 +83,10 @@ def train_mixture(
     min_variance: float = MIN_VARIANCE,
     max_passes: int = 200,
 ) -> MixtureFit:
-    """Learn `k` components from all points, starting from the likeliest mixture of a grid summary."""
+    """Learn `k` components from all points, starting from the likeliest mixture of a grid summary.
+
+    A mixture that still changes after `max_passes` is an error, never a result.
+    """
     with cached(points.select("longitude", "latitude")) as places:
         improved = _best_start(summarise_grid(places), k, seed, min_variance)
         for _ in range(max_passes):
@@ -90,8 +94,8 @@ def train_mixture(
             log_likelihood, moments = _weigh_points(places, mixture)
             improved = Mixture.from_moments(moments, min_variance)
             if improved.is_close_to(mixture):
-                break
-    return MixtureFit(mixture, log_likelihood)
+                return MixtureFit(mixture, log_likelihood)
+    raise NotSettled(f"The mixture still changed after {max_passes} passes; allow more with max_passes.")
 
 
 def _weigh_points(points: DataFrame, mixture: Mixture) -> tuple[float, np.ndarray]:

@@ -25,6 +25,10 @@ OUTLIER_SCORE = 3.0
 MAX_CLUSTERS = 100_000
 
 
+class NotSettled(ValueError):
+    """A model was still moving when its passes were used up."""
+
+
 class Centre(NamedTuple):
     """What it takes to measure a point against a cluster."""
 

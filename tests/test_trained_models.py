@@ -2,16 +2,19 @@
 
 import math
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
+from pointlab.clustering import kmeans, mixture
 from pointlab.clustering.discovery import discover_clusters
 from pointlab.clustering.full_batch import refine_on_sphere
 from pointlab.clustering.hierarchy import branch_of, train_hierarchy
 from pointlab.clustering.kmeans import score_kmeans, train_kmeans
-from pointlab.clustering.mixture import train_mixture
-from pointlab.clustering.model import Centre
+from pointlab.clustering.mixture import Mixture, train_mixture
+from pointlab.clustering.model import Centre, NotSettled
 from pointlab.queries import fits
 from pointlab.queries.common_sql import FIXES, VALID_LINKS, VALID_POINTS
 from tests import brute_force
@@ -143,19 +146,38 @@ def test_discovery_accounts_for_every_fix(spark, data_dir):
     assert_same_rows(groups.selectExpr("sum(n)", "sum(sum_lon)", "sum(sumsq_lat)"), totals)
 
 
-def test_discovery_finds_planted_towns_a_thin_road_and_a_stray(spark):
-    rng = np.random.default_rng(5)
+@pytest.mark.parametrize("scale", [1, 100])
+def test_discovery_finds_planted_towns_a_thin_road_and_a_stray_in_noise_at_any_size(spark, scale):
     towns = [(-110, 35), (-90, 42), (-75, 33)]
-    road = [(-100 + step / 16, 25.01) for step in range(40)]
-    places = [*np.vstack([rng.normal(town, 0.1, (3000, 2)) for town in towns]), *road, (10, 10)]
-    groups = sorted(discover_clusters(points_frame(spark, places)).collect(), key=lambda row: row.longitude)
-
-    cores = [row for row in groups if row.kind == "core"]
-    assert np.array([(row.longitude, row.latitude) for row in cores]) == pytest.approx(np.array(towns), abs=0.02)
-    assert all(row.n > 2900 for row in cores)
-    assert [row.n for row in groups if row.kind == "grown"] == [len(road)]
-    assert (groups[-1].kind, groups[-1].n) == ("outlier", 1)
+    shapes = [
+        *((3_000, f"{x} + randn({x}) / 10", f"{y} + randn({y}) / 10") for x, y in towns),
+        (40, "-100 + id % 40 / 16", "25.01D"),
+        (1, "10D", "10D"),
+        (1_500, "-120 + 50 * rand(1000)", "26 + 20 * rand(2000)"),
+    ]
+    parts = [spark.range(0, n * scale, 1, 2).selectExpr(f"{x} AS longitude", f"{y} AS latitude") for n, x, y in shapes]
+    groups = discover_clusters(reduce(DataFrame.union, parts)).orderBy("longitude").toPandas()
+    sizes = {kind: (own.n / scale).tolist() for kind, own in groups.groupby("kind")}
+
+    cores = groups[groups.kind == "core"]
+    assert cores[["longitude", "latitude"]].to_numpy() == pytest.approx(np.array(towns), abs=0.02)
+    assert all(2_900 < size < 3_010 for size in sizes["core"])
+    assert sizes["grown"] == [40]
+    assert (groups.longitude.iloc[-1], groups.kind.iloc[-1], sizes["outlier"][-1]) == (10, "outlier", 1)
+    assert 1_490 < sum(sizes["outlier"]) < 1_650
 
 
 def test_discovery_without_any_core(spark):
-    assert [row.kind for row in discover_clusters(points_frame(spark, [(1, 1), (50, 50)])).collect()] == ["outlier"] * 2
+    scattered = points_frame(spark, [(x, y) for x in range(40) for y in range(40)])
+    assert [row.kind for row in discover_clusters(scattered).collect()] == ["outlier"] * 1_600
+
+
+@pytest.mark.parametrize("train", [train_kmeans, train_mixture])
+def test_a_learner_settles_or_says_that_it_did_not(spark, monkeypatch, train):
+    points = points_frame(spark, np.random.default_rng(6).normal(0, (30, 10), (400, 2)))
+    poor_start = np.array([[-80.0, 0], [-70, 0], [-60, 0], [-50, 0]])
+    monkeypatch.setattr(kmeans, "propose_centres", lambda *_, **__: [poor_start])
+    poor_mixture = Mixture(np.full(4, 0.25), poor_start, np.stack([np.eye(2)] * 4))
+    monkeypatch.setattr(mixture, "_best_start", lambda *_: poor_mixture)
+    with pytest.raises(NotSettled, match="after 1 passes"):
+        train(points, max_passes=1)
