@@ -26,11 +26,15 @@ def repair_history_files(
 ) -> DataFrame:
     """Recover the separate runs from histories that were appended to or cut off.
 
-    `documents.parquet` gets each recovered object as a JSON document of its own, and can be loaded
-    like any table of histories. `remainders.parquet` gets the text that could not be read.
+    `documents.parquet` gets each recovered object as a JSON document of its own, and loads like any
+    table of histories: each has a new `run_id`, with `source_run_id` and `document_no` beside it.
+    `remainders.parquet` gets the text that could not be read. The result lists the documents by source.
     """
     histories = read_histories(spark, input_path)
     with output_folder(spark, output_path, overwrite=overwrite) as target, cached(split_histories(histories)) as pieces:
-        pieces.where("document_no IS NOT NULL").write.parquet(f"{target}/documents.parquet")
+        documents = pieces.where("document_no IS NOT NULL").withColumnRenamed("run_id", "source_run_id")
+        documents = documents.withColumn("run_id", F.xxhash64("source_run_id", "document_no"))
+        documents.write.parquet(f"{target}/documents.parquet")
         pieces.where("document_no IS NULL").select(histories.columns).write.parquet(f"{target}/remainders.parquet")
-    return spark.read.schema(pieces.schema).parquet(f"{output_path}/documents.parquet").drop("history_json")
+    stored = spark.read.schema(documents.schema).parquet(f"{output_path}/documents.parquet")
+    return stored.drop("run_id", "history_json").withColumnRenamed("source_run_id", "run_id")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointlab.clustering import history
 from pointlab.plans.histories import load_history_files, repair_history_files
-from pointlab.sources.files import write_table
-from pointlab.sources.histories import load_histories, load_latest_runs, render_histories
+from pointlab.sources.histories import load_histories, load_latest_runs, render_histories, write_history_files
 from pointlab.sources.tables import table_path
 from pointlab.workspace import scratch_path
 
@@ -28,9 +27,9 @@ def cluster_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_cluster_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the sound histories as compact JSON in iteration order, and load the result."""
-    path = f"{scratch_path(spark, 'compact-histories')}.parquet"
-    write_table(render_histories(_clusters(spark, data_dir)), path)
+    """Rewrite the sound histories as one compact JSON file each, in iteration order, and load those files."""
+    path = scratch_path(spark, "compact-histories")
+    write_history_files(render_histories(_clusters(spark, data_dir)), path)
     return load_histories(spark, path)
 
 

@@ -8,8 +8,11 @@ import json
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from pointlab.functions.planning import computed_once
 from pointlab.sources.files import across_all_cores, output_folder
@@ -39,33 +42,28 @@ _JSON_SPACE = re.compile(r"[ \t\n\r]*")
 def read_histories(spark: SparkSession, path: str) -> DataFrame:
     """`run_id` and `history_json` of a Parquet table, or of JSON files, each read whole.
 
-    A file also gives its `file_name`, and its `run_id` is a hash of that name.
+    A file also gives its `file_name`. Its `run_id` is a hash of that name, unless it was written by
+    `write_history_files`.
     """
     if is_table(path):
         return across_all_cores(spark.read.schema(SCHEMAS["cluster_histories"]).parquet(path), "run_id")
     name = source_file_name(spark, path)
+    run_id = F.coalesce(F.regexp_extract(name, r"\Arun_id=(-?[0-9]+)/part-", 1).try_cast("bigint"), F.xxhash64(name))
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64(name).alias("run_id"), name.alias("file_name"), F.col("value").alias("history_json")
+        run_id.alias("run_id"), name.alias("file_name"), F.col("value").alias("history_json")
     )
 
 
 def check_histories(histories: DataFrame) -> DataFrame:
     """Add the parsed `bounds` and `iterations`, and the `fault` of a history that is not sound."""
     text = F.col("history_json")
-    # Spark stops reading after the first JSON value. In a list, and followed by a closing object
-    # that the text cannot contain, anything but exactly one value is noticed.
-    closing = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(',{"end":'), closing, F.lit("}]"))
-    objects = F.col("_objects")
-    is_one_object = (F.size(objects) == 2) & (F.get(objects, 1)["end"] == closing)
-    entries = F.filter(F.map_entries(F.get(objects, 0)), lambda entry: ~entry.key.isin(*BOUNDS))
+    entries = F.filter(F.map_entries("_members"), lambda entry: ~entry.key.isin(*BOUNDS))
     parts = {
-        "_is_one_object": F.coalesce(is_one_object, F.lit(False)),
+        "_is_one_object": F.col("_members").isNotNull(),
         "bounds": F.from_json(text, ", ".join(f"{name} INT" for name in BOUNDS), _STRICT_JSON),
         "iterations": F.transform(entries, _parse_iteration),
     }
-    parsed = histories.withColumn("_objects", F.from_json(listed, "ARRAY<MAP<STRING, STRING>>", _STRICT_JSON))
-    parsed = parsed.select(*histories.columns, computed_once(parts))
+    parsed = _with_members(histories).select(*histories.columns, computed_once(parts))
     numbers = F.col("iterations.iteration")
     # As a map value, an iteration given as quoted JSON text looks the same as a real object.
     has_quoted_iteration = text.rlike(r'"[0-9]++"\s*+:\s*+"\s*+\{')
@@ -92,8 +90,10 @@ def load_histories(spark: SparkSession, path: str) -> DataFrame:
 
 def load_latest_runs(spark: SparkSession, path: str) -> DataFrame:
     """As `load_histories`, but a file that holds several runs gives the last complete one."""
-    latest = split_histories(read_histories(spark, path)).where("is_latest").select("run_id", "history_json")
-    return history_rows(check_histories(latest))
+    pieces = _pieces_where(F.col("_members").isNull())
+    latest = F.coalesce(F.get(F.filter(pieces, lambda piece: piece.is_latest), 0).history_json, "history_json")
+    histories = _with_members(read_histories(spark, path)).select("run_id", computed_once({"history_json": latest}))
+    return history_rows(check_histories(histories))
 
 
 def render_histories(rows: DataFrame) -> DataFrame:
@@ -115,15 +115,47 @@ def write_history(rows: DataFrame, path: str, *, overwrite: bool = False) -> Non
         document.write.text(target)
 
 
+def write_history_files(histories: DataFrame, path: str, *, overwrite: bool = False) -> None:
+    """Save each `history_json` as a file of its own, in a folder that is named after its unique `run_id`."""
+    with output_folder(histories.sparkSession, path, overwrite=overwrite) as target:
+        histories.select("run_id", "history_json").write.partitionBy("run_id").text(target)
+
+
 def split_histories(histories: DataFrame) -> DataFrame:
     """Cut each text into the JSON objects that stand back to back in it, as rows of `PIECE_SCHEMA`.
 
     What follows the last complete object, if anything, comes as a row without `document_no`.
-    Spark's JSON functions cannot tell where an object ends, so this step runs in Python.
     """
-    split = F.udf(lambda text: list(_pieces(text or "")), f"ARRAY<STRUCT<{PIECE_SCHEMA}>>", useArrow=True)
-    others = [name for name in histories.columns if name != "history_json"]
-    return histories.select(*others, F.inline(split("history_json")))
+    whole = F.struct(F.lit(1), F.size("iterations"), "bounds.*", F.lit(True), "history_json")
+    pieces = F.coalesce(_pieces_where(F.col("fault").isNotNull()), F.array(whole.cast(f"STRUCT<{PIECE_SCHEMA}>")))
+    return check_histories(histories).select(*histories.drop("history_json").columns, F.inline(pieces))
+
+
+def _with_members(histories: DataFrame) -> DataFrame:
+    """Add `_members`: the top-level keys and values as a map if the text is exactly one object, else null."""
+    text, objects = F.col("history_json"), F.col("_objects")
+    # Spark stops reading after the first JSON value. In a list, and followed by a closing object
+    # that the text cannot contain, anything but exactly one value is noticed.
+    closing = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"end":'), closing, F.lit("}]"))
+    parsed = histories.withColumn("_objects", F.from_json(listed, "ARRAY<MAP<STRING, STRING>>", _STRICT_JSON))
+    is_one_object = (F.size(objects) == 2) & (F.get(objects, 1)["end"] == closing)
+    return parsed.select(*histories.columns, F.when(is_one_object, F.get(objects, 0)).alias("_members"))
+
+
+def _pieces_where(is_damaged: Column) -> Column:
+    """The pieces of damaged texts, and null for the others, which never leave the JVM.
+
+    Spark's JSON functions cannot tell where an object ends, so Python finds that out.
+    """
+    pieces = ArrayType(StructType.fromDDL(PIECE_SCHEMA))
+    arrow_type = to_arrow_type(pieces)
+
+    @F.arrow_udf(pieces)
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([None if text is None else list(_pieces(text)) for text in texts.to_pylist()], arrow_type)
+
+    return split(F.when(is_damaged, F.coalesce("history_json", F.lit(""))))
 
 
 def _parse_iteration(entry: Column) -> Column:

@@ -6,6 +6,7 @@ import re
 
 from pointlab.plans.histories import load_history_files, repair_history_files
 from pointlab.queries.histories import cluster_history_latest, cluster_history_load, cluster_history_repair
+from pointlab.sources import histories
 from pointlab.sources.histories import BOUNDS, LISTS, load_histories
 from tests.awkward_tables import history
 from tests.builders import write_files, write_tables
@@ -76,11 +77,29 @@ def test_unsound_history_files_are_set_aside_and_can_be_repaired(spark, tmp_path
             ("unbounded.json", 1, 1, None, 50, True),
         ],
     )
-    assert load_histories(spark, str(tmp_path / "out/documents.parquet")).count() == 4
+    documents = str(tmp_path / "out/documents.parquet")
+    sources = spark.read.parquet(documents).select("run_id", "file_name", "document_no")
+    reloaded = load_histories(spark, documents).join(sources, "run_id")
+    assert_same_rows(
+        reloaded.select("file_name", "document_no", "iteration", "label", "longitude", "max_lat"),
+        [
+            ("sound.json", 1, 0, 0, 1.0, 50),
+            ("appended.json", 1, 0, 0, 1.0, 50),
+            ("appended.json", 2, 0, 0, 1.0, 60),
+            ("appended.json", 2, 1, 0, 3.0, 60),
+        ],
+    )
     remainders = spark.read.parquet(str(tmp_path / "out/remainders.parquet")).drop("run_id")
     assert_same_rows(remainders, [("appended.json", '{"0": {"label": [\n')])
 
 
+def test_sound_histories_are_never_parsed_in_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(histories, "_pieces", None)
+    tables = write_tables(tmp_path, cluster_histories=[(7, json.dumps(history({0: {0: (1, 2)}})))])
+    assert cluster_history_repair(spark, tables).collect() == [(7, 1, 1, -125, -67, 23, 50, True)]
+    assert cluster_history_latest(spark, tables).select("run_id", "longitude").collect() == [(7, 1.0)]
+
+
 def leading_objects(text):
     """The JSON objects at the start of a text, found by trying each balanced prefix."""
     start = depth = 0
