@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pointlab.clustering.minibatch import METRICS, SEED_MOMENTS, FitSettings
+from pointlab.functions.grid import Extent
 from pointlab.plans import clustering, device_etl, histories, maps, point_files, text
 from pointlab.session import build_session
 from pointlab.sources.files import write_table
@@ -29,18 +30,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "map-points": maps.map_point_files,
     "map-links": maps.map_link_files,
     "map-devices": maps.map_device_logs,
+    "map-viewports": maps.map_viewports,
     "draw-map": maps.draw_map,
     "validate-points": point_files.validate_point_files,
     "load-catalog": point_files.load_point_catalog,
     "convert": point_files.convert_space_files,
     "infer-schemas": point_files.infer_space_file_schemas,
+    "load-typed": point_files.load_space_files,
     "count-words": text.count_words_in_files,
     "count-lines": text.count_lines_in_files,
     "preview": text.preview_text_files,
 }
 
-_CHOICES = {"file_format": clustering.FORMATS, "metric": METRICS, "seed_moments": SEED_MOMENTS}
-_FIT_OPTIONS = {field.name: field.default for field in dataclasses.fields(FitSettings) if field.name != "draw_key"}
+_CHOICES = {"file_format": clustering.FORMATS, "metric": METRICS, "seed_moments": SEED_MOMENTS, "source": maps.SOURCES}
+_FIT_OPTIONS = {field.name: field.default for field in dataclasses.fields(FitSettings)}
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -79,6 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save_path = arguments.pop("job"), arguments.pop("save")
     if _FIT_OPTIONS.keys() <= arguments.keys():
         arguments["settings"] = FitSettings(**{name: arguments.pop(name) for name in _FIT_OPTIONS})
+    if arguments.get("window"):
+        arguments["window"] = Extent(*arguments["window"])
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("pointlab").setLevel(logging.INFO)
     try:
@@ -95,6 +100,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     flag = f"--{name.replace('_', '-')}"
     if isinstance(default, bool):
         command.add_argument(flag, action="store_true")
+    elif name == "window":
+        command.add_argument(flag, type=float, nargs=4, metavar=("WEST", "EAST", "SOUTH", "NORTH"))
     else:
         kind = int if default is None else type(default)
         command.add_argument(flag, type=kind, default=default, choices=_CHOICES.get(name), help="default: %(default)s")

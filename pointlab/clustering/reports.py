@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.clustering.assignment import assign, by_label
@@ -114,8 +114,9 @@ def territory_map(points: DataFrame, centres: Sequence[Centre], *, cells_per_deg
 
 def category_mix(points: DataFrame, centres: Sequence[Centre], category: str) -> DataFrame:
     """`n_points` of each `category` in each cluster, and its `share` of the cluster."""
-    counts = assign(points, centres).groupBy("label", category).agg(F.count("*").alias("n_points"))
-    return counts.withColumn("share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("label")))
+    counts = checkpointed(assign(points, centres).groupBy("label", category).agg(F.count("*").alias("n_points")))
+    totals = dict(counts.groupBy("label").sum("n_points").collect())
+    return counts.withColumn("share", F.col("n_points") / by_label(totals))
 
 
 def drift(points: DataFrame, centres: Sequence[Centre], period: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pointlab.functions.grid import CELL, Extent, canvas_cell
 from pointlab.operators.bounds import coordinate_extent, measure_extent
 from pointlab.operators.joins import lookup_join
 from pointlab.operators.spreading import DEFAULT_CROWDING, DEFAULT_MAX_RADIUS, spread
+from pointlab.workspace import checkpointed
 
 # The default map has 500 cells a side and 20 colour levels. Device maps are drawn larger.
 DEFAULT_SIZE = 500
@@ -50,8 +51,13 @@ def density_grid_per_group(
 
 def equalize(cells: DataFrame, maps: Sequence[str] = (), levels: int = DEFAULT_LEVELS) -> DataFrame:
     """Add a `level` by each cell's rank in its map, so that a few full cells do not wash out the rest."""
-    scale = _level_scale(cells, maps, levels).drop("n_cells")
-    return cells.join(scale, [*maps, "n_points"]).select(*cells.columns, "level")
+    # Most cells hold one point, so they must never be shuffled by their count alone.
+    if maps:
+        cells = checkpointed(cells)
+        levelled = lookup_join(cells, _level_scale(cells, maps, levels).drop("n_cells"), [*maps, "n_points"])
+    else:
+        levelled = cells.join(F.broadcast(_level_scale(cells, maps, levels).drop("n_cells")), "n_points")
+    return levelled.select(*cells.columns, "level")
 
 
 def level_legend(cells: DataFrame, maps: Sequence[str] = (), levels: int = DEFAULT_LEVELS) -> DataFrame:
@@ -69,11 +75,12 @@ def density_map(
     width: int = DEFAULT_SIZE,
     height: int = DEFAULT_SIZE,
     *,
+    window: Extent | None = None,
     crowding: float = DEFAULT_CROWDING,
     max_radius: int = DEFAULT_MAX_RADIUS,
 ) -> DataFrame:
-    """A finished map of the points' extent: counted, equalised and, where it is sparse, spread."""
-    cells = equalize(density_grid(points, width, height))
+    """A finished map of `window` or of the points' extent: counted, equalised and, where it is sparse, spread."""
+    cells = equalize(density_grid(points, width, height, window=window))
     return spread(cells, width, height, crowding=crowding, max_radius=max_radius)
 
 
@@ -95,7 +102,7 @@ def tile_pyramid(points: DataFrame, *, max_zoom: int = 6, tile_size: int = DEFAU
 def _level_scale(cells: DataFrame, maps: Sequence[str], levels: int) -> DataFrame:
     """The `level` and `n_cells` of each distinct count.
 
-    N points cannot make more than the square root of 2N distinct counts, which keeps the window small.
+    N points cannot make more than the square root of 2N distinct counts, which bounds the scale of one map.
     """
     histogram = cells.groupBy(*maps, "n_points").agg(F.count("*").alias("n_cells"))
     whole = Window.partitionBy(*maps)

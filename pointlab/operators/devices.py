@@ -4,7 +4,7 @@ Feeds deliver some reports twice, as identical rows; each operator here counts t
 handsets share one factory id, so none of them relies on a device's reports fitting in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointlab.functions.geo import MILES_PER_KM, haversine, position
 from pointlab.functions.grid import CELL, degree_cell
 from pointlab.functions.times import SECONDS_PER_HOUR, calendar_day, seconds_between
-from pointlab.operators.ordering import with_previous
+from pointlab.operators.ordering import with_previous, with_previous_in_slices, with_slices
 from pointlab.operators.proximity import distance_from_group_mean
 from pointlab.workspace import checkpointed
 
@@ -96,9 +96,14 @@ def home_ranges(fixes: DataFrame) -> DataFrame:
     )
 
 
-def cluster_transitions(labelled: DataFrame) -> DataFrame:
-    """How often, and by how many devices, consecutive fixes lead from one `label` to another."""
-    track = trackable(labelled).select("device_id", *TRACK_ORDER, "label")
-    moves = with_previous(track, ["device_id"], TRACK_ORDER).where("previous.label != label")
+def cluster_transitions(fixes: DataFrame, add_label: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """How often, and by how many devices, consecutive fixes lead from one `label` to another.
+
+    Tracks are sliced before they are labelled, so that each fix is labelled only once.
+    """
+    track = trackable(fixes).select("device_id", *TRACK_ORDER, "longitude", "latitude")
+    sliced = with_slices(track, ["device_id"], TRACK_ORDER)
+    labelled = add_label(sliced).select(*sliced.columns, "label").drop("longitude", "latitude")
+    moves = with_previous_in_slices(labelled, ["device_id"], TRACK_ORDER).where("previous.label != label")
     routes = moves.groupBy(F.col("previous.label").alias("from_label"), F.col("label").alias("to_label"))
     return routes.agg(F.count("*").alias("n_moves"), F.count_distinct("device_id").alias("n_devices"))

@@ -43,7 +43,9 @@ def nearest_link(points: DataFrame, links: DataFrame, *, max_km: float = 100.0)
     winners = tied.groupBy(POSITION).agg(
         F.min("site_id").alias("link_id"), F.min_by("km", "site_id").alias("distance_km")
     )
-    named = lookup_join(checkpointed(winners), links.select("link_id", "link"), ["link_id"])
+    winners = checkpointed(winners)
+    addresses = lookup_join(links.select("link_id", "link"), winners.select("link_id").distinct(), ["link_id"], "semi")
+    named = lookup_join(winners, addresses, ["link_id"])
     every_point = lookup_join(points.select("point_id", *POSITION), named, POSITION, "left")
     return every_point.select("point_id", "link_id", "link", "distance_km")
 

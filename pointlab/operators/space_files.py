@@ -1,4 +1,4 @@
-"""Space-separated files in which each file has its own header: column types, and conversion to CSV."""
+"""Space-separated files in which each file has its own header: column types, typed values, and conversion to CSV."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pointlab.functions.numeric import to_integer, to_number
 from pointlab.functions.planning import computed_once
 from pointlab.functions.text import empty_to_null, quote_csv_field, split_fields
+from pointlab.operators.joins import lookup_join
 from pointlab.sources.lines import file_headers, with_header
 
 # From the narrowest type to the widest.
@@ -24,30 +25,55 @@ def split_by_header(lines: DataFrame) -> DataFrame:
 
 
 def to_csv_lines(split: DataFrame) -> DataFrame:
-    """The lines that fit, with `line_text` and `header` as CSV. Short lines are padded with empty fields."""
+    """Rewrite the `header`, and the `line_text` of lines that fit, as CSV. Short lines gain empty fields."""
 
     def as_csv(fields: str) -> Column:
         return F.array_join(F.transform(fields, quote_csv_field), ",")
 
     padding = F.expr("repeat(',', size(names) - size(fields))")
-    return split.where("fits").select(
-        "line_id",
-        "file_name",
-        "is_header",
-        F.concat(as_csv("fields"), padding).alias("line_text"),
-        as_csv("names").alias("header"),
-    )
+    line_text = F.when(F.col("fits"), F.concat(as_csv("fields"), padding)).otherwise(F.col("line_text"))
+    return split.withColumns({"line_text": line_text, "header": as_csv("names")}).drop("names", "fields")
 
 
 def infer_column_types(split: DataFrame) -> DataFrame:
     """Per file and column: its name, the narrowest type that holds all its values, and `n_missing`."""
-    cells = split.where("fits").select("file_name", "is_header", "fields", F.posexplode("names").alias("index", "name"))
     value = F.col("value")
-    values = cells.withColumn("value", F.when(~F.col("is_header"), empty_to_null(F.get("fields", "index"))))
     width = F.when(to_integer(value).isNotNull(), 0).when(to_number(value).isNotNull(), 1).when(value.isNotNull(), 2)
     widest = F.coalesce(F.max(width), F.lit(len(INFERRED_TYPES) - 1))
-    columns = values.groupBy("file_name", F.expr("index + 1 AS column_no"), F.col("name").alias("column_name"))
-    return columns.agg(
+    return _cells(split.where("fits")).groupBy("file_name", "column_no", "column_name").agg(
         F.get(F.lit(list(INFERRED_TYPES)), widest).alias("inferred_type"),
         F.expr("count_if(value IS NULL AND NOT is_header) AS n_missing"),
     )
+
+
+def typed_cells(lines: DataFrame) -> DataFrame:
+    """Every line of every file, with each value in the type that is inferred for its file's column.
+
+    Files may differ in the names, order and number of their columns, so a row is one column of one
+    line. Its value is in `bigint_value`, `double_value` or `string_value`, or missing. `line_kind`
+    is `header` or `data`; or, in a single row without a column, `empty` or `too_long` for a line
+    with more fields than its header, whose whole text is then the `string_value`.
+    """
+    split = split_by_header(lines)
+    types = infer_column_types(split).select("file_name", "column_no", "inferred_type")
+    value, kind = F.col("value"), F.col("inferred_type")
+    cells = lookup_join(_cells(split), types, ["file_name", "column_no"], "left").select(
+        "file_name",
+        "line_id",
+        F.when(F.col("is_header"), "header").when(F.col("fits"), "data").otherwise("too_long").alias("line_kind"),
+        "column_no",
+        "column_name",
+        "inferred_type",
+        F.when(kind == "bigint", to_integer(value)).alias("bigint_value"),
+        F.when(kind == "double", to_number(value)).alias("double_value"),
+        F.when(kind == "string", value).when(~F.col("fits"), F.col("line_text")).alias("string_value"),
+    )
+    empty = lines.where(F.col("line_text") == "").select("file_name", "line_id", F.lit("empty").alias("line_kind"))
+    return cells.unionByName(empty, allowMissingColumns=True)
+
+
+def _cells(split: DataFrame) -> DataFrame:
+    """`column_no`, `column_name` and `value` for each column of each line; nulls for a line that does not fit."""
+    named = split.select("*", F.posexplode_outer(F.when(F.col("fits"), F.col("names"))).alias("index", "column_name"))
+    value = F.when(~F.col("is_header"), empty_to_null(F.get("fields", "index")))
+    return named.withColumns({"column_no": F.col("index") + 1, "value": value}).drop("names", "fields", "index")

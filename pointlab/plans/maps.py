@@ -1,22 +1,27 @@
-"""Jobs that turn raw files into density maps."""
+"""Jobs that turn raw files into density maps. A map shows its `window`, or else all of the points."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointlab.functions.geo import has_position
+from pointlab.functions.geo import POSITION, has_position
 from pointlab.functions.grid import Extent
 from pointlab.operators.density import DEFAULT_SIZE, DEVICE_MAP_SIZE, density_grid, density_map, equalize, tile_pyramid
 from pointlab.operators.images import paint_tiles
+from pointlab.operators.viewports import viewport_densities
 from pointlab.plans.device_etl import clean_device_logs
+from pointlab.sources.device_logs import read_locations
 from pointlab.sources.files import create_file, write_table
 from pointlab.sources.lines import read_lines
-from pointlab.sources.points import parse_tsv_points, read_links, tsv_layouts
+from pointlab.sources.points import parse_tsv_points, read_csv_points, read_links, read_tsv_points, tsv_layouts
+from pointlab.sources.tables import SCHEMAS
 from pointlab.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
+SOURCES = {"links": read_links, "locations": read_locations, "points": read_csv_points, "tab_points": read_tsv_points}
+
 
 def map_point_files(
     spark: SparkSession,
@@ -24,6 +29,7 @@ def map_point_files(
     rejects_path: str,
     *,
     size: int = DEFAULT_SIZE,
+    window: Extent | None = None,
     crowding: float = 0.32,
     max_radius: int = 25,
     overwrite: bool = False,
@@ -34,23 +40,46 @@ def map_point_files(
     unusable = layouts.where("NOT is_usable").select("file_name", "header")
     if n_unusable := write_table(unusable, rejects_path, overwrite=overwrite).count():
         log.warning("%d files name no Latitude or no Longitude; they are listed in %s", n_unusable, rejects_path)
-    points = parse_tsv_points(lines, layouts).where(has_position())
-    return density_map(points, size, size, crowding=crowding, max_radius=max_radius)
+    points = _parsed_once(parse_tsv_points(lines, layouts).where(has_position()), window)
+    return density_map(points, size, size, window=window, crowding=crowding, max_radius=max_radius)
 
 
 def map_link_files(
-    spark: SparkSession, input_path: str, *, size: int = DEFAULT_SIZE, crowding: float = 0.001, max_radius: int = 10
+    spark: SparkSession,
+    input_path: str,
+    *,
+    size: int = DEFAULT_SIZE,
+    window: Extent | None = None,
+    crowding: float = 0.001,
+    max_radius: int = 10,
 ) -> DataFrame:
     """Map space-separated files of geotagged links."""
-    return density_map(read_links(spark, input_path), size, size, crowding=crowding, max_radius=max_radius)
+    links = _parsed_once(read_links(spark, input_path), window)
+    return density_map(links, size, size, window=window, crowding=crowding, max_radius=max_radius)
 
 
 def map_device_logs(
-    spark: SparkSession, input_path: str, locations_path: str, *, size: int = DEVICE_MAP_SIZE, overwrite: bool = False
+    spark: SparkSession,
+    input_path: str,
+    locations_path: str,
+    *,
+    size: int = DEVICE_MAP_SIZE,
+    window: Extent | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Clean raw device logs into location files, and map those files."""
     locations = clean_device_logs(spark, input_path, locations_path, overwrite=overwrite)
-    return equalize(density_grid(locations, size, size))
+    return equalize(density_grid(locations, size, size, window=window))
+
+
+def map_viewports(spark: SparkSession, input_path: str, viewports_path: str, *, source: str = "links") -> DataFrame:
+    """Answer a Parquet table of pan and zoom requests with an equalised grid each.
+
+    A request has a `viewport_id`, a `width` and `height`, and the limits `min_lon`, `max_lon`,
+    `min_lat` and `max_lat`. The input files are of one of the `SOURCES`.
+    """
+    viewports = spark.read.schema(SCHEMAS["viewports"]).parquet(viewports_path)
+    return viewport_densities(_parsed_once(SOURCES[source](spark, input_path)), viewports)
 
 
 def draw_map(spark: SparkSession, cells_path: str, image_path: str, *, size: int = DEFAULT_SIZE) -> DataFrame:
@@ -72,3 +101,8 @@ def publish_tiles(points: DataFrame, output_path: str, *, max_zoom: int = 6, ove
     """Store a tile pyramid by zoom, sorted so that a request for one tile reads little else."""
     tiles = tile_pyramid(points, max_zoom=max_zoom).sortWithinPartitions("zoom", "tile_x", "tile_y")
     return write_table(tiles, output_path, partition_by=["zoom"], overwrite=overwrite)
+
+
+def _parsed_once(points: DataFrame, window: Extent | None = None) -> DataFrame:
+    """Without a window, the positions are needed twice: for their extent and for their cells."""
+    return points if window else checkpointed(points.select(POSITION))

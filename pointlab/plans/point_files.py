@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.functions.geo import has_position
-from pointlab.operators.space_files import infer_column_types, split_by_header, to_csv_lines
+from pointlab.operators.space_files import infer_column_types, split_by_header, to_csv_lines, typed_cells
 from pointlab.sources.files import output_folder, write_table
-from pointlab.sources.lines import read_lines, write_headed_files
+from pointlab.sources.lines import LINES_PER_PART, read_lines, write_headed_files
 from pointlab.sources.points import line_status, parse_csv_points, parse_links, parse_tsv_points
+from pointlab.workspace import scratch_path
 
 
 def validate_point_files(
@@ -42,17 +43,34 @@ def load_point_catalog(
 
 
 def convert_space_files(
-    spark: SparkSession, input_path: str, output_path: str, *, overwrite: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    lines_per_part: int = LINES_PER_PART,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Rewrite space-separated files as CSV under `csv/`, with overlong lines under `rejected/`."""
-    split = split_by_header(read_lines(spark, input_path))
-    converted = to_csv_lines(split)
+    """Rewrite space-separated files as CSV under `csv/`, with overlong lines under `rejected/`.
+
+    The input is read twice, for its headers and to convert it. Only long files are cut into parts.
+    """
+    lines = to_csv_lines(split_by_header(read_lines(spark, input_path)))
+    lines = lines.withColumn("is_long", F.col("n_lines") > lines_per_part)
+    lines = write_table(lines, scratch_path(spark, "csv-lines"), partition_by=["fits", "is_long"])
+    converted = lines.where("fits")
     with output_folder(spark, output_path, overwrite=overwrite) as target:
-        write_headed_files(converted, f"{target}/csv")
-        split.where("NOT fits").select("line_id", "file_name", "line_text").write.parquet(f"{target}/rejected")
+        write_headed_files(converted.where("NOT is_long"), f"{target}/csv", lines_per_part=None)
+        if not converted.where("is_long").isEmpty():
+            write_headed_files(converted.where("is_long"), f"{target}/csv", lines_per_part=lines_per_part)
+        lines.where("NOT fits").select("line_id", "file_name", "line_text").write.parquet(f"{target}/rejected")
     return converted.selectExpr("line_id", "file_name", "is_header", "line_text AS csv_line")
 
 
+def load_space_files(spark: SparkSession, input_path: str) -> DataFrame:
+    """Load space-separated files as typed values, each file by its own header and with its own types."""
+    return typed_cells(read_lines(spark, input_path))
+
+
 def infer_space_file_schemas(spark: SparkSession, input_path: str) -> DataFrame:
     """Infer the column types of each space-separated file, whose first line is its header."""
     return infer_column_types(split_by_header(read_lines(spark, input_path)))

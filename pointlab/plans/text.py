@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.operators.text import PREVIEW_ROWS, count_lines, count_words, document_lines, preview_files
-from pointlab.sources.files import write_table
-from pointlab.sources.lines import scan_lines
+from pointlab.sources.files import across_all_cores, write_table
+from pointlab.sources.lines import list_files, scan_lines
+from pointlab.sources.tables import is_table
 
 
-def count_words_in_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Count the words of UTF-8 text files, given by `file:` URI or on the default file system."""
+def count_words_in_files(spark: SparkSession, input_path: str, *, column: str = "line_text") -> DataFrame:
+    """Count the words of UTF-8 text files, given by `file:` URI or on the default file system.
+
+    Of a Parquet table, the words in `column` are counted.
+    """
+    if is_table(input_path):
+        return count_words(across_all_cores(spark.read.parquet(input_path).select(column), column), column)
     return count_words(scan_lines(spark, input_path), "line_text")
 
 
 def count_lines_in_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Count the lines of each text file that has any."""
-    return scan_lines(spark, input_path).groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    """Count the lines of each text file. An empty file has 0."""
+    lines = scan_lines(spark, input_path).select("file_name", F.lit(1).alias("n_lines"))
+    every_file = list_files(spark, input_path).withColumn("n_lines", F.lit(0))
+    return lines.union(every_file).groupBy("file_name").agg(F.sum("n_lines").alias("n_lines"))
 
 
 def preview_text_files(spark: SparkSession, input_path: str, *, count: int = PREVIEW_ROWS) -> DataFrame:

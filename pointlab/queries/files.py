@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pointlab.operators import text
 from pointlab.plans import point_files
-from pointlab.plans.text import split_documents
+from pointlab.plans.text import count_words_in_files, split_documents
 from pointlab.sources.delimited import read_csv, write_csv, write_delimited
 from pointlab.sources.lines import scan_lines
 from pointlab.sources.points import LINK_SCHEMA, only_points, parse_csv_points, read_csv_points, read_links
@@ -18,7 +18,7 @@ from pointlab.workspace import scratch_path
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the documents."""
-    return text.count_words(read_documents(spark, data_dir), "text")
+    return count_words_in_files(spark, table_path(data_dir, "documents"), column="text")
 
 
 def text_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,11 @@ def space_file_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame
     return point_files.infer_space_file_schemas(spark, table_path(data_dir, "link_lines"))
 
 
+def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the link files as typed values, each file read by its own header."""
+    return point_files.load_space_files(spark, table_path(data_dir, "link_lines"))
+
+
 def sink_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the valid points in the input format of the clustering jobs, and read the files back."""
     path = scratch_path(spark, "point-export")

@@ -69,3 +69,15 @@ SPACE_FILE_SCHEMA_INFERENCE = f"""
     FROM (SELECT *, if(is_header, NULL, nullif(f[column_no], '')) AS value
           FROM (SELECT *, generate_subscripts(names, 1) AS column_no FROM {_FITTING_LINES}))
     GROUP BY 1, 2, 3"""
+
+SCAN_INFERRED = f"""
+    SELECT file_name, line_id, if(is_header, 'header', 'data') AS line_kind, column_no, column_name, inferred_type,
+           if(inferred_type = 'bigint', TRY_CAST(value AS BIGINT), NULL) AS bigint_value,
+           if(inferred_type = 'double', {number("value")}, NULL) AS double_value,
+           if(inferred_type = 'string', value, NULL) AS string_value
+    FROM (SELECT *, if(is_header, NULL, nullif(f[column_no], '')) AS value
+          FROM {_FITTING_LINES} JOIN ({SPACE_FILE_SCHEMA_INFERENCE}) USING (file_name))
+    UNION ALL BY NAME
+    SELECT file_name, line_id, if(line_text = '', 'empty', 'too_long') AS line_kind,
+           nullif(line_text, '') AS string_value
+    FROM link_lines ANTI JOIN {_FITTING_LINES} USING (line_id)"""

@@ -8,11 +8,10 @@ from pointlab.operators.density import DEFAULT_SIZE, DEVICE_MAP_SIZE
 from pointlab.operators.images import paint_tiles
 from pointlab.operators.sampling import thin_points
 from pointlab.operators.spreading import spread
-from pointlab.operators.viewports import viewport_densities
 from pointlab.plans import maps
 from pointlab.plans.daily_loads import update_daily_density
 from pointlab.queries.devices import fixes_by_manufacturer
-from pointlab.sources.points import read_links, read_tsv_points
+from pointlab.sources.points import read_tsv_points
 from pointlab.sources.tables import device_fixes, read_table, table_path, valid_links, valid_points
 from pointlab.workspace import checkpointed, scratch_path
 
@@ -29,8 +28,7 @@ def link_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_viewport_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equalised grid of the links in view, for every pan and zoom request."""
-    links = read_links(spark, table_path(data_dir, "link_lines"))
-    return viewport_densities(links, read_table(spark, data_dir, "viewports"))
+    return maps.map_viewports(spark, table_path(data_dir, "link_lines"), table_path(data_dir, "viewports"))
 
 
 def device_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +47,9 @@ def equalize_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations' cells on a fixed mainland grid, grown into discs with the default limits."""
+    """The stations' cells on a grid over their extent, grown into discs with the default limits."""
     stations = read_tsv_points(spark, table_path(data_dir, "point_tsv_lines"))
-    return spread(density.equalize(density.density_grid(stations, window=MAINLAND)), DEFAULT_SIZE, DEFAULT_SIZE)
+    return spread(density.equalize(density.density_grid(stations)), DEFAULT_SIZE, DEFAULT_SIZE)
 
 
 def density_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ EQUALIZE_DENSITY = _equalised(DENSITY_GRID)
 POINT_DENSITY_MAP = _spread(_grid(TSV_POINTS, 500), 0.32, 25)
 LINK_DENSITY_MAP = _spread(_grid(LINK_POINTS, 500), 0.001, 10)
 DENSITY_MAP = _spread(_grid(VALID_LINKS, 500), 0.2, 4)
-SPREAD_DENSITY = _spread(mainland_grid(TSV_POINTS, 500), 0.2, 4)
+SPREAD_DENSITY = _spread(_grid(TSV_POINTS, 500), 0.2, 4)
 DEVICE_DENSITY_MAP = _equalised(_grid(f"({DEVICE_STATUS_ETL})", 700))
 VIEWPORT_DENSITY = _equalised(mainland_grid(FIXES, 700))
 DENSITY_BY_MANUFACTURER = _equalised(_grid(by_manufacturer(FIXES), 700, "manufacturer,"), "PARTITION BY manufacturer")

@@ -150,4 +150,5 @@ def cluster_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often devices move from one `fine` cluster to another."""
-    return cluster_transitions(assign(device_fixes(spark, data_dir), stored_centres(spark, data_dir, "fine")))
+    centres = stored_centres(spark, data_dir, "fine")
+    return cluster_transitions(device_fixes(spark, data_dir), lambda fixes: assign(fixes, centres))

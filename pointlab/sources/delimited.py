@@ -44,13 +44,17 @@ def write_delimited(frame: DataFrame, path: str, delimiter: str = ",", *, overwr
 
 
 def read_csv(spark: SparkSession, path: str, delimiter: str = ",", *, schema: str | None = None) -> DataFrame:
-    """UTF-8 files that share one header. Without `schema`, an extra pass infers the column types."""
+    """UTF-8 files that share one header. Without `schema`, an extra pass infers the column types.
+
+    A file with other column names is an error; `operators.space_files.typed_cells` reads such a mix.
+    """
     return spark.read.csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         sep=delimiter,
         header=True,
+        enforceSchema=False,
         escape='"',
         recursiveFileLookup=True,
     )

@@ -7,11 +7,12 @@ table of lines. Within a file, ascending `line_id` is the line order.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointlab.functions.planning import computed_once
 from pointlab.operators.joins import lookup_join
 from pointlab.operators.ordering import with_slices
 from pointlab.sources.files import input_folder_depth
 from pointlab.sources.tables import LINE_SCHEMA, is_table
-from pointlab.workspace import checkpointed
+from pointlab.workspace import checkpointed, small_frame
 
 LINES_PER_PART = 1_000_000
 
@@ -43,24 +44,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` of each file that `read_lines` would read, without reading any text."""
+    """The `file_name` of each file that `read_lines` would read, empty ones too, without reading any text."""
     if is_table(path):
         return read_lines(spark, path).select("file_name").distinct()
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return listing.select(source_file_name(spark, path).alias("file_name"))
+    # This is the listing that Spark itself holds to plan a scan. The scan would skip the empty files.
+    listing = small_frame(spark, zip(spark.read.text(path, recursiveFileLookup=True).inputFiles()), "uri STRING")
+    return listing.select(source_file_name(spark, path, "uri").alias("file_name"))
 
 
-def source_file_name(spark: SparkSession, path: str) -> Column:
+def source_file_name(spark: SparkSession, path: str, uri: str = "_metadata.file_path") -> Column:
     """The name of the file that a scanned row came from, relative to the input's folder."""
     above_input = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{input_folder_depth(spark, path)}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", above_input, "")
+    encoded = F.regexp_replace(uri, above_input, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """The first line of each file, as `header_id` and `header`."""
+    """The first line of each file, as `header_id` and `header`, and the file's `n_lines`."""
     return lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
+        F.min("line_id").alias("header_id"),
+        F.min_by("line_text", "line_id").alias("header"),
+        F.count("*").alias("n_lines"),
     )
 
 
@@ -70,13 +74,17 @@ def with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.withColumn("is_header", F.col("line_id") == F.col("header_id")).drop("header_id")
 
 
-def write_headed_files(lines: DataFrame, path: str, *, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write lines that carry `header` and `is_header` to `<path>/file_name=<name>/part=<n>/`.
+def write_headed_files(lines: DataFrame, path: str, *, lines_per_part: int | None = LINES_PER_PART) -> None:
+    """Add lines that carry `header` and `is_header` to `<path>/file_name=<name>/part=<n>/`.
 
     Long files are cut into parts of about `lines_per_part` lines or more, which are written in
-    parallel. Parts are numbered in line order, and each starts with the file's header.
+    parallel. Parts are numbered in line order, and each starts with the file's header. For files
+    that are known to be short, None saves the two passes that look for the cuts.
     """
-    sliced = with_slices(lines, ["file_name"], ["line_id"], min_rows=lines_per_part)
+    if lines_per_part is None:
+        sliced = lines.select("*", computed_once({"slice": F.lit(0), "starts_slice": F.lit(False)}))
+    else:
+        sliced = with_slices(lines, ["file_name"], ["line_id"], min_rows=lines_per_part)
     repeated_header = F.when(F.col("starts_slice") & ~F.col("is_header"), F.col("header"))
     parts = sliced.select(
         "file_name",
@@ -85,7 +93,7 @@ def write_headed_files(lines: DataFrame, path: str, *, lines_per_part: int = LIN
         F.concat_ws("\n", repeated_header, "line_text").alias("value"),
     )
     ordered = parts.repartition("file_name", "part").sortWithinPartitions("file_name", "part", "line_id")
-    ordered.drop("line_id").write.partitionBy("file_name", "part").text(path)
+    ordered.drop("line_id").write.mode("append").partitionBy("file_name", "part").text(path)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

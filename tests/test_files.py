@@ -6,16 +6,19 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from pointlab.functions.grid import Extent
 from pointlab.functions.numeric import to_number
 from pointlab.plans.device_etl import clean_device_logs, load_device_logs, quarantine_device_logs
-from pointlab.plans.point_files import convert_space_files, load_point_catalog, validate_point_files
+from pointlab.plans.maps import map_device_logs, map_link_files, map_viewports
+from pointlab.plans.point_files import convert_space_files, load_point_catalog, load_space_files, validate_point_files
 from pointlab.plans.text import count_lines_in_files, count_words_in_files, preview_text_files, split_documents
 from pointlab.sources.delimited import read_csv, write_csv
 from pointlab.sources.device_logs import read_status
 from pointlab.sources.files import output_folder
-from pointlab.sources.lines import file_headers, read_lines, with_header, write_headed_files
+from pointlab.sources.lines import read_lines
+from pointlab.sources.tables import SCHEMAS
 from pointlab.workspace import small_frame
-from tests.builders import log_line, write_files
+from tests.builders import log_line, write_files, write_parquet
 from tests.compare import assert_same_rows
 
 
@@ -48,6 +51,11 @@ def test_input_may_be_a_file_a_uri_a_pattern_or_compressed(spark, tmp_path):
     assert_same_rows(preview_text_files(spark, f"{tmp_path}/one.txt", count=1), [("one.txt", 1, "to be or")])
 
 
+def test_an_empty_file_has_no_lines(spark, tmp_path):
+    source = write_files(tmp_path, {"sub dir/empty +%41 ü.txt": [], "full +%41 ü.txt": ["", "x"]})
+    assert_same_rows(count_lines_in_files(spark, source), [("sub dir/empty +%41 ü.txt", 0), ("full +%41 ü.txt", 2)])
+
+
 def test_document_lines_are_stored_with_their_positions(spark, tmp_path):
     documents = small_frame(spark, [(1, "a\r\n\rb\n"), (2, None)], "doc_id BIGINT, text STRING")
     assert_same_rows(split_documents(documents, str(tmp_path / "lines")), [(1, 3), (2, 0)])
@@ -112,9 +120,10 @@ def test_converted_files_are_ordinary_csv(spark, tmp_path):
 
 def test_a_long_file_is_written_in_ordered_parts_that_each_have_the_header(spark, tmp_path):
     body = [str(number) for number in range(1000)]
-    lines = read_lines(spark, write_files(tmp_path / "in", {"long": ["header", *body]}))
-    write_headed_files(with_header(lines, file_headers(lines)), str(tmp_path / "out"), lines_per_part=100)
-    folders = sorted(tmp_path.glob("out/*/part=*"), key=lambda path: int(path.name.removeprefix("part=")))
+    source = write_files(tmp_path / "in", {"long": ["header", *body], "short": body[:100]})
+    convert_space_files(spark, source, str(tmp_path / "out"), lines_per_part=100)
+    assert text_of(tmp_path / "out/csv/file_name=short/part=0") == body[:100]
+    folders = sorted(tmp_path.glob("out/csv/*=long/part=*"), key=lambda path: int(path.name.removeprefix("part=")))
     parts = [text_of(folder) for folder in folders]
     assert len(parts) > 3 and {part[0] for part in parts} == {"header"}
     assert [line for part in parts for line in part[1:]] == body
@@ -126,3 +135,48 @@ def test_csv_with_inferred_types_survives_a_round_trip(spark, tmp_path):
     found = read_csv(spark, str(tmp_path / "out"), " ")
     assert found.dtypes == [("id", "bigint"), ("value", "double"), ("note", "string")]
     assert_same_rows(found, rows)
+
+
+def test_files_with_different_headers_are_not_read_as_one_csv(spark, tmp_path):
+    source = write_files(tmp_path, {"a": ["Latitude Longitude", "1 2"], "b": ["Longitude Latitude", "2 1"]})
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(spark, source, " ").collect()
+
+
+def test_space_files_are_typed_by_their_own_headers_and_no_line_is_lost(spark, tmp_path):
+    files = {
+        "extra": ["Latitude Longitude Elevation", "40.5 -100.5 12", "41 n/a"],
+        "missing": ["Latitude", "", "7", "8 9"],
+        "reordered": ["Longitude Latitude", "-100.5 40.5"],
+    }
+    cells = load_space_files(spark, write_files(tmp_path, files))
+    assert_same_rows(
+        cells.where("line_kind != 'header'").drop("file_name", "column_no", "inferred_type"),
+        [
+            (1, "data", "Latitude", None, 40.5, None),
+            (1, "data", "Longitude", None, None, "-100.5"),
+            (1, "data", "Elevation", 12, None, None),
+            (2, "data", "Latitude", None, 41.0, None),
+            (2, "data", "Longitude", None, None, "n/a"),
+            (2, "data", "Elevation", None, None, None),
+            (4, "empty", None, None, None, None),
+            (5, "data", "Latitude", 7, None, None),
+            (6, "too_long", None, None, None, "8 9"),
+            (8, "data", "Longitude", None, -100.5, None),
+            (8, "data", "Latitude", None, 40.5, None),
+        ],
+    )
+    assert {row.line_id for row in cells.collect()} == set(range(9))
+
+
+def test_maps_of_own_files_show_the_window_asked_for(spark, tmp_path):
+    places, window = [(1, 1), (1, 1), (4, 3), (50, 50)], Extent(min_lon=0.0, max_lon=4.0, min_lat=0.0, max_lat=4.0)
+    links = write_files(tmp_path / "links", {"a": [f"{y} {x} <page>" for x, y in places]})
+    logs = write_files(tmp_path / "logs", {"a": [log_line(latitude=y, longitude=x) for x, y in places]})
+    locations, expected = str(tmp_path / "locations"), [(0, 0, 2, 19), (1, 1, 1, 9)]
+    assert_same_rows(map_link_files(spark, links, size=2, window=window).drop("radius"), expected)
+    assert_same_rows(map_device_logs(spark, logs, locations, size=2, window=window), expected)
+
+    write_parquet(tmp_path / "views", SCHEMAS["viewports"], [(1, *window, 2, 2), (2, 40, None, 40, None, 1, 1)])
+    answers = map_viewports(spark, locations, str(tmp_path / "views"), source="locations")
+    assert_same_rows(answers, [*((1, *cell) for cell in expected), (2, 0, 0, 1, 19)])

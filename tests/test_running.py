@@ -37,6 +37,12 @@ def test_a_fit_takes_its_settings_and_saves_its_result(spark, tmp_path):
     assert [(row.n, row.n_steps) for row in spark.read.parquet(str(tmp_path / "out")).collect()] == [(2, 0)] * 2
 
 
+def test_a_map_takes_its_window(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.txt": ["30 -100 <inside>", "30 100 <outside>"]})
+    main(["map-links", source, "--size", "1", "--window", "-125", "-67", "23", "50", "--save", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).select("n_points").collect() == [(1,)]
+
+
 def test_a_ready_made_query_is_shown(awkward_dir, capsys):
     main(["query", "maps.padded_bounds", awkward_dir])
     assert "|-181    |181     |-91    |91     |" in capsys.readouterr().out
