@@ -1,5 +1,6 @@
 """Integer arrays as files that can be mapped into memory, and as compressed values for a shuffle."""
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -11,7 +12,7 @@ from pyarrow.fs import FileSystem
 
 def write_arrays(path: str, arrays: Iterable[np.ndarray]) -> None:
     """Write arrays to an absolute path or URI, each after its size. A task that runs twice leaves one whole file."""
-    system, name = FileSystem.from_uri(path)
+    system, name = _locate(path)
     system.create_dir(name.rpartition("/")[0])
     unfinished = f"{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished) as file:
@@ -22,7 +23,7 @@ def write_arrays(path: str, arrays: Iterable[np.ndarray]) -> None:
 
 def map_arrays(path: str) -> Iterator[np.ndarray]:
     """The bytes of each array of a file: mapped if its file system is mounted, and otherwise read from the store."""
-    system, name = FileSystem.from_uri(path)
+    system, name = _locate(path)
     with pa.memory_map(name) if system.type_name == "local" else system.open_input_file(name) as file:
         data = np.frombuffer(file.read_buffer(), np.uint8)
     while len(data):
@@ -51,3 +52,8 @@ def expanded(value: bytes) -> Iterator[np.ndarray]:
         for place in range(width):
             array[:, place], planes = planes[:length], planes[length:]
         yield array.view("<i8").ravel()
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's `s3a` scheme as `s3`."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", path))

@@ -15,6 +15,7 @@ from pointlab.llm.ngram_routing import BOUNDARY, HotContexts, Router, unpacked
 from pointlab.llm.ngram_trie import MAX_RANKED, RARE, summed, write_trie
 from pointlab.llm.tasks import PerWorker, chunks, whole_text
 from pointlab.llm.words import words_of
+from pointlab.sources.files import as_uri
 from pointlab.workspace import scratch_path, session_setting, written
 
 BLOCK_BYTES = 1 << 22
@@ -65,7 +66,7 @@ def train_model(
     if order < 2 or not 0 < discount < 1 or ranked_words >= MAX_RANKED:
         raise ValueError(f"A model needs order >= 2, 0 < discount < 1 and ranked_words < {MAX_RANKED}.")
     spark, texts = docs.sparkSession, docs.select(whole_text(text))
-    folder = scratch_path(spark, "ngram-model")
+    folder = as_uri(spark, scratch_path(spark, "ngram-model"))
     # Each shuffle here is read once and is as large as the corpus, so Spark may drop it at once.
     with session_setting(spark, DROP_SHUFFLES_SETTING, True):
         counts = written(_totals(texts.mapInArrow(_count_words, "key BIGINT, n BIGINT")), "word-counts")
