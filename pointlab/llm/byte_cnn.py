@@ -69,13 +69,11 @@ class Network(NamedTuple):
 
 
 def train(windows: np.ndarray, labels: np.ndarray, steps: int, seed: int, rate: float = 0.01) -> Network:
-    """Fit a network with Adam to windows labelled 0, 1, ... Every class is drawn equally often."""
+    """Fit a network with Adam to windows labelled 0, 1, ..."""
     random = np.random.default_rng(seed)
-    sizes = np.bincount(labels)
-    network = _untrained(len(sizes), random)
+    network = _untrained(labels.max() + 1, random)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-    batches = random.choice(len(labels), (steps, BATCH), p=1 / (sizes[labels] * len(sizes)))
-    for step, batch in enumerate(batches, 1):
+    for step, batch in enumerate(random.integers(len(labels), size=(steps, BATCH)), 1):
         pace = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         gradients = network.gradients(windows[batch], labels[batch])
         for weights, gradient, (mean, square) in zip(network, gradients, moments):

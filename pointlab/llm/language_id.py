@@ -39,10 +39,11 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn the languages of the labelled texts from a sample of at most `max_windows` windows.
 
-    The windows come from anywhere in any text, in equal shares per language. They are chosen by a
-    hash of the text, so the model does not depend on row order or partitioning, and equal windows
-    count once. Rows without a label or without a letter teach nothing; if no row is left, the
-    model knows no language.
+    The windows come from anywhere in any text. A language's share follows the square root of its
+    size, so that small languages are learned, but a few stray labels cannot rival a large one.
+    Windows are chosen by a hash of their text, so the model does not depend on row order or
+    partitioning, and equal windows count once. Rows without a label or without a letter teach
+    nothing; if no row is left, the model knows no language.
     """
     sample = _sample_windows(docs, text, label, max_windows, seed).toArrow()
     if not len(sample):
@@ -81,7 +82,7 @@ def _sample_windows(docs: DataFrame, text: str, label: str, max_windows: int, se
     labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(LETTER))
     size = F.octet_length("text")
     totals = checkpointed(labelled.groupBy("language").agg(F.sum(F.ceil(size / STRIDE)).alias("n_windows")))
-    chance = max_windows / max(totals.count(), 1) / F.col("n_windows")
+    chance = max_windows / (totals.agg(F.sum(F.ceil(F.sqrt("n_windows")))).first()[0] or 1) / F.sqrt("n_windows")
     starts = F.filter(
         F.sequence(F.lit(0), size - 1, F.lit(STRIDE)), lambda start: F.xxhash64("lot", start) / 2.0**64 + 0.5 <= chance
     )

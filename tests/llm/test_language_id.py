@@ -75,6 +75,13 @@ def test_the_filter_keeps_rows_unchanged_and_rejects_what_is_vague(spark, model)
     assert sorted(keep_identified(docs, model).collect()) == docs.where("doc_id < 2").collect()
 
 
+def test_a_stray_label_does_not_rival_a_large_language(spark):
+    rows = [(text_in("aa", 200, seed), "aa" if seed else "stray") for seed in range(60)]
+    model = train_identifier(small_frame(spark, rows, LABELLED).coalesce(2), max_windows=300, steps=150)
+    (row,) = identify_language(documents(spark, [text_in("aa", 200)]), model).collect()
+    assert model.languages == ("aa", "stray") and row.lang_pred == "aa" and row.score > 0.8
+
+
 def test_the_sample_does_not_depend_on_partitioning(labelled):
     first, second = (train_identifier(labelled.repartition(n), max_windows=40, steps=3) for n in (1, 3))
     assert all(np.array_equal(*weights) for weights in zip(first.network, second.network))
