@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointlab.functions.planning import computed_once
 from pointlab.llm.array_files import compressed, expanded
 from pointlab.llm.arrays import offsets_of, unrolled
 from pointlab.llm.ngram_model import BLOCK_BYTES, NgramModel, trie_path
@@ -21,8 +22,9 @@ from pointlab.llm.ngram_trie import PROBABILITIES, Trie, quantised
 from pointlab.llm.tasks import PerWorker, chunk_ranges, chunks, whole_text
 from pointlab.workspace import shuffle_partitions
 
-# A parcel for this shard holds no question, but what a block needs to put its answers in order.
-LAYOUT = -1
+# A parcel goes to an address: a shard and a salt, or this in place of the shard and then a block.
+HOME = -1
+ADDRESS = "shard", "salt"
 # Parcels are answered together up to this size.
 LOOK_UP_BYTES = 1 << 16
 
@@ -40,42 +42,39 @@ def score_texts(docs: DataFrame, model: NgramModel, *, id_column: str = "doc_id"
     spark, id_type = docs.sparkSession, docs.select(id_column).dtypes[0][1]
     folder, n_tokens, n_types, discount, router = model
     shared = PerWorker(spark, Router.from_arrays, *router.arrays())
-    parcel_schema = f"shard BIGINT, salt BIGINT, block BIGINT, ids ARRAY<{id_type}>, parcel BINARY"
+    answer_schema = "shard BIGINT, salt BIGINT, sender BIGINT, parcel BINARY"
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (shard := key[0].as_py()) == LAYOUT:
-            yield from batches
-        else:
-            yield from map(partial(_answer, shared.get(), Trie(trie_path(folder, shard)), discount), batches)
+        return map(partial(_answer, shared.get(), Trie(trie_path(folder, key[0].as_py())), discount), batches)
 
     # A task that is run again must form the same blocks, in whatever order its rows arrive.
     texts = docs.select(whole_text(text).alias("text"), F.col(id_column).alias("id"))
     texts = texts.sortWithinPartitions("id", F.xxhash64("text"))
     # Any task can map any trie, so a model of few shards is still asked by all of them.
     n_salts = -(-4 * shuffle_partitions(spark) // router.n_shards)
-    return (
-        texts.mapInArrow(partial(_ask, shared, n_salts), parcel_schema)
-        .groupBy("shard", "salt")
-        .applyInArrow(answer, parcel_schema)
-        .groupBy("block")
-        .applyInArrow(lambda parcels: _combine(parcels, n_tokens, n_types), f"id {id_type}, {_SCORES}")
-        .withColumnRenamed("id", id_column)
-    )
+    sent = texts.mapInArrow(partial(_ask, shared, n_salts), f"{answer_schema}, ids ARRAY<{id_type}>")
+    # Both kinds of parcel are told apart only after their shuffle, so that layouts are in place for the answers.
+    sent = sent.repartition(*ADDRESS).select("*", computed_once({"is_layout": F.col("shard") == HOME}))
+    answers = sent.where("NOT is_layout").groupBy(*ADDRESS).applyInArrow(answer, answer_schema)
+    blocks = sent.where("is_layout").groupBy(*ADDRESS).cogroup(answers.groupBy(*ADDRESS))
+    scores = blocks.applyInArrow(lambda own, got: _combine(own, got, n_tokens, n_types), f"id {id_type}, {_SCORES}")
+    return scores.withColumnRenamed("id", id_column)
 
 
 def _ask(shared: PerWorker, n_salts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's questions to the shards, and its layout: what it needs to put the answers in order."""
     router = shared.get()
     for number, chunk in enumerate(chunks(batches, BLOCK_BYTES)):
         partition = TaskContext.get().partitionId()
         block, name = router.block(chunk["text"]), partition << 32 | number
-        rows = [(LAYOUT, name, compressed(block.tokens_per_text, block.of_token))]
+        rows = [(HOME, name, compressed(block.tokens_per_text, block.of_token))]
         for shard, size, parcel in block.parcels():
             # A context can be hot here although it was not in training. Such parcels go separate ways.
             is_outsized = size > 1_024 + 4 * len(block.shards) // router.n_shards
             rows.append((shard, name if is_outsized else (partition + number) % n_salts, parcel))
         shards, salts, parcels = zip(*rows)
         ids = pa.ListArray.from_arrays([0] + [len(chunk)] * len(rows), chunk["id"])
-        columns = {"shard": shards, "salt": salts, "block": [name] * len(rows), "ids": ids, "parcel": parcels}
+        columns = {"shard": shards, "salt": salts, "sender": [name] * len(rows), "parcel": parcels, "ids": ids}
         yield pa.record_batch(columns)
 
 
@@ -86,7 +85,8 @@ def _answer(router: Router, trie: Trie, discount: float, questions: pa.RecordBat
         results = _look_up(router, trie, discount, np.hstack(asked))
         offsets = offsets_of([grams.shape[1] for grams in asked])
         answers += [compressed(*(row[first:last] for row in results)) for first, last in zip(offsets, offsets[1:])]
-    return questions.drop_columns("parcel").append_column("parcel", pa.array(answers, pa.binary()))
+    address = {"shard": [HOME] * len(answers), "salt": questions["sender"]}
+    return pa.record_batch(address | {"sender": questions["shard"], "parcel": answers})
 
 
 def _look_up(router: Router, trie: Trie, discount: float, grams: np.ndarray) -> list[np.ndarray]:
@@ -103,12 +103,11 @@ def _look_up(router: Router, trie: Trie, discount: float, grams: np.ndarray) ->
     return [counts, *probabilities, *backoffs]
 
 
-def _combine(parcels: pa.Table, n_tokens: int, n_types: int) -> pa.Table:
+def _combine(layout: pa.Table, answers: pa.Table, n_tokens: int, n_types: int) -> pa.Table:
     """Interpolate each token's probability from the shortest context to the longest, and sum by text."""
-    parcels = parcels.sort_by("shard")
-    layout, *answers = map(expanded, parcels["parcel"].to_pylist())
-    tokens_per_text, of_token = layout
-    counts, *weights = (np.concatenate(parts)[of_token] for parts in zip(*answers))
+    tokens_per_text, of_token = expanded(layout["parcel"][0].as_py())
+    by_shard = map(expanded, answers.sort_by("sender")["parcel"].to_pylist())
+    counts, *weights = (np.concatenate(parts)[of_token] for parts in zip(*by_shard))
 
     # The n-gram at a place predicts the token that the next n-gram starts with. Any boundary is an end.
     counts = np.roll(counts, -1)
@@ -119,7 +118,7 @@ def _combine(parcels: pa.Table, n_tokens: int, n_types: int) -> pa.Table:
         mixed = np.where(places >= shift, longer, mixed)
     return pa.table(
         {
-            "id": parcels["ids"][0].values,
+            "id": layout["ids"][0].values,
             "n_tokens": tokens_per_text,
             "n_known": np.bincount(texts[counts > 0], minlength=len(tokens_per_text)),
             "base_score": np.bincount(texts, np.log10(base)),
