@@ -47,24 +47,43 @@ class EliasFano:
 
     def take(self, places: np.ndarray) -> np.ndarray:
         """The numbers at the given places."""
-        return (self._select(places, ones=True) - places - 1) << self._width | self._low_parts(places)
+        return self._numbers(places, self._select(places, ones=True))
+
+    def take_ranges(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers at the given places, and those that follow them."""
+        first, second = self._select_two(places, ones=True)
+        return self._numbers(places, first), self._numbers(places + 1, second)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each target, the place of the first number that is not below it, and whether the two are equal."""
         buckets, wanted = np.minimum(targets >> self._width, self._n_buckets - 1), targets & (1 << self._width) - 1
-        places = self._select(buckets, ones=False) - buckets
-        ends = self._select(buckets + 1, ones=False) - buckets - 1
-        searching = np.flatnonzero(places < ends)
-        low, high, sought = places[searching], ends[searching], wanted[searching]
-        while len(searching):
-            middle = (low + high) >> 1
-            is_below = self._low_parts(middle) < sought
-            low, high = np.where(is_below, middle + 1, low), np.where(is_below, high, middle)
-            places[searching] = low
-            going = np.flatnonzero(low < high)
-            searching, low, high, sought = searching[going], low[going], high[going], sought[going]
+        opening, closing = self._select_two(buckets, ones=False)
+        places, ends = opening - buckets, closing - buckets - 1
+
+        # A binary search in every bucket. With the fullest ones first, each step works on a prefix of them.
+        n_steps = np.frexp(ends - places)[1].astype(np.int8)
+        order = np.argsort(-n_steps, kind="stable")
+        low, last, sought = places[order], ends[order] - 1, wanted[order]
+        n_searching = np.cumsum(np.bincount(n_steps)[:0:-1])
+        for step, n in zip(1 << np.arange(len(n_searching))[::-1], n_searching):
+            probe = np.minimum(low[:n] + (step - 1), last[:n])
+            low[:n] += (probe + 1 - low[:n]) * (self._low_parts(probe) < sought[:n])
+        places[order] = low
         return places, (places < ends) & (self._low_parts(np.minimum(places, self._length - 1)) == wanted)
 
+    def _numbers(self, places: np.ndarray, high_bits: np.ndarray) -> np.ndarray:
+        return (high_bits - places - 1) << self._width | self._low_parts(places)
+
+    def _select_two(self, ranks: np.ndarray, *, ones: bool) -> tuple[np.ndarray, np.ndarray]:
+        """`_select` for each rank and the next. That bit is nearly always in the same word."""
+        first = self._select(ranks, ones=ones)
+        words = self._highs[first >> 6]
+        above = (words if ones else ~words) >> (first & 63).view(np.uint64) >> 1
+        second = first + np.bitwise_count(above ^ (above - 1))
+        is_far = above == 0
+        second[is_far] = self._select(ranks[is_far] + 1, ones=ones)
+        return first, second
+
     def _low_parts(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._width
         return self._lows[bits >> 3].view(np.int64) >> (bits & 7) & (1 << self._width) - 1

@@ -35,8 +35,8 @@ class Level(NamedTuple):
         """The node of each word after its context, or -1. Equal contexts in a row are located once."""
         is_new = changes(contexts)
         distinct, of_word = contexts[is_new], np.cumsum(is_new) - 1
-        bases, ends = self.words.take(self.pointers.take(distinct)), self.pointers.take(distinct + 1)
-        places, is_equal = self.words.successor(bases[of_word] + words + 1)
+        starts, ends = self.pointers.take_ranges(distinct)
+        places, is_equal = self.words.successor(self.words.take(starts)[of_word] + words + 1)
         return np.where(is_equal & (places <= ends[of_word]), places - 1, -1)
 
 
@@ -69,7 +69,8 @@ class Trie:
             is_new = changes(nodes) | changes(following)
             children, of_gram = level.children(nodes[is_new], following[is_new]), np.cumsum(is_new) - 1
             if depth == 0:
-                counts[walking] = (self._counts.take(children + 1) - self._counts.take(children.clip(0)))[of_gram]
+                before, after = self._counts.take_ranges(children.clip(0))
+                counts[walking] = np.where(children >= 0, after - before, 0)[of_gram]
             nodes = children[of_gram]
             walking, nodes = walking[nodes >= 0], nodes[nodes >= 0]
             probabilities[depth, walking] = level.probabilities[nodes]
