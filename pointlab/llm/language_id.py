@@ -71,7 +71,10 @@ def keep_identified(
     """The rows, unchanged, that are not `und` and score at least `min_score`.
 
     The default keeps a text that is split evenly between two languages, and rejects what is vaguer.
+    A model that knows no language has no grounds to reject any text that has a letter.
     """
+    if not model.languages:
+        return docs.where(whole_text(text).rlike(LETTER))
     row = unused_name()
     identified = identify_language(docs.select(F.struct("*").alias(row), text), model, text=text)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select(f"{row}.*")

@@ -46,7 +46,7 @@ def test_gradients_match_finite_differences():
 
 def test_held_out_accuracy(spark, sample_dir):
     result = queries.language_id(spark, sample_dir)
-    assert result.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
+    assert result.schema.simpleString() == "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
     rows = result.join(queries.read_corpus(spark, sample_dir).drop("text"), "doc_id").collect()
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98
@@ -91,3 +91,4 @@ def test_empty_tables(spark, model):
     assert identify_language(documents(spark, []), model).collect() == []
     untaught = train_identifier(small_frame(spark, [], LABELLED))
     assert in_order(identify_language(documents(spark, ["words"]), untaught), "lang_pred") == ["und"]
+    assert in_order(keep_identified(documents(spark, ["words", "404", None]), untaught), "text") == ["words"]

@@ -10,7 +10,6 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pointlab.llm import queries, token_counts
@@ -65,7 +64,7 @@ def test_ids_and_round_trip_of_odd_and_long_texts(spark, encoding):
 
 def test_millions_of_blanks_and_broken_utf8_make_the_round_trip(spark):
     # The second text is corrupted on purpose: its middle byte is not UTF-8.
-    texts = spark.range(1).select(F.explode(F.expr("array(repeat(' ', 2000000) || 'x', string(X'61FF62'))")).alias("text"))
+    texts = spark.sql("SELECT explode(array(repeat(' ', 2000000) || 'x', string(X'61FF62'))) AS text")
     rows = decode(encode(texts, RANK_FILE, packed=True), RANK_FILE).select("decoded").collect()
     assert [row.decoded for row in rows] == [b" " * 2_000_000 + b"x", "a�b".encode()]
 
@@ -80,7 +79,8 @@ def test_decoding_gives_raw_bytes_or_null(spark, encoding):
 def test_round_trip_query(spark, sample_dir, encoding):
     def digests(text):
         ids = encoding.encode_ordinary(text)
-        return len(ids), *(hashlib.sha256(raw).hexdigest() for raw in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = [(doc_id, *digests(text)) for doc_id, text in fetch(sample_dir, "SELECT doc_id, text FROM documents")]
     assert_same_rows(queries.bpe_round_trip(spark, sample_dir), expected)
@@ -90,9 +90,10 @@ def test_round_trip_query(spark, sample_dir, encoding):
 @given(strategies.lists(TRICKY_TEXTS, min_size=1, max_size=4))
 def test_pretokens_are_those_of_the_library(tokenizer, splitter, texts):
     pretokens, offsets, n_special = splitter.split(pa.array(texts))
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
     for text, start, end, n in zip(texts, offsets, offsets[1:], n_special):
         parts = text.split("<|endoftext|>")
-        expected = [part[a:b].encode() for part in parts for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+        expected = [part[a:b].encode() for part in parts for _, (a, b) in split(part)]
         assert (pretokens[start:end].to_pylist(), n) == (expected, len(parts) - 1)
 
 

@@ -24,11 +24,11 @@ def embeddings(spark, rows):
 
 def best_five(scores, query_ids):
     """Rows of query, rank, id and score, from a matrix of all scores. Ids are row numbers."""
-    return [
-        (query, rank, other, scores[query, other].item())
-        for query in query_ids
-        for rank, other in enumerate([n for n in np.argsort(-scores[query], kind="stable").tolist() if n != query][:5], 1)
-    ]
+    rows = []
+    for query in query_ids:
+        others = [other for other in np.argsort(-scores[query], kind="stable").tolist() if other != query]
+        rows += [(query, rank, other, scores[query, other].item()) for rank, other in enumerate(others[:5], 1)]
+    return rows
 
 
 def cosines(matrix):
@@ -110,7 +110,7 @@ def test_queries(spark, sample_dir):
     assert (exact.dtypes, approximate.dtypes) == ([*keys, ("score", "bigint")], [*keys, ("score", "double")])
     assert_same_rows(exact, database.sql(EXACT_NEIGHBOURS).fetchall())
 
-    matrix = np.array([vector for (vector,) in database.sql("SELECT embedding FROM embeddings ORDER BY vec_id").fetchall()])
+    matrix = np.vstack(database.sql("SELECT embedding FROM embeddings ORDER BY vec_id").fetchall())
     assert recall(approximate.collect(), best_five(cosines(matrix), range(0, len(matrix), 50))) >= 0.95
 
 
