@@ -21,7 +21,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents that are recognisably in one of the languages that the corpus's labels teach.
 
     Null and empty texts go, as do texts without a letter. A document needs no label of its own to
-    stay, but in a corpus without any label nothing is recognised. Repeated rows fare alike.
+    stay, and a corpus without any label loses only those. Repeated rows fare alike.
     """
     return keep_identified(docs, train_identifier(docs))
 
