@@ -22,7 +22,7 @@ from pointlab.llm.lsh_forest import DEPTH, MANY_SHINGLES, Forest, jaccard
 from pointlab.llm.tasks import CHUNK_BYTES, slices_of, unused_name, whole_text, with_results
 from pointlab.operators.components import connected_components, lowest_linked
 from pointlab.operators.joins import lookup_join
-from pointlab.workspace import shuffle_partitions, written
+from pointlab.workspace import checkpointed, shuffle_partitions, written
 
 # A tile pairs two blocks of a subtree. On average, a block exceeds neither of these.
 BLOCK_TEXTS = 768
@@ -42,7 +42,8 @@ def similarity_classes(
     other. Other columns are ignored, and no rows give no rows.
     """
     join = _Join(docs, forest, id_column, text)
-    found = lookup_join(join.sketches.select("id", "digest"), join.classes(), ["digest"], "left")
+    classes = join.classes(join.links(join.all_tiles()))
+    found = lookup_join(join.sketches.select("id", "digest"), classes, ["digest"], "left")
     return found.select(
         F.col("id").alias(id_column),
         F.coalesce("class_id", "id").alias("class_id"),
@@ -63,7 +64,8 @@ def similar_pairs(
         for tile, links, similarities in _verify(forest, batches):
             yield pa.record_batch([*map(tile["id"].take, links), similarities], ["a", "b", "jaccard"])
 
-    tiles = _Join(docs, forest, id_column, text).candidate_tiles()
+    join = _Join(docs, forest, id_column, text)
+    tiles = join.candidates(join.all_tiles())
     id_type = dict(tiles.dtypes)["id"]
     linked = tiles.mapInArrow(pairs, f"a {id_type}, b {id_type}, jaccard DOUBLE")
     ids = F.array_sort(F.array("a", "b"))
@@ -73,17 +75,26 @@ def similar_pairs(
 def drop_similar(
     docs: DataFrame, forest: Forest = Forest(), *, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the `similarity_classes`: one that has its least id."""
-    row = unused_name()
+    """Exactly one row, unchanged, of each of the `similarity_classes`: one that has its least id.
+
+    Texts that are known to share a class are not compared, so even a huge group of near copies
+    costs only in proportion to its size.
+    """
+    row, join = unused_name(), _Join(docs, forest, id_column, text)
     keyed = docs.select(F.struct("*").alias(row), F.col(id_column).alias("id"), _digest(whole_text(text)))
-    classes = _Join(docs, forest, id_column, text).classes().select("digest", "class_id", "leads_class")
+    classes = join.classes(join.spanning_links()).select("digest", "class_id", "leads_class")
     found = lookup_join(keyed, classes, ["digest"], "left")
     leaders = found.where("leads_class AND id <=> class_id").dropDuplicates(["digest"])
     return found.where("leads_class IS NULL").union(leaders).select(f"{row}.*")
 
 
 class _Join:
-    """The `sketches` of all documents, and one numbered `node` for each of the distinct `texts` that have words."""
+    """The steps of the join, and the tables that they share.
+
+    There are `sketches` of all documents, a numbered `node` for each of the distinct `texts` that have
+    words, and the `leaves` of the subtrees that hold several texts. A subtree is dealt into blocks,
+    and a tile is a leaf's `own` block together with an `other`, or with itself.
+    """
 
     def __init__(self, docs: DataFrame, forest: Forest, id_column: str, text: str) -> None:
         self.forest = forest
@@ -95,21 +106,63 @@ class _Join:
         texts = texts.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         self.texts = written(texts.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    def candidate_tiles(self) -> DataFrame:
+        leaves = self.texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
+        subtree = F.xxhash64("tree", _path(int(forest.shortest_prefixes(MANY_SHINGLES))))
+        leaves = leaves.select("node", "size", "tree", subtree.alias("subtree"))
+        subtrees = leaves.groupBy("subtree").agg(F.count("*").alias("n"), F.ceil(_blocks_filled()).alias("n_blocks"))
+        self.subtrees = checkpointed(subtrees.where("n > 1").drop("n"))
+        self.leaves = lookup_join(leaves, self.subtrees, ["subtree"])
+
+    def all_tiles(self) -> DataFrame:
+        """Every block with every block of its subtree."""
+        return self.leaves.withColumn("own", _block("n_blocks")).withColumn("other", _each_block(F.col("n_blocks")))
+
+    def spanning_links(self) -> DataFrame:
+        """Enough `links` to connect every class.
+
+        Blocks are first searched singly. Each tree deals its blocks differently, so that already
+        unites a large group. Then only the texts outside a subtree's main group meet the other blocks.
+        """
+        linked = self.links(self.leaves.withColumns({"own": _block("n_blocks"), "other": _block("n_blocks")}))
+        if self.subtrees.where("n_blocks > 1").isEmpty():
+            return linked
+        crowded = self.leaves.where("n_blocks > 1").join(_components(linked), "node", "left")
+        crowded = written(crowded.withColumn("component", F.coalesce("component", "node")), "crowded-leaves")
+        groups = crowded.groupBy("subtree", "component").agg(_blocks_filled().alias("filled"))
+        mixed = groups.groupBy("subtree").agg(
+            F.max_by("component", "filled").alias("main"), F.ceil(F.sum("filled") - F.max("filled")).alias("n_outside")
+        )
+        is_main, n_outside = F.col("component") == F.col("main"), F.col("n_outside")
+        tiles = (
+            lookup_join(crowded, mixed.where("n_outside > 0"), ["subtree"])
+            .withColumn("own", F.when(is_main, n_outside + _block("n_blocks")).otherwise(_block("n_outside")))
+            .withColumn("other", _each_block(F.when(is_main, n_outside).otherwise(n_outside + F.col("n_blocks"))))
+        )
+        return linked.union(self.links(tiles))
+
+    def candidates(self, tiles: DataFrame) -> DataFrame:
         """The leaves that have a candidate in their tile, in order and with their text."""
-        tiles = _in_trie_order(self._tiles())
-        leaves = written(tiles.mapInArrow(partial(_with_candidates, self.forest), tiles.schema), "candidates")
+        own, other = F.col("own"), F.col("other")
+        tiles = tiles.drop("size").join(self.texts, "node").select(
+            F.xxhash64("subtree", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.signum(own - other).cast("int").alias("side"),
+            "tree",
+            *self.texts.columns,
+        )
+        leaves = _in_trie_order(tiles).mapInArrow(partial(_with_candidates, self.forest), tiles.schema)
+        leaves = written(leaves, "candidates")
         wanted = lookup_join(self.docs.drop("id"), leaves.select("digest").distinct(), ["digest"], "left_semi")
         return _in_trie_order(leaves.join(wanted.dropDuplicates(["digest"]).hint("merge"), "digest"))
 
-    def classes(self) -> DataFrame:
+    def links(self, tiles: DataFrame) -> DataFrame:
+        """What `_count_links` finds in some tiles, and in which `task`."""
+        schema = "node BIGINT, lowest BIGINT, n_links BIGINT"
+        counted = self.candidates(tiles).mapInArrow(partial(_count_links, self.forest), schema)
+        return written(counted.withColumn("task", F.spark_partition_id()), "links")
+
+    def classes(self, linked: DataFrame) -> DataFrame:
         """The class and links of each `digest` that is not alone in its class, and whether it `leads_class`."""
-        counted = self.candidate_tiles().mapInArrow(
-            partial(_count_links, self.forest), "node BIGINT, lowest BIGINT, n_links BIGINT"
-        )
-        linked = written(counted.withColumn("task", F.spark_partition_id()), "links")
-        components = connected_components(linked.selectExpr("task AS tile", "node AS src", "lowest AS dst"))
-        totals = linked.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
+        totals = linked.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(_components(linked), "node")
         members = self.texts.join(totals, "node", "left").where("copies > 1 OR n_links > 0")
         members = members.selectExpr(
             "digest", "id", "copies", "nvl(component, node) AS component", "nvl(n_links, 0) + copies - 1 AS n_links"
@@ -123,26 +176,21 @@ class _Join:
             "digest", "leader.id AS class_id", "class_size", "n_links", "digest = leader.digest AS leads_class"
         )
 
-    def _tiles(self) -> DataFrame:
-        """Each text in every tile of the subtrees that it shares. A subtree of b blocks has b * (b + 1) / 2 tiles."""
-        depth = int(self.forest.shortest_prefixes(MANY_SHINGLES))
-        leaves = self.texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.forest.trees - 1))))
-        leaves = leaves.withColumn("subtree", F.xxhash64("tree", _path(depth)))
-        fill = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.least("size", F.lit(BLOCK_SHINGLES))) / BLOCK_SHINGLES)
-        shared = leaves.groupBy("subtree").agg(F.count("*").alias("n"), F.ceil(fill).alias("n_blocks")).where("n > 1")
-        leaves = lookup_join(leaves.select("node", "tree", "subtree"), shared.drop("n"), ["subtree"])
-
-        own, other = F.pmod(F.xxhash64("digest"), "n_blocks"), F.col("other")
-        return (
-            leaves.join(self.texts, "node")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-            .select(
-                F.xxhash64("subtree", F.least(own, other), F.greatest(own, other)).alias("tile"),
-                F.signum(own - other).cast("int").alias("side"),
-                "tree",
-                *self.texts.columns,
-            )
-        )
+
+def _blocks_filled() -> Column:
+    return F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.least("size", F.lit(BLOCK_SHINGLES))) / BLOCK_SHINGLES)
+
+
+def _block(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node", "tree"), n_blocks)
+
+
+def _each_block(n_blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_blocks - 1))
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.selectExpr("task AS tile", "node AS src", "lowest AS dst"))
 
 
 def _digest(text: Column) -> Column:

@@ -103,6 +103,14 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows(kept.select("doc_id", "text", "digest"), [(*row, "mine") for row in staying])
 
 
+def test_dropping_finds_the_same_classes_when_subtrees_span_many_blocks(spark, monkeypatch, texts):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 2)
+    # With a single tree, most pairs get no second chance to share a block.
+    forest = Forest(trees=1, target_recall=0.5)
+    expected = similarity_classes(documents(spark, texts), forest).select("class_id").distinct()
+    assert_same_rows(drop_similar(documents(spark, texts), forest).select("doc_id"), expected)
+
+
 def test_query(spark, sample_dir):
     texts = dict(fetch(sample_dir, "SELECT doc_id, text FROM documents"))
     assert_same_rows(queries.jaccard_classes(spark, sample_dir), all_classes(texts))
