@@ -49,11 +49,20 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, m
     return searched.select(*rows.columns, computed_once(result))
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 0 in ascending `order`, as the BIGINT column `name`."""
-    sliced = with_slices(rows, keys, order)
-    starts = _slice_spans(sliced.where("is_sliced"), keys).select(*keys, "slice", "rows_before")
-    numbered = sliced.withColumn(name, F.row_number().over(_slice_window(keys, order)) - 1)
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, *, weight: str | None = None
+) -> DataFrame:
+    """Number each group's rows from 0 in ascending `order`, as the BIGINT column `name`.
+
+    With a `weight` column, each row takes up that many numbers.
+    """
+    sliced, window = with_slices(rows, keys, order), _slice_window(keys, order)
+    starts = _slice_spans(sliced.where("is_sliced"), keys, weight).select(*keys, "slice", "rows_before")
+    if weight is None:
+        in_slice = F.row_number().over(window) - 1
+    else:
+        in_slice = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)
+    numbered = sliced.withColumn(name, in_slice)
     # Only groups that were cut have a start, so there are at most two per cut.
     placed = numbered.join(F.broadcast(starts), [*keys, "slice"], "left")
     return placed.select(*rows.columns, (F.col(name) + F.coalesce("rows_before", F.lit(0))).alias(name))
@@ -138,8 +147,8 @@ def _slice_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "slice").orderBy(*order)
 
 
-def _slice_spans(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _slice_spans(sliced: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per slice, its `n_rows` and the `rows_before` it in its group."""
-    sizes = sliced.groupBy(*keys, "slice").agg(F.count("*").alias("n_rows"))
+    sizes = sliced.groupBy(*keys, "slice").agg(F.sum(weight or F.lit(1)).alias("n_rows"))
     running = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("slice"))
     return sizes.withColumn("rows_before", running - F.col("n_rows"))

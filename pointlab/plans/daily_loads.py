@@ -58,7 +58,7 @@ def update_daily_density(fixes: DataFrame, table_path: str) -> DataFrame:
 
 
 def arrived_after(marks: Sequence[datetime]) -> Column:
-    """Whether a row came later than the mark of its day, if that has one: plain ranges that reach the scan."""
+    """Whether a row came later than the mark of its day, if that has one, as ranges that a source can apply."""
     starts = [F.lit(True), *(F.expr(f"received_at > TIMESTAMP_NTZ '{mark}'") for mark in sorted(marks))]
     ends = [*(F.expr(f"received_at < TIMESTAMP_NTZ '{mark.date()}'") for mark in sorted(marks)), F.lit(True)]
     return _any_of([start & end for start, end in zip(starts, ends)])

@@ -4,12 +4,12 @@ Every job on raw text starts from this shape, so it runs alike on text files and
 table of lines. Within a file, ascending `line_id` is the line order.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.functions.planning import computed_once
 from pointlab.operators.joins import lookup_join
-from pointlab.operators.ordering import with_slices
+from pointlab.operators.ordering import with_position, with_slices
 from pointlab.sources.files import input_folder_depth
 from pointlab.sources.tables import LINE_SCHEMA, is_table
 from pointlab.workspace import checkpointed, small_frame
@@ -102,9 +102,9 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     blocks = scanned.groupBy("file_name", "block").agg(
         F.min("scan_id").alias("first_id"), F.count("*").alias("n_lines")
     )
-    # One row per input block, so this window is no larger than the scan's own list of blocks.
-    lines_before = F.sum("n_lines").over(Window.orderBy("file_name", "block")) - F.col("n_lines")
-    shifts = blocks.select("file_name", "block", (lines_before - F.col("first_id")).alias("shift"))
+    blocks = checkpointed(blocks.withColumn("input", F.lit(0)))
+    placed = with_position(blocks, ["input"], ["file_name", "block"], "lines_before", weight="n_lines")
+    shifts = placed.selectExpr("file_name", "block", "lines_before - first_id AS shift")
     return lookup_join(scanned, shifts, ["file_name", "block"]).select(
         (F.col("scan_id") + F.col("shift")).alias("line_id"), "file_name", "line_text"
     )

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from pointlab.queries import devices, files, histories, maps, scoring
+from pointlab.queries import devices, distances, files, histories, maps, scoring
 from tests.awkward_tables import history
 from tests.builders import log_line, moments, write_tables
 from tests.compare import assert_same_rows
@@ -169,12 +169,27 @@ def test_bounds_truncate_toward_zero(run):
 
 def test_a_column_gets_the_narrowest_type_of_the_lines_that_fit(run):
     texts = lines(f=["", "a b c d", "1 1 x", "-2 2.5 3", "+3", "x x x x x"])
+    columns = [(1, "a", "bigint", 0), (2, "b", "double", 1), (3, "c", "string", 1), (4, "d", "string", 3)]
+    assert_same_rows(run(files.space_file_schema_inference, link_lines=texts), [("f", *each) for each in columns])
+
+
+def test_a_legend_has_a_row_per_level_in_use(run):
+    # Of the 40 cells of `s`, the two fullest rank in the top twentieth together.
+    points = points_on_the_meridian(s=[*range(40), 0, 1, 1, 1], t=[5.0, 5.0])
     assert_same_rows(
-        run(files.space_file_schema_inference, link_lines=texts),
-        [("f", 1, "a", "bigint", 0), ("f", 2, "b", "double", 1), ("f", 3, "c", "string", 1), ("f", 4, "d", "string", 3)],
+        run(maps.density_level_legend, geo_points=points),
+        [("s", 18, 1, 1, 38, 38), ("s", 19, 2, 4, 2, 6), ("t", 19, 2, 2, 1, 2)],
     )
 
 
+def test_links_and_pages_within_each_radius(run):
+    # From the first centre these lie 0, 28, 28, 222 and 278 km away, and from the second 500 km or more.
+    links = [(1, 1.5, 10, "<a>"), (2, 1.25, 10, "<a>"), (3, 1.25, 10, None), (4, -0.5, 10, "<b>"), (5, -1, 10, "<c>")]
+    counts = [(0, 10, 1, 1), (0, 50, 3, 1), (0, 250, 4, 2), (1, 10, 0, 0), (1, 50, 0, 0), (1, 250, 0, 0)]
+    found = run(distances.links_near_centres, geo_links=links, cluster_models=MODELS[:2])
+    assert_same_rows(found, [("coarse", *each) for each in counts])
+
+
 def test_radii_are_actual_distances_of_members(run):
     radii = run(scoring.cluster_radius_km, geo_points=points_on_the_meridian(only=[1.5, 2.0, 3.0, 3.5, 6.0]))
     assert_same_rows(radii, [(0, 4, KM, KM / 2, 2 * KM, 2 * KM), (1, 1, 0.0, 0.0, 0.0, 0.0)])
