@@ -1,9 +1,11 @@
 """The best root-to-leaf paths of reply trees, found by self-joins that double their reach each time.
 
 Only ids and scores take part. A tree of depth d needs about log2(d) joins on the way up, to score
-every path, and as many to list the chosen ones, however many messages it has.
+every path, and as many to list the chosen ones. Shallow trees stay out of the later joins.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,18 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
         reaches.append(written(_doubled(reaches[-1]), "reply-paths"))
 
     answered = reaches[0].select("tree", F.col("up").alias("node")).where("node IS NOT NULL").distinct()
-    leaves = reaches[-1].where("up IS NULL").join(answered, ["tree", "node"], "left_anti")
+    finished = reduce(DataFrame.union, reaches).where("up IS NULL")
+    leaves = finished.join(answered, ["tree", "node"], "left_anti")
     chosen = first_rows(leaves, ["tree"], [F.desc("total"), F.desc("depth"), "node"], keep, "branch")
-    members = chosen.selectExpr("tree", "branch", "total AS branch_score", "node", "depth - 1 AS position")
+    chosen = chosen.selectExpr("tree", "branch", "total AS branch_score", "node", "depth - 1 AS position")
+    chosen = written(chosen, "reply-leaves")
+
+    # A leaf comes in at the longest jump that its path has room for.
+    members = chosen.limit(0)
     for level, reach in reversed(list(enumerate(reaches[:-1]))):
-        members = _with_ancestors(members, reach, 2**level)
+        entering = chosen.where(F.shiftright("position", level) == 1)
+        members = _with_ancestors(members.union(entering), reach, 2**level)
+    members = members.union(chosen.where("position = 0"))
     return members.selectExpr("tree.id AS conv_id", "branch", "branch_score", "position", "node.id AS message_id")
 
 
@@ -61,21 +70,20 @@ def null_safe(column: str) -> Column:
 
 
 def _doubled(reach: DataFrame) -> DataFrame:
-    """Extend each node's stretch by that of the node above it. Finished nodes look up themselves, to no effect."""
-    below = reach.select("tree", F.coalesce("up", "node").alias("node"), F.struct("*").alias("below"))
-    has_ancestor = F.col("below.up").isNotNull() & F.col("depth").isNotNull()
-    return lookup_join(below, reach, ["tree", "node"], "left").select(
-        "tree",
-        "below.node",
-        (F.col("below.depth") + F.when(has_ancestor, F.col("depth")).otherwise(0)).alias("depth"),
-        (F.col("below.total") + F.when(has_ancestor, F.col("total")).otherwise(0)).alias("total"),
-        F.when(has_ancestor, F.col("up")).alias("up"),
-    )
+    """Extend the stretch of each climbing node by that of the node above it.
+
+    Of the finished nodes only those stay that were just reached, as no other can be reached later.
+    """
+    below = reach.where("up IS NOT NULL").select("tree", F.col("up").alias("node"), F.struct("*").alias("below"))
+    extended = F.expr("(below.node, below.depth + nvl(depth, 0) AS depth, below.total + nvl(total, 0) AS total, up)")
+    reached = F.expr("if(depth IS NOT NULL AND up IS NULL, (node, depth, total, up), NULL)")
+    joined = lookup_join(below, reach, ["tree", "node"], "left")
+    return joined.select("tree", F.inline(F.array_compact(F.array(extended, reached)))).distinct()
 
 
 def _with_ancestors(members: DataFrame, reach: DataFrame, distance: int) -> DataFrame:
     """Add the message at `distance` above each one that is on a path already."""
     itself = F.struct("node", "position")
     above = F.struct(F.col("up").alias("node"), (F.col("position") - distance).alias("position"))
-    both = lookup_join(members, reach, ["tree", "node"])
+    both = lookup_join(members, reach, ["tree", "node"], "left")
     return both.select("tree", "branch", "branch_score", F.inline(F.array(itself, above))).where("position >= 0")
