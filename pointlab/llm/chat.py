@@ -49,7 +49,7 @@ def format_branches(messages: DataFrame, branches: DataFrame) -> DataFrame:
         {"head": F.concat(F.lit(ROLE_START), escape(F.col("role")), F.lit(ROLE_END)), "text": escape(F.col("text"))}
     )
 
-    path = "conv_id", "branch", "branch_score"
+    path = "conv_id", "branch"
     so_far = Window.partitionBy(*path).orderBy("position", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("head") + F.length("text") + len(TURN_END)).over(so_far) - len(TURN_END)
     piece = F.struct("end", F.concat("head", "text", F.lit(TURN_END)).alias("turn"))
@@ -58,6 +58,7 @@ def format_branches(messages: DataFrame, branches: DataFrame) -> DataFrame:
         turns.withColumn("end", end)
         .groupBy(*path)
         .agg(
+            F.any_value("branch_score").alias("branch_score"),
             F.array_join(F.sort_array(F.collect_list(piece))["turn"], "").alias("formatted"),
             F.sort_array(F.collect_list(span)).alias("loss_spans"),
         )
