@@ -5,6 +5,9 @@ folder, so a lost executor costs only tasks of the current stage. All stages but
 columns that they were given, whatever their names. An empty table stays empty in every stage.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,24 @@ from pointlab.llm.secret_scan import redact_secrets
 from pointlab.llm.tasks import unused_name
 from pointlab.workspace import written
 
+# The operators work on a megabyte of text at a time, so Spark's far larger batches would only take up memory.
+ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Make `ARROW_BATCHES` a setting of the session. It has to stay, as the stage's result is computed later."""
+
+    @wraps(stage)
+    def tuned(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(*ARROW_BATCHES)
+        return stage(spark, docs, sf_dir)
+
+    return tuned
+
 
+@_in_small_batches
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognisably in one of the languages that the corpus's labels teach.
 
@@ -26,6 +46,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return keep_identified(docs, train_identifier(docs))
 
 
+@_in_small_batches
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, repeated rows included, keep one row with the least `doc_id`.
 
@@ -34,6 +55,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_similar(docs)
 
 
+@_in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and correct `n_chars`. All rows stay, and those without a secret are untouched."""
     original = unused_name()
@@ -42,6 +64,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return masked.withColumn("n_chars", n_chars).drop(original)
 
 
+@_in_small_batches
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token of every row a place in a batch. Long texts are divided, and an empty one is one token."""
     return pack_documents(docs, TOKENIZER_FILE)
