@@ -60,9 +60,8 @@ def with_results(rows: DataFrame, source: Column, schema: str, compute: Callable
 
     @F.arrow_udf(struct)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for start, end in chunk_ranges(values):
-                yield pa.StructArray.from_arrays(compute(values[start:end]), struct.names)
+        for chunk in chunks(pa.record_batch({"source": values}) for values in batches):
+            yield pa.StructArray.from_arrays(compute(chunk["source"]), struct.names)
 
     # Filters on the output of a generator stay above it, so none of them runs the function a second time.
     name = unused_name()
@@ -75,6 +74,8 @@ def chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
     for batch in batches:
         for start, end in chunk_ranges(batch[0], limit):
             yield batch[start:end]
+        # A worker lives on through many stages, and Arrow would keep the memory of the hungriest.
+        pa.default_memory_pool().release_unused()
 
 
 def chunk_ranges(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:

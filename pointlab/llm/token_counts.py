@@ -20,7 +20,7 @@ from pointlab.llm.tasks import PerWorker, chunks, read_tokenizer_file, whole_tex
 from pointlab.workspace import written
 
 TABLE_ENTRIES = 1 << 18
-CACHE_ENTRIES = 1 << 19
+CACHE_ENTRIES = 1 << 18
 SUMMARIES_PER_MERGE = 64
 
 _SUMMARY = "pretoken BINARY, n BIGINT"
@@ -110,11 +110,11 @@ def _summarise(splitter: PerWorker, entries: int, batches: Iterator[pa.RecordBat
 
 
 def _most_frequent(entries: int, summaries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up counts, holding no more than a few times `entries` of them at any time."""
+    """Add up counts, holding not much more than twice `entries` of them at any time."""
 
     def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        pretokens, counts = pa.concat_batches(parts).columns
-        encoded = pretokens.dictionary_encode()
+        pretokens, counts = pa.Table.from_batches(parts).columns
+        encoded = pretokens.dictionary_encode().combine_chunks()
         totals = np.bincount(encoded.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
         top = sorting_order(totals)[::-1][:entries]
         return pa.record_batch([encoded.dictionary.take(top), totals[top]], schema=parts[0].schema)
@@ -122,7 +122,8 @@ def _most_frequent(entries: int, summaries: Iterable[pa.RecordBatch]) -> Iterato
     pending = []
     for summary in summaries:
         pending.append(summary)
-        if sum(map(len, pending)) > 3 * entries:
+        if sum(map(len, pending)) > 2 * entries:
             pending = [merged(pending)]
+            pa.default_memory_pool().release_unused()
     if pending:
         yield merged(pending)
