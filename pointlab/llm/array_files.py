@@ -39,7 +39,7 @@ def compressed(*arrays: np.ndarray) -> bytes:
     parts = [bytes([len(arrays)]), np.array(shapes, "<u4").tobytes()]
     for array, (length, width) in zip(arrays, shapes):
         for plane in np.ascontiguousarray(array).view(np.uint8).reshape(length, array.itemsize).T[:width]:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 

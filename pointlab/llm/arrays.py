@@ -34,9 +34,11 @@ def weighted_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]
 
 
 def sorting_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of non-negative int64 keys. Sorting keys and places as one number is much faster."""
-    bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
+    """A stable argsort of non-negative int64 keys: by radix if they are small, else packed with their places."""
+    bits, key_bits = len(keys).bit_length(), int(keys.max(initial=0)).bit_length()
+    if key_bits <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    if key_bits + bits > 63:
         return np.argsort(keys, kind="stable")
     return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 

@@ -54,11 +54,11 @@ class EliasFano:
         first, second = self._select_two(places, ones=True)
         return self._numbers(places, first), self._numbers(places + 1, second)
 
-    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each target, the place of the first number that is not below it, and whether the two are equal."""
+    def successor(self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first place in each range whose number is not below the target, or its end; and whether it is equal."""
         buckets, wanted = np.minimum(targets >> self._width, self._n_buckets - 1), targets & (1 << self._width) - 1
         opening, closing = self._select_two(buckets, ones=False)
-        places, ends = opening - buckets, closing - buckets - 1
+        places, ends = (opening - buckets).clip(starts, ends), (closing - buckets - 1).clip(starts, ends)
 
         # A binary search in every bucket. With the fullest ones first, each step works on a prefix of them.
         n_steps = np.frexp(ends - places)[1].astype(np.int8)

@@ -26,7 +26,7 @@ from pointlab.workspace import shuffle_partitions
 HOME = -1
 ADDRESS = "shard", "salt"
 # Parcels are answered together up to this size.
-LOOK_UP_BYTES = 1 << 16
+LOOK_UP_BYTES = 1 << 19
 
 _SCORES = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 

@@ -36,8 +36,10 @@ class Level(NamedTuple):
         is_new = changes(contexts)
         distinct, of_word = contexts[is_new], np.cumsum(is_new) - 1
         starts, ends = self.pointers.take_ranges(distinct)
-        places, is_equal = self.words.successor(self.words.take(starts)[of_word] + words + 1)
-        return np.where(is_equal & (places <= ends[of_word]), places - 1, -1)
+        # The words begin with a 0, so node i is at place i + 1, and a context's base is at its start.
+        targets = self.words.take(starts)[of_word] + words + 1
+        places, is_equal = self.words.successor(targets, starts[of_word] + 1, ends[of_word] + 1)
+        return np.where(is_equal, places - 1, -1)
 
 
 class Trie:

@@ -65,9 +65,13 @@ def test_elias_fano_access_and_successor(length, largest_gap):
     sequence = EliasFano(coded)
     assert np.array_equal(sequence.take(np.arange(len(sequence))), values)
     targets = np.concatenate([values, values + 1, np.maximum(values - 1, 0), [0, 2**62]])
-    places, is_equal = sequence.successor(targets)
+    places, is_equal = sequence.successor(targets, 0, length)
     assert np.array_equal(places, np.searchsorted(values, targets))
     assert np.array_equal(is_equal, np.isin(targets, values))
+    starts, ends = np.sort(rng.integers(0, length + 1, (2, len(targets))), axis=0)
+    places, is_equal = sequence.successor(targets, starts, ends)
+    assert np.array_equal(places, np.searchsorted(values, targets).clip(starts, ends))
+    assert is_equal.tolist() == [target in values[start:end] for target, start, end in zip(targets, starts, ends)]
     assert 64 * len(coded) <= length * (2.1 + math.log2(max(values[-1] / length, 1))) + 512
 
 
