@@ -21,7 +21,7 @@ from pointlab.workspace import written
 
 TABLE_ENTRIES = 1 << 18
 CACHE_ENTRIES = 1 << 18
-SUMMARIES_PER_MERGE = 64
+SUMMARIES_PER_MERGE = 8
 
 _SUMMARY = "pretoken BINARY, n BIGINT"
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and up.
