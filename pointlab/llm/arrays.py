@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+LEADING_BYTES = 16
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and where the last one ends."""
@@ -51,6 +53,13 @@ def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known.take(places, mode="clip") == values, places, -1)
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the second eight bytes of stretches of `data` as uint64, filled up with zeros."""
+    eight_bytes = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, LEADING_BYTES)), strides=(1,))
+    masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+    return tuple(eight_bytes[starts + skipped] & masks.take(sizes - skipped, mode="clip") for skipped in (0, 8))
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of uint64 values. The constants are those of the SplitMix64 generator."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

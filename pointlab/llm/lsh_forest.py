@@ -63,7 +63,7 @@ class Forest:
         """The sorted, distinct 64-bit shingle hashes of each text. A text of too few words is one shingle."""
         words = words_of(texts)
         ends = offsets_of(words.per_text)[1:]
-        padded = np.insert(words.hashes[words.indices], np.repeat(ends, self.words - 1), 0)
+        padded = np.insert(words.hashes, np.repeat(ends, self.words - 1), 0)
         hashes = np.zeros(len(padded) - self.words + 1, np.uint64)
         for shift in range(self.words):
             hashes = scrambled(hashes + padded[shift : shift + len(hashes)])

@@ -149,9 +149,8 @@ def _write_tries(texts: DataFrame, router: Router, folder: str, discount: float,
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The count of each word's hash. The end of a text has a null key."""
     for chunk in chunks(batches, BLOCK_BYTES):
-        words = words_of(chunk[0])
-        counts = np.bincount(words.indices, minlength=len(words.hashes))
-        yield pa.record_batch({"key": words.hashes[counts > 0].view(np.int64), "n": counts[counts > 0]})
+        hashes, counts = np.unique(words_of(chunk[0]).hashes, return_counts=True)
+        yield pa.record_batch({"key": hashes.view(np.int64), "n": counts})
         yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "n": [len(chunk)]})
 
 

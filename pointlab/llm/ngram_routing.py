@@ -80,14 +80,16 @@ class Router(NamedTuple):
         A text has one n-gram from its opening boundary and one from each word, filled up with boundaries.
         """
         words = words_of(texts)
-        by_hash = np.argsort(words.hashes)
-        places = places_in(self.ranked_hashes, words.hashes[by_hash])
-        codes = words.hashes | RARE
+        encoded = pa.array(words.hashes).dictionary_encode()
+        hashes = encoded.dictionary.to_numpy()
+        by_hash = np.argsort(hashes)
+        places = places_in(self.ranked_hashes, hashes[by_hash])
+        codes = hashes | RARE
         codes[by_hash[places >= 0]] = self.ranks[places[places >= 0]]
-        codes, of_word = np.unique(np.append(codes, np.uint64(BOUNDARY)), return_inverse=True)
+        codes, of_hash = np.unique(np.append(codes, np.uint64(BOUNDARY)), return_inverse=True)
 
-        grams = np.full((self.order, len(words.indices) + len(texts)), BOUNDARY)
-        grams[0] = np.insert(of_word[words.indices], offsets_of(words.per_text)[:-1], BOUNDARY)
+        grams = np.full((self.order, len(words.hashes) + len(texts)), BOUNDARY)
+        grams[0] = np.insert(of_hash[encoded.indices.to_numpy()], offsets_of(words.per_text)[:-1], BOUNDARY)
         grams[1, :-1] = grams[0, 1:]
         for row in range(2, self.order):
             grams[row, :-1] = np.where(grams[1, :-1] == BOUNDARY, BOUNDARY, grams[row - 1, 1:])

@@ -107,10 +107,11 @@ def _combine(layout: pa.Table, answers: pa.Table, n_tokens: int, n_types: int) -
     """Interpolate each token's probability from the shortest context to the longest, and sum by text."""
     tokens_per_text, of_token = expanded(layout["parcel"][0].as_py())
     by_shard = map(expanded, answers.sort_by("sender")["parcel"].to_pylist())
-    counts, *weights = (np.concatenate(parts)[of_token] for parts in zip(*by_shard))
+    counts, *weights = map(np.concatenate, zip(*by_shard))
+    weights = [codes.astype(np.uint8)[of_token] for codes in weights]
 
     # The n-gram at a place predicts the token that the next n-gram starts with. Any boundary is an end.
-    counts = np.roll(counts, -1)
+    counts = np.roll(counts[of_token], -1)
     base = (counts + 0.5) / (n_tokens + 0.5 * (n_types + 1))
     mixed, (texts, places), longest = base, unrolled(tokens_per_text), len(weights) // 2
     for shift, (probabilities, backoffs) in enumerate(zip(weights[:longest], weights[longest:])):

@@ -9,12 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pointlab.llm.arrays import changes, offsets_of, scrambled
+from pointlab.llm.arrays import LEADING_BYTES, changes, leading_bytes, offsets_of, scrambled
 from pointlab.llm.tasks import bytes_of, slices_of
 
 # The endings that the byte-level split pattern takes together with an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-KEY_BYTES = 15
+KEY_BYTES = LEADING_BYTES - 1
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 
 
@@ -122,9 +122,7 @@ class LengthTable(NamedTuple):
 
     def _keys(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, offsets = bytes_of(pretokens)
-        starts, sizes = offsets[:-1], np.minimum(np.diff(offsets), KEY_BYTES + 1)
-        eight_bytes = np.ndarray(len(data) + 9, "<u8", data.tobytes() + bytes(16), strides=(1,))
-        masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
-        heads = eight_bytes[starts] & masks.take(sizes, mode="clip")
-        tails = (eight_bytes[starts + 8] & masks.take(sizes - 8, mode="clip")) << 8 | sizes.view(np.uint64)
+        sizes = np.minimum(np.diff(offsets), KEY_BYTES + 1)
+        heads, tails = leading_bytes(data, offsets[:-1], sizes)
+        tails = tails << 8 | sizes.view(np.uint64)
         return heads, tails, scrambled(heads + tails * 0x10001).view(np.int64) & (len(self.lengths) - 1)

@@ -7,22 +7,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from pointlab.llm.arrays import LEADING_BYTES, leading_bytes, scrambled
+from pointlab.llm.tasks import bytes_of
+
 
 class Words(NamedTuple):
-    """The words of some texts: the 64-bit `hashes` of the distinct ones, and an index into them for each word."""
+    """The 64-bit `hashes` of the words of some texts, in order, and how many each text has."""
 
     hashes: np.ndarray
-    indices: np.ndarray
     per_text: np.ndarray
 
 
 def words_of(texts: pa.Array) -> Words:
     """Split non-null texts at ASCII white space, with A to Z in lower case."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    per_text = np.bincount(split.value_parent_indices().to_numpy()[is_word], minlength=len(texts))
-    encoded = words.cast(pa.large_binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Words(hashes, encoded.indices.to_numpy()[is_word], per_text)
+    data, offsets = bytes_of(pc.ascii_lower(texts))
+    in_word = np.pad((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))), 1)
+    before, after = in_word[:-1], in_word[1:]
+    is_edge = before != after
+    is_edge[offsets] = True
+    starts, ends = np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
+
+    # Nearly all words fit in two integers, and are hashed all at once. The others are hashed one by one.
+    sizes = ends - starts
+    heads, tails = leading_bytes(data, starts, sizes)
+    hashes = scrambled(scrambled(tails) + sizes.view(np.uint64)) + heads
+    long, view = np.flatnonzero(sizes > LEADING_BYTES), memoryview(data)
+    hashes[long] = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+    return Words(scrambled(hashes), np.diff(np.searchsorted(starts, offsets)))
