@@ -48,10 +48,7 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
         n_climbing = left
         reaches.append(written(_doubled(reaches[-1]), "reply-paths"))
 
-    answered = reaches[0].select("tree", F.col("up").alias("node")).where("node IS NOT NULL").distinct()
-    finished = reduce(DataFrame.union, reaches).where("up IS NULL")
-    leaves = finished.join(answered, ["tree", "node"], "left_anti")
-    chosen = first_rows(leaves, ["tree"], [F.desc("total"), F.desc("depth"), "node"], keep, "branch")
+    chosen = first_rows(_leaves(reaches), ["tree"], [F.desc("total"), F.desc("depth"), "node"], keep, "branch")
     chosen = chosen.selectExpr("tree", "branch", "total AS branch_score", "node", "depth - 1 AS position")
     chosen = written(chosen, "reply-leaves")
 
@@ -81,6 +78,15 @@ def _doubled(reach: DataFrame) -> DataFrame:
     return joined.select("tree", F.inline(F.array_compact(F.array(extended, reached)))).distinct()
 
 
+def _leaves(reaches: list[DataFrame]) -> DataFrame:
+    """The `depth` and `total` of the nodes that have finished at some point, and that nothing replies to."""
+    finished = reduce(DataFrame.union, reaches).where("up IS NULL")
+    answered = reaches[0].where("up IS NOT NULL").selectExpr("tree", "up AS node", "true AS is_answered")
+    nodes = finished.unionByName(answered, allowMissingColumns=True).groupBy("tree", "node")
+    merged = nodes.agg(*(F.max(name).alias(name) for name in ("depth", "total", "is_answered")))
+    return merged.where("is_answered IS NULL")
+
+
 def _with_ancestors(members: DataFrame, reach: DataFrame, distance: int) -> DataFrame:
     """Add the message at `distance` above each one that is on a path already."""
     itself = F.struct("node", "position")
