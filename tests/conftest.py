@@ -14,6 +14,7 @@ from tests.builders import write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
+        "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The suite runs thousands of tiny jobs. Keeping no record of them saves time and memory.
