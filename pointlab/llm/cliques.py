@@ -1,0 +1,61 @@
+"""Counting the links within a large group of near copies without comparing its pairs.
+
+Jaccard distance obeys the triangle inequality. All texts within half the allowed distance of one
+centre are therefore linked to each other, which one exact comparison per text proves. The choice of
+centres decides only how much work is saved, never which texts are linked.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pointlab.llm.lsh_forest import Forest, jaccard
+from pointlab.llm.tasks import chunks
+from pointlab.operators.joins import lookup_join
+from pointlab.workspace import written
+
+
+def choose_centres(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """The `centre` that each `node` meets in the most trees, among those whose `size` lets it be close enough.
+
+    A `subtree` holds `n_texts` leaves. Its centre is the text that has the most company over all
+    trees, as an original has among its edited copies.
+    """
+    rated = leaves.withColumn("company", F.sum("n_texts").over(Window.partitionBy("node")))
+    centres = rated.groupBy("subtree").agg(F.max(F.struct("company", "node", "size")).alias("best"))
+    ratio = F.least("size", "best.size") / F.greatest("size", "best.size")
+    met = lookup_join(leaves, centres, ["subtree"]).where(ratio >= _closeness(forest))
+    votes = met.groupBy("node", F.col("best.node").alias("centre")).count()
+    return votes.groupBy("node").agg(F.max(F.struct("count", "centre"))["centre"].alias("centre"))
+
+
+def clique_members(texts: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes that prove close to their centre: `node`, `centre`, `n_links` within the clique, and the `task`.
+
+    `texts` has each `node` once, with its `centre`, `text` and number of `copies`. Only a node that
+    is its own centre has a clique.
+    """
+    texts = written(texts.select("text", "node", "centre", "copies"), "clique-texts")
+    centres = texts.where("node = centre").select("centre", F.col("text").alias("centre_text"))
+    paired = lookup_join(texts, centres, ["centre"]).select(*texts.columns, "centre_text")
+    close = paired.mapInArrow(partial(_close_to_centre, forest), "node BIGINT, centre BIGINT, copies BIGINT")
+    members = written(close.withColumn("task", F.spark_partition_id()), "clique-members")
+    sizes = members.groupBy("centre").agg(F.sum("copies").alias("n_rows"))
+    return lookup_join(members, sizes, ["centre"]).selectExpr("node", "centre", "n_rows - copies AS n_links", "task")
+
+
+def _closeness(forest: Forest) -> float:
+    """The similarity to the centre that a member needs, with a margin against rounding."""
+    return min(1, (1 + forest.threshold) / 2 + 1e-12)
+
+
+def _close_to_centre(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in chunks(batches):
+        _, firsts, centre_of_row = np.unique(rows["centre"].to_numpy(), return_index=True, return_inverse=True)
+        sets = forest.shingles(rows["text"]) + forest.shingles(rows["centre_text"].take(firsts))
+        similarities = jaccard(sets, np.stack([np.arange(len(rows)), len(rows) + centre_of_row]))
+        yield rows.select(["node", "centre", "copies"]).filter(similarities >= _closeness(forest))

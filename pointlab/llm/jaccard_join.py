@@ -2,7 +2,8 @@
 
 Equal texts are merged first. The subtrees of an LSH forest that hold several texts are then cut
 into tiles of bounded size and searched by signature alone. Only texts that have a candidate in a
-tile are fetched for it, and verified exactly. Pairs leave a task only if they are asked for.
+tile are fetched for it, and verified exactly. Pairs leave a task only if they are asked for, and
+those within a tight group of near copies are counted as a clique instead of being compared.
 
 Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a
 shingle is a single shingle. A text without words, null included, is similar to nothing.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.llm.arrays import changes, weighted_ranges
+from pointlab.llm.cliques import choose_centres, clique_members
 from pointlab.llm.lsh_forest import DEPTH, MANY_SHINGLES, Forest, jaccard
 from pointlab.llm.tasks import CHUNK_BYTES, slices_of, unused_name, whole_text, with_results
 from pointlab.operators.components import connected_components, lowest_linked
@@ -27,6 +29,7 @@ from pointlab.workspace import checkpointed, shuffle_partitions, written
 # A tile pairs two blocks of a subtree. On average, a block exceeds neither of these.
 BLOCK_TEXTS = 768
 BLOCK_SHINGLES = 400_000
+IS_CROWDED = "n_blocks > 1"
 
 Links = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
@@ -42,7 +45,7 @@ def similarity_classes(
     other. Other columns are ignored, and no rows give no rows.
     """
     join = _Join(docs, forest, id_column, text)
-    classes = join.classes(join.links(join.all_tiles()))
+    classes = join.classes(join.counted_links())
     found = lookup_join(join.sketches.select("id", "digest"), classes, ["digest"], "left")
     return found.select(
         F.col("id").alias(id_column),
@@ -93,7 +96,8 @@ class _Join:
 
     There are `sketches` of all documents, a numbered `node` for each of the distinct `texts` that have
     words, and the `leaves` of the subtrees that hold several texts. A subtree is dealt into blocks,
-    and a tile is a leaf's `own` block together with an `other`, or with itself.
+    and a tile is a leaf's `own` block together with an `other`, or with itself. Leaves that have the
+    same `group_id` are not compared; at first each is a group of its own.
     """
 
     def __init__(self, docs: DataFrame, forest: Forest, id_column: str, text: str) -> None:
@@ -109,36 +113,57 @@ class _Join:
         leaves = self.texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
         subtree = F.xxhash64("tree", _path(int(forest.shortest_prefixes(MANY_SHINGLES))))
         leaves = leaves.select("node", "size", "tree", subtree.alias("subtree"))
-        subtrees = leaves.groupBy("subtree").agg(F.count("*").alias("n"), F.ceil(_blocks_filled()).alias("n_blocks"))
-        self.subtrees = checkpointed(subtrees.where("n > 1").drop("n"))
-        self.leaves = lookup_join(leaves, self.subtrees, ["subtree"])
+        sizes = F.count("*").alias("n_texts"), F.ceil(_blocks_filled()).alias("n_blocks")
+        self.subtrees = checkpointed(leaves.groupBy("subtree").agg(*sizes).where("n_texts > 1"))
+        leaves = written(lookup_join(leaves, self.subtrees, ["subtree"]), "leaves")
+        self.leaves = leaves.withColumn("group_id", F.col("node"))
 
     def all_tiles(self) -> DataFrame:
         """Every block with every block of its subtree."""
         return self.leaves.withColumn("own", _block("n_blocks")).withColumn("other", _each_block(F.col("n_blocks")))
 
+    def counted_links(self) -> DataFrame:
+        """`links` that count every link once. Those within a clique are counted without being compared."""
+        if not self.has_crowds():
+            return self.links(_single_blocks(self.leaves))
+        chosen = choose_centres(self.leaves.where(IS_CROWDED), self.forest)
+        chosen = written(chosen.join(self.texts.select("node", "digest", "copies"), "node"), "centres")
+        members = clique_members(self.with_text(chosen), self.forest)
+        cliques = members.selectExpr("node", "centre AS group_id")
+        uncrowded = _single_blocks(_in_groups(self.leaves.where(f"NOT {IS_CROWDED}"), cliques))
+        compared = self.links(uncrowded.unionByName(self.crowded_tiles(cliques)))
+        return compared.unionByName(members.withColumnRenamed("centre", "lowest"))
+
     def spanning_links(self) -> DataFrame:
         """Enough `links` to connect every class.
 
         Blocks are first searched singly. Each tree deals its blocks differently, so that already
         unites a large group. Then only the texts outside a subtree's main group meet the other blocks.
         """
-        linked = self.links(self.leaves.withColumns({"own": _block("n_blocks"), "other": _block("n_blocks")}))
-        if self.subtrees.where("n_blocks > 1").isEmpty():
+        linked = self.links(_single_blocks(self.leaves))
+        if not self.has_crowds():
             return linked
-        crowded = self.leaves.where("n_blocks > 1").join(_components(linked), "node", "left")
-        crowded = written(crowded.withColumn("component", F.coalesce("component", "node")), "crowded-leaves")
-        groups = crowded.groupBy("subtree", "component").agg(_blocks_filled().alias("filled"))
-        mixed = groups.groupBy("subtree").agg(
-            F.max_by("component", "filled").alias("main"), F.ceil(F.sum("filled") - F.max("filled")).alias("n_outside")
+        united = _components(linked).withColumnRenamed("component", "group_id")
+        return linked.union(self.links(self.crowded_tiles(united)))
+
+    def has_crowds(self) -> bool:
+        """Whether any subtree fills several blocks."""
+        return not self.subtrees.where(IS_CROWDED).isEmpty()
+
+    def crowded_tiles(self, groups: DataFrame) -> DataFrame:
+        """Tiles in which each pair of a crowded subtree meets once, unless both belong to its main group."""
+        crowded = written(_in_groups(self.leaves.where(IS_CROWDED), groups), "crowded-leaves")
+        shares = crowded.groupBy("subtree", "group_id").agg(_blocks_filled().alias("filled"))
+        mixed = shares.groupBy("subtree").agg(
+            F.max_by("group_id", "filled").alias("main"), F.ceil(F.sum("filled") - F.max("filled")).alias("n_outside")
         )
-        is_main, n_outside = F.col("component") == F.col("main"), F.col("n_outside")
-        tiles = (
+        is_main, n_outside = F.col("group_id") == F.col("main"), F.col("n_outside")
+        return (
             lookup_join(crowded, mixed.where("n_outside > 0"), ["subtree"])
             .withColumn("own", F.when(is_main, n_outside + _block("n_blocks")).otherwise(_block("n_outside")))
             .withColumn("other", _each_block(F.when(is_main, n_outside).otherwise(n_outside + F.col("n_blocks"))))
+            .drop("main", "n_outside")
         )
-        return linked.union(self.links(tiles))
 
     def candidates(self, tiles: DataFrame) -> DataFrame:
         """The leaves that have a candidate in their tile, in order and with their text."""
@@ -147,12 +172,16 @@ class _Join:
             F.xxhash64("subtree", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("int").alias("side"),
             "tree",
+            "group_id",
             *self.texts.columns,
         )
         leaves = _in_trie_order(tiles).mapInArrow(partial(_with_candidates, self.forest), tiles.schema)
-        leaves = written(leaves, "candidates")
-        wanted = lookup_join(self.docs.drop("id"), leaves.select("digest").distinct(), ["digest"], "left_semi")
-        return _in_trie_order(leaves.join(wanted.dropDuplicates(["digest"]).hint("merge"), "digest"))
+        return _in_trie_order(self.with_text(written(leaves, "candidates")))
+
+    def with_text(self, rows: DataFrame) -> DataFrame:
+        """Add the `text` of each row's `digest`. No other text is shuffled."""
+        wanted = lookup_join(self.docs.drop("id"), rows.select("digest").distinct(), ["digest"], "left_semi")
+        return rows.join(wanted.dropDuplicates(["digest"]).hint("merge"), "digest")
 
     def links(self, tiles: DataFrame) -> DataFrame:
         """What `_count_links` finds in some tiles, and in which `task`."""
@@ -189,6 +218,14 @@ def _each_block(n_blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_blocks - 1))
 
 
+def _single_blocks(leaves: DataFrame) -> DataFrame:
+    return leaves.withColumns({"own": _block("n_blocks"), "other": _block("n_blocks")})
+
+
+def _in_groups(leaves: DataFrame, groups: DataFrame) -> DataFrame:
+    return leaves.drop("group_id").join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
+
+
 def _components(linked: DataFrame) -> DataFrame:
     return connected_components(linked.selectExpr("task AS tile", "node AS src", "lowest AS dst"))
 

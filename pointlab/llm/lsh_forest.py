@@ -87,9 +87,10 @@ class Forest:
 
         Every leaf starts with those that share its whole path, and moves up one label at a time until
         it has reached the target recall. Leaves on the same `side`, other than 0, meet in another
-        tile. A pair that meets in several trees belongs to the first of them.
+        tile, and those of one `group_id` never. A pair that meets in several trees belongs to the first.
         """
-        tiles, trees, sides, sizes = (leaves[name].to_numpy() for name in ("tile", "tree", "side", "size"))
+        columns = "tile", "tree", "side", "size", "group_id"
+        tiles, trees, sides, sizes, groups = (leaves[name].to_numpy() for name in columns)
         labels = bytes_of(leaves["signature"])[0].reshape(len(leaves), -1)
         paths = labels.view(">u8").astype(np.uint64)
         rows, shortest = np.arange(len(leaves)), self.shortest_prefixes(sizes)
@@ -98,6 +99,7 @@ class Forest:
         for first, second in _ascend(changes(tiles), paths[rows, trees], shortest):
             smaller, larger = np.minimum(sizes[first], sizes[second]), np.maximum(sizes[first], sizes[second])
             is_open = (sides[first] + sides[second] == 0) & (smaller / larger >= self.threshold)
+            is_open &= groups[first] != groups[second]
             first, second = first[is_open], second[is_open]
             unmatched_bits = (8 * (DEPTH - np.maximum(shortest[first], shortest[second]))).view(np.uint64)
             for tree in range(trees[first].max(initial=0)):

@@ -9,7 +9,7 @@ import pytest
 
 from pointlab.llm import jaccard_join, queries
 from pointlab.llm.jaccard_join import drop_similar, similar_pairs, similarity_classes
-from pointlab.llm.lsh_forest import DEPTH, Forest
+from pointlab.llm.lsh_forest import DEPTH, Forest, jaccard
 from pointlab.operators.joins import BROADCAST_LIMIT_SETTING
 from pointlab.workspace import small_frame
 from tests.compare import assert_same_rows, fetch
@@ -88,6 +88,31 @@ def test_classes_and_link_counts(spark, configure, monkeypatch, texts, block_tex
     assert_same_rows(similarity_classes(documents(spark, texts)), all_classes(dict(enumerate(texts))))
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(sets, pairs):
+        compared.add(pairs.shape[1])
+        return jaccard(sets, pairs)
+
+    monkeypatch.setattr(jaccard_join, "jaccard", counting)
+    rng, base = random.Random(1), numbered_words(0, 300)
+    tight, loose = [edited(base, 1, rng) for _ in range(200)], [edited(base, n_edits, rng) for n_edits in (5, 6, 7)]
+    texts = [base, *tight, *tight[:20], *loose, None]
+    assert_same_rows(similarity_classes(documents(spark, texts)), all_classes(dict(enumerate(texts))))
+    assert 0 < compared.value <= len(loose) * len(texts)
+
+
+def test_links_between_cliques_and_at_their_edges(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 4)
+    # Of 100 shingles, up to 12 go at either end. Two texts that lack 10 at opposite ends are just linked.
+    cut = [numbered_words(start, end) for start in (0, 9, 10, 11, 12) for end in (104, 95, 94, 93, 92)]
+    crowds = [f"{numbered_words(start, start + 104)} end{number}" for start in (0, 9, 20) for number in range(25)]
+    texts = cut + crowds
+    assert_same_rows(similarity_classes(documents(spark, texts)), all_classes(dict(enumerate(texts))))
+
+
 def test_pairs_come_once_with_their_exact_similarity(spark, texts):
     distinct = {texts.index(text): text for text in texts}
     assert_same_rows(similar_pairs(documents(spark, texts)), all_links(distinct))
