@@ -25,6 +25,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "fit": clustering.fit_files,
     "fit-history": clustering.fit_with_history,
     "fit-resumable": clustering.fit_resumably,
+    "fit-label": clustering.fit_and_label,
+    "outline": clustering.outline_files,
     "load-histories": histories.load_history_files,
     "repair-histories": histories.repair_history_files,
     "map-points": maps.map_point_files,
@@ -68,6 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
+            elif parameter.name.endswith("_path"):
+                command.add_argument(parameter.name, nargs="?")
             elif isinstance(parameter.default, FitSettings):
                 for option, default in _FIT_OPTIONS.items():
                     _add_option(command, option, default)

@@ -8,24 +8,28 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pointlab.clustering import minibatch
 from pointlab.clustering.assignment import assign
 from pointlab.clustering.minibatch import Fit, FitSettings
 from pointlab.clustering.model import MOMENTS_SCHEMA, Model, centres_of, collect_model, load_model
 from pointlab.clustering.moments import cluster_moments, merge_moments, summarise
-from pointlab.functions.geo import POSITION, Position, has_position
+from pointlab.functions.geo import POSITION, Position, has_position, on_globe
 from pointlab.functions.grid import Extent, extent_aggregates, padded_bounds
+from pointlab.functions.metrics import great_circle, mahalanobis
 from pointlab.operators.cleaning import rejection_reason
+from pointlab.operators.outlines import convex_outlines
 from pointlab.operators.sampling import lot
 from pointlab.sources.device_logs import parse_location_fields
-from pointlab.sources.files import write_table
+from pointlab.sources.files import output_folder, write_table
+from pointlab.sources.geojson import write_features
 from pointlab.sources.histories import load_histories, write_history
-from pointlab.sources.lines import scan_lines
+from pointlab.sources.lines import read_lines, scan_lines
 from pointlab.sources.points import parse_csv_points, parse_links, refuse_other_lines
 from pointlab.sources.stored import AppendTable, UpsertTable
-from pointlab.sources.tables import SCHEMAS
-from pointlab.workspace import written
+from pointlab.sources.tables import LINE_SCHEMA, SCHEMAS
+from pointlab.workspace import checkpointed, small_frame, written
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +39,10 @@ FORMATS = {
     "links": (parse_links, has_position),
     "device_logs": (parse_location_fields, lambda: rejection_reason().isNull()),
 }
+# The distance that is reported for each metric of a fit, which itself compares only their squares.
+SCORES = {"mahalanobis": mahalanobis, "great_circle": great_circle}
 STATE_SCHEMA = f"iteration INT, {MOMENTS_SCHEMA}"
+LABELLED_SCHEMA = f"{LINE_SCHEMA}, latitude DOUBLE, longitude DOUBLE, label INT, score DOUBLE"
 # A history holds its bounds as 32-bit integers.
 MAX_BOUND = 2**31 - 1
 
@@ -153,6 +160,59 @@ def fit_resumably(
     return table.read()
 
 
+def fit_and_label(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    settings: FitSettings = FitSettings(),
+    file_format: str = "points",
+    model_name: str = "fitted",
+    strict: bool = False,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Fit clusters, save the model, and file the line of every point under its cluster.
+
+    `<output_path>/model` is a model table with the fit's final moments. All points, whether a batch
+    held them or not, are labelled by that saved model and stored in `<output_path>/lines/label=<n>`.
+    Lines that hold no point are counted in the log and left out.
+    """
+    parse, is_point = FORMATS[file_format]
+    columns = StructType.fromDDL(LABELLED_SCHEMA).names
+    with output_folder(spark, output_path, overwrite=overwrite) as folder:
+        fit = read_fit_input(spark, input_path, settings, file_format=file_format, strict=strict).fit()
+        clusters = small_frame(spark, [(model_name, *cluster) for cluster in fit.model], SCHEMAS["cluster_models"])
+        saved = load_model(write_table(clusters.coalesce(1), f"{folder}/model"), model_name)
+        points = parse(read_lines(spark, input_path)).where(is_point())
+        labelled = assign(points, centres_of(saved), SCORES[settings.metric])
+        labelled.select(columns).write.partitionBy("label").parquet(f"{folder}/lines")
+    return spark.read.schema(LABELLED_SCHEMA).parquet(f"{output_path}/lines").select(columns)
+
+
+def outline_files(
+    spark: SparkSession,
+    input_path: str,
+    models_path: str,
+    output_path: str,
+    *,
+    file_format: str = "points",
+    model_name: str = "fitted",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Outline the points on the globe that fall to each cluster of a saved model, as GeoJSON."""
+    parse, is_point = FORMATS[file_format]
+    model = load_model(spark.read.schema(SCHEMAS["cluster_models"]).parquet(models_path), model_name)
+    points = parse(scan_lines(spark, input_path)).where(is_point() & on_globe())
+    return export_outlines(points, model, output_path, overwrite=overwrite)
+
+
+def export_outlines(points: DataFrame, model: Model, output_path: str, *, overwrite: bool = False) -> DataFrame:
+    """The `convex_outlines` of the clusters that win any point, also saved as one GeoJSON feature collection."""
+    outlines = checkpointed(convex_outlines(assign(points.select(POSITION), centres_of(model))))
+    write_features(outlines, output_path, "outline", ["label", "n_points"], overwrite=overwrite)
+    return outlines
+
+
 def export_by_cluster(points: DataFrame, model: Model, output_path: str, *, overwrite: bool = False) -> DataFrame:
     """Store points with their `label` and `score`, in one folder per label."""
     return write_table(assign(points, centres_of(model)), output_path, partition_by=["label"], overwrite=overwrite)

@@ -16,11 +16,12 @@ from pointlab.sources.files import create_file, write_table
 from pointlab.sources.lines import read_lines
 from pointlab.sources.points import parse_tsv_points, read_csv_points, read_links, read_tsv_points, tsv_layouts
 from pointlab.sources.tables import SCHEMAS
-from pointlab.workspace import checkpointed
+from pointlab.workspace import checkpointed, small_frame
 
 log = logging.getLogger(__name__)
 
 SOURCES = {"links": read_links, "locations": read_locations, "points": read_csv_points, "tab_points": read_tsv_points}
+FULL_VIEW = (0, None, None, None, None, DEVICE_MAP_SIZE, DEVICE_MAP_SIZE)
 
 
 def map_point_files(
@@ -72,13 +73,19 @@ def map_device_logs(
     return equalize(density_grid(locations, size, size, window=window))
 
 
-def map_viewports(spark: SparkSession, input_path: str, viewports_path: str, *, source: str = "links") -> DataFrame:
+def map_viewports(
+    spark: SparkSession, input_path: str, viewports_path: str | None = None, *, source: str = "links"
+) -> DataFrame:
     """Answer a Parquet table of pan and zoom requests with an equalised grid each.
 
     A request has a `viewport_id`, a `width` and `height`, and the limits `min_lon`, `max_lon`,
-    `min_lat` and `max_lat`. The input files are of one of the `SOURCES`.
+    `min_lat` and `max_lat`. The input files are of one of the `SOURCES`. Without a table, the one
+    request is number 0, for the full extent at 700x700.
     """
-    viewports = spark.read.schema(SCHEMAS["viewports"]).parquet(viewports_path)
+    if viewports_path is None:
+        viewports = small_frame(spark, [FULL_VIEW], SCHEMAS["viewports"])
+    else:
+        viewports = spark.read.schema(SCHEMAS["viewports"]).parquet(viewports_path)
     return viewport_densities(_parsed_once(SOURCES[source](spark, input_path)), viewports)
 
 

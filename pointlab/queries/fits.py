@@ -9,7 +9,7 @@ from pointlab.clustering.minibatch import FitSettings
 from pointlab.clustering.mixture import train_mixture
 from pointlab.clustering.per_set import fit_each_set
 from pointlab.operators import sampling
-from pointlab.plans.clustering import fit_files, fit_resumably, fit_with_history, read_fit_input
+from pointlab.plans.clustering import fit_and_label, fit_files, fit_resumably, fit_with_history, read_fit_input
 from pointlab.queries.scoring import stored_centres
 from pointlab.sources.files import write_table
 from pointlab.sources.points import only_points, parse_csv_points
@@ -29,6 +29,11 @@ def kmeans_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_with_history(spark, table_path(data_dir, POINT_FILES), scratch_path(spark, "history"))
 
 
+def kmeans_fit_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point's line of the comma point files, filed under its cluster in the saved fit of those files."""
+    return fit_and_label(spark, table_path(data_dir, POINT_FILES), scratch_path(spark, "fitted"))
+
+
 def kmeans_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved states of the fit of the comma point files, stopped after one step and then resumed."""
     source, states = table_path(data_dir, POINT_FILES), scratch_path(spark, "fit-states")

@@ -10,6 +10,7 @@ from pointlab.operators.sampling import thin_points
 from pointlab.operators.spreading import spread
 from pointlab.plans import maps
 from pointlab.plans.daily_loads import update_daily_density
+from pointlab.plans.device_etl import clean_device_logs
 from pointlab.queries.devices import fixes_by_manufacturer
 from pointlab.sources.points import read_tsv_points
 from pointlab.sources.tables import device_fixes, read_table, table_path, valid_links, valid_points
@@ -36,6 +37,13 @@ def device_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.map_device_logs(spark, table_path(data_dir, "device_log_lines"), scratch_path(spark, "locations"))
 
 
+def device_viewport_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equalised grid of the cleaned device locations in view, for every pan and zoom request."""
+    locations = scratch_path(spark, "locations")
+    clean_device_logs(spark, table_path(data_dir, "device_log_lines"), locations)
+    return maps.map_viewports(spark, locations, table_path(data_dir, "viewports"), source="locations")
+
+
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per cell of the default grid over their extent."""
     return density.density_grid(valid_points(spark, data_dir))

@@ -43,6 +43,21 @@ def _equalised(grid: str, maps: str = "") -> str:
         FROM ({grid})"""
 
 
+def _in_viewports(source: str) -> str:
+    grids = f"""
+        WITH points AS MATERIALIZED (SELECT longitude, latitude FROM {source}),
+        views AS (
+            SELECT viewport_id, width, height, coalesce(min_lon, west) AS x0, coalesce(max_lon, east) AS x1,
+                   coalesce(min_lat, south) AS y0, coalesce(max_lat, north) AS y1
+            FROM viewports, (SELECT {_EXTENT} FROM points))
+        SELECT viewport_id, {_cell("longitude", "x0", "x1", "width")} AS cell_x,
+               {_cell("latitude", "y0", "y1", "height")} AS cell_y, count(*) AS n_points
+        FROM views JOIN points ON longitude BETWEEN x0 AND x1 AND latitude BETWEEN y0 AND y1
+        WHERE isfinite(x0) AND isfinite(x1) AND isfinite(y0) AND isfinite(y1) AND width >= 1 AND height >= 1
+        GROUP BY ALL"""
+    return _equalised(grids, "PARTITION BY viewport_id")
+
+
 def _spread(grid: str, crowding: float, max_radius: int) -> str:
     offsets = f"range(-{max_radius}, {max_radius} + 1)"
     return f"""
@@ -88,20 +103,8 @@ POINT_SET_BOUNDS = f"""
     FROM (SELECT point_set, count(*) AS n_rows FROM geo_points GROUP BY ALL)
     LEFT JOIN (SELECT point_set, count(*) AS n_valid, {_EXTENT} FROM {VALID_POINTS} GROUP BY ALL) USING (point_set)"""
 
-LINK_VIEWPORT_DENSITY = _equalised(
-    f"""
-    WITH points AS MATERIALIZED (SELECT longitude, latitude FROM {LINK_POINTS}),
-    views AS (
-        SELECT viewport_id, width, height, coalesce(min_lon, west) AS x0, coalesce(max_lon, east) AS x1,
-               coalesce(min_lat, south) AS y0, coalesce(max_lat, north) AS y1
-        FROM viewports, (SELECT {_EXTENT} FROM points))
-    SELECT viewport_id, {_cell("longitude", "x0", "x1", "width")} AS cell_x,
-           {_cell("latitude", "y0", "y1", "height")} AS cell_y, count(*) AS n_points
-    FROM views JOIN points ON longitude BETWEEN x0 AND x1 AND latitude BETWEEN y0 AND y1
-    WHERE isfinite(x0) AND isfinite(x1) AND isfinite(y0) AND isfinite(y1) AND width >= 1 AND height >= 1
-    GROUP BY ALL""",
-    "PARTITION BY viewport_id",
-)
+LINK_VIEWPORT_DENSITY = _in_viewports(LINK_POINTS)
+DEVICE_VIEWPORT_DENSITY = _in_viewports(f"({DEVICE_STATUS_ETL})")
 
 DENSITY_TILE_PYRAMID = f"""
     SELECT zoom, cell_x, cell_y, cell_x // 500 AS tile_x, cell_y // 500 AS tile_y, count(*) AS n_links

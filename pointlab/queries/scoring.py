@@ -9,7 +9,7 @@ from pointlab.clustering.model import Centre, Model, centres_of, load_model
 from pointlab.functions.metrics import great_circle
 from pointlab.functions.times import calendar_day
 from pointlab.operators.devices import cluster_transitions, once_each
-from pointlab.plans.clustering import absorb_batch, export_by_cluster, open_model_table
+from pointlab.plans.clustering import absorb_batch, export_by_cluster, export_outlines, open_model_table
 from pointlab.queries.devices import fixes_by_manufacturer
 from pointlab.sources.tables import device_fixes, read_table, valid_links, valid_points
 from pointlab.workspace import scratch_path
@@ -133,6 +133,12 @@ def cluster_territory_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.territory_map(valid_points(spark, data_dir), stored_centres(spark, data_dir, "fine"))
 
 
+def cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ground that the points of each `fine` cluster cover, exported as GeoJSON."""
+    model = stored_model(spark, data_dir, "fine")
+    return export_outlines(valid_points(spark, data_dir), model, scratch_path(spark, "outlines"))
+
+
 def cluster_manufacturer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manufacturer's share of the reports in each `coarse` cluster."""
     fixes = once_each(fixes_by_manufacturer(spark, data_dir), "manufacturer", "longitude", "latitude")
