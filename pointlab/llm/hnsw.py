@@ -9,12 +9,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pointlab.llm.arrays import offsets_of, unrolled
+from pointlab.llm.arrays import changes, offsets_of, unrolled
 
 NO_NODE = -1
+NO_KEY = np.iinfo(np.int64).max
 BATCH = 256
 # The beam in the layers that a search only passes through. One node alone is trapped by tight clusters.
 DESCENT_WIDTH = 4
+EXPANDED_AT_ONCE = 4
+# Vectors are gathered in pieces of this size, which stay in the processor's cache until they are multiplied.
+CACHED_COMPONENTS = 1 << 16
 
 
 class Graph(NamedTuple):
@@ -56,26 +60,40 @@ class Graph(NamedTuple):
         return self._search_layer(bottom, queries, beam, width)
 
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
-        """Expand the nearest open node of every beam, until none is left open."""
-        rows = np.arange(len(queries))
-        # The extra last column makes `NO_NODE` count as visited.
-        visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[rows[:, None], entries] = visited[:, NO_NODE] = True
+        """Expand the nearest open nodes of every beam, until none is left open. No node is scored twice."""
+        # Each query has a row of marks, whose extra first place makes `NO_NODE` count as seen.
+        stride = len(layer) + 1
+        origins = np.arange(1, len(queries) * stride, stride, np.int32)[:, None]
+        is_unseen = np.ones(len(queries) * stride, bool)
+        is_unseen[origins + entries] = is_unseen[origins + NO_NODE] = False
         entries = np.pad(entries, ((0, 0), (0, max(0, width - entries.shape[1]))), constant_values=NO_NODE)
-        beam = np.sort(_keys(self._similarities(queries, entries), entries))[:, :width]
-        result = np.empty_like(beam)
-        while len(rows):
-            places = np.arange(len(rows)), (beam & 1).argmin(axis=1)
-            nearest = beam[places]
-            beam[places] |= 1
-            if (is_done := nearest & 1 == 1).any():
-                result[rows[is_done]] = beam[is_done]
-                rows, queries, beam, nearest = (each[~is_done] for each in (rows, queries, beam, nearest))
-            reached = layer[_nodes(nearest)]
-            reached[visited[rows[:, None], reached]] = NO_NODE
-            visited[rows[:, None], reached] = True
-            beam = np.sort(np.hstack([beam, _keys(self._similarities(queries, reached), reached)]))[:, :width]
-        return _nodes(result)
+        beam = np.sort(_keys(self._similarities(queries, entries), entries))[:, :width].copy()
+        slots = beam.ravel()
+        while len(waiting := np.flatnonzero(slots & 1 == 0)):
+            askers = waiting // width
+            is_next = askers != np.append(np.full(EXPANDED_AT_ONCE, -1), askers)[: len(askers)]
+            reached = (layer.take(_nodes(slots[waiting[is_next]]), axis=0) + origins[askers[is_next]]).ravel()
+            slots[waiting[is_next]] |= 1
+            reached = np.sort(reached.compress(is_unseen.take(reached)))
+            reached = reached.compress(changes(reached))
+            is_unseen[reached] = False
+            askers = reached // stride
+            self._offer(beam, queries, askers, reached - askers * stride - 1)
+        return _nodes(beam)
+
+    def _offer(self, beam: np.ndarray, queries: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> None:
+        """Merge nodes into the beams of their ascending `askers`, where they are nearer than the farthest."""
+        similarities = np.empty(len(nodes), np.float32)
+        for start in range(0, len(nodes), step := max(1, CACHED_COMPONENTS // queries.shape[1])):
+            some = slice(start, start + step)
+            pairs = self.vectors.take(nodes[some], axis=0), queries.take(askers[some], axis=0)
+            np.vecdot(*pairs, out=similarities[some])
+        keys = _keys(similarities, nodes)
+        entering = np.flatnonzero(keys < beam[:, -1].take(askers))
+        rows, counts = np.unique(askers[entering], return_counts=True)
+        offered = np.full((len(rows), counts.max(initial=0)), NO_KEY)
+        offered[np.arange(offered.shape[1]) < counts[:, None]] = keys[entering]
+        beam[rows] = np.sort(np.hstack([beam[rows], offered]))[:, : beam.shape[1]]
 
     def _link(self, layer: np.ndarray, new: np.ndarray, found: np.ndarray, links: int) -> None:
         """Link new nodes both ways to some of those found, or of those before them in their own batch."""
@@ -102,11 +120,11 @@ class Graph(NamedTuple):
         similarities = np.where(candidates >= 0, self._similarities(self.vectors[nodes], candidates), -np.inf)
         order = np.argsort(-similarities, axis=1)
         candidates, similarities = (np.take_along_axis(each, order, 1) for each in (candidates, similarities))
-        vectors = self.vectors[candidates]
-        hides = np.triu(vectors @ vectors.transpose(0, 2, 1) > similarities[:, None, :], 1)
+        vectors = self.vectors.take(candidates, axis=0)
+        hides = vectors @ vectors.transpose(0, 2, 1).copy() > similarities[:, None, :]
         is_hidden = candidates < 0
-        for place in range(candidates.shape[1]):
-            is_hidden |= hides[:, place] & ~is_hidden[:, place, None]
+        for place in range(candidates.shape[1] - 1):
+            is_hidden[:, place + 1 :] |= hides[:, place, place + 1 :] & ~is_hidden[:, place, None]
         return np.take_along_axis(candidates, np.argsort(is_hidden, axis=1, kind="stable")[:, :count], 1)
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -116,7 +134,7 @@ class Graph(NamedTuple):
 def _keys(similarities: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Beam entries that sort nearest first: the bits of a positive distance, the node, and a flag for expanded."""
     distances = (2 - similarities).view(np.int32).astype(np.int64)
-    return np.where(nodes >= 0, distances << 32 | nodes << 1, np.iinfo(np.int64).max)
+    return np.where(nodes >= 0, distances << 32 | nodes << 1, NO_KEY)
 
 
 def _nodes(keys: np.ndarray) -> np.ndarray:
