@@ -1,5 +1,6 @@
 """Approximate nearest neighbours by cosine: one HNSW graph per shard, with the shards' results merged."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointlab.llm.arrays import offsets_of, unrolled
 from pointlab.llm.hnsw import BATCH, Graph
-from pointlab.llm.vector_blocks import best_per_query, finite_vectors, in_blocks, search_shards
+from pointlab.llm.vector_blocks import Hits, finite_vectors, in_blocks, places_per_query, search_shards
 
 _SHARD = "components ARRAY<DOUBLE>, nodes ARRAY<INT>, layer_sizes ARRAY<INT>, neighbours ARRAY<INT>"
 
@@ -73,14 +74,13 @@ def _build_shard(links: int, beam: int, ids: np.ndarray, matrix: np.ndarray) ->
 
 
 def _search_shard(
-    k: int, beam: int, query_ids: np.ndarray, queries: np.ndarray, shard: dict[str, np.ndarray]
-) -> tuple[np.ndarray, ...]:
+    k: int, beam: int, query_ids: np.ndarray, queries: np.ndarray, shard: dict[str, np.ndarray], _: Hits
+) -> Iterator[Hits]:
     ids, matrix = shard["ids"], shard["components"].reshape(len(shard["ids"]), -1)
     rows_by_node, sizes = np.argsort(shard["nodes"], kind="stable"), np.bincount(shard["nodes"])
     firsts = offsets_of(sizes)[:-1]
     graph = Graph(_unit(matrix[rows_by_node[firsts]]), shard["layer_sizes"], shard["neighbours"])
 
-    found = []
     for start in range(0, len(queries), BATCH):
         nodes = graph.search(_unit(queries[start : start + BATCH]), beam)
         askers, nodes = start + np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]
@@ -90,13 +90,9 @@ def _search_shard(
         is_other = ids[rows] != query_ids[askers]
         askers, rows = askers[is_other], rows[is_other]
         # The beam is ordered in single precision, so twice as many as wanted are scored exactly.
-        is_near = np.arange(len(askers)) - np.searchsorted(askers, askers) < 2 * k
+        is_near = places_per_query(askers) < 2 * k
         askers, rows = askers[is_near], rows[is_near]
-        scores = _cosines(queries[askers], matrix[rows])
-        by_id = np.argsort(rows, kind="stable")
-        best = by_id[best_per_query(askers[by_id], scores[by_id], k)]
-        found.append((query_ids[askers[best]], ids[rows[best]], scores[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+        yield Hits(askers, ids[rows], _cosines(queries[askers], matrix[rows]))
 
 
 def _scaled(matrix: np.ndarray) -> np.ndarray:

@@ -13,14 +13,13 @@ from pointlab.llm.array_files import map_arrays, write_arrays
 from pointlab.llm.arrays import changes, places_in, scrambled
 from pointlab.llm.ngram_routing import BOUNDARY, HotContexts, Router, unpacked
 from pointlab.llm.ngram_trie import MAX_RANKED, RARE, summed, write_trie
-from pointlab.llm.tasks import PerWorker, chunks, whole_text
+from pointlab.llm.tasks import DROP_SHUFFLES_SETTING, PerWorker, chunks, whole_text
 from pointlab.llm.words import words_of
 from pointlab.sources.files import as_uri
 from pointlab.workspace import scratch_path, session_setting, written
 
 BLOCK_BYTES = 1 << 22
 MAX_HOT_CONTEXTS = 1 << 19
-DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class NgramModel(NamedTuple):

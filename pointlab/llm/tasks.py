@@ -16,6 +16,8 @@ from pointlab.llm.arrays import weighted_ranges
 
 CHUNK_BYTES = 1 << 20
 MAX_TOKENIZER_BYTES = 64 << 20
+# With this, Spark releases the shuffle files of a query as soon as that query has finished.
+DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class PerWorker:

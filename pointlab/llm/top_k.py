@@ -3,21 +3,24 @@
 A shard stores its vectors dimension by dimension. Scores are summed over a few dimensions at a time.
 The dimensions still to come can add no more than the product of the two vectors' remaining norms,
 so candidates that can no longer reach a query's best k are dropped, and the others are compacted.
+Each shard starts from the k-th scores of the shards before it, so the bounds tighten as a task goes on.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.llm.vector_blocks import best_per_query, finite_vectors, in_blocks, search_shards
+from pointlab.llm.vector_blocks import Hits, finite_vectors, in_blocks, places_per_query, search_shards
 
 DIMENSIONS_PER_STEP = 8
 QUERIES_PER_TILE = 64
 MIN_STRIP, MAX_STRIP = 64, 2_048
 # Below this share of hopeful pairs, following them one by one beats multiplying whole matrices.
 SPARSE_SHARE = 0.03
+MIN_SCORE, MAX_SCORE = -(2**63), 2**63 - 1
 
 
 def top_inner_products(
@@ -33,7 +36,7 @@ def top_inner_products(
     """The exact `k` best rows for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Each component x becomes floor(scale * x), and the score is the inner product of those integers.
-    Ties go to the smaller id. A component or score beyond 64 bits is given as the nearest that fits.
+    Ties go to the smaller id. A component or score beyond 64 bits counts as the nearest that fits.
 
     A query never finds its own id, and meets only vectors of its own length; queries that share an
     id share one ranking. A row whose id is null, or whose vector is null or holds a null or
@@ -56,8 +59,8 @@ def _as_columns(ids: np.ndarray, matrix: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _search_shard(
-    k: int, query_ids: np.ndarray, queries: np.ndarray, shard: dict[str, np.ndarray]
-) -> tuple[np.ndarray, ...]:
+    k: int, query_ids: np.ndarray, queries: np.ndarray, shard: dict[str, np.ndarray], so_far: Hits
+) -> Iterator[Hits]:
     ids, queries = shard["ids"], queries.T[shard["dimensions"]]
     columns = shard["columns"].reshape(len(queries), len(ids))
     reach = int(np.linalg.norm(queries, axis=0).max() * np.linalg.norm(columns, axis=0).max() * 1.001) + 1
@@ -65,30 +68,34 @@ def _search_shard(
     exact = np.float64 if reach < 2**52 else np.int64 if reach < 2**62 else object
     queries, columns = queries.astype(exact), columns.astype(exact)
 
-    found = []
+    # This shard may hold a smaller id, so matching an earlier score is enough. A score that was cut off says nothing.
+    is_mark = (places_per_query(so_far.askers) == k - 1) & (so_far.scores > MIN_SCORE)
+    to_beat = np.full(len(query_ids), -reach, exact)
+    to_beat[so_far.askers[is_mark]] = so_far.scores[is_mark].astype(exact).clip(-reach, reach) - 1
+
     for start in range(0, len(query_ids), QUERIES_PER_TILE):
         tile = slice(start, start + QUERIES_PER_TILE)
-        askers, rows, scores = _search_tile(k, query_ids[tile], queries[:, tile], ids, columns, reach)
-        found.append((query_ids[tile][askers], ids[rows], np.clip(scores, -(2**63), 2**63 - 1).astype(np.int64)))
-    return tuple(map(np.concatenate, zip(*found)))
+        askers, rows, scores = _search_tile(k, query_ids[tile], queries[:, tile], ids, columns, to_beat[tile])
+        yield Hits(start + askers, ids[rows], scores.astype(np.int64))
 
 
 def _search_tile(
-    k: int, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, columns: np.ndarray, reach: int
+    k: int, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, columns: np.ndarray, to_beat: np.ndarray
 ) -> list[np.ndarray]:
     """Take ever longer strips of candidates by ascending id, so that a newcomer has to beat, not match, the k-th."""
-    to_beat = np.full(len(query_ids), -reach, columns.dtype)
     best = [np.empty(0, int), np.empty(0, int), np.empty(0, columns.dtype)]
     start = 0
     while start < len(ids):
         end = start + min(max(start, MIN_STRIP), MAX_STRIP)
         askers, rows, scores = pairs_above(queries, columns[:, start:end], to_beat)
-        rows += start
+        rows, scores = rows + start, scores.clip(MIN_SCORE, MAX_SCORE)
         is_other = query_ids[askers] != ids[rows]
         askers, rows, scores = (np.concatenate([old, new[is_other]]) for old, new in zip(best, (askers, rows, scores)))
-        kept = best_per_query(askers, scores, k)
+        order = np.argsort(-scores, kind="stable")
+        order = order[np.argsort(askers[order], kind="stable")]
+        kept = order[places_per_query(askers[order]) < k]
         best = askers, rows, scores = askers[kept], rows[kept], scores[kept]
-        is_last = np.arange(len(askers)) - np.searchsorted(askers, askers) == k - 1
+        is_last = places_per_query(askers) == k - 1
         to_beat[askers[is_last]] = scores[is_last]
         start = end
     return best

@@ -1,7 +1,10 @@
 """Vectors in blocks of bounded size, and how every block of queries meets every shard of an index."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +12,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointlab.functions.planning import json_literal
-from pointlab.workspace import shuffle_partitions, written
+from pointlab.llm.tasks import DROP_SHUFFLES_SETTING
+from pointlab.workspace import scratch_path, session_setting, shuffle_partitions, written
 
 # On average a block holds no more components than this, however long its vectors are.
 BLOCK_COMPONENTS = 1 << 21
+# Each block of queries needs a shuffled copy of the index, so this many copies are on disk at a time.
+BLOCKS_PER_WAVE = 2
 
 _BLOCK = "dimension INT, block INT, ids ARRAY<BIGINT>"
+_MEETING = "dimension", "block", "lane"
+
+
+class Hits(NamedTuple):
+    """Found rows: the place of the query in its block, the row's id, and their score."""
+
+    askers: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def best_of(cls, parts: Iterable["Hits"], k: int) -> "Hits":
+        """Each query's `k` highest scores, by query and then best first. A tie goes to the smaller id."""
+        askers, ids, scores = map(np.concatenate, zip(*parts))
+        order = np.lexsort([~ids, scores, ~askers])[::-1]
+        order = order[places_per_query(askers[order]) < k]
+        return cls(askers[order], ids[order], scores[order])
+
 
 Packer = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
-Searcher = Callable[[np.ndarray, np.ndarray, dict[str, np.ndarray]], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Searcher = Callable[[np.ndarray, np.ndarray, dict[str, np.ndarray], Hits], Iterator[Hits]]
 
 
 def finite_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
@@ -48,36 +72,45 @@ def in_blocks(vectors: DataFrame, block_rows: int, pack: Packer, arrays: str) ->
 def search_shards(shards: DataFrame, queries: DataFrame, k: int, search: Searcher) -> DataFrame:
     """The `k` best of what `search` finds for each query in all shards of its dimension.
 
-    `search` takes query ids, their matrix and a shard's arrays, and gives query ids, found ids and
-    scores of the components' type. A task holds one block of queries while a lane of shards streams
-    past it. There are as many lanes as it takes to keep the cluster busy.
+    `search` takes query ids, their matrix, a shard's arrays and the best hits so far, and yields hits
+    with scores of the components' type. A task holds one block of queries and their best hits while a
+    lane of shards streams past it. Blocks go in waves, each of which stores its result and releases
+    its shuffle, so neither the disk in use nor the cost of a lost executor grows with the queries.
     """
-    number_type = queries.schema["vector"].dataType.elementType.simpleString()
+    spark, number_type = shards.sparkSession, queries.schema["vector"].dataType.elementType.simpleString()
     blocks = in_blocks(queries, BLOCK_COMPONENTS, _as_rows, f"components ARRAY<{number_type}>")
-    n_shards, n_blocks, tasks = _count_blocks(shards), _count_blocks(blocks), shuffle_partitions(shards.sparkSession)
-    n_lanes = {size: min(n_shards[size], -(-tasks // n_blocks[size])) for size in n_shards.keys() & n_blocks.keys()}
+    n_shards, n_blocks = _count_blocks(shards), _count_blocks(blocks)
+    path, schema = scratch_path(spark, "vector-hits"), f"query_id BIGINT, vec_id BIGINT, score {number_type}"
+    with session_setting(spark, DROP_SHUFFLES_SETTING, True):
+        for first in range(0, max(n_blocks.values(), default=1), BLOCKS_PER_WAVE):
+            sizes = {dimension: min(n - first, BLOCKS_PER_WAVE) for dimension, n in n_blocks.items() if n > first}
+            wave = blocks.where(F.col("block").between(first, first + BLOCKS_PER_WAVE - 1))
+            lanes = _in_lanes(shards, n_shards, wave.withColumn("block", F.col("block") - first), sizes)
+            lanes.mapInArrow(partial(_search_lanes, search, k), schema).write.mode("append").parquet(path)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = spark.read.schema(schema).parquet(path)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
 
+def places_per_query(askers: np.ndarray) -> np.ndarray:
+    """For hits in the order of their queries, the place of each among those of its query."""
+    return np.arange(len(askers)) - np.searchsorted(askers, askers)
+
+
+def _in_lanes(shards: DataFrame, n_shards: dict[int, int], blocks: DataFrame, n_blocks: dict[int, int]) -> DataFrame:
+    """A task per block and lane: the queries, then that lane's shards. There are enough lanes to fill the cluster."""
+    tasks = shuffle_partitions(shards.sparkSession)
+    n_lanes = {size: min(n_shards[size], -(-tasks // n_blocks[size])) for size in n_shards.keys() & n_blocks.keys()}
     lanes = _of_dimension(n_lanes)
     sought = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).withColumn("is_shard", F.lit(False))
     offered = shards.withColumns({"lane": F.col("block") % lanes, "is_shard": F.lit(True)})
     offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), _of_dimension(n_blocks) - 1)))
     n_meetings = max((n_lanes[size] * n_blocks[size] for size in n_lanes), default=1)
-    found = (
+    return (
         offered.unionByName(sought, allowMissingColumns=True)
         .repartitionById(n_meetings, F.col("block") * lanes + F.col("lane"))
-        .sortWithinPartitions("dimension", "block", "lane", "is_shard")
-        .mapInArrow(partial(_search_lanes, search), f"query_id BIGINT, vec_id BIGINT, score {number_type}")
+        .sortWithinPartitions(*_MEETING, "is_shard")
     )
-    # Spark cuts each task's rows down to `k` per query before this shuffle.
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def best_per_query(queries: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """The places of each query's `k` highest scores, by query and then best first. A tie goes to the earlier place."""
-    order = np.argsort(-scores, kind="stable")
-    order = order[np.argsort(queries[order], kind="stable")]
-    return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
 
 
 def _of_dimension(values: dict[int, int]) -> Column:
@@ -102,13 +135,18 @@ def _packed(pack: Packer, rows: pa.Table) -> pa.Table:
     return row
 
 
-def _search_lanes(search: Searcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = [field.name for field in batch.schema if pa.types.is_list(field.type)]
-        for row in batch.to_struct_array():
-            arrays = {name: row[name].values.to_numpy() for name in lists if row[name].is_valid}
-            if not row["is_shard"].as_py():
-                query_ids = arrays["ids"]
-                queries = arrays["components"].reshape(len(query_ids), row["dimension"].as_py())
-            else:
-                yield pa.record_batch(list(search(query_ids, queries, arrays)), ["query_id", "vec_id", "score"])
+def _search_lanes(search: Searcher, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """At most `k` rows per query and lane, however many shards the lane has."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for (dimension, *_), meeting in groupby(rows, itemgetter(*_MEETING)):
+        block = _arrays(next(meeting))
+        query_ids, queries = block["ids"], block["components"].reshape(len(block["ids"]), dimension.as_py())
+        best = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype))
+        for shard in meeting:
+            best = Hits.best_of([best, *search(query_ids, queries, _arrays(shard), best)], k)
+        yield pa.record_batch([query_ids[best.askers], best.ids, best.scores], ["query_id", "vec_id", "score"])
+
+
+def _arrays(row: pa.StructScalar) -> dict[str, np.ndarray]:
+    lists = ((name, value) for name, value in row.items() if pa.types.is_list(value.type))
+    return {name: value.values.to_numpy() for name, value in lists if value.is_valid}

@@ -26,7 +26,7 @@ def best_five(scores, query_ids):
     """Rows of query, rank, id and score, from a matrix of all scores. Ids are row numbers."""
     rows = []
     for query in query_ids:
-        others = [other for other in np.argsort(-scores[query], kind="stable").tolist() if other != query]
+        others = sorted(set(range(len(scores))) - {query}, key=lambda other: (-scores[query, other].item(), other))
         rows += [(query, rank, other, scores[query, other].item()) for rank, other in enumerate(others[:5], 1)]
     return rows
 
@@ -93,6 +93,26 @@ def test_exact_search_with_many_ties_shards_and_query_blocks(spark, monkeypatch)
     assert_same_rows(top_inner_products(rows, rows.where("vec_id % 2 = 0")), expected)
 
 
+@pytest.mark.parametrize("size", [1.0, 2.0**20, 2.0**40])
+def test_bounds_from_earlier_shards_lose_no_tie(spark, configure, size):
+    configure("spark.sql.shuffle.partitions", 1)
+    matrix = np.random.default_rng(4).integers(1, 4, (300, 3)) * size
+    matrix[::100] *= -1
+    rows, integers = embeddings(spark, enumerate(matrix.tolist())), (256 * matrix).astype(np.int64).astype(object)
+    expected = best_five((integers @ integers.T).clip(-(2**63), 2**63 - 1).astype(np.int64), range(0, 300, 10))
+    assert_same_rows(top_inner_products(rows, rows.where("vec_id % 10 = 0"), shard_rows=20), expected)
+
+
+def test_a_lane_passes_on_only_its_best_hits(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(vector_blocks, "BLOCK_COMPONENTS", 80)
+    matrix = np.random.default_rng(5).normal(size=(100, 4))
+    rows = embeddings(spark, enumerate(matrix.tolist()))
+    found = search_index(build_index(rows), rows)
+    assert_same_rows(found, best_five(cosines(matrix), range(100)))
+    assert spark.read.parquet(*found.inputFiles()).count() == 5 * 100
+
+
 def test_exact_search_of_odd_rows(spark):
     small = [(0, [1.0, -0.001]), (1, [0.0, 0.0]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, []), (4, [])]
     huge = [(5, [2.0**20 + 2**-8]), (6, [2.0**20 + 2**-8]), (7, [1e30] * 3), (8, [-1e30] * 3)]
