@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from pointlab.llm.array_files import map_arrays, write_arrays
 from pointlab.llm.arrays import changes, places_in, scrambled
-from pointlab.llm.ngram_routing import BOUNDARY, HotContexts, Router, unpacked
+from pointlab.llm.ngram_routing import BOUNDARY, HotContexts, Router
 from pointlab.llm.ngram_trie import MAX_RANKED, RARE, summed, write_trie
+from pointlab.llm.parcels import unpacked
 from pointlab.llm.tasks import DROP_SHUFFLES_SETTING, PerWorker, chunks, whole_text
 from pointlab.llm.words import words_of
 from pointlab.sources.files import as_uri
@@ -132,9 +133,10 @@ def _write_tries(texts: DataFrame, router: Router, folder: str, discount: float,
     shared = PerWorker(spark, Router.from_arrays, *router.arrays())
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (parcel for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
-        path = trie_path(folder, key[0].as_py())
-        yield from _build_trie(shared.get(), unpacked(parcels, shared.get().order), path, discount, shard_tokens)
+        received = chunks(batch.select(["parcel"]).drop_null() for batch in batches)
+        tables = (unpacked(chunk[0], shared.get().order + 1)[0] for chunk in received)
+        parts = ((table[:-1], table[-1].view(np.int64)) for table in tables)
+        yield from _build_trie(shared.get(), parts, trie_path(folder, key[0].as_py()), discount, shard_tokens)
 
     parcels = texts.mapInArrow(partial(_count_ngrams, shared), "shard BIGINT, parcel BINARY")
     all_shards = spark.range(router.n_shards, numPartitions=1).withColumn("parcel", F.lit(None))
@@ -168,7 +170,7 @@ def _count_hot_candidates(shared: PerWorker, batches: Iterator[pa.RecordBatch])
 def _count_ngrams(shared: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, BLOCK_BYTES):
         block = shared.get().block(chunk[0])
-        shards, _, parcels = zip(*block.parcels(np.bincount(block.of_token)))
+        shards, _, parcels = block.parcels(np.bincount(block.of_token))
         yield pa.record_batch({"shard": shards, "parcel": parcels})
 
 

@@ -5,15 +5,14 @@ A context with too many occurrences for that is hot: its n-grams are spread by t
 its totals are known to every task.
 """
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from pointlab.llm.array_files import compressed, expanded
 from pointlab.llm.arrays import offsets_of, places_in, scrambled, sorting_order
-from pointlab.llm.ngram_trie import MAX_RANKED, RARE, distinct_ngrams
+from pointlab.llm.ngram_trie import RARE, distinct_ngrams
+from pointlab.llm.parcels import packed
 from pointlab.llm.words import words_of
 
 # The code that opens each text as a context, and ends it as a token.
@@ -40,13 +39,10 @@ class Block(NamedTuple):
     of_token: np.ndarray
     tokens_per_text: np.ndarray
 
-    def parcels(self, *values: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-        """For each shard: its number, its number of n-grams, and those n-grams compressed with their `values`."""
-        shards, starts, sizes = np.unique(self.shards, return_index=True, return_counts=True)
-        for shard, start, size in zip(shards.tolist(), starts, sizes.tolist()):
-            grams = self.grams[:, start : start + size]
-            own_values = (each[start : start + size] for each in values)
-            yield shard, size, compressed(grams[grams >= RARE], *np.minimum(grams, MAX_RANKED), *own_values)
+    def parcels(self, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The shards that have n-grams here, how many each has, and a parcel of those with their `values` below."""
+        shards, sizes = np.unique(self.shards, return_counts=True)
+        return shards, sizes, packed(np.vstack([self.grams, *(each.view(np.uint64) for each in values)]), sizes)
 
 
 class Router(NamedTuple):
@@ -115,12 +111,3 @@ class Router(NamedTuple):
             found.append((columns, places[places >= 0]))
             keys[columns] = scrambled(keys[columns] + following[columns])
         return found, keys
-
-
-def unpacked(parcels: Iterable[bytes], order: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The n-grams of each of the `Block.parcels`, followed by their values."""
-    for parcel in parcels:
-        rare_codes, *arrays = expanded(parcel)
-        grams = np.stack(arrays[:order])
-        grams[grams == MAX_RANKED] = rare_codes
-        yield grams.view(np.uint64), *arrays[order:]

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.planning import computed_once
 from pointlab.llm.array_files import compressed, expanded
-from pointlab.llm.arrays import offsets_of, unrolled
+from pointlab.llm.arrays import unrolled
 from pointlab.llm.ngram_model import BLOCK_BYTES, NgramModel, trie_path
-from pointlab.llm.ngram_routing import Router, unpacked
+from pointlab.llm.ngram_routing import Router
 from pointlab.llm.ngram_trie import PROBABILITIES, Trie, quantised
+from pointlab.llm.parcels import packed, unpacked
 from pointlab.llm.tasks import PerWorker, chunk_ranges, chunks, whole_text
 from pointlab.workspace import shuffle_partitions
 
@@ -57,7 +58,8 @@ def score_texts(docs: DataFrame, model: NgramModel, *, id_column: str = "doc_id"
     sent = sent.repartition(*ADDRESS).select("*", computed_once({"is_layout": F.col("shard") == HOME}))
     answers = sent.where("NOT is_layout").groupBy(*ADDRESS).applyInArrow(answer, answer_schema)
     blocks = sent.where("is_layout").groupBy(*ADDRESS).cogroup(answers.groupBy(*ADDRESS))
-    scores = blocks.applyInArrow(lambda own, got: _combine(own, got, n_tokens, n_types), f"id {id_type}, {_SCORES}")
+    combine = partial(_combine, router.order, n_tokens, n_types)
+    scores = blocks.applyInArrow(lambda layout, received: combine(layout, received), f"id {id_type}, {_SCORES}")
     return scores.withColumnRenamed("id", id_column)
 
 
@@ -67,26 +69,25 @@ def _ask(shared: PerWorker, n_salts: int, batches: Iterator[pa.RecordBatch]) ->
     for number, chunk in enumerate(chunks(batches, BLOCK_BYTES)):
         partition = TaskContext.get().partitionId()
         block, name = router.block(chunk["text"]), partition << 32 | number
-        rows = [(HOME, name, compressed(block.tokens_per_text, block.of_token))]
-        for shard, size, parcel in block.parcels():
-            # A context can be hot here although it was not in training. Such parcels go separate ways.
-            is_outsized = size > 1_024 + 4 * len(block.shards) // router.n_shards
-            rows.append((shard, name if is_outsized else (partition + number) % n_salts, parcel))
-        shards, salts, parcels = zip(*rows)
-        ids = pa.ListArray.from_arrays([0] + [len(chunk)] * len(rows), chunk["id"])
-        columns = {"shard": shards, "salt": salts, "sender": [name] * len(rows), "parcel": parcels, "ids": ids}
-        yield pa.record_batch(columns)
+        layout = pa.array([compressed(block.tokens_per_text, block.of_token)])
+        ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["id"])
+        yield pa.record_batch({"shard": [HOME], "salt": [name], "sender": [name], "parcel": layout, "ids": ids})
+
+        shards, sizes, parcels = block.parcels()
+        # A context can be hot here although it was not in training. Such parcels go separate ways.
+        is_outsized = sizes > 1_024 + 4 * len(block.shards) // router.n_shards
+        address = {"shard": shards, "salt": np.where(is_outsized, name, (partition + number) % n_salts)}
+        content = {"sender": np.full(len(shards), name), "parcel": parcels, "ids": pa.nulls(len(shards), ids.type)}
+        yield pa.record_batch(address | content)
 
 
 def _answer(router: Router, trie: Trie, discount: float, questions: pa.RecordBatch) -> pa.RecordBatch:
     answers = []
     for start, end in chunk_ranges(questions["parcel"], LOOK_UP_BYTES):
-        asked = [grams for (grams,) in unpacked(questions["parcel"][start:end].to_pylist(), router.order)]
-        results = _look_up(router, trie, discount, np.hstack(asked))
-        offsets = offsets_of([grams.shape[1] for grams in asked])
-        answers += [compressed(*(row[first:last] for row in results)) for first, last in zip(offsets, offsets[1:])]
-    address = {"shard": [HOME] * len(answers), "salt": questions["sender"]}
-    return pa.record_batch(address | {"sender": questions["shard"], "parcel": answers})
+        grams, sizes = unpacked(questions["parcel"][start:end], router.order)
+        answers.append(packed(np.stack(_look_up(router, trie, discount, grams)).view(np.uint64), sizes))
+    address = {"shard": np.full(len(questions), HOME), "salt": questions["sender"]}
+    return pa.record_batch(address | {"sender": questions["shard"], "parcel": pa.concat_arrays(answers)})
 
 
 def _look_up(router: Router, trie: Trie, discount: float, grams: np.ndarray) -> list[np.ndarray]:
@@ -103,11 +104,11 @@ def _look_up(router: Router, trie: Trie, discount: float, grams: np.ndarray) ->
     return [counts, *probabilities, *backoffs]
 
 
-def _combine(layout: pa.Table, answers: pa.Table, n_tokens: int, n_types: int) -> pa.Table:
+def _combine(order: int, n_tokens: int, n_types: int, layout: pa.Table, answers: pa.Table) -> pa.Table:
     """Interpolate each token's probability from the shortest context to the longest, and sum by text."""
     tokens_per_text, of_token = expanded(layout["parcel"][0].as_py())
-    by_shard = map(expanded, answers.sort_by("sender")["parcel"].to_pylist())
-    counts, *weights = map(np.concatenate, zip(*by_shard))
+    by_shard = answers.sort_by("sender")["parcel"].combine_chunks()
+    counts, *weights = unpacked(by_shard, 2 * order - 1)[0].view(np.int64)
     weights = [codes.astype(np.uint8)[of_token] for codes in weights]
 
     # The n-gram at a place predicts the token that the next n-gram starts with. Any boundary is an end.
