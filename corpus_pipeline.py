@@ -17,7 +17,7 @@ from pointlab.llm.packing import pack_documents
 from pointlab.llm.queries import TOKENIZER_FILE, read_corpus
 from pointlab.llm.secret_scan import redact_secrets
 from pointlab.llm.tasks import unused_name
-from pointlab.workspace import written
+from pointlab.workspace import session_setting, written
 
 # The operators work on a megabyte of text at a time, so Spark's far larger batches would only take up memory.
 ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
@@ -79,8 +79,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of a data folder. The result has one row per packed sequence."""
+    """Apply all stages to the `documents` table of a data folder. The result has one row per packed sequence.
+
+    The session's own batch size is put back afterwards.
+    """
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+    with session_setting(spark, *ARROW_BATCHES):
+        for name, stage in STAGES:
+            docs = written(stage(spark, docs, sf_dir), name)
     return docs

@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import ARROW_BATCHES, STAGES, run
 from pointlab.workspace import small_frame, written
 from tests.builders import write_parquet
 from tests.llm.corpus import prose, with_clashing_columns
@@ -41,6 +41,8 @@ def test_stages_one_by_one(spark, clean):
     assert {row[0] for row in packed} == {row[0] for row in masked}
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_gives_no_rows_and_leaves_the_session_as_it_was(spark, configure, tmp_path):
+    configure(ARROW_BATCHES[0], "9m")
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get(ARROW_BATCHES[0]) == "9m"
