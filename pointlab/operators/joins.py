@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
-from pointlab.workspace import checkpointed, shuffle_partitions
+from pointlab.workspace import checkpointed, checkpointed_with_totals, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.pointlab.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -17,21 +17,16 @@ SAMPLED_SHARE = 0.02
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `lookup` without arrays or maps that has few rows per key (inner, left, semi or anti).
 
-    The lookup is computed once and measured. If it is small it is broadcast, and `rows` are not
-    shuffled at all. Otherwise both are shuffled, with the heaviest keys spread over many tasks.
+    The lookup is computed once and measured on the way. If it is small it is broadcast, and `rows` are
+    not shuffled at all. Otherwise both are shuffled, with the heaviest keys spread over many tasks.
     Finding those takes a further pass over `rows`, so checkpoint them first if they are costly.
     """
-    lookup = checkpointed(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _size_in_bytes(lookup) <= limit:
+    lookup, (n_bytes,) = checkpointed_with_totals(lookup, F.sum(_value_size(F.struct(*lookup.columns), lookup.schema)))
+    if (n_bytes or 0) <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
-    return frame.agg(F.sum(_value_size(F.struct("*"), frame.schema))).first()[0] or 0
-
-
 def _value_size(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("bigint")
     if isinstance(kind, StructType):

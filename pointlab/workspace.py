@@ -2,19 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from urllib.parse import urlparse
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _IN_SHARED_FOLDER: WeakSet[DataFrame] = WeakSet()
+_RUN_FOLDER: ContextVar[str | None] = ContextVar("run_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +37,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/pointlab/{purpose}-{uuid.uuid4().hex}"
+    parent = _RUN_FOLDER.get() or f"{shared_folder(spark)}/pointlab"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Give the block a new folder for its scratch paths and `written` tables, and remove that folder afterwards.
+
+    What has to last must be stored under a path from outside the block.
+    """
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(scratch_path(spark, purpose))
+    entered = _RUN_FOLDER.set(folder.toString())
+    try:
+        yield
+    finally:
+        _RUN_FOLDER.reset(entered)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -55,6 +74,30 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
+def stored_with_totals(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], *aggregates: Column
+) -> tuple[DataFrame, tuple]:
+    """What `store` makes of a frame by computing it once, and aggregates of all its rows, taken as they pass.
+
+    They are observed in the stage that writes, where a task that is run again counts only once.
+    """
+    observation = Observation()
+    stored = store(frame.observe(observation, *(each.alias(f"total_{n}") for n, each in enumerate(aggregates))))
+    return stored, tuple(observation.get.values())
+
+
+def checkpointed_with_totals(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """`checkpointed`, and aggregates of all rows. They take a pass of their own only if the frame is stored already."""
+    if frame in _IN_SHARED_FOLDER:
+        return frame, tuple(frame.agg(*aggregates).first())
+    return stored_with_totals(frame, checkpointed, *aggregates)
+
+
+def written_with_totals(frame: DataFrame, purpose: str, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """`written`, and aggregates of all rows that take no pass of their own."""
+    return stored_with_totals(frame, partial(written, purpose=purpose), *aggregates)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the passes of one loop. Lost blocks are rebuilt from its lineage."""
