@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.planning import computed_once
 from pointlab.operators.joins import lookup_join
-from pointlab.workspace import checkpointed, shuffle_partitions
+from pointlab.workspace import checkpointed_with_totals, shuffle_partitions
 
-SLICES_PER_TASK = 8
-MAX_SLICES = 100_000
+CUTS_PER_TASK = 8
+MAX_CUTS = 100_000
+# `monotonically_increasing_id` counts each task's rows from a multiple of this number.
+IDS_PER_TASK = 2**33
 # A group of up to so many rows is no burden for one task.
 SHORT_GROUP_ROWS = 1_000_000
 
@@ -24,21 +26,19 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, m
     """Add `slice`, counting up from 0 along each group's order, with `starts_slice` and `is_sliced`.
 
     `starts_slice` marks the rows at which a group is cut, and `is_sliced` all rows of such a group.
-    On average a slice has at least `min_rows` rows. There are at most `2 * MAX_SLICES` cuts.
+    On average a slice has at least `min_rows` rows. Finding the cuts, at most `MAX_CUTS`, takes one
+    pass over `keys` and `order`.
     """
-    wanted = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    rows_per_slice = max(min_rows, rows.count() // wanted, 2)
-    max_cuts = 2 * wanted - 1
-    lottery = F.xxhash64(*keys, *order)
+    max_cuts = min(CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
     place = F.struct(*order)
-    drawn = rows.where(lottery < -(2**63) + 2**64 // rows_per_slice).select(*keys, *order).distinct()
-    cuts = drawn.orderBy(lottery, *keys, *order).limit(max_cuts)
-    cuts = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    drawn = _sample_once(rows.select(*keys, *order), max_cuts, min_rows)
+    cuts = drawn.groupBy(*keys).agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    cuts, (most_cuts,) = checkpointed_with_totals(cuts, F.max(F.size("_cuts")))
 
     # A binary search for the number of the group's cuts at or before the row, one bit per step.
     searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_found", F.lit(0))
     found = F.col("_found")
-    for bit in reversed(range(max_cuts.bit_length())):
+    for bit in reversed(range((most_cuts or 0).bit_length())):
         passed = F.get("_cuts", found + (2**bit - 1)) <= place
         searched = searched.withColumn("_found", found + F.when(passed, 2**bit).otherwise(0))
     result = {
@@ -137,12 +137,32 @@ def head_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
         return short.withColumn(name, place).where(F.col(name) <= count)
 
     long_groups = rows.groupBy(*keys).count().where(F.col("count") > max(count, SHORT_GROUP_ROWS)).select(*keys)
-    if (long_groups := checkpointed(long_groups)).isEmpty():
+    long_groups, (n_long,) = checkpointed_with_totals(long_groups, F.count("*"))
+    if not n_long:
         return directly(rows)
     short, long = (lookup_join(rows, long_groups, keys, how).select(rows.columns) for how in ("anti", "semi"))
     return directly(short).union(first_rows(long, keys, order, count, name))
 
 
+def _sample_once(rows: DataFrame, size: int, min_rows: int) -> DataFrame:
+    """About `size` distinct rows, but no more than one in `min_rows`, without counting the rows first.
+
+    A row's hash gives it a lot and one of `size` urns, and the least lot of each urn wins. Minima
+    merge in any order, so the sample is an ordinary aggregation. The further a scan has come, the
+    smaller a lot must be to stand a chance, which keeps all but a few rows of each task out of it.
+    """
+    hashed = F.xxhash64(*rows.columns)
+    drawn = {
+        "lot": hashed / 2.0**64 + 0.5,
+        "urn": F.pmod(hashed, F.lit(size)),
+        "seen": F.monotonically_increasing_id() % IDS_PER_TASK + 1,
+        "quota": F.greatest(2 * size / (F.spark_partition_id() + 1), F.lit(2 * CUTS_PER_TASK)),
+    }
+    entries = rows.select(F.struct(*rows.columns).alias("row"), *(value.alias(name) for name, value in drawn.items()))
+    hopeful = entries.where(f"lot * {max(min_rows, 2)} < 1 AND lot * seen < quota")
+    return hopeful.groupBy("urn").agg(F.min_by("row", "lot").alias("row")).select("row.*")
+
+
 def _slice_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "slice").orderBy(*order)
 
