@@ -16,12 +16,16 @@ from pointlab.llm.tasks import bytes_of, slices_of
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 KEY_BYTES = LEADING_BYTES - 1
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
+# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and up.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLING = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(0x100)) - _PRINTABLE))}
+ALPHABET = "".join(chr(_SPELLING.get(byte, byte)) for byte in range(0x100))
 
 
 class Splitter:
     """Splits texts exactly as a tokenizer's byte-level pre-tokenizer does, with array operations."""
 
-    def __init__(self, tokenizer_json: bytes) -> None:
+    def __init__(self, tokenizer_json: bytes, *, special_tokens: bool = True) -> None:
         config = json.loads(tokenizer_json)
         splitting, added = config["pre_tokenizer"] or {}, config["added_tokens"]
         if (
@@ -34,7 +38,7 @@ class Splitter:
             raise ValueError("Tokens can be counted only for a plain byte-level tokenizer without a normalizer.")
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._special = "|".join(map(re.escape, longest_first))
+        self._special = "|".join(map(re.escape, longest_first)) if special_tokens else ""
         self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

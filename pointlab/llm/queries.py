@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointlab.llm.alignment import align_tokens
 from pointlab.llm.bpe import PACKED_ID, decode, encode
 from pointlab.llm.chat import format_conversations, masked_texts, parse_turns
 from pointlab.llm.jaccard_join import similarity_classes
@@ -11,7 +12,10 @@ from pointlab.llm.nearest_neighbours import build_index, search_index
 from pointlab.llm.ngram_model import train_model
 from pointlab.llm.ngram_scoring import score_texts
 from pointlab.llm.packing import pack_documents
+from pointlab.llm.pair_index import PairIndex
+from pointlab.llm.periodic_runs import collapse_runs
 from pointlab.llm.secret_scan import BASE_RULES, find_secrets
+from pointlab.llm.sharding import ShardTree
 from pointlab.llm.token_counts import count_tokens
 from pointlab.llm.top_k import top_inner_products
 from pointlab.sources.files import across_all_cores
@@ -20,7 +24,10 @@ from pointlab.sources.tables import table_path
 # Vocabulary files in the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1_024
+N_SHARDS = 8
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 IS_QUERY = "vec_id % 50 = 0"
 
 
@@ -107,6 +114,42 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where(IS_QUERY))
 
 
+def metadata_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot among `N_SHARDS` shards of nearly equal bytes, with a checksum of its text.
+
+    `law` names what is balanced. Another number of shards gives another tree, so no `grown_shard` is promised.
+    """
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", *SHARD_DIMENSIONS, checksum)
+    return ShardTree(docs, SHARD_DIMENSIONS, n_shards=N_SHARDS).manifest().selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are in the whole corpus."""
+    aligned = align_tokens(read_corpus(spark, data_dir), TOKENIZER_FILE, PIECE_FILE)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    index = PairIndex.build(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    return index.scored_documents().select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "doc_count_sum"
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return collapse_runs(docs.select("doc_id", "text")).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text as they read back from the result."""
     parsed = format_conversations(turns).select(

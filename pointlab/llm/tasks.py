@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -53,6 +53,18 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def as_row(rows: DataFrame) -> Column:
+    """The caller's columns as one struct named `row`, beside which an operator may use any names."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns)).alias("row")
+
+
+def row_with(frame: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The columns that `as_row` packed, and then `results`, which replace those of the same names."""
+    names = {unused_name(): name for name in results}
+    added = (results[name].alias(unused) for unused, name in names.items())
+    return frame.select("row.*", *added).drop(*results).withColumnsRenamed(names)
+
+
 def with_results(rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], list]) -> DataFrame:
     """Add the columns of `schema`, which `compute` makes from chunks of `source`, without a shuffle.
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pointlab.llm.arrays import offsets_of, sorting_order
-from pointlab.llm.pretokens import KEY_BYTES, LengthTable, Splitter
+from pointlab.llm.pretokens import ALPHABET, KEY_BYTES, LengthTable, Splitter
 from pointlab.llm.tasks import PerWorker, chunks, read_tokenizer_file, whole_text, with_results
 from pointlab.workspace import written
 
@@ -24,10 +24,6 @@ CACHE_ENTRIES = 1 << 18
 SUMMARIES_PER_MERGE = 8
 
 _SUMMARY = "pretoken BINARY, n BIGINT"
-# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and up.
-_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(0x100)) - _PRINTABLE))}
-_ALPHABET = "".join(chr(_SPELLING.get(byte, byte)) for byte in range(0x100))
 
 
 def frequent_lengths(
@@ -76,7 +72,7 @@ class _LengthCache(dict):
         self._tokenize = splitter.tokenizer.model.tokenize
 
     def __missing__(self, pretoken: bytes) -> int:
-        self[pretoken] = length = len(self._tokenize(pretoken.decode("latin-1").translate(_ALPHABET)))
+        self[pretoken] = length = len(self._tokenize(pretoken.decode("latin-1").translate(ALPHABET)))
         return length
 
     def lengths(self, pretokens: pa.Array) -> np.ndarray:

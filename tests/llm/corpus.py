@@ -23,6 +23,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "id row size score Score n_tokens lang_pred token_ids decoded secrets digest signature class_id n_links"
     " bucket block shard rank query_id vector dimension language window tree node position branch formatted a.b"
+    " runs collapsed start length period groups links number bitmap n_a count_sum slot slice cut"
 ).split()
 
 # Texts made of the characters at which tokenizers split differently.
