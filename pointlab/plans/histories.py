@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.sources.files import output_folder, write_table
-from pointlab.sources.histories import check_histories, history_rows, read_histories, split_histories
-from pointlab.workspace import cached, checkpointed
+from pointlab.sources.histories import check_histories, history_rows, read_histories, split_histories, write_history
+from pointlab.sources.history_archive import FILE_BYTES, HistoryArchive
+from pointlab.workspace import cached, checkpointed, checkpointed_with_totals
 
 
 def load_history_files(
     spark: SparkSession, input_path: str, rejects_path: str, *, overwrite: bool = False
 ) -> DataFrame:
     """Load JSON histories as cluster rows, setting the unsound ones aside with their fault."""
-    histories = read_histories(spark, input_path)
-    # Both outputs come from one parse, and only the rejects still need their text after it.
-    rejected_text = F.when(F.col("fault").isNotNull(), F.col("history_json"))
-    checked = checkpointed(check_histories(histories).withColumn("history_json", rejected_text))
-    unsound = checked.where("fault IS NOT NULL").select(*histories.columns, "fault")
+    rows, unsound = _rows_and_unsound(read_histories(spark, input_path))
     write_table(unsound, rejects_path, overwrite=overwrite)
-    return history_rows(checked)
+    return rows
 
 
 def repair_history_files(
@@ -38,3 +35,62 @@ def repair_history_files(
         pieces.where("document_no IS NULL").select(histories.columns).write.parquet(f"{target}/remainders.parquet")
     stored = spark.read.schema(documents.schema).parquet(f"{output_path}/documents.parquet")
     return stored.drop("run_id", "history_json").withColumnRenamed("source_run_id", "run_id")
+
+
+def archive_history_files(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    layout: str = "runs",
+    file_bytes: int = FILE_BYTES,
+    compression: str = "none",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Gather many JSON histories into a few files of JSON lines, and return the index of those files.
+
+    A line holds a whole run, or with the layout `rows` one cluster at one iteration. Unsound
+    histories are set aside in `<output_path>/rejected`.
+    """
+    with output_folder(spark, output_path, overwrite=overwrite) as target:
+        rows, unsound = _rows_and_unsound(read_histories(spark, input_path))
+        HistoryArchive.write(rows, target, layout=layout, file_bytes=file_bytes, compression=compression)
+        unsound.write.parquet(f"{target}/rejected")
+    return HistoryArchive(spark, output_path).index
+
+
+def load_history_archive(
+    spark: SparkSession, archive_path: str, rejects_path: str, *, overwrite: bool = False
+) -> DataFrame:
+    """Load an archive of histories as cluster rows, setting damaged lines aside with their file and fault."""
+    archive = HistoryArchive(spark, archive_path)
+    checked = _parsed_once(archive.checked_lines(), "line_text")
+    damaged = checked.where("fault IS NOT NULL").select("file_name", "line_text", "fault")
+    write_table(damaged, rejects_path, overwrite=overwrite)
+    return archive.layout.rows(checked)
+
+
+def verify_history_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """List the files of an archive of histories that were lost, added or altered since it was written."""
+    return HistoryArchive(spark, archive_path).changed_files()
+
+
+def restore_history(
+    spark: SparkSession, archive_path: str, run_id: int | str, output_path: str, *, overwrite: bool = False
+) -> DataFrame:
+    """Save one run of an archive as a JSON history of its own again. Only the files that hold it are read."""
+    rows, (n_rows,) = checkpointed_with_totals(HistoryArchive(spark, archive_path).read([int(run_id)]), F.count("*"))
+    if not n_rows:
+        raise ValueError(f"{archive_path} holds no run {run_id}.")
+    write_history(rows, output_path, overwrite=overwrite)
+    return rows
+
+
+def _rows_and_unsound(histories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    checked = _parsed_once(check_histories(histories), "history_json")
+    return history_rows(checked), checked.where("fault IS NOT NULL").select(*histories.columns, "fault")
+
+
+def _parsed_once(checked: DataFrame, text: str) -> DataFrame:
+    """Rows and rejects come from one parse, and only the rejects still need their `text` after it."""
+    return checkpointed(checked.withColumn(text, F.when(F.col("fault").isNotNull(), F.col(text))))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointlab.clustering import history
 from pointlab.plans.histories import load_history_files, repair_history_files
-from pointlab.sources.histories import load_histories, load_latest_runs, render_histories, write_history_files
+from pointlab.sources.histories import load_histories, load_latest_runs
+from pointlab.sources.history_archive import HistoryArchive
 from pointlab.sources.tables import table_path
 from pointlab.workspace import scratch_path
 
@@ -27,10 +28,13 @@ def cluster_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_cluster_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the sound histories as one compact JSON file each, in iteration order, and load those files."""
-    path = scratch_path(spark, "compact-histories")
-    write_history_files(render_histories(_clusters(spark, data_dir)), path)
-    return load_histories(spark, path)
+    """Archive the sound histories as JSON lines, a whole run to a line, and load that archive."""
+    return HistoryArchive.write(_clusters(spark, data_dir), scratch_path(spark, "history-runs")).read()
+
+
+def sink_cluster_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the sound histories as flat JSON lines, one per iteration and cluster, and load that archive."""
+    return HistoryArchive.write(_clusters(spark, data_dir), scratch_path(spark, "history-rows"), layout="rows").read()
 
 
 def history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

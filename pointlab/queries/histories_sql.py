@@ -31,6 +31,7 @@ CLUSTER_HISTORY_LOAD = f"""
     SELECT run_id, iteration, {_CLUSTERS}, {", ".join(BOUNDS)} FROM numbered JOIN sound USING (run_id)"""
 
 SINK_CLUSTER_HISTORY = CLUSTER_HISTORY_LOAD
+SINK_CLUSTER_HISTORY_ROWS = CLUSTER_HISTORY_LOAD
 
 HISTORY_SNAPSHOT = f"""
     SELECT run_id, label, iteration, max(iteration) OVER run AS last_iteration, n, longitude, latitude, width, height

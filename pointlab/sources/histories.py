@@ -63,7 +63,7 @@ def check_histories(histories: DataFrame) -> DataFrame:
         "bounds": F.from_json(text, ", ".join(f"{name} INT" for name in BOUNDS), _STRICT_JSON),
         "iterations": F.transform(entries, _parse_iteration),
     }
-    parsed = _with_members(histories).select(*histories.columns, computed_once(parts))
+    parsed = with_members(histories).select(*histories.columns, computed_once(parts))
     numbers = F.col("iterations.iteration")
     # As a map value, an iteration given as quoted JSON text looks the same as a real object.
     has_quoted_iteration = text.rlike(r'"[0-9]++"\s*+:\s*+"\s*+\{')
@@ -92,7 +92,7 @@ def load_latest_runs(spark: SparkSession, path: str) -> DataFrame:
     """As `load_histories`, but a file that holds several runs gives the last complete one."""
     pieces = _pieces_where(F.col("_members").isNull())
     latest = F.coalesce(F.get(F.filter(pieces, lambda piece: piece.is_latest), 0).history_json, "history_json")
-    histories = _with_members(read_histories(spark, path)).select("run_id", computed_once({"history_json": latest}))
+    histories = with_members(read_histories(spark, path)).select("run_id", computed_once({"history_json": latest}))
     return history_rows(check_histories(histories))
 
 
@@ -100,7 +100,8 @@ def render_histories(rows: DataFrame) -> DataFrame:
     """The inverse of `history_rows`: `run_id` and `history_json`, with iterations and labels in order."""
     clusters = F.sort_array(F.collect_list(F.struct(*LISTS)))
     lists = F.to_json(F.struct(*(clusters[name].alias(name) for name in LISTS)))
-    iterations = rows.withColumnRenamed("n", "count").groupBy("run_id", *BOUNDS, "iteration")
+    # One shuffle by run serves both groupings. A run is one document, and so has to fit in a task anyway.
+    iterations = rows.repartition("run_id").withColumnRenamed("n", "count").groupBy("run_id", *BOUNDS, "iteration")
     members = iterations.agg(F.format_string('"%s":%s', "iteration", lists).alias("member"))
     in_order = F.sort_array(F.collect_list(F.struct("iteration", "member")))["member"]
     bounds = [F.format_string(f'"{name}":%s', name) for name in BOUNDS]
@@ -110,7 +111,7 @@ def render_histories(rows: DataFrame) -> DataFrame:
 
 def write_history(rows: DataFrame, path: str, *, overwrite: bool = False) -> None:
     """Save the cluster rows of one run as a folder with one JSON file. It is never appended to."""
-    document = render_histories(rows.withColumn("run_id", F.lit(0)).coalesce(1)).select("history_json")
+    document = render_histories(rows.withColumn("run_id", F.lit(0))).coalesce(1).select("history_json")
     with output_folder(rows.sparkSession, path, overwrite=overwrite) as target:
         document.write.text(target)
 
@@ -131,9 +132,9 @@ def split_histories(histories: DataFrame) -> DataFrame:
     return check_histories(histories).select(*histories.drop("history_json").columns, F.inline(pieces))
 
 
-def _with_members(histories: DataFrame) -> DataFrame:
+def with_members(histories: DataFrame, column: str = "history_json") -> DataFrame:
     """Add `_members`: the top-level keys and values as a map if the text is exactly one object, else null."""
-    text, objects = F.col("history_json"), F.col("_objects")
+    text, objects = F.col(column), F.col("_objects")
     # Spark stops reading after the first JSON value. In a list, and followed by a closing object
     # that the text cannot contain, anything but exactly one value is noticed.
     closing = F.xxhash64(text).cast("string")
