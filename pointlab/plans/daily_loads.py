@@ -1,13 +1,13 @@
 """Tables that are kept up to date from the device feed, one day of arrivals at a time.
 
-A table remembers how far each day is loaded, and a run asks the feed only for what came after. So a
-run at noon is completed by the next one, and a day that was left out can be added later. This relies
-on `received_at` being the order in which a day's rows reach the feed. For the latest day that is
-checked: rows that have turned up behind its mark are refused.
+What a run is given of one day is a delivery, and is known by a fingerprint of its reports. A delivery
+that a table holds is skipped, and any other is merged. So a run may be given the whole feed, only the
+new files or any overlap, in any order: no report is lost, and none counts twice.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,8 @@ from pointlab.functions.grid import CELL
 from pointlab.functions.times import calendar_day
 from pointlab.operators.devices import daily_density, last_locations
 from pointlab.sources.files import write_table
-from pointlab.sources.stored import UpsertTable, combining
-from pointlab.workspace import scratch_path
+from pointlab.sources.stored import AppendTable, UpsertTable, combining
+from pointlab.workspace import scratch_path, temporary_tables
 
 LAST_LOCATION_SCHEMA = (
     "device_id STRING, report_id BIGINT, reported_at TIMESTAMP_NTZ, model STRING, latitude DOUBLE, longitude DOUBLE"
@@ -28,70 +28,76 @@ DAILY_DENSITY_SCHEMA = "report_day DATE, cell_x INT, cell_y INT, n_fixes BIGINT"
 _DAY = "arrival_day"
 
 
-class _Mark(NamedTuple):
-    """How far a day is loaded: up to which arrival, and with how many rows in all. It is the id of a load."""
+class _Load(NamedTuple):
+    """One delivery, and the run that merged it."""
 
-    last_arrival: datetime
-    n_rows: int
-
-    @classmethod
-    def of_load(cls, load_id: str) -> "_Mark":
-        arrival, n_rows = load_id.split("_")
-        return cls(datetime.fromisoformat(arrival), int(n_rows))
+    day: str
+    fingerprint: str
+    run_id: str
 
     @property
     def load_id(self) -> str:
-        return f"{self.last_arrival.isoformat().replace(':', '')}_{self.n_rows}"
+        return "_".join(self)
 
 
 def update_last_locations(fixes: DataFrame, table_path: str) -> DataFrame:
-    """Merge fixes into the table of each device's latest position. An older report never wins."""
+    """Merge fixes into the table of each device's latest position. An older or repeated report never wins."""
     table = UpsertTable(fixes.sparkSession, table_path, LAST_LOCATION_SCHEMA, last_locations)
-    return _update(table, fixes, last_locations)
+    arrivals, loads = _new_deliveries(fixes, table)
+    if loads:
+        _merge_by_day(table, arrivals, loads, last_locations)
+    return table.read()
 
 
 def update_daily_density(fixes: DataFrame, table_path: str) -> DataFrame:
-    """Merge fixes into the stored grids per report day. A load changes only the cells that it reports on."""
-    combine = combining(["report_day", *CELL], n_fixes=F.sum)
-    table = UpsertTable(fixes.sparkSession, table_path, DAILY_DENSITY_SCHEMA, combine, partition_by="report_day")
-    return _update(table, fixes, daily_density)
-
-
-def arrived_after(marks: Sequence[datetime]) -> Column:
-    """Whether a row came later than the mark of its day, if that has one, as ranges that a source can apply."""
-    starts = [F.lit(True), *(F.expr(f"received_at > TIMESTAMP_NTZ '{mark}'") for mark in sorted(marks))]
-    ends = [*(F.expr(f"received_at < TIMESTAMP_NTZ '{mark.date()}'") for mark in sorted(marks)), F.lit(True)]
-    return _any_of([start & end for start, end in zip(starts, ends)])
-
-
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """A balanced tree, which stays shallow over years of days."""
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
-
-
-def _update(table: UpsertTable, fixes: DataFrame, summarise: Callable[..., DataFrame]) -> DataFrame:
-    """Merge each day's new rows in date order. They are summarised in one pass for all days."""
-    loaded = {mark.last_arrival.date(): mark for mark in map(_Mark.of_load, table.loads)}
-    if advanced := _advanced_marks(fixes, loaded):
-        new = fixes.where(arrived_after([mark.last_arrival for mark in loaded.values()]))
-        summary = summarise(new.withColumn(_DAY, calendar_day("received_at")), also_by=[_DAY])
-        staged = write_table(summary, scratch_path(table.spark, "daily-loads"), partition_by=[_DAY])
-        for mark in advanced:
-            table.merge(mark.load_id, staged.where(F.col(_DAY) == mark.last_arrival.date()).drop(_DAY))
+    """Merge fixes into the stored grids per report day. A load changes only the cells that it reports on.
+
+    Counts must not take a report twice, so a ledger keeps the ids that each run brought for each day.
+    It is written first, and an entry counts once its load is in the table. It is read only for the
+    days that are delivered again.
+    """
+    spark, combine = fixes.sparkSession, combining(["report_day", *CELL], n_fixes=F.sum)
+    table = UpsertTable(spark, table_path, DAILY_DENSITY_SCHEMA, combine, partition_by="report_day")
+    arrivals, loads = _new_deliveries(fixes, table)
+    if loads:
+        ledger = AppendTable(spark, f"{table.path}/reports", f"report_id BIGINT, {_DAY} DATE", partition_by=_DAY)
+        days = {load.day for load in loads}
+        if known := [ledger.read([load.run_id]).where(_of_days([load])) for load in _loads(table) if load.day in days]:
+            arrivals = arrivals.join(reduce(DataFrame.union, known), "report_id", "anti")
+        ledger.append(loads[0].run_id, arrivals)
+        _merge_by_day(table, arrivals, loads, daily_density)
     return table.read()
 
 
-def _advanced_marks(fixes: DataFrame, loaded: dict[date, _Mark]) -> list[_Mark]:
-    """The next mark of each day that has new rows. The latest loaded day is counted again as a check."""
-    marks = sorted(mark.last_arrival for mark in loaded.values())
-    days = fixes.where(arrived_after(marks[:-1])).groupBy(calendar_day("received_at").alias(_DAY))
-    totals = days.agg(F.max("received_at"), F.count("*"), F.count_if(arrived_after(marks[-1:])))
-    advanced = []
-    for day, last_arrival, n_rows, n_new in sorted(totals.collect()):
-        n_loaded = loaded[day].n_rows if day in loaded else 0
-        if n_rows - n_new > n_loaded:
-            raise ValueError(f"The feed has rows from before {loaded[day].last_arrival} that the last run lacked.")
-        if n_new:
-            advanced.append(_Mark(last_arrival, n_loaded + n_new))
-    return advanced
+def _loads(table: UpsertTable) -> list[_Load]:
+    parts = [load_id.split("_") for load_id in table.loads]
+    if any(len(each) != len(_Load._fields) for each in parts):
+        raise ValueError(f"{table.path} does not record its deliveries. Load the feed into a new table.")
+    return [_Load(*each) for each in parts]
+
+
+def _new_deliveries(fixes: DataFrame, table: UpsertTable) -> tuple[DataFrame, list[_Load]]:
+    """The rows of the deliveries that the table lacks, and a load for each in date order. This reads ids and dates."""
+    arrivals = fixes.withColumn(_DAY, calendar_day("received_at"))
+    fingerprint = F.format_string("%sx%s", F.count("*"), F.sum(F.xxhash64("report_id").cast("decimal(28)")))
+    delivered = set(map(tuple, arrivals.groupBy(F.col(_DAY).cast("string")).agg(fingerprint).collect()))
+    if any(day is None for day, _ in delivered):
+        raise ValueError("Some reports have no received_at, and so belong to no day's load.")
+    run_id = uuid.uuid4().hex[:12]
+    loads = [_Load(*delivery, run_id) for delivery in sorted(delivered - {load[:2] for load in _loads(table)})]
+    return arrivals.where(_of_days(loads)), loads
+
+
+def _merge_by_day(
+    table: UpsertTable, arrivals: DataFrame, loads: Sequence[_Load], summarise: Callable[..., DataFrame]
+) -> None:
+    """All days are summarised in one pass, and then merged one after another."""
+    with temporary_tables(table.spark, "daily-loads"):
+        summary = summarise(arrivals, also_by=[_DAY])
+        staged = write_table(summary, scratch_path(table.spark, "summary"), partition_by=[_DAY])
+        for load in loads:
+            table.merge(load.load_id, staged.where(_of_days([load])).drop(_DAY))
+
+
+def _of_days(loads: Sequence[_Load]) -> Column:
+    return F.col(_DAY).isin([F.lit(load.day).cast("date") for load in loads])

@@ -5,11 +5,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pointlab.plans.daily_loads import arrived_after, update_daily_density, update_last_locations
+from pointlab.plans.daily_loads import update_daily_density, update_last_locations
 from pointlab.plans.device_etl import LocationStore, load_new_device_logs
 from pointlab.sources import files, stored
 from pointlab.sources.stored import AppendTable, UpsertTable, combining
-from pointlab.sources.tables import SCHEMAS, device_fixes
+from pointlab.sources.tables import SCHEMAS
 from pointlab.workspace import small_frame
 from tests.builders import log_line, write_files
 from tests.compare import assert_same_rows
@@ -88,23 +88,34 @@ def test_opening_a_table_takes_one_listing(spark, tmp_path, monkeypatch):
     assert visited == [f"{tmp_path}/{stored.LOG}"]
 
 
-def test_a_partly_loaded_day_is_completed_or_refused(spark, tmp_path):
+def test_a_partly_loaded_day_is_completed_in_any_order(spark, tmp_path):
     def loaded(feed):
         return update_daily_density(feed, str(tmp_path)).first().n_fixes
 
     morning, evening = reports(spark, (1, 5, 4, 1.0), hour=9), reports(spark, (2, 5, 4, 1.0), hour=21)
     assert loaded(morning) == 1
-    with pytest.raises(ValueError, match="that the last run lacked"):
-        loaded(morning.union(reports(spark, (3, 5, 4, 1.0), hour=8)))
-    assert loaded(reports(spark, (5, 6, 4, 1.0))) == 2
-    assert loaded(morning.union(evening)) == loaded(evening) == 3
-    assert loaded(reports(spark, (6, 4, 4, 1.0))) == 4
+    assert loaded(morning.union(reports(spark, (3, 5, 4, 1.0), hour=8))) == 2
+    assert loaded(reports(spark, (5, 6, 4, 1.0))) == 3
+    assert loaded(morning.union(evening)) == loaded(evening) == 4
+    assert loaded(reports(spark, (6, 4, 4, 1.0))) == 5
 
 
-def test_loaded_days_are_left_out_by_the_scan(spark, sample_dir, configure, capsys):
-    configure("spark.sql.maxMetadataStringLength", 10_000)
-    device_fixes(spark, sample_dir).where(arrived_after([datetime(2024, 3, 4, 12)])).explain()
-    assert "GreaterThan(received_at,2024-03-04T12:00)" in capsys.readouterr().out.partition("PushedFilters")[2]
+@pytest.mark.parametrize(("arrival_day", "hour", "with_old_rows"), [(4, 8, True), (6, 12, False)])
+def test_a_report_that_arrived_no_later_than_loaded_ones_is_stored(spark, tmp_path, arrival_day, hour, with_old_rows):
+    first = reports(spark, (1, 4, 4, 1.0), (2, 5, 4, 1.0), (3, 6, 4, 1.0))
+    straggler = reports(spark, (4, arrival_day, 4, 1.0), hour=hour)
+    second = first.union(straggler) if with_old_rows else straggler
+    for update, column in (update_daily_density, "n_fixes"), (update_last_locations, "report_id"):
+        assert [update(feed, str(tmp_path / column)).first()[column] for feed in (first, second)] == [3, 4]
+        written = set(tmp_path.rglob("*"))
+        assert update(first, str(tmp_path / column)).first() == update(second, str(tmp_path / column)).first()
+        assert set(tmp_path.rglob("*")) == written
+
+
+def test_reports_that_only_reached_the_ledger_are_loaded_later(spark, tmp_path):
+    with stop_before_commit(after=1), pytest.raises(Stopped):
+        update_daily_density(reports(spark, (1, 4, 4, 1.0)), str(tmp_path))
+    assert update_daily_density(reports(spark, (1, 4, 4, 1.0), (2, 4, 4, 1.0)), str(tmp_path)).first().n_fixes == 2
 
 
 @pytest.mark.parametrize("commits_before_stop", [0, 1])
