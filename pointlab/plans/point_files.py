@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pointlab.functions.geo import has_position
 from pointlab.operators.space_files import infer_column_types, split_by_header, to_csv_lines, typed_cells
 from pointlab.sources.files import output_folder, write_table
-from pointlab.sources.lines import LINES_PER_PART, read_lines, write_headed_files
+from pointlab.sources.lines import LINES_PER_PART, identify_lines, read_lines, write_headed_files
 from pointlab.sources.points import line_status, parse_csv_points, parse_links, parse_tsv_points
 from pointlab.workspace import scratch_path
 
@@ -73,4 +73,4 @@ def load_space_files(spark: SparkSession, input_path: str) -> DataFrame:
 
 def infer_space_file_schemas(spark: SparkSession, input_path: str) -> DataFrame:
     """Infer the column types of each space-separated file, whose first line is its header."""
-    return infer_column_types(split_by_header(read_lines(spark, input_path)))
+    return infer_column_types(split_by_header(identify_lines(spark, input_path)))

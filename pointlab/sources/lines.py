@@ -36,11 +36,21 @@ def scan_lines(spark: SparkSession, path: str, *, ordered: bool = False) -> Data
     return lines.select("file_name", "line_text", *([order.alias("line_order")] if ordered else []))
 
 
+def identify_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As `scan_lines`, with a `line_id` that orders each file and is the same in every pass over this frame.
+
+    In a text file, that is the byte offset of the line's split together with its place in the scan.
+    It costs neither a pass nor a copy, but it is a struct and means nothing to another job.
+    """
+    lines = scan_lines(spark, path, ordered=True).selectExpr("line_order AS line_id", "file_name", "line_text")
+    return lines if is_table(path) else _with_fixed_splits(lines)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """As `scan_lines`, with a lasting `line_id`. For text files that costs one stored copy of the lines."""
+    """As `scan_lines`, with a numeric `line_id` that all jobs agree on. Text files are counted, not copied."""
     if is_table(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return _number_lines(scan_lines(spark, path, ordered=True))
+    return _number_lines(identify_lines(spark, path))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -96,9 +106,18 @@ def write_headed_files(lines: DataFrame, path: str, *, lines_per_part: int | Non
     ordered.drop("line_id").write.mode("append").partitionBy("file_name", "part").text(path)
 
 
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Plan a scan once for all passes. Spark would otherwise size its splits anew as executors come and go.
+
+    The rows stay in the JVM, and a lost task reads its own splits again.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number lines from 0 by file name and position, however Spark split the files into blocks."""
-    scanned = checkpointed(lines.select("line_order.*", "file_name", "line_text"))
+    """Number lines from 0 by file name and position, however Spark split the files. One row per split is stored."""
+    scanned = lines.select("line_id.*", "file_name", "line_text")
     blocks = scanned.groupBy("file_name", "block").agg(
         F.min("scan_id").alias("first_id"), F.count("*").alias("n_lines")
     )

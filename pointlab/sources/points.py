@@ -13,7 +13,7 @@ from pointlab.functions.numeric import to_number
 from pointlab.functions.planning import computed_once
 from pointlab.functions.text import has_text, split_fields
 from pointlab.sources.delimited import parse_fields, read_delimited
-from pointlab.sources.lines import file_headers, read_lines, scan_lines, with_header
+from pointlab.sources.lines import file_headers, identify_lines, scan_lines, with_header
 
 POINT_SCHEMA = StructType([StructField("latitude", DoubleType()), StructField("longitude", DoubleType())])
 LINK_SCHEMA = StructType([*POINT_SCHEMA, StructField("link", StringType())])
@@ -75,7 +75,7 @@ def parse_tsv_points(lines: DataFrame, layouts: DataFrame | None = None) -> Data
 
 def read_tsv_points(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
     """The positions in tab point files."""
-    return only_points(parse_tsv_points(read_lines(spark, path)), strict=strict).select(POINT_SCHEMA.names)
+    return only_points(parse_tsv_points(identify_lines(spark, path)), strict=strict).select(POINT_SCHEMA.names)
 
 
 def line_status() -> Column:
