@@ -1,7 +1,7 @@
-"""Two idioms that keep query plans small and fast."""
+"""Idioms that keep query plans small and fast."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,15 @@ def computed_once(columns: Mapping[str, Column]) -> Column:
 def json_literal(value: list | dict, data_type: str) -> Column:
     """A nested constant. It reaches the JVM in a single call, and Spark folds it while planning."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree that stays shallow however many there are."""
+    if half := len(conditions) // 2:
+        return any_of(conditions[:half]) | any_of(conditions[half:])
+    return conditions[0] if conditions else F.lit(False)
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")

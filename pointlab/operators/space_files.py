@@ -1,5 +1,7 @@
 """Space-separated files in which each file has its own header: column types, typed values, and conversion to CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,24 @@ def split_by_header(lines: DataFrame) -> DataFrame:
     A line fits if it has no more fields than the first line of its file.
     """
     filled = lines.where(F.col("line_text") != "")
-    pieces = {"names": split_fields(F.col("header"), " "), "fields": split_fields(F.col("line_text"), " ")}
-    split = with_header(filled, file_headers(filled)).select("*", computed_once(pieces))
-    return split.withColumn("fits", F.size("fields") <= F.size("names"))
+    return _with_fields(with_header(filled, file_headers(filled)))
+
+
+def split_by_likely_header(lines: DataFrame, default_header: str) -> DataFrame:
+    """As `split_by_header`, but a first line that does not look like a header is data under `default_header`.
+
+    The fields of a header are not empty, are distinct even if case is ignored, and are no numbers.
+    """
+    filled = lines.where(F.col("line_text") != "")
+    names = split_fields(F.lower("header"), " ")
+    are_words = F.forall(names, lambda name: (name != "") & to_number(name).isNull())
+    is_header = are_words & (F.size(F.array_distinct(names)) == F.size(names))
+    headers = file_headers(filled).select(
+        "file_name",
+        F.when(is_header, F.col("header_id")).alias("header_id"),
+        F.when(is_header, F.col("header")).otherwise(default_header).alias("header"),
+    )
+    return _with_fields(with_header(filled, headers).fillna({"is_header": False}))
 
 
 def to_csv_lines(split: DataFrame) -> DataFrame:
@@ -37,15 +54,26 @@ def to_csv_lines(split: DataFrame) -> DataFrame:
 
 def infer_column_types(split: DataFrame) -> DataFrame:
     """Per file and column: its name, the narrowest type that holds all its values, and `n_missing`."""
-    value = F.col("value")
-    width = F.when(to_integer(value).isNotNull(), 0).when(to_number(value).isNotNull(), 1).when(value.isNotNull(), 2)
-    widest = F.coalesce(F.max(width), F.lit(len(INFERRED_TYPES) - 1))
     return _cells(split.where("fits")).groupBy("file_name", "column_no", "column_name").agg(
-        F.get(F.lit(list(INFERRED_TYPES)), widest).alias("inferred_type"),
-        F.expr("count_if(value IS NULL AND NOT is_header) AS n_missing"),
+        _narrowest_type().alias("inferred_type"), F.expr("count_if(value IS NULL AND NOT is_header) AS n_missing")
     )
 
 
+def infer_table_types(lines: DataFrame, table: Sequence[str]) -> DataFrame:
+    """Per `table` of lines that fit one `header`: its `column_types`, separated by spaces, and its `n_rows`."""
+    columns = _cells(_with_fields(lines)).groupBy(*table, "column_no")
+    columns = columns.agg(_narrowest_type().alias("kind"), F.count_if(~F.col("is_header")).alias("n_rows"))
+    in_order = F.sort_array(F.collect_list(F.struct("column_no", "kind")))["kind"]
+    return columns.groupBy(*table).agg(
+        F.array_join(in_order, " ").alias("column_types"), F.max("n_rows").alias("n_rows")
+    )
+
+
+def typed_field(field: Column, kind: str) -> Column:
+    """A field as a value of one of the `INFERRED_TYPES`. An empty or absent field is null."""
+    return {"bigint": to_integer, "double": to_number, "string": empty_to_null}[kind](field)
+
+
 def typed_cells(lines: DataFrame) -> DataFrame:
     """Every line of every file, with each value in the type that is inferred for its file's column.
 
@@ -72,6 +100,18 @@ def typed_cells(lines: DataFrame) -> DataFrame:
     return cells.unionByName(empty, allowMissingColumns=True)
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    pieces = {"names": split_fields(F.col("header"), " "), "fields": split_fields(F.col("line_text"), " ")}
+    return lines.select("*", computed_once(pieces)).withColumn("fits", F.size("fields") <= F.size("names"))
+
+
+def _narrowest_type() -> Column:
+    """An aggregate over a column's `value`s. A column without any is text."""
+    value = F.col("value")
+    width = F.when(to_integer(value).isNotNull(), 0).when(to_number(value).isNotNull(), 1).when(value.isNotNull(), 2)
+    return F.get(F.lit(list(INFERRED_TYPES)), F.coalesce(F.max(width), F.lit(len(INFERRED_TYPES) - 1)))
+
+
 def _cells(split: DataFrame) -> DataFrame:
     """`column_no`, `column_name` and `value` for each column of each line; nulls for a line that does not fit."""
     named = split.select("*", F.posexplode_outer(F.when(F.col("fits"), F.col("names"))).alias("index", "column_name"))

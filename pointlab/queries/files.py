@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pointlab.operators import text
 from pointlab.plans import point_files
 from pointlab.plans.text import count_words_in_files, split_documents
+from pointlab.plans.typed_tables import convert_to_typed_tables, read_all_typed_rows
 from pointlab.sources.delimited import read_csv, write_csv, write_delimited
 from pointlab.sources.lines import scan_lines
 from pointlab.sources.points import LINK_SCHEMA, only_points, parse_csv_points, read_csv_points, read_links
@@ -74,6 +75,13 @@ def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_files.load_space_files(spark, table_path(data_dir, "link_lines"))
 
 
+def space_files_to_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines of the link files, read back from one typed table per header. Each is also exported as CSV."""
+    path = scratch_path(spark, "typed-tables")
+    convert_to_typed_tables(spark, table_path(data_dir, "link_lines"), path)
+    return read_all_typed_rows(spark, path)
+
+
 def sink_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the valid points in the input format of the clustering jobs, and read the files back."""
     path = scratch_path(spark, "point-export")

@@ -59,12 +59,14 @@ SPACE_TO_CSV_CONVERSION = f"""
                if(regexp_matches(field, '[,"]'), '"' || replace(field, '"', '""') || '"', field)), ',') AS csv_line
     FROM {_FITTING_LINES}"""
 
+_NARROWEST_TYPE = f"""
+    CASE WHEN count(value) = 0 THEN 'string'
+         WHEN count(TRY_CAST(value AS BIGINT)) FILTER (regexp_full_match(value, '[+-]?[0-9]+')) = count(value)
+             THEN 'bigint'
+         WHEN count({number("value")}) = count(value) THEN 'double' ELSE 'string' END"""
+
 SPACE_FILE_SCHEMA_INFERENCE = f"""
-    SELECT file_name, column_no::INT AS column_no, names[column_no] AS column_name,
-           CASE WHEN count(value) = 0 THEN 'string'
-                WHEN count(TRY_CAST(value AS BIGINT)) FILTER (regexp_full_match(value, '[+-]?[0-9]+')) = count(value)
-                    THEN 'bigint'
-                WHEN count({number("value")}) = count(value) THEN 'double' ELSE 'string' END AS inferred_type,
+    SELECT file_name, column_no::INT AS column_no, names[column_no] AS column_name, {_NARROWEST_TYPE} AS inferred_type,
            count(*) - 1 - count(value) AS n_missing
     FROM (SELECT *, if(is_header, NULL, nullif(f[column_no], '')) AS value
           FROM (SELECT *, generate_subscripts(names, 1) AS column_no FROM {_FITTING_LINES}))
@@ -81,3 +83,25 @@ SCAN_INFERRED = f"""
     SELECT file_name, line_id, if(line_text = '', 'empty', 'too_long') AS line_kind,
            nullif(line_text, '') AS string_value
     FROM link_lines ANTI JOIN {_FITTING_LINES} USING (line_id)"""
+
+SPACE_FILES_TO_TYPED_TABLES = f"""
+    WITH firsts AS (
+        SELECT file_name, min(line_id) AS first_id, arg_min(line_text, line_id) AS first_line
+        FROM link_lines WHERE line_text <> '' GROUP BY ALL),
+    headers AS (
+        SELECT file_name, first_id, first_line
+        FROM (SELECT *, unnest(string_split(first_line, ' ')) AS name FROM firsts)
+        GROUP BY ALL HAVING count(DISTINCT lower(name)) FILTER (name <> '' AND {number("name")} IS NULL) = count(*)),
+    kept AS (
+        SELECT line_id, f, coalesce(first_line, 'Latitude Longitude Link') AS header, string_split(header, ' ') AS names
+        FROM {fields("link_lines", "' '")} LEFT JOIN headers USING (file_name)
+        WHERE line_text <> '' AND line_id IS DISTINCT FROM first_id AND len(f) <= len(names)),
+    cells AS (
+        SELECT line_id, header, place, nullif(f[place], '') AS value
+        FROM (SELECT *, generate_subscripts(names, 1) AS place FROM kept)),
+    kinds AS (SELECT header, place, {_NARROWEST_TYPE} AS kind FROM cells GROUP BY header, place)
+    SELECT line_id, header, string_agg(kind, ' ' ORDER BY place) AS column_types,
+           coalesce(list(TRY_CAST(value AS BIGINT) ORDER BY place) FILTER (kind = 'bigint'), []) AS bigint_values,
+           coalesce(list(TRY_CAST(value AS DOUBLE) ORDER BY place) FILTER (kind = 'double'), []) AS double_values,
+           coalesce(list(value ORDER BY place) FILTER (kind = 'string'), []) AS string_values
+    FROM cells JOIN kinds USING (header, place) GROUP BY line_id, header"""

@@ -10,6 +10,8 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from pointlab.functions.planning import column_named
+
 log = logging.getLogger(__name__)
 
 WILDCARD = re.compile(r"[*?\[\]{}\\]")
@@ -116,7 +118,7 @@ def write_table(
     spark = frame.sparkSession
     with output_folder(spark, path, overwrite=overwrite) as target:
         frame.write.partitionBy(*partition_by).parquet(target)
-    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return spark.read.schema(frame.schema).parquet(path).select(*map(column_named, frame.columns))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

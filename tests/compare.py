@@ -39,11 +39,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows of the SQL."""
     connection = connect(data_dir)
     relation = connection.sql(sql)
-    types = [_SPARK_TYPES.get(name, name) for name in (str(each).lower() for each in relation.types)]
+    types = [_spark_type(str(each).lower()) for each in relation.types]
     assert result.dtypes == list(zip(relation.columns, types)), f"{result.dtypes} != {relation.columns, types}"
     assert_same_rows(result, relation.fetchall())
 
 
+def _spark_type(name: str) -> str:
+    return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else _SPARK_TYPES.get(name, name)
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     rows = [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
