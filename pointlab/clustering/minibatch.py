@@ -188,7 +188,7 @@ def run_fits(points: DataFrame, fits: Sequence[Fit], *, after_step: Callable[[Fi
     while running:
         first_step = running[0].n_steps
         steps = range(first_step, max(FIRST_HORIZON, HORIZON_GROWTH * first_step))
-        with _batches(points, running[0].settings, steps) as (batches, sizes):
+        with _batches(points, running[0].settings, steps, max(each.n_points for each in fits)) as (batches, sizes):
             while running and (step := running[0].n_steps) in steps:
                 _step(batches.where(f"batch = {step}"), sizes.get(step, 0), running)
                 for each in running:
@@ -224,12 +224,15 @@ def _with_set_no(points: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _batches(points: DataFrame, settings: FitSettings, steps: range) -> Iterator[tuple[DataFrame, dict[int, int]]]:
+def _batches(
+    points: DataFrame, settings: FitSettings, steps: range, longest_file: int
+) -> Iterator[tuple[DataFrame, dict[int, int]]]:
     """The cached batches of some steps, and their sizes. Sorted, so that a step skips the others' blocks."""
     n_batches = min(steps.stop, settings.max_steps or steps.stop)
     narrow = _with_set_no(points).select("set_no", "file_name", "point_id", *POSITION)
+    files = ["set_no", "file_name"]
     schedule = stride_batches(
-        narrow, take=settings.take, stride=settings.stride, files=["set_no", "file_name"], n_batches=n_batches
+        narrow, take=settings.take, stride=settings.stride, files=files, n_batches=n_batches, longest_file=longest_file
     )
     ahead = schedule.where(f"batch >= {steps.start}").select("batch", "set_no", *POSITION)
     with cached(ahead.sortWithinPartitions("batch")) as batches:

@@ -27,20 +27,30 @@ class Extent(NamedTuple):
         across = F.col("longitude").between(self.min_lon, self.max_lon)
         return across & F.col("latitude").between(self.min_lat, self.max_lat)
 
+    def contains(self, other: "Extent") -> bool:
+        """Whether another window lies wholly inside this one. Both are given as numbers."""
+        across = self.min_lon <= other.min_lon and other.max_lon <= self.max_lon
+        return across and self.min_lat <= other.min_lat and other.max_lat <= self.max_lat
+
 
 MAINLAND = Extent(min_lon=-125.0, max_lon=-67.0, min_lat=23.0, max_lat=50.0)
 
 
-def extent_aggregates() -> list[Column]:
-    """Aggregates that give the exact extent of a group of positions."""
+def extent_aggregates(prefix: str = "") -> list[Column]:
+    """Aggregates that give the exact extent of a group of positions, whose columns may have a `prefix`."""
     return [
-        F.min("longitude").alias("min_lon"),
-        F.max("longitude").alias("max_lon"),
-        F.min("latitude").alias("min_lat"),
-        F.max("latitude").alias("max_lat"),
+        F.min(f"{prefix}longitude").alias("min_lon"),
+        F.max(f"{prefix}longitude").alias("max_lon"),
+        F.min(f"{prefix}latitude").alias("min_lat"),
+        F.max(f"{prefix}latitude").alias("max_lat"),
     ]
 
 
+def hull_aggregates() -> list[Column]:
+    """Aggregates that give the smallest window around the windows that a group's rows carry."""
+    return [(F.min if name.startswith("min") else F.max)(name).alias(name) for name in Extent._fields]
+
+
 def padded_bounds(extent: Extent) -> list[Column]:
     """Whole-degree plot bounds: each extreme truncated toward zero, then moved one degree outward."""
     return [

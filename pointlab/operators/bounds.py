@@ -1,12 +1,13 @@
 """How far point sets reach."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.functions.geo import on_globe
 from pointlab.functions.grid import Extent, extent_aggregates, padded_bounds
+from pointlab.workspace import stored_with_totals
 
 COMPASS = ("west", "east", "south", "north")
 
@@ -27,6 +28,12 @@ def measure_extent(points: DataFrame) -> Extent | None:
     return None if extent.min_lon is None else extent
 
 
+def stored_with_extent(points: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Extent | None]:
+    """What `store` makes of the points, and their `measure_extent` without a pass of its own."""
+    stored, limits = stored_with_totals(points, store, *extent_aggregates())
+    return stored, None if None in limits else Extent(*limits)
+
+
 def profile_groups(rows: DataFrame, group: str) -> DataFrame:
     """Per group of unchecked rows: `n_rows`, and the number, extent and map bounds of those on the globe."""
     checked = rows.select(group, *(F.when(on_globe(), F.col(name)).alias(name) for name in ("longitude", "latitude")))

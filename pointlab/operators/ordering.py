@@ -5,6 +5,7 @@ groups into consecutive slices, and windows run per slice. The cuts follow the d
 however the ordering values are distributed. They decide only who does the work, never the result.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -126,16 +127,20 @@ def first_rows(
     return winners.select(*rows.columns, place.alias(name)).where(F.col(name) <= count)
 
 
-def head_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+def head_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str, *, longest: float = math.inf
+) -> DataFrame:
     """`first_rows` for a `count` that is much of most groups, so that heats would only shuffle them twice.
 
-    The groups are measured first, and only the long ones run heats.
+    Only long groups run heats. They are looked for first, unless even the `longest` is known to be short.
     """
 
     def directly(short: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return short.withColumn(name, place).where(F.col(name) <= count)
 
+    if longest <= SHORT_GROUP_ROWS:
+        return directly(rows)
     long_groups = rows.groupBy(*keys).count().where(F.col("count") > max(count, SHORT_GROUP_ROWS)).select(*keys)
     long_groups, (n_long,) = checkpointed_with_totals(long_groups, F.count("*"))
     if not n_long:

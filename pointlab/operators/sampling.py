@@ -1,5 +1,6 @@
 """Repeatable samples and batches. None depends on row order or on how the input is partitioned."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,16 +36,18 @@ def stride_batches(
     stride: int = DEFAULT_STRIDE,
     files: Sequence[str] = ("file_name",),
     n_batches: int | None = None,
+    longest_file: float = math.inf,
 ) -> DataFrame:
     """The mini-batch schedule: batch t holds each file's points `stride * t` onward, `take` of them.
 
     Points are in `point_id` order. Asking for the first `n_batches` only is cheaper, because
-    just the head of each file has to be numbered.
+    just the head of each file has to be numbered, and cheaper still with a bound on the `longest_file`.
     """
     if n_batches is None:
         numbered = with_position(points, files, ["point_id"], "file_position")
     else:
-        heads = head_rows(points, files, ["point_id"], stride * (n_batches - 1) + take, "file_position")
+        n_needed = stride * (n_batches - 1) + take
+        heads = head_rows(points, files, ["point_id"], n_needed, "file_position", longest=longest_file)
         numbered = heads.withColumn("file_position", F.expr("file_position - 1L"))
     in_strides = numbered.withColumn("batch", F.expr(f"file_position div {stride}"))
     return in_strides.where(f"file_position < batch * {stride} + {take}")

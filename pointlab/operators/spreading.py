@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointlab.functions.grid import CELL, NEIGHBOURS, each_offset
-from pointlab.workspace import checkpointed
+from pointlab.workspace import checkpointed_with_totals
 
 # By default, discs grow to at most 4 cells, while at most a fifth of them come close to another.
 DEFAULT_CROWDING = 0.2
@@ -22,8 +22,8 @@ def spread(
     max_radius: int = DEFAULT_MAX_RADIUS,
 ) -> DataFrame:
     """Every cell of the grid that a disc covers: its own `n_points`, the highest `level` on it, and `radius`."""
-    cells = checkpointed(cells)
-    radius = spread_radius(cells, crowding=crowding, max_radius=max_radius)
+    cells, (n_cells,) = checkpointed_with_totals(cells, F.count("*"))
+    radius = spread_radius(cells, crowding=crowding, max_radius=max_radius, n_cells=n_cells)
     if radius > 0:
         span = range(-radius, radius + 1)
         disc = [(dx, dy) for dx, dy in product(span, span) if dx * dx + dy * dy <= radius * radius]
@@ -35,12 +35,12 @@ def spread(
     return cells.select(*CELL, "n_points", "level", F.lit(radius).alias("radius"))
 
 
-def spread_radius(cells: DataFrame, *, crowding: float, max_radius: int) -> int:
+def spread_radius(cells: DataFrame, *, crowding: float, max_radius: int, n_cells: int | None = None) -> int:
     """The largest r at which at most the share `crowding` of cells has another within 2r on both axes.
 
     For each r the grid is cut into tiles of side 2r + 1. Cells that share a tile are crowded
     without being compared. A cell alone in its tile is compared with the eight tiles around it, so
-    every cell meets at most eight such loners.
+    every cell meets at most eight such loners. The cells are counted unless `n_cells` is given.
     """
     if max_radius < 1:
         return 0
@@ -55,6 +55,6 @@ def spread_radius(cells: DataFrame, *, crowding: float, max_radius: int) -> int:
     compared = around_loners.join(tiled, tile, "left").groupBy("r", "x", "y")
     close = compared.agg(F.expr("count_if(abs(cell_x - x) <= 2 * r AND abs(cell_y - y) <= 2 * r) AS n_close"))
     n_isolated = dict(close.where("n_close = 0").groupBy("r").count().collect())
-    n_cells = cells.count()
+    n_cells = cells.count() if n_cells is None else n_cells
     shares = {r: (n_cells - n_isolated.get(r, 0)) / max(n_cells, 1) for r in range(1, max_radius + 1)}
     return max((r for r, share in shares.items() if share <= crowding), default=0)

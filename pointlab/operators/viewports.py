@@ -1,10 +1,14 @@
 """Answering many pan and zoom requests with one pass over the points."""
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.functions.grid import Extent, canvas_cell
+from pointlab.functions.grid import Extent, canvas_cell, hull_aggregates
 from pointlab.functions.numeric import is_finite
+from pointlab.functions.planning import json_literal
 from pointlab.operators.bounds import measure_extent
 from pointlab.operators.density import WORLD, equalize
 from pointlab.operators.joins import lookup_join
@@ -12,52 +16,76 @@ from pointlab.operators.joins import lookup_join
 # Tile sides are powers of this number of degrees, from the smallest exponent upward.
 TILE_BASE = 8
 MIN_TILE_EXPONENT = -4
+# More windows than this make no useful filter, and are merged by the patch of the globe that they start in.
+MAX_WINDOWS = 256
+PATCH_DEGREES = 30
+
+_SOURCE_EXTENTS = f"ARRAY<STRUCT<source STRING, data STRUCT<{', '.join(f'{name} DOUBLE' for name in Extent._fields)}>>>"
 
 
-def viewport_densities(points: DataFrame, viewports: DataFrame) -> DataFrame:
-    """An equalised grid of the points in each viewport.
+def viewport_densities(points: DataFrame, viewports: DataFrame, extent: Extent | None = None) -> DataFrame:
+    """An equalised grid of the points in each viewport. If their `extent` is known, it is not measured again.
 
     A null limit stands for the points' own extreme. A viewport with a limit that is not finite,
     with reversed limits or without cells gives no rows.
+    """
+    extent = extent or measure_extent(points) or WORLD
+    return densities_in_views(points, answerable_views(viewports, {"points": extent}))
 
-    Points meet viewports in an equi-join on map tiles. Each viewport uses the smallest tiles that
-    are as large as itself, so it lies on at most four, and a point looks up one tile per size in use.
+
+def answerable_views(viewports: DataFrame, extents: Mapping[str, Extent]) -> DataFrame:
+    """Each sound viewport once for every `source` whose extent it overlaps.
+
+    A view has all its limits filled in, that overlap as `seen_*`, and the `exponent` of its tiles.
     """
-    data = measure_extent(points) or WORLD
-    views = _with_tile_size(_answerable(viewports, data), data)
-    exponents = [row.exponent for row in views.select("exponent").distinct().collect()]
+    sources = [{"source": source, "data": extent._asdict()} for source, extent in extents.items()]
+    views = viewports.select("viewport_id", *Extent._fields, "width", "height")
+    views = views.select("*", F.inline(json_literal(sources, _SOURCE_EXTENTS)))
+    views = views.withColumns({name: F.coalesce(name, f"data.{name}") for name in Extent._fields})
+    sound = views.where(F.forall(F.array(*Extent._fields), is_finite)).where("width >= 1 AND height >= 1")
+    overlap = {
+        f"seen_{name}": (F.greatest if name.startswith("min") else F.least)(name, f"data.{name}")
+        for name in Extent._fields
+    }
+    seen = sound.withColumns(overlap).where("seen_min_lon <= seen_max_lon AND seen_min_lat <= seen_max_lat")
+    span = F.expr("least(greatest(seen_max_lon - seen_min_lon, seen_max_lat - seen_min_lat), 1e308)")
+    exponent = F.greatest(F.ceil(F.log(float(TILE_BASE), span)), F.lit(MIN_TILE_EXPONENT))
+    return seen.withColumn("exponent", exponent.cast("int")).drop("data")
+
+
+def covering_windows(views: DataFrame) -> dict[str, list[Extent]]:
+    """Per source, a bounded number of windows that together cover all of its `answerable_views`."""
+    seen = views.select("source", *(F.col(f"seen_{name}").alias(name) for name in Extent._fields))
+    if len(rows := seen.take(MAX_WINDOWS + 1)) > MAX_WINDOWS:
+        corner = (F.least(F.greatest(name, F.lit(-180)), F.lit(180)) for name in ("min_lon", "min_lat"))
+        rows = seen.groupBy("source", *(F.floor(each / PATCH_DEGREES) for each in corner)).agg(*hull_aggregates())
+        rows = rows.select(seen.columns).collect()
+    windows = defaultdict(list)
+    # In this order a window comes after any that contains it, as the one that it zooms into does.
+    for source, *limits in sorted(rows, key=lambda row: (row.min_lon, -row.max_lon, row.min_lat, -row.max_lat)):
+        if not any(window.contains(Extent(*limits)) for window in windows[source]):
+            windows[source].append(Extent(*limits))
+    return windows
 
+
+def densities_in_views(points: DataFrame, views: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
+    """An equalised grid for each of the `answerable_views`, of the points that agree with it in `layers`.
+
+    Points meet views in an equi-join on map tiles. Each view uses the smallest tiles that are as
+    large as itself, so it lies on at most four, and a point looks up one tile per size in use.
+    """
     tiles = views
     for tile, axis in (("tile_x", "lon"), ("tile_y", "lat")):
         tiles = tiles.withColumn(tile, F.explode(F.sequence(_tile(f"seen_min_{axis}"), _tile(f"seen_max_{axis}"))))
-    keys = ["exponent", "tile_x", "tile_y"]
-    probes = points.select("longitude", "latitude", F.explode(F.lit(exponents).cast("array<int>")).alias("exponent"))
+    keys = [*layers, "exponent", "tile_x", "tile_y"]
+    exponents = F.lit([row.exponent for row in views.select("exponent").distinct().collect()]).cast("array<int>")
+    probes = points.select(*layers, "longitude", "latitude", F.explode(exponents).alias("exponent"))
     probes = probes.withColumns({"tile_x": _tile("longitude"), "tile_y": _tile("latitude")})
 
-    window = Extent.of_row()
+    window, grid = Extent.of_row(), [*layers, "viewport_id"]
     paired = lookup_join(probes, tiles.select(*keys, "viewport_id", *Extent._fields, "width", "height"), keys)
-    cells = paired.where(window.holds_position()).groupBy(
-        "viewport_id", *canvas_cell(window, F.col("width"), F.col("height"))
-    )
-    return equalize(cells.agg(F.count("*").alias("n_points")), ["viewport_id"])
-
-
-def _answerable(viewports: DataFrame, data: Extent) -> DataFrame:
-    filled = viewports.withColumns({name: F.coalesce(name, F.lit(limit)) for name, limit in data._asdict().items()})
-    finite = filled.where(F.forall(F.array(*Extent._fields), is_finite))
-    return finite.where("min_lon <= max_lon AND min_lat <= max_lat AND width >= 1 AND height >= 1")
-
-
-def _with_tile_size(views: DataFrame, data: Extent) -> DataFrame:
-    """Keep the viewports that overlap the data, with that overlap as `seen_*` and their tile `exponent`."""
-    overlap = {
-        f"seen_{name}": (F.greatest if name.startswith("min") else F.least)(name, F.lit(limit))
-        for name, limit in data._asdict().items()
-    }
-    seen = views.withColumns(overlap).where("seen_min_lon <= seen_max_lon AND seen_min_lat <= seen_max_lat")
-    span = F.expr("least(greatest(seen_max_lon - seen_min_lon, seen_max_lat - seen_min_lat), 1e308)")
-    exponent = F.greatest(F.ceil(F.log(float(TILE_BASE), span)), F.lit(MIN_TILE_EXPONENT))
-    return seen.withColumn("exponent", exponent.cast("int"))
+    cells = paired.where(window.holds_position()).groupBy(*grid, *canvas_cell(window, F.col("width"), F.col("height")))
+    return equalize(cells.agg(F.count("*").alias("n_points")), grid)
 
 
 def _tile(coordinate: str) -> Column:

@@ -29,7 +29,7 @@ from pointlab.sources.lines import read_lines, scan_lines
 from pointlab.sources.points import parse_csv_points, parse_links, refuse_other_lines
 from pointlab.sources.stored import AppendTable, UpsertTable
 from pointlab.sources.tables import LINE_SCHEMA, SCHEMAS
-from pointlab.workspace import checkpointed, small_frame, written
+from pointlab.workspace import checkpointed, small_frame, written_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def read_fit_input(
     file_format: str = "points",
     strict: bool = False,
 ) -> FitInput:
-    """Parse files of one of the `FORMATS` once, into a narrow table in the shared folder.
+    """Parse files of one of the `FORMATS` once, into a narrow table in the shared folder, profiling them on the way.
 
     The start is drawn by line text, as files give their lines no lasting id. With `strict`, a line
     that is no point is an error.
@@ -84,13 +84,14 @@ def read_fit_input(
     parse, is_point = FORMATS[file_format]
     parsed = parse(scan_lines(spark, path, ordered=True))
     point = F.struct("file_name", F.col("line_order").alias("point_id"), lot("line_text", settings.seed), *POSITION)
-    lines = written(parsed.select(F.when(is_point(), point).alias("point")), "fit-points").select("point.*")
-    n_lines, n_points, *extent = lines.agg(F.count("*"), F.count("latitude"), *extent_aggregates()).first()
+    totals = F.count("*"), F.count("point"), *extent_aggregates("point.")
+    lines = parsed.select(F.when(is_point(), point).alias("point"))
+    lines, (n_lines, n_points, *extent) = written_with_totals(lines, "fit-points", *totals)
     n_skipped = n_lines - n_points
     if strict and n_skipped:
         refuse_other_lines(parsed, is_point())
     log.info("Read %d points and skipped %d lines", n_points, n_skipped)
-    return FitInput(settings, lines.where(has_position()), n_points, n_skipped, Extent(*extent))
+    return FitInput(settings, lines.select("point.*").where(has_position()), n_points, n_skipped, Extent(*extent))
 
 
 def fit_files(

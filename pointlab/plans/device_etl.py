@@ -29,9 +29,18 @@ FILES_PER_LOAD = 10_000
 
 def clean_device_logs(spark: SparkSession, input_path: str, output_path: str, *, overwrite: bool = False) -> DataFrame:
     """Clean raw device logs into a folder of location files, without a shuffle."""
-    status = parse_location_fields(scan_lines(spark, input_path))
-    write_locations(clean_locations(status), output_path, overwrite=overwrite)
-    return read_locations(spark, output_path)
+    return save_locations(read_device_locations(spark, input_path), output_path, overwrite=overwrite)
+
+
+def read_device_locations(spark: SparkSession, input_path: str) -> DataFrame:
+    """The cleaned locations of raw device logs, not yet stored."""
+    return clean_locations(parse_location_fields(scan_lines(spark, input_path)))
+
+
+def save_locations(locations: DataFrame, output_path: str, *, overwrite: bool = False) -> DataFrame:
+    """Write a folder of location files, and return its content as read back."""
+    write_locations(locations, output_path, overwrite=overwrite)
+    return read_locations(locations.sparkSession, output_path)
 
 
 def load_device_logs(spark: SparkSession, input_path: str, output_path: str, *, overwrite: bool = False) -> DataFrame:

@@ -1,27 +1,36 @@
 """Jobs that turn raw files into density maps. A map shows its `window`, or else all of the points."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.functions.geo import POSITION, has_position
 from pointlab.functions.grid import Extent
-from pointlab.operators.density import DEFAULT_SIZE, DEVICE_MAP_SIZE, density_grid, density_map, equalize, tile_pyramid
+from pointlab.operators.bounds import stored_with_extent
+from pointlab.operators.density import (
+    DEFAULT_SIZE,
+    DEVICE_MAP_SIZE,
+    WORLD,
+    density_grid,
+    density_map,
+    equalize,
+    tile_pyramid,
+)
 from pointlab.operators.images import paint_tiles
 from pointlab.operators.viewports import viewport_densities
-from pointlab.plans.device_etl import clean_device_logs
+from pointlab.plans.device_etl import read_device_locations, save_locations
 from pointlab.sources.device_logs import read_locations
 from pointlab.sources.files import create_file, write_table
-from pointlab.sources.lines import read_lines
+from pointlab.sources.lines import identify_lines
 from pointlab.sources.points import parse_tsv_points, read_csv_points, read_links, read_tsv_points, tsv_layouts
 from pointlab.sources.tables import SCHEMAS
-from pointlab.workspace import checkpointed, small_frame
+from pointlab.workspace import checkpointed, checkpointed_with_totals, small_frame
 
 log = logging.getLogger(__name__)
 
 SOURCES = {"links": read_links, "locations": read_locations, "points": read_csv_points, "tab_points": read_tsv_points}
-FULL_VIEW = (0, None, None, None, None, DEVICE_MAP_SIZE, DEVICE_MAP_SIZE)
 
 
 def map_point_files(
@@ -36,12 +45,12 @@ def map_point_files(
     overwrite: bool = False,
 ) -> DataFrame:
     """Map tab-separated point files, and list the files whose header lacks a coordinate."""
-    lines = read_lines(spark, input_path)
-    layouts = checkpointed(tsv_layouts(lines))
-    unusable = layouts.where("NOT is_usable").select("file_name", "header")
-    if n_unusable := write_table(unusable, rejects_path, overwrite=overwrite).count():
+    lines = identify_lines(spark, input_path)
+    layouts, (n_unusable,) = checkpointed_with_totals(tsv_layouts(lines), F.count_if(~F.col("is_usable")))
+    write_table(layouts.where("NOT is_usable").select("file_name", "header"), rejects_path, overwrite=overwrite)
+    if n_unusable:
         log.warning("%d files name no Latitude or no Longitude; they are listed in %s", n_unusable, rejects_path)
-    points = _parsed_once(parse_tsv_points(lines, layouts).where(has_position()), window)
+    points, window = _framed(parse_tsv_points(lines, layouts).where(has_position()), window)
     return density_map(points, size, size, window=window, crowding=crowding, max_radius=max_radius)
 
 
@@ -55,7 +64,7 @@ def map_link_files(
     max_radius: int = 10,
 ) -> DataFrame:
     """Map space-separated files of geotagged links."""
-    links = _parsed_once(read_links(spark, input_path), window)
+    links, window = _framed(read_links(spark, input_path), window)
     return density_map(links, size, size, window=window, crowding=crowding, max_radius=max_radius)
 
 
@@ -69,8 +78,9 @@ def map_device_logs(
     overwrite: bool = False,
 ) -> DataFrame:
     """Clean raw device logs into location files, and map those files."""
-    locations = clean_device_logs(spark, input_path, locations_path, overwrite=overwrite)
-    return equalize(density_grid(locations, size, size, window=window))
+    store = partial(save_locations, output_path=locations_path, overwrite=overwrite)
+    locations, extent = stored_with_extent(read_device_locations(spark, input_path), store)
+    return equalize(density_grid(locations, size, size, window=window or extent or WORLD))
 
 
 def map_viewports(
@@ -82,11 +92,17 @@ def map_viewports(
     `min_lat` and `max_lat`. The input files are of one of the `SOURCES`. Without a table, the one
     request is number 0, for the full extent at 700x700.
     """
-    if viewports_path is None:
-        viewports = small_frame(spark, [FULL_VIEW], SCHEMAS["viewports"])
-    else:
-        viewports = spark.read.schema(SCHEMAS["viewports"]).parquet(viewports_path)
-    return viewport_densities(_parsed_once(SOURCES[source](spark, input_path)), viewports)
+    points, extent = _framed(SOURCES[source](spark, input_path))
+    return viewport_densities(points, read_viewports(spark, viewports_path), extent)
+
+
+def read_viewports(
+    spark: SparkSession, path: str | None, window: Extent | None = None, size: int = DEVICE_MAP_SIZE
+) -> DataFrame:
+    """The requests in a Parquet table. Without a table, request number 0 for `window`, or else for the full extent."""
+    if path is None:
+        return small_frame(spark, [(0, *(window or [None] * len(Extent._fields)), size, size)], SCHEMAS["viewports"])
+    return spark.read.schema(SCHEMAS["viewports"]).parquet(path)
 
 
 def draw_map(spark: SparkSession, cells_path: str, image_path: str, *, size: int = DEFAULT_SIZE) -> DataFrame:
@@ -110,6 +126,8 @@ def publish_tiles(points: DataFrame, output_path: str, *, max_zoom: int = 6, ove
     return write_table(tiles, output_path, partition_by=["zoom"], overwrite=overwrite)
 
 
-def _parsed_once(points: DataFrame, window: Extent | None = None) -> DataFrame:
-    """Without a window, the positions are needed twice: for their extent and for their cells."""
-    return points if window else checkpointed(points.select(POSITION))
+def _framed(points: DataFrame, window: Extent | None = None) -> tuple[DataFrame, Extent]:
+    """The points and the window of their map. Without a window, they are measured while they are stored."""
+    if window is None:
+        points, window = stored_with_extent(points.select(POSITION), checkpointed)
+    return points, window or WORLD

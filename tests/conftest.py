@@ -2,10 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pointlab import workspace
 from pointlab.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
@@ -47,6 +49,14 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def own_shared_folder(configure: Callable, monkeypatch: pytest.MonkeyPatch, tmp_path: Path) -> Path:
+    """A shared folder that holds only what this test stores."""
+    monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.pointlab.test.folder")
+    configure(workspace.CHECKPOINT_SETTING, tmp_path / "shared")
+    return tmp_path / "shared"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

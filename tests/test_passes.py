@@ -1,6 +1,10 @@
 """Jobs read their input no more often than they have to, and store no needless copy of it."""
 
 import re
+import uuid
+from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,15 +12,19 @@ from pyspark.sql import functions as F
 from pointlab.clustering.assignment import assign
 from pointlab.clustering.minibatch import FIRST_HORIZON, FitSettings
 from pointlab.clustering.per_set import fit_each_set
-from pointlab.operators import joins
+from pointlab.operators import bounds, joins
 from pointlab.operators.density import equalize
 from pointlab.operators.devices import cluster_transitions, trackable
+from pointlab.operators.ordering import with_slices
 from pointlab.operators.proximity import nearest_link
 from pointlab.operators.sampling import stride_batches
 from pointlab.plans import clustering, point_files
-from pointlab.queries import files, fits, scoring
-from pointlab.sources.tables import device_fixes, read_table, valid_links, valid_points
-from tests.builders import points_frame
+from pointlab.queries import files, fits, maps, scoring
+from pointlab.sources.lines import read_lines
+from pointlab.sources.points import read_tsv_points
+from pointlab.sources.tables import device_fixes, read_table, table_path, valid_links, valid_points
+from pointlab.workspace import temporary_tables, written
+from tests.builders import points_frame, write_files
 
 
 class Metered:
@@ -38,6 +46,18 @@ class Metered:
         return self._read.value / self._n_rows
 
 
+@contextmanager
+def counted_jobs(spark):
+    """A list that afterwards holds the ids of the Spark jobs that the block ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def test_a_fit_parses_its_files_once(spark, awkward_dir, monkeypatch):
     lines = Metered(read_table(spark, awkward_dir, "point_csv_lines").withColumnRenamed("line_id", "line_order"))
     monkeypatch.setattr(clustering, "scan_lines", lambda *_, **__: lines.frame)
@@ -94,3 +114,52 @@ def test_cells_of_one_point_are_not_gathered_in_one_task(spark, configure, maps,
     cells = spark.range(8_000, numPartitions=8).selectExpr("id", "6 AS zoom", "if(id % 10 = 0, id, 1) AS n_points")
     sizes = [size for _, size in equalize(cells, maps).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8_000 and max(sizes) < 4_000
+
+
+@pytest.mark.parametrize("empty_tasks", [0, 30])
+def test_one_pass_finds_cuts_that_split_a_huge_file(spark, empty_tasks):
+    rows = spark.range(-5_000 * empty_tasks, 40_000, numPartitions=8 + empty_tasks).where("id >= 0")
+    points = Metered(rows.selectExpr("id AS point_id", "if(id < 30000, 'huge', string(id % 50)) AS file_name"))
+    sliced = with_slices(points.frame, ["file_name"], ["point_id"])
+    assert points.passes == 1
+    assert sliced.groupBy("file_name", "slice").count().agg(F.max("count")).first()[0] < 40_000 / 8
+
+
+def test_counts_and_extents_take_no_job_of_their_own(spark, awkward_dir):
+    with counted_jobs(spark) as jobs:
+        source = clustering.read_fit_input(spark, table_path(awkward_dir, "point_csv_lines"))
+    assert len(jobs) == 1
+    assert (source.n_points, source.extent) == (source.points.count(), bounds.measure_extent(source.points))
+    assert source.n_points + source.n_skipped == read_table(spark, awkward_dir, "point_csv_lines").count()
+
+    with counted_jobs(spark) as jobs:
+        joins.lookup_join(source.points, source.points.select("point_id"), ["point_id"])
+    assert len(jobs) == 1
+
+
+@pytest.mark.parametrize("query", [maps.link_density_map, maps.device_density_map, maps.link_viewport_density])
+def test_maps_of_raw_files_never_measure_their_extent_apart(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(bounds, "coordinate_extent", None)
+    assert query(spark, awkward_dir).count() > 0
+
+
+def test_a_file_of_many_splits_loads_without_a_copy(spark, configure, tmp_path, own_shared_folder):
+    n_lines = 20_000
+    lines = ["Note\tLongitude\tLatitude", *(f"{n:0>80}\t{n % 90}\t{n}" for n in range(n_lines))]
+    source = write_files(tmp_path / "in", {"long.tsv": lines, "short.tsv": ["Latitude\tLongitude", "-1\t0"]})
+    configure("spark.sql.files.maxPartitionBytes", 200_000)
+    points, numbered = read_tsv_points(spark, source), read_lines(spark, source)
+    # Later passes must meet the same splits, although Spark would now choose others.
+    configure("spark.sql.files.maxPartitionBytes", 330_000)
+    assert sorted(row.latitude for row in points.collect()) == list(range(-1, n_lines))
+    assert [row.line_text for row in sorted(numbered.collect())][: len(lines)] == lines
+    assert 0 < sum(path.stat().st_size for path in own_shared_folder.rglob("*") if path.is_file()) < n_lines
+
+
+def test_temporary_tables_go_even_after_an_error_and_nothing_else_does(spark):
+    lasting = written(spark.range(3), "lasting")
+    with pytest.raises(ZeroDivisionError), temporary_tables(spark, "run"):
+        folder = Path(urlparse(written(spark.range(3), "passing").inputFiles()[0]).path).parents[1]
+        assert folder.name.startswith("run-")
+        raise ZeroDivisionError
+    assert not folder.exists() and lasting.count() == 3
