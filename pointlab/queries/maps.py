@@ -8,7 +8,7 @@ from pointlab.operators.density import DEFAULT_SIZE, DEVICE_MAP_SIZE
 from pointlab.operators.images import paint_tiles
 from pointlab.operators.sampling import thin_points
 from pointlab.operators.spreading import spread
-from pointlab.plans import maps
+from pointlab.plans import maps, pan_zoom
 from pointlab.plans.daily_loads import update_daily_density
 from pointlab.plans.device_etl import clean_device_logs
 from pointlab.queries.devices import fixes_by_manufacturer
@@ -44,6 +44,16 @@ def device_viewport_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.map_viewports(spark, locations, table_path(data_dir, "viewports"), source="locations")
 
 
+def point_store_pan_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equalised grid per raw source for every pan and zoom request, answered from a point store."""
+    return pan_zoom.map_stored_viewports(spark, _point_store(spark, data_dir), table_path(data_dir, "viewports"))
+
+
+def point_store_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mainland points of every raw source, cut out of a point store."""
+    return pan_zoom.extract_stored_window(spark, _point_store(spark, data_dir), window=MAINLAND)
+
+
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per cell of the default grid over their extent."""
     return density.density_grid(valid_points(spark, data_dir))
@@ -170,3 +180,11 @@ def approx_frequent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_density_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A coarse device map from a one-in-ten sample."""
     return approximate.density_preview(device_fixes(spark, data_dir))
+
+
+def _point_store(spark: SparkSession, data_dir: str) -> str:
+    """Build a store of all four kinds of raw files, and return its path."""
+    tables = {"csv": "point_csv_lines", "tsv": "point_tsv_lines", "link": "link_lines", "device": "device_log_lines"}
+    path = scratch_path(spark, "point-store")
+    pan_zoom.build_point_store(spark, path, **{source: table_path(data_dir, name) for source, name in tables.items()})
+    return path

@@ -1,6 +1,7 @@
 """The map queries, stated in DuckDB SQL."""
 
 from pointlab.queries.common_sql import (
+    CSV_POINTS,
     DISTINCT_FIXES,
     FIXES,
     LINK_POINTS,
@@ -106,6 +107,16 @@ POINT_SET_BOUNDS = f"""
 LINK_VIEWPORT_DENSITY = _in_viewports(LINK_POINTS)
 DEVICE_VIEWPORT_DENSITY = _in_viewports(f"({DEVICE_STATUS_ETL})")
 
+_RAW_SOURCES = {"csv": CSV_POINTS, "tsv": TSV_POINTS, "link": LINK_POINTS, "device": f"({DEVICE_STATUS_ETL})"}
+POINT_STORE_PAN_ZOOM = " UNION ALL ".join(
+    f"SELECT '{name}' AS source, * FROM ({_in_viewports(points)})" for name, points in _RAW_SOURCES.items()
+)
+POINT_STORE_WINDOW = " UNION ALL ".join(
+    f"SELECT '{name}' AS source, longitude, latitude FROM {points} WHERE {ON_MAINLAND}"
+    for name, points in _RAW_SOURCES.items()
+)
+
+
 DENSITY_TILE_PYRAMID = f"""
     SELECT zoom, cell_x, cell_y, cell_x // 500 AS tile_x, cell_y // 500 AS tile_y, count(*) AS n_links
     FROM (SELECT zoom::INT AS zoom, {_cell("longitude", "(-180)", "180", "(500 << zoom)")} AS cell_x,
