@@ -1,28 +1,36 @@
 """Labelling points with their nearest cluster: exact, inside the JVM and without a shuffle."""
 
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.clustering.contenders import with_contenders
+from pointlab.clustering.contenders import with_contenders, with_great_circle_contenders
 from pointlab.clustering.model import CENTRES_TYPE, Centre
+from pointlab.functions import metrics
 from pointlab.functions.geo import position
-from pointlab.functions.metrics import Metric, mahalanobis, mahalanobis_squared, planar_squared
+from pointlab.functions.metrics import Metric, mahalanobis
 from pointlab.functions.planning import computed_once, json_literal
 
 # Up to this many clusters are written out one by one, which Spark compiles to straight-line code.
 MAX_UNROLLED = 16
 
-_METRICS_WITH_CONTENDERS = (planar_squared, mahalanobis_squared, mahalanobis)
+# How a larger model is narrowed down to the clusters that can win, for the metrics that have such bounds.
+_NARROWING = {
+    metrics.planar_squared: partial(with_contenders, scaled=False),
+    metrics.mahalanobis_squared: partial(with_contenders, scaled=True),
+    metrics.mahalanobis: partial(with_contenders, scaled=True),
+    metrics.great_circle_squared: with_great_circle_contenders,
+    metrics.great_circle: with_great_circle_contenders,
+}
 
 
 def assign(points: DataFrame, centres: Sequence[Centre], metric: Metric = mahalanobis) -> DataFrame:
     """Add the `label` of the cluster with the lowest `score`. The lowest label wins a tie."""
     centres = sorted(centres)
-    if len(centres) > MAX_UNROLLED and metric in _METRICS_WITH_CONTENDERS:
-        return assign_among(with_contenders(points, centres, scaled=metric is not planar_squared), metric)
+    if len(centres) > MAX_UNROLLED and metric in _NARROWING:
+        return assign_among(_NARROWING[metric](points, centres), metric)
     return assign_among(points.withColumn("centres", _literal(centres)), metric, len(centres))
 
 

@@ -5,7 +5,9 @@ worse than another cluster's worst. That is exact, and it depends on the model a
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +27,43 @@ def with_contenders(points: DataFrame, centres: Sequence[Centre], *, scaled: boo
     A point outside the grid gets all of them.
     """
     model = Centre(*map(np.array, zip(*centres)))
-    side = min(3 * math.isqrt(len(centres)), MAX_GRID_SIDE)
-    while True:
-        across = _Axis(model.longitude, model.var_lon if scaled else 1.0, side)
-        up = _Axis(model.latitude, model.var_lat if scaled else 1.0, side)
-        counts, members = _contenders(across, up)
-        if len(members) <= MAX_CONTENDERS or side == 1:
-            break
-        side //= 2
+    return _join_grids(points, model, partial(_planar_bounds, model, scaled), lambda side: [_around(model, side)])
 
-    outside = side * side
-    counts, members = np.append(counts, len(centres)), np.append(members, np.arange(len(centres)))
-    structs = pa.StructArray.from_arrays([pa.array(values[members]) for values in model], Centre._fields)
-    lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), structs)
-    table = pa.table({"_cell": np.arange(outside + 1), "centres": lists})
-    grid = points.sparkSession.createDataFrame(table, f"_cell BIGINT, centres {CENTRES_TYPE}")
-    cell = F.expr(f"coalesce({across.cell_sql('longitude')} * {side} + {up.cell_sql('latitude')}, {outside})")
-    return points.withColumn("_cell", cell).join(F.broadcast(grid), "_cell", "left").drop("_cell")
+
+def with_great_circle_contenders(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Add `centres`: those that may have the least great-circle score for the point.
+
+    A coarser grid covers the rest of the globe, so only a point that is off the globe gets all of them.
+    """
+    model = Centre(*map(np.array, zip(*centres)))
+
+    def grids(side: int) -> list[_Grid]:
+        # The globe is overlapped a little, so that the poles and both sides of the 180th meridian are inside.
+        return [_around(model, side), _Grid(_Axis(-181.0, 181.0, side), _Axis(-91.0, 91.0, side))]
+
+    return _join_grids(points, model, partial(_great_circle_bounds, model), grids)
 
 
 class _Axis:
-    """One axis of the grid, with the least and greatest term that each cluster can score in each cell."""
+    """One axis of a grid, with the `low` and `high` edge of each cell as a column vector."""
+
+    def __init__(self, start: float, end: float, side: int):
+        self.start, self.step, self.side = start, (end - start) / side, side
+        # Cells overlap a little, so that rounding cannot place a point outside its own.
+        self.low = start + self.step * (np.arange(side)[:, None] - 1e-6)
+        self.high = self.low + self.step * (1 + 2e-6)
 
-    def __init__(self, means: np.ndarray, variances: np.ndarray | float, side: int):
-        # The grid spans the bulk of the centres, so that a few stray ones do not make it coarse.
+    @classmethod
+    def around(cls, means: np.ndarray, side: int) -> "_Axis":
+        """An axis that spans the bulk of the centres, so that a few stray ones do not make it coarse."""
         lowest, lower, upper, highest = np.quantile(means, [0, 0.25, 0.75, 1]).tolist()
         spread = max(upper - lower, 1e-3)
-        self.side = side
-        self.start = max(lower - spread, lowest - spread / 4)
-        self.step = (min(upper + spread, highest + spread / 4) - self.start) / side
-        # Cells overlap a little, so that rounding cannot place a point outside its own.
-        low = self.start + self.step * (np.arange(side)[:, None] - 1e-6)
-        high = low + self.step * (1 + 2e-6)
-        self.least = (np.clip(means, low, high) - means) ** 2 / variances
-        self.greatest = np.maximum(means - low, high - means) ** 2 / variances
+        return cls(max(lower - spread, lowest - spread / 4), min(upper + spread, highest + spread / 4), side)
+
+    def gaps(self, means: np.ndarray) -> np.ndarray:
+        """The least and the greatest distance from each cell to each mean."""
+        least = np.abs(np.clip(means, self.low, self.high) - means)
+        return np.stack([least, np.maximum(means - self.low, self.high - means)])
 
     def cell_sql(self, coordinate: str) -> str:
         """The cell of a coordinate column, or null beyond the grid."""
@@ -66,11 +71,71 @@ class _Axis:
         return f"if({cell} >= 0 AND {cell} < {self.side}, {cell}, NULL)"
 
 
-def _contenders(across: _Axis, up: _Axis) -> tuple[np.ndarray, np.ndarray]:
+class _Grid(NamedTuple):
+    across: _Axis
+    up: _Axis
+
+
+# For one column of a grid after another: the least and the greatest score of each cluster in each of its cells.
+_Bounds = Callable[[_Grid], Iterator[np.ndarray]]
+
+
+def _around(model: Centre, side: int) -> _Grid:
+    return _Grid(_Axis.around(model.longitude, side), _Axis.around(model.latitude, side))
+
+
+def _join_grids(points: DataFrame, model: Centre, bounds: _Bounds, grids_of: Callable[[int], list[_Grid]]) -> DataFrame:
+    """Give each point the contenders of its cell in the first grid that holds it."""
+    n_centres = len(model.label)
+    side = min(3 * math.isqrt(n_centres), MAX_GRID_SIDE)
+    while True:
+        grids = grids_of(side)
+        counts, members = _contenders(column for grid in grids for column in bounds(grid))
+        if len(members) <= MAX_CONTENDERS or side == 1:
+            break
+        side //= 2
+
+    outside = len(counts)
+    counts, members = np.append(counts, n_centres), np.append(members, np.arange(n_centres))
+    structs = pa.StructArray.from_arrays([pa.array(values[members]) for values in model], Centre._fields)
+    lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), structs)
+    table = pa.table({"_cell": np.arange(outside + 1), "centres": lists})
+    listed = points.sparkSession.createDataFrame(table, f"_cell BIGINT, centres {CENTRES_TYPE}")
+    cells = [
+        f"({number * side} + {across.cell_sql('longitude')}) * {side} + {up.cell_sql('latitude')}"
+        for number, (across, up) in enumerate(grids)
+    ]
+    cell = F.expr(f"coalesce({', '.join(cells)}, {outside})")
+    return points.withColumn("_cell", cell).join(F.broadcast(listed), "_cell", "left").drop("_cell")
+
+
+def _contenders(columns: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """How many clusters each cell keeps, and their indexes, cell after cell."""
     counts, members = [], []
-    for least, greatest in zip(across.least, across.greatest, strict=True):
-        can_win = least + up.least <= (greatest + up.greatest).min(axis=1, keepdims=True) * (1 + 1e-9)
+    for least, greatest in columns:
+        can_win = least <= greatest.min(axis=1, keepdims=True) * (1 + 1e-6)
         counts.append(can_win.sum(axis=1))
         members.append(can_win.nonzero()[1])
     return np.concatenate(counts), np.concatenate(members)
+
+
+def _planar_bounds(model: Centre, scaled: bool, grid: _Grid) -> Iterator[np.ndarray]:
+    east = grid.across.gaps(model.longitude) ** 2 / (model.var_lon if scaled else 1)
+    north = grid.up.gaps(model.latitude) ** 2 / (model.var_lat if scaled else 1)
+    return (east[:, [column]] + north for column in range(grid.across.side))
+
+
+def _great_circle_bounds(model: Centre, grid: _Grid) -> Iterator[np.ndarray]:
+    """On a unit sphere. The way east grows with the latitude's cosine and with the sine of half the turn."""
+    half_turns = _sine_range((grid.across.low - model.longitude) / 2, (grid.across.high - model.longitude) / 2)
+    cosines = _sine_range(grid.up.low + 90, grid.up.high + 90)
+    north = (np.radians(grid.up.gaps(model.latitude)) / model.var_lat) ** 2
+    for column in range(grid.across.side):
+        yield (2 * np.arcsin(cosines * half_turns[:, [column]]) / model.var_lon) ** 2 + north
+
+
+def _sine_range(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The least and the greatest absolute sine between two angles in degrees, wherever they lie."""
+    at_ends = np.abs(np.sin(np.radians([low, high])))
+    has_zero, has_peak = ((high - angle) // 180 > (low - angle) // 180 for angle in (0, 90))
+    return np.stack([np.where(has_zero, 0, at_ends.min(axis=0)), np.where(has_peak, 1, at_ends.max(axis=0))])

@@ -37,6 +37,12 @@ def assign_many_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return once_each(labelled, "device_id", "label")
 
 
+def assign_many_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `fine` cluster of every link in the world, by the great-circle score."""
+    labelled = assign(valid_links(spark, data_dir), stored_centres(spark, data_dir, "fine"), great_circle)
+    return labelled.select("link_id", "label", "score")
+
+
 def mahalanobis_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's score against every `coarse` cluster, ranked."""
     ranked = rank_clusters(valid_points(spark, data_dir), stored_centres(spark, data_dir, "coarse"))

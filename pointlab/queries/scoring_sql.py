@@ -28,6 +28,7 @@ _ELLIPSE = """sum_lon / n AS longitude, sum_lat / n AS latitude,
 
 ASSIGN_NEAREST_CLUSTER = f"SELECT point_id, latitude, longitude, label, score FROM {_COARSE_POINTS}"
 ASSIGN_MANY_CLUSTERS = f"SELECT report_id, device_id, label FROM {labelled(DISTINCT_FIXES, 'fine')}"
+ASSIGN_MANY_GREAT_CIRCLE = f"SELECT link_id, label, score FROM {labelled(VALID_LINKS, 'fine', _GREAT_CIRCLE)}"
 MAHALANOBIS_DISTANCE = f"SELECT link_id, label, {SCALED} AS score FROM {VALID_LINKS}, {centres('world')}"
 
 MAHALANOBIS_SCORES = f"""

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from pointlab.clustering.assignment import assign, rank_clusters
+from pointlab.clustering.contenders import with_great_circle_contenders
 from pointlab.clustering.model import Centre, load_model
 from pointlab.clustering.moments import cluster_moments, merge_moments, union_moments
 from pointlab.clustering.reports import silhouette, swapped_positions
-from pointlab.functions.metrics import mahalanobis_squared, planar_squared
+from pointlab.functions.geo import Position
+from pointlab.functions.metrics import great_circle_squared, mahalanobis_squared, planar_squared
 from pointlab.plans.clustering import absorb_batch, export_by_cluster, open_model_table
 from pointlab.queries.scoring import stored_centres, stored_model
 from pointlab.sources.tables import read_table, valid_points
@@ -38,6 +40,36 @@ def test_every_point_gets_the_cluster_that_brute_force_finds(spark, k, layout, m
     assert found["score"].to_pylist() == terms.sum(axis=2).min(axis=1).tolist()
 
 
+def sphere_model(rng, layout):
+    """500 centres, two of them identical and one without variance."""
+    means = {
+        "worldwide": rng.uniform((-180, -90), (180, 90), (500, 2)),
+        "mainland": rng.uniform((-125, 25), (-67, 49), (500, 2)),
+        "across the 180th meridian": (rng.uniform((170, -30), (190, -10), (500, 2)) + 180) % 360 - 180,
+        "around a pole": rng.uniform((-180, 80), (180, 90), (500, 2)),
+    }[layout]
+    shapes = np.hstack([means, rng.uniform(0.5, 2, (500, 2))])
+    shapes[7], shapes[9, 2:] = shapes[3], 1e-12
+    return [Centre(label, *shape) for label, shape in enumerate(shapes.tolist())]
+
+
+@pytest.mark.parametrize("layout", ["worldwide", "mainland", "across the 180th meridian", "around a pole"])
+def test_bounds_on_the_sphere_skip_most_centres_and_change_no_label(spark, layout):
+    rng = np.random.default_rng(0)
+    centres = sphere_model(rng, layout)
+    model = Centre(*map(np.array, zip(*centres)))
+    edges = [(x, y) for x in (-180, -179.999, -90, 0, 179.999, 180) for y in (-90, -89.99, -20, 0, 89.99, 90)]
+    means = np.column_stack([model.longitude, model.latitude])
+    anywhere, off_globe = rng.uniform((-180, -90), (180, 90), (3000, 2)), [(540, 10), (-999, 999)]
+    places = np.vstack([edges, means, means + rng.normal(0, 0.3, (500, 2)), anywhere, off_globe])
+    points = points_frame(spark, places)
+
+    scores = great_circle_squared(Position(places[:, [0]], places[:, [1]]), model, np)
+    found = assign(points, centres, great_circle_squared).orderBy("point_id").toArrow()
+    assert found["label"].to_pylist() == scores.argmin(axis=1).tolist()
+    assert with_great_circle_contenders(points, centres).selectExpr("avg(size(centres))").first()[0] < 50
+
+
 def test_ranking_breaks_ties_by_label(spark):
     centres = [Centre(5, 1.0, 0.0), Centre(2, -1.0, 0.0), Centre(9, 0.0, 0.0)]
     ranked = rank_clusters(points_frame(spark, [(0, 0)]), centres).select("choice", "label", "score")
