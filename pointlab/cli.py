@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointlab.clustering.minibatch import METRICS, SEED_MOMENTS, FitSettings
 from pointlab.functions.grid import Extent
-from pointlab.plans import clustering, device_etl, histories, maps, point_files, text
+from pointlab.plans import clustering, device_etl, histories, maps, pan_zoom, point_files, text, typed_tables
 from pointlab.session import build_session
 from pointlab.sources.files import write_table
+from pointlab.sources.history_archive import LAYOUTS
 from pointlab.streaming.cleaning import clean_arriving_logs
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -29,22 +30,36 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "outline": clustering.outline_files,
     "load-histories": histories.load_history_files,
     "repair-histories": histories.repair_history_files,
+    "archive-histories": histories.archive_history_files,
+    "load-archive": histories.load_history_archive,
+    "verify-archive": histories.verify_history_archive,
+    "restore-history": histories.restore_history,
     "map-points": maps.map_point_files,
     "map-links": maps.map_link_files,
     "map-devices": maps.map_device_logs,
     "map-viewports": maps.map_viewports,
+    "build-store": pan_zoom.build_point_store,
+    "map-store": pan_zoom.map_stored_viewports,
+    "extract-store": pan_zoom.extract_stored_window,
     "draw-map": maps.draw_map,
     "validate-points": point_files.validate_point_files,
     "load-catalog": point_files.load_point_catalog,
     "convert": point_files.convert_space_files,
     "infer-schemas": point_files.infer_space_file_schemas,
     "load-typed": point_files.load_space_files,
+    "typed-tables": typed_tables.convert_to_typed_tables,
     "count-words": text.count_words_in_files,
     "count-lines": text.count_lines_in_files,
     "preview": text.preview_text_files,
 }
 
-_CHOICES = {"file_format": clustering.FORMATS, "metric": METRICS, "seed_moments": SEED_MOMENTS, "source": maps.SOURCES}
+_CHOICES = {
+    "file_format": clustering.FORMATS,
+    "layout": LAYOUTS,
+    "metric": METRICS,
+    "seed_moments": SEED_MOMENTS,
+    "source": maps.SOURCES,
+}
 _FIT_OPTIONS = {field.name: field.default for field in dataclasses.fields(FitSettings)}
 
 
