@@ -32,9 +32,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# A private key runs to its END line, however it is quoted, indented or escaped on the way. One that is
+# cut off runs on through its encryption headers and its lines of Base64.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----"
+_WHOLE_KEY = rf"(-?-?-?-?[^-])*-----END {_KEY_LABEL}"
+_CUT_KEY = r"([A-Za-z0-9+/=\\]|[\r\n][ \t]*|(Proc-Type|DEK-Info): [A-Za-z0-9,-]+)*"
 # The published formats of private keys, web tokens, authorization headers and some services' keys.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}({_WHOLE_KEY}|{_CUT_KEY})"),
     Rule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 30),
     Rule("bearer", r"[\w.~+/-]+=*", 20, r"Bearer +"),
     Rule("url_password", r"[^\s:/@]+@", 4, r"://[^\s:/@]+:"),
@@ -74,7 +79,7 @@ def redact_secrets(
 
 
 class Scanner:
-    """The compiled rules. They are a few hundred states, and travel with the task."""
+    """The compiled rules. They are small enough to travel with the task."""
 
     def __init__(self, rules: Sequence[Rule]) -> None:
         patterns = [f"(?:{rule.context})(?:{rule.value})" for rule in rules]
