@@ -22,30 +22,42 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[.,;:!?、。，]")
 SEGMENT_CHARS = 1 << 15
 PACKED_ID = np.dtype("<u4")
+SHORT_ID = np.dtype("<u2")
 
 
-def encode(docs: DataFrame, rank_file: str, *, text: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, rank_file: str, *, text: str = "text", packed: bool = False, id_type: np.dtype = PACKED_ID
+) -> DataFrame:
     """Add `token_ids` to every row, replacing a column of that name. The strings of special tokens are plain text.
 
-    The ids are an array, or with `packed` the little-endian unsigned 32-bit integers that training
-    loaders read. A null or empty text has no ids. A long text is encoded in segments that end at
-    safe boundaries, so its ids are those of the whole. Repeated rows stay, and no rows give no rows.
+    The ids are an array, or with `packed` the bytes of an array of `id_type`, which training loaders
+    read. A null or empty text has no ids. A long text is encoded in segments that end at safe
+    boundaries, so its ids are those of the whole. Repeated rows stay, and no rows give no rows.
     """
+    if first_free_id(rank_file) > np.iinfo(id_type).max:
+        raise ValueError(f"{rank_file} has too many tokens for ids of type {id_type}.")
     ranks = read_tokenizer_file(rank_file)
     splitting = PerWorker(docs.sparkSession, _encoding, ranks, SPLIT_PATTERN)
     unsplit = PerWorker(docs.sparkSession, _encoding, ranks, r"(?s).+")
     schema = "token_ids BINARY" if packed else "token_ids ARRAY<INT>"
-    return with_results(docs, whole_text(text), schema, partial(_encode, splitting, unsplit, packed))
+    return with_results(docs, whole_text(text), schema, partial(_encode, splitting, unsplit, packed, id_type))
 
 
-def decode(rows: DataFrame, rank_file: str, *, token_ids: str = "token_ids") -> DataFrame:
-    """Add the raw bytes of plain or packed ids as `decoded`, replacing a column of that name.
+def decode(
+    rows: DataFrame, rank_file: str, *, token_ids: str = "token_ids", id_type: np.dtype = PACKED_ID
+) -> DataFrame:
+    """Add the raw bytes of plain ids, or of ids packed as `id_type`, as `decoded`, replacing a column of that name.
 
     Ids that stop inside a character give just the bytes they stand for. The result is null where
     the ids are null, hold a null, or are not all in the vocabulary.
     """
     encoding = PerWorker(rows.sparkSession, _encoding, read_tokenizer_file(rank_file), SPLIT_PATTERN)
-    return with_results(rows, F.col(token_ids), "decoded BINARY", partial(_decode, encoding))
+    return with_results(rows, F.col(token_ids), "decoded BINARY", partial(_decode, encoding, id_type))
+
+
+def first_free_id(rank_file: str) -> int:
+    """The id after the highest rank."""
+    return max(map(int, read_tokenizer_file(rank_file).split()[1::2])) + 1
 
 
 def segments(text: str, length: int = SEGMENT_CHARS) -> Iterator[str]:
@@ -63,7 +75,9 @@ def _encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def _encode(splitting: PerWorker, unsplit: PerWorker, packed: bool, texts: pa.Array) -> list[pa.Array]:
+def _encode(
+    splitting: PerWorker, unsplit: PerWorker, packed: bool, id_type: np.dtype, texts: pa.Array
+) -> list[pa.Array]:
     def parts(text: str) -> Iterator[np.ndarray]:
         for segment in segments(text):
             if len(segment) <= 4 * SEGMENT_CHARS:
@@ -75,15 +89,15 @@ def _encode(splitting: PerWorker, unsplit: PerWorker, packed: bool, texts: pa.Ar
 
     ids = [np.concatenate(list(parts(text)), dtype=PACKED_ID) for text in texts.to_pylist()]
     if packed:
-        return [pa.array([each.tobytes() for each in ids], pa.binary())]
+        return [pa.array([each.astype(id_type, copy=False).tobytes() for each in ids], pa.binary())]
     offsets = offsets_of([len(each) for each in ids]).astype(np.int32)
     return [pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))]
 
 
-def _decode(encoding: PerWorker, sequences: pa.Array) -> list[pa.Array]:
+def _decode(encoding: PerWorker, id_type: np.dtype, sequences: pa.Array) -> list[pa.Array]:
     def raw_bytes(ids: bytes | list | None) -> bytes | None:
-        if isinstance(ids, bytes) and len(ids) % PACKED_ID.itemsize == 0:
-            ids = np.frombuffer(ids, PACKED_ID).tolist()
+        if isinstance(ids, bytes) and len(ids) % id_type.itemsize == 0:
+            ids = np.frombuffer(ids, id_type).tolist()
         elif not isinstance(ids, list) or None in ids:
             return None
         try:

@@ -8,20 +8,45 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.planning import json_literal
 from pointlab.llm.arrays import offsets_of
-from pointlab.llm.token_counts import count_tokens
+from pointlab.llm.bpe import SHORT_ID, encode, first_free_id
 from pointlab.operators.ordering import with_position
 from pointlab.workspace import written
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, *, id_column: str = "doc_id", text: str = "text", **settings: int
+    docs: DataFrame,
+    rank_file: str,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+    id_type: np.dtype = SHORT_ID,
+    **settings: int,
 ) -> DataFrame:
-    """`pack` documents by their exact number of tokens, plus one that ends each document.
+    """Encode documents once and `pack` them. Each sequence has its `token_ids`, as the bytes of an `id_type` array.
 
-    A null or empty text is therefore a sequence of one token.
+    The vocabulary's `first_free_id` ends each document, so a null or empty text is a sequence of that one token.
     """
-    counted = count_tokens(docs.select(id_column, text), tokenizer_file, text=text)
-    return pack(counted.withColumn("n_tokens", F.col("n_tokens") + 1), id_column=id_column, **settings)
+    encoded = encode(docs.select(id_column, text), rank_file, text=text, packed=True, id_type=id_type)
+    end = F.lit(np.array(first_free_id(rank_file), id_type).tobytes())
+    ended = encoded.withColumn("token_ids", F.concat("token_ids", end))
+    sized = ended.withColumn("n_tokens", F.length("token_ids") / id_type.itemsize)
+    return pack(sized, id_column=id_column, tokens="token_ids", **settings)
+
+
+def batch_matrices(sequences: DataFrame, *, pad_id: int = 0, id_type: np.dtype = SHORT_ID) -> DataFrame:
+    """One row per batch of `pack_documents`: `batch_id`, `padded_length`, the slots' `lengths`, and `token_ids`.
+
+    The ids are a padded matrix with a row per slot: `np.frombuffer(token_ids, id_type).reshape(-1, padded_length)`.
+    """
+    pad = F.lit(np.array(pad_id, id_type).tobytes().hex())
+    padded = F.concat("token_ids", F.unhex(F.repeat(pad, (F.col("padded_length") - F.col("n_tokens")).cast("int"))))
+    slots = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", padded.alias("token_ids")))).alias("slots")
+    return sequences.groupBy("batch_id", "padded_length").agg(slots).select(
+        "batch_id",
+        "padded_length",
+        F.col("slots.n_tokens").alias("lengths"),
+        F.unhex(F.array_join(F.transform("slots.token_ids", lambda ids: F.hex(ids)), "")).alias("token_ids"),
+    )
 
 
 def pack(
@@ -29,6 +54,7 @@ def pack(
     *,
     id_column: str = "doc_id",
     length: str = "n_tokens",
+    tokens: str | None = None,
     max_length: int = 4_096,
     n_buckets: int = 16,
     batch_tokens: int = 65_536,
@@ -41,13 +67,15 @@ def pack(
     lengths are chosen so that no other `n_buckets` lengths need less padding. A bucket's sequences
     are shuffled by `seed` and fill the `slot`s of one `batch_id` after another. A batch holds as
     many as fit in `batch_tokens`, padding included; only a bucket's last batch may hold fewer.
+    If `tokens` names a column of packed ids, each sequence carries its own part as `token_ids`.
+    They are shuffled once, and come out batch by batch.
 
     A document whose length is null or below 1 has no sequence. Repeated rows are packed as often as
     they occur, a null id is an id like any other, other columns are ignored, and no rows give no rows.
     """
     if not (1 <= max_length <= batch_tokens and n_buckets >= 1):
         raise ValueError("Packing needs at least one bucket, and batches that hold a sequence of max_length.")
-    sequences = written(_sequences(docs, id_column, length, max_length, seed), "sequences")
+    sequences = written(_sequences(docs, id_column, length, tokens, max_length, seed), "sequences")
     # The histogram has at most `max_length` rows.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     limits = optimal_limits(histogram, n_buckets)
@@ -70,6 +98,7 @@ def pack(
         F.col("plan.limit").alias("padded_length"),
         F.expr("plan.first_batch + place div plan.capacity").alias("batch_id"),
         F.expr("int(place % plan.capacity)").alias("slot"),
+        *(["token_ids"] if tokens else []),
     )
 
 
@@ -106,15 +135,20 @@ def optimal_limits(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     return limits[::-1]
 
 
-def _sequences(docs: DataFrame, id_column: str, length: str, max_length: int, seed: int) -> DataFrame:
+def _sequences(
+    docs: DataFrame, id_column: str, length: str, tokens: str | None, max_length: int, seed: int
+) -> DataFrame:
     """One row per sequence. Its `row` number lets even a mass of equal rows be numbered in several tasks."""
-    sized = docs.select(F.col(id_column).alias("id"), F.col(length).cast("bigint").alias("total")).where("total > 0")
+    ids = F.col(tokens) if tokens else F.lit(b"")
+    sized = docs.select(F.col(id_column).alias("id"), F.col(length).cast("bigint").alias("total"), ids.alias("ids"))
     starts = F.sequence(F.lit(0), F.col("total") - 1, F.lit(max_length))
-    return sized.select("*", F.posexplode(starts).alias("piece", "token_start")).select(
+    id_bytes = F.expr("length(ids) div total")
+    return sized.where("total > 0").select("*", F.posexplode(starts).alias("piece", "token_start")).select(
         "id",
         "piece",
         "token_start",
         F.least(F.col("total") - F.col("token_start"), F.lit(max_length)).alias("n_tokens"),
+        F.substring("ids", F.col("token_start") * id_bytes + 1, max_length * id_bytes).alias("token_ids"),
         F.xxhash64("id", "piece", F.lit(seed)).alias("lot"),
         F.monotonically_increasing_id().alias("row"),
     )

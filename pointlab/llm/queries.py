@@ -24,6 +24,7 @@ from pointlab.sources.tables import table_path
 # Vocabulary files in the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+BATCH_RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1_024
 N_SHARDS = 8
@@ -55,8 +56,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of every document."""
-    return pack_documents(read_corpus(spark, data_dir), TOKENIZER_FILE)
+    """The batch, slot and token ids of every sequence of every document."""
+    return pack_documents(read_corpus(spark, data_dir), BATCH_RANK_FILE)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

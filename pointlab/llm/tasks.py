@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pointlab.functions.planning import column_named
 from pointlab.llm.arrays import weighted_ranges
 
 CHUNK_BYTES = 1 << 20
@@ -55,7 +56,7 @@ def unused_name() -> str:
 
 def as_row(rows: DataFrame) -> Column:
     """The caller's columns as one struct named `row`, beside which an operator may use any names."""
-    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns)).alias("row")
+    return F.struct(*map(column_named, rows.columns)).alias("row")
 
 
 def row_with(frame: DataFrame, results: Mapping[str, Column]) -> DataFrame:

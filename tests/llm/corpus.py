@@ -1,12 +1,18 @@
 """Small made-up corpora, with the odd rows that every operator has to take."""
 
+import base64
 import random
 from collections.abc import Iterable
+from functools import cache
 
+import tiktoken
 from hypothesis import strategies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointlab.llm.bpe import SPLIT_PATTERN
+from pointlab.llm.queries import BATCH_RANK_FILE
+from pointlab.llm.tasks import read_tokenizer_file
 from pointlab.workspace import small_frame
 
 ODD_TEXTS = [
@@ -54,3 +60,29 @@ def prose(n_words: int, seed: int = 0, syllables: str = "ka lo mi ren tu sha vo
 def in_order(result: DataFrame, column: str) -> list:
     """One column of a result, by `doc_id`."""
     return [row[1] for row in sorted(result.select("doc_id", column).collect(), key=lambda row: row[0])]
+
+
+def private_keys() -> dict[str, tuple[str, str]]:
+    """A made-up private key in several layouts: the text, and what masking must leave of it."""
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = ["bWFkZSB1cA/+" * 5, "Zm9yIGEgdGVzdA" * 4, "b25seQ=="]
+    encrypted = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", "", *body]
+    return {
+        "plain": ("\n".join(["key", begin, *body, end, "done"]), "key\n[REDACTED]\ndone"),
+        "json": ('{"key": "' + "\\n".join([begin, *body, end]) + '\\n"}', '{"key": "[REDACTED]\\n"}'),
+        "yaml": ("\n    ".join(["key: |", begin, *body, end]) + "\nnext: 1", "key: |\n    [REDACTED]\nnext: 1"),
+        "encrypted": ("\r\n".join([begin, *encrypted, end]), "[REDACTED]"),
+        "source code": ('"' + '" +\n  "'.join([begin, *body, end]) + '";', '"[REDACTED]";'),
+        "two on a line": (" ".join([begin, *body, end, "and", begin, *body, end]), "[REDACTED] and [REDACTED]"),
+        "cut off": ("\n  ".join([begin, *encrypted]) + " and so on", "[REDACTED] and so on"),
+        "cut off in json": ('"' + "\\n".join([begin, *body]) + '"}', '"[REDACTED]"}'),
+    }
+
+
+@cache
+def batch_encoding() -> tiktoken.Encoding:
+    """The vocabulary of the training batches, with the token that ends a document."""
+    lines = map(bytes.split, read_tokenizer_file(BATCH_RANK_FILE).splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    special = {"<|endoftext|>": len(ranks)}
+    return tiktoken.Encoding("batches", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)

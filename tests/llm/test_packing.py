@@ -4,13 +4,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from pointlab.llm.packing import optimal_limits, pack, pack_documents
-from pointlab.llm.queries import TOKENIZER_FILE
+from pointlab.llm.bpe import PACKED_ID, SHORT_ID
+from pointlab.llm.packing import batch_matrices, optimal_limits, pack, pack_documents
+from pointlab.llm.queries import BATCH_RANK_FILE, length_bucket_batches
 from pointlab.workspace import small_frame
-from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.compare import assert_same_rows, fetch
+from tests.llm.corpus import ODD_TEXTS, batch_encoding, documents, prose, with_clashing_columns
 
 
 def sized(spark, rows):
@@ -60,10 +62,37 @@ def test_every_token_has_one_place_and_batches_are_full(spark):
 
 
 def test_documents_end_with_one_more_token(spark):
-    packed = pack_documents(documents(spark, [None, "", "Hello world"]), TOKENIZER_FILE, n_buckets=1)
+    packed = pack_documents(documents(spark, [None, "", "Hello world"]), BATCH_RANK_FILE, n_buckets=1)
     assert_same_rows(packed.select("doc_id", "n_tokens", "padded_length"), [(0, 1, 3), (1, 1, 3), (2, 3, 3)])
 
 
+@pytest.mark.parametrize("id_type", [SHORT_ID, PACKED_ID])
+def test_batches_load_as_padded_matrices_of_all_tokens(spark, id_type):
+    texts = [*ODD_TEXTS, prose(3_000)]
+    settings = {"id_type": id_type, "max_length": 32, "n_buckets": 2, "batch_tokens": 100}
+    sequences = pack_documents(documents(spark, texts), BATCH_RANK_FILE, **settings)
+    loaded = []
+    for batch in batch_matrices(sequences, pad_id=258, id_type=id_type).collect():
+        matrix = np.frombuffer(batch.token_ids, id_type).reshape(-1, batch.padded_length)
+        assert matrix.size <= 100 and all((row[n:] == 258).all() for row, n in zip(matrix, batch.lengths, strict=True))
+        loaded += [row[:n].tolist() for row, n in zip(matrix, batch.lengths)]
+    encoded = [[*batch_encoding().encode_ordinary(text or ""), batch_encoding().eot_token] for text in texts]
+    assert sorted(loaded) == sorted(ids[start : start + 32] for ids in encoded for start in range(0, len(ids), 32))
+
+
+def test_the_query_equals_encoding_and_cutting_each_document(spark, sample_dir):
+    expected = []
+    for doc_id, text in fetch(sample_dir, "SELECT doc_id, text FROM documents"):
+        ids = np.array([*batch_encoding().encode_ordinary(text), batch_encoding().eot_token], SHORT_ID)
+        expected += [(doc_id, start, ids[start : start + 4_096].tobytes()) for start in range(0, len(ids), 4_096)]
+    packed = length_bucket_batches(spark, sample_dir).collect()
+    assert sorted((row.doc_id, row.token_start, row.token_ids) for row in packed) == sorted(expected)
+    histogram = Counter(len(ids) // SHORT_ID.itemsize for *_, ids in expected)
+    assert sum(row.padded_length for row in packed) == padded_total(histogram, optimal_limits(histogram, 16))
+    assert len({(row.batch_id, row.slot) for row in packed}) == len(packed)
+    assert all((row.slot + 1) * row.padded_length <= 65_536 for row in packed)
+
+
 def test_an_empty_table_and_an_impossible_budget(spark):
     assert pack(sized(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_length"):
