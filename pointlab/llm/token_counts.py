@@ -5,46 +5,43 @@ a sum over its pre-tokens. Their lengths come from a broadcast table of the freq
 a cache in each worker, and only after that from the tokenizer.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections import Counter
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pointlab.llm.arrays import offsets_of, sorting_order
+from pointlab.llm.arrays import offsets_of
 from pointlab.llm.pretokens import ALPHABET, KEY_BYTES, LengthTable, Splitter
 from pointlab.llm.tasks import PerWorker, chunks, read_tokenizer_file, whole_text, with_results
-from pointlab.workspace import written
 
 TABLE_ENTRIES = 1 << 18
 CACHE_ENTRIES = 1 << 18
-SUMMARIES_PER_MERGE = 8
-
-_SUMMARY = "pretoken BINARY, n BIGINT"
 
 
 def frequent_lengths(
-    docs: DataFrame, tokenizer_file: str, *, text: str = "text", entries: int = TABLE_ENTRIES
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    text: str = "text",
+    entries: int = TABLE_ENTRIES,
+    sample_texts: int = 8_192,
+    sample_chars: int = 1_024,
 ) -> LengthTable:
-    """A table of the lengths of up to `entries` of the most frequent pre-tokens of all texts.
+    """A table of the lengths of up to `entries` frequent pre-tokens.
 
-    Each task keeps a summary of that fixed size, and the summaries are merged in a tree. The table
-    decides only how fast counting is, so one table can serve many runs with the same tokenizer.
+    They are those of the first `sample_chars` characters of `sample_texts` texts, so the table costs
+    the same for a corpus of any size. It decides only how fast counting is, never a count, and can
+    serve many runs with the same tokenizer.
     """
-    tokenizer = read_tokenizer_file(tokenizer_file)
-    cache = _LengthCache(Splitter(tokenizer))
-    splitter = PerWorker(docs.sparkSession, Splitter, tokenizer)
-    summaries = docs.select(whole_text(text)).mapInArrow(partial(_summarise, splitter, entries), _SUMMARY)
-    n_merges = None
-    while n_merges != 1:
-        summaries = written(summaries, "pretoken-summaries")
-        n_merges = max(1, -(-len(summaries.inputFiles()) // SUMMARIES_PER_MERGE))
-        summaries = summaries.coalesce(n_merges).mapInArrow(partial(_most_frequent, entries), _SUMMARY)
-    pretokens = summaries.toArrow()["pretoken"].combine_chunks()
-    return LengthTable.of(pretokens, cache.lengths(pretokens))
+    splitter, counts = Splitter(read_tokenizer_file(tokenizer_file)), Counter()
+    sample = docs.select(whole_text(text).substr(1, sample_chars)).limit(sample_texts).toArrow()
+    for chunk in chunks(sample.to_batches()):
+        counts.update(splitter.split(chunk[0])[0].to_numpy(zero_copy_only=False))
+    short = (pretoken for pretoken, _ in counts.most_common() if len(pretoken) <= KEY_BYTES)
+    pretokens = pa.array(islice(short, entries), pa.binary())
+    return LengthTable.of(pretokens, _LengthCache(splitter).lengths(pretokens))
 
 
 def count_tokens(
@@ -54,8 +51,8 @@ def count_tokens(
 
     It is the number of ids that the `tokenizers` library gives for the whole text, however long,
     with nothing added; the string of a special token counts as that one token. A null or empty text
-    has 0. Repeated rows stay, and no rows give no rows. Without a table of `frequent` lengths, a
-    first pass over the texts makes one.
+    has 0. Repeated rows stay, and no rows give no rows. Without a table of `frequent` lengths, one
+    is made from a sample. Either way the texts are split in full only once.
     """
     frequent = frequent or frequent_lengths(docs, tokenizer_file, text=text)
     counter = PerWorker(docs.sparkSession, _Counter, read_tokenizer_file(tokenizer_file), *frequent)
@@ -94,32 +91,3 @@ class _Counter:
         missed = np.flatnonzero(lengths == 0)
         lengths[missed] = self._cache.lengths(pretokens.take(missed))
         return pa.array(np.diff(offsets_of(lengths)[offsets]) + n_special)
-
-
-def _summarise(splitter: PerWorker, entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(texts: pa.Array) -> pa.RecordBatch:
-        pretokens, counts = splitter.get().split(texts)[0].value_counts().flatten()
-        summary = pa.record_batch([pretokens.cast(pa.binary()), counts], ["pretoken", "n"])
-        return summary.filter(pc.less_equal(pc.binary_length(pretokens), KEY_BYTES))
-
-    return _most_frequent(entries, (counted(chunk[0]) for chunk in chunks(batches)))
-
-
-def _most_frequent(entries: int, summaries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up counts, holding not much more than twice `entries` of them at any time."""
-
-    def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        pretokens, counts = pa.Table.from_batches(parts).columns
-        encoded = pretokens.dictionary_encode().combine_chunks()
-        totals = np.bincount(encoded.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
-        top = sorting_order(totals)[::-1][:entries]
-        return pa.record_batch([encoded.dictionary.take(top), totals[top]], schema=parts[0].schema)
-
-    pending = []
-    for summary in summaries:
-        pending.append(summary)
-        if sum(map(len, pending)) > 2 * entries:
-            pending = [merged(pending)]
-            pa.default_memory_pool().release_unused()
-    if pending:
-        yield merged(pending)

@@ -107,7 +107,6 @@ def test_the_table_never_mistakes_a_pretoken():
 
 @pytest.mark.parametrize("entries", [0, 50])
 def test_counts_are_exact_whatever_the_table_holds(spark, tokenizer, monkeypatch, entries):
-    monkeypatch.setattr(token_counts, "SUMMARIES_PER_MERGE", 2)
     monkeypatch.setattr(token_counts, "CACHE_ENTRIES", 10)
     docs = documents(spark, texts := ODD_TEXTS + LONG_TEXTS)
     frequent = frequent_lengths(docs, TOKENIZER_FILE, entries=entries)
