@@ -50,6 +50,9 @@ def search_index(
     id. A query never finds its own id, and meets only vectors of its own length. Queries take part
     by the same rules as indexed rows; those that share an id share one ranking. An empty index or no
     queries give no rows. A wider `beam` raises both recall and cost.
+
+    A shard's graph ranks in single precision, and its best 2 * `k` rows are scored exactly. Where more
+    rows than that differ only beyond single precision, one may stand in for a slightly nearer one.
     """
     search = partial(_search_shard, k, max(beam, 2 * k + 2))
     return search_shards(index, _directed_vectors(queries, id_column, vector), k, search)

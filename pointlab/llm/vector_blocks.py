@@ -2,26 +2,28 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import batched, groupby, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from pointlab.functions.planning import json_literal
-from pointlab.llm.tasks import DROP_SHUFFLES_SETTING
-from pointlab.workspace import scratch_path, session_setting, shuffle_partitions, written
+from pointlab.llm.array_files import map_arrays, write_arrays
+from pointlab.sources.files import as_uri
+from pointlab.workspace import scratch_path, shuffle_partitions, written
 
 # On average a block holds no more components than this, however long its vectors are.
 BLOCK_COMPONENTS = 1 << 21
-# Each block of queries needs a shuffled copy of the index, so this many copies are on disk at a time.
-BLOCKS_PER_WAVE = 2
+BLOCK_QUERIES = 16_384
+# A task keeps the best hits of so many blocks of queries. It reads each block once for so many shards.
+BLOCKS_PER_WAVE = 32
+SHARDS_AT_ONCE = 4
 
 _BLOCK = "dimension INT, block INT, ids ARRAY<BIGINT>"
-_MEETING = "dimension", "block", "lane"
 
 
 class Hits(NamedTuple):
@@ -73,20 +75,21 @@ def search_shards(shards: DataFrame, queries: DataFrame, k: int, search: Searche
     """The `k` best of what `search` finds for each query in all shards of its dimension.
 
     `search` takes query ids, their matrix, a shard's arrays and the best hits so far, and yields hits
-    with scores of the components' type. A task holds one block of queries and their best hits while a
-    lane of shards streams past it. Blocks go in waves, each of which stores its result and releases
-    its shuffle, so neither the disk in use nor the cost of a lost executor grows with the queries.
+    with scores of the components' type. The shards are never shuffled: each task reads a lane of them
+    where they are stored, and the blocks of queries stream past it from the shared folder. Only `k`
+    hits per query and lane leave it. Blocks go in waves, each of which stores its result, so neither
+    a task's memory nor the cost of a lost executor grows with the queries.
     """
-    spark, number_type = shards.sparkSession, queries.schema["vector"].dataType.elementType.simpleString()
-    blocks = in_blocks(queries, BLOCK_COMPONENTS, _as_rows, f"components ARRAY<{number_type}>")
-    n_shards, n_blocks = _count_blocks(shards), _count_blocks(blocks)
-    path, schema = scratch_path(spark, "vector-hits"), f"query_id BIGINT, vec_id BIGINT, score {number_type}"
-    with session_setting(spark, DROP_SHUFFLES_SETTING, True):
-        for first in range(0, max(n_blocks.values(), default=1), BLOCKS_PER_WAVE):
-            sizes = {dimension: min(n - first, BLOCKS_PER_WAVE) for dimension, n in n_blocks.items() if n > first}
-            wave = blocks.where(F.col("block").between(first, first + BLOCKS_PER_WAVE - 1))
-            lanes = _in_lanes(shards, n_shards, wave.withColumn("block", F.col("block") - first), sizes)
-            lanes.mapInArrow(partial(_search_lanes, search, k), schema).write.mode("append").parquet(path)
+    spark, number_type = shards.sparkSession, queries.schema["vector"].dataType.elementType
+    folder, numbers = as_uri(spark, scratch_path(spark, "query-blocks")), number_type.simpleString()
+    blocks = in_blocks(queries, BLOCK_QUERIES, _as_rows, f"components ARRAY<{numbers}>")
+    n_blocks = _count_blocks(blocks.mapInArrow(partial(_save_blocks, folder), "dimension INT, block INT"))
+    load = partial(_load_block, folder, to_arrow_type(number_type).to_pandas_dtype())
+    lanes = shards.coalesce(shuffle_partitions(spark))
+    path, schema = scratch_path(spark, "vector-hits"), f"query_id BIGINT, vec_id BIGINT, score {numbers}"
+    for first in range(0, max(n_blocks.values(), default=1), BLOCKS_PER_WAVE):
+        wave = {dimension: range(n)[first : first + BLOCKS_PER_WAVE] for dimension, n in n_blocks.items()}
+        lanes.mapInArrow(partial(_search_lane, search, k, load, wave), schema).write.mode("append").parquet(path)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     found = spark.read.schema(schema).parquet(path)
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -97,22 +100,6 @@ def places_per_query(askers: np.ndarray) -> np.ndarray:
     return np.arange(len(askers)) - np.searchsorted(askers, askers)
 
 
-def _in_lanes(shards: DataFrame, n_shards: dict[int, int], blocks: DataFrame, n_blocks: dict[int, int]) -> DataFrame:
-    """A task per block and lane: the queries, then that lane's shards. There are enough lanes to fill the cluster."""
-    tasks = shuffle_partitions(shards.sparkSession)
-    n_lanes = {size: min(n_shards[size], -(-tasks // n_blocks[size])) for size in n_shards.keys() & n_blocks.keys()}
-    lanes = _of_dimension(n_lanes)
-    sought = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).withColumn("is_shard", F.lit(False))
-    offered = shards.withColumns({"lane": F.col("block") % lanes, "is_shard": F.lit(True)})
-    offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), _of_dimension(n_blocks) - 1)))
-    n_meetings = max((n_lanes[size] * n_blocks[size] for size in n_lanes), default=1)
-    return (
-        offered.unionByName(sought, allowMissingColumns=True)
-        .repartitionById(n_meetings, F.col("block") * lanes + F.col("lane"))
-        .sortWithinPartitions(*_MEETING, "is_shard")
-    )
-
-
 def _of_dimension(values: dict[int, int]) -> Column:
     return json_literal(values, "MAP<STRING, INT>")[F.col("dimension").cast("string")]
 
@@ -135,16 +122,35 @@ def _packed(pack: Packer, rows: pa.Table) -> pa.Table:
     return row
 
 
-def _search_lanes(search: Searcher, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """At most `k` rows per query and lane, however many shards the lane has."""
-    rows = (row for batch in batches for row in batch.to_struct_array())
-    for (dimension, *_), meeting in groupby(rows, itemgetter(*_MEETING)):
-        block = _arrays(next(meeting))
-        query_ids, queries = block["ids"], block["components"].reshape(len(block["ids"]), dimension.as_py())
-        best = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype))
-        for shard in meeting:
-            best = Hits.best_of([best, *search(query_ids, queries, _arrays(shard), best)], k)
-        yield pa.record_batch([query_ids[best.askers], best.ids, best.scores], ["query_id", "vec_id", "score"])
+def _save_blocks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_struct_array():
+            write_arrays(f"{folder}/{row['dimension']}-{row['block']}", _arrays(row).values())
+        yield batch.select(["dimension", "block"])
+
+
+def _load_block(folder: str, number_type: type, dimension: int, block: int) -> tuple[np.ndarray, np.ndarray]:
+    ids, components = map_arrays(f"{folder}/{dimension}-{block}")
+    ids = ids.view(np.int64)
+    return ids, components.view(number_type).reshape(len(ids), dimension)
+
+
+def _search_lane(
+    search: Searcher, k: int, load: Callable, wave: dict[int, range], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """At most `k` rows per query, however many shards the lane has."""
+    best, ids_of = {}, {}
+    for rows in batched((row for batch in batches for row in batch.to_struct_array()), SHARDS_AT_ONCE):
+        for dimension, held in groupby(rows, lambda row: row["dimension"].as_py()):
+            shards = list(map(_arrays, held))
+            for block in product([dimension], wave.get(dimension, [])):
+                query_ids, queries = load(*block)
+                hits = best.get(block) or Hits(*np.empty((2, 0), np.int64), np.empty(0, queries.dtype))
+                for shard in shards:
+                    hits = Hits.best_of([hits, *search(query_ids, queries, shard, hits)], k)
+                best[block], ids_of[block] = hits, query_ids.copy()
+    for block, hits in best.items():
+        yield pa.record_batch([ids_of[block][hits.askers], hits.ids, hits.scores], ["query_id", "vec_id", "score"])
 
 
 def _arrays(row: pa.StructScalar) -> dict[str, np.ndarray]:

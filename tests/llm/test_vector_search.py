@@ -113,6 +113,20 @@ def test_a_lane_passes_on_only_its_best_hits(spark, configure, monkeypatch):
     assert spark.read.parquet(*found.inputFiles()).count() == 5 * 100
 
 
+def test_the_index_is_read_once_per_wave_and_never_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_blocks, "BLOCK_QUERIES", 10)
+    monkeypatch.setattr(vector_blocks, "BLOCKS_PER_WAVE", 6)
+    matrix = np.random.default_rng(6).normal(size=(120, 4))
+    rows = embeddings(spark, enumerate(matrix.tolist()))
+    index, scans, map_in_arrow = build_index(rows, shard_rows=12), [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *given: scans.append(given[0]) or map_in_arrow(*given))
+    assert_same_rows(search_index(index, rows), best_five(cosines(matrix), range(120)))
+    for scan in scans[1:]:
+        scan.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == 2 and "neighbours" in plans and "Exchange" not in plans
+
+
 def test_exact_search_of_odd_rows(spark):
     small = [(0, [1.0, -0.001]), (1, [0.0, 0.0]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, []), (4, [])]
     huge = [(5, [2.0**20 + 2**-8]), (6, [2.0**20 + 2**-8]), (7, [1e30] * 3), (8, [-1e30] * 3)]
