@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pointlab.llm.jaccard_join import drop_similar
 from pointlab.llm.language_id import keep_identified, train_identifier
 from pointlab.llm.packing import pack_documents
-from pointlab.llm.queries import TOKENIZER_FILE, read_corpus
+from pointlab.llm.queries import BATCH_RANK_FILE, read_corpus
 from pointlab.llm.secret_scan import redact_secrets
 from pointlab.llm.tasks import unused_name
-from pointlab.workspace import session_setting, written
+from pointlab.sources.files import output_folder
+from pointlab.workspace import scratch_path, session_setting, temporary_tables, written
 
 # The operators work on a megabyte of text at a time, so Spark's far larger batches would only take up memory.
 ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
@@ -41,7 +42,8 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents that are recognisably in one of the languages that the corpus's labels teach.
 
     Null and empty texts go, as do texts without a letter. A document needs no label of its own to
-    stay, and a corpus without any label loses only those. Repeated rows fare alike.
+    stay, and a corpus without any label loses only those. Texts of any length are judged whole, and
+    repeated rows fare alike.
     """
     return keep_identified(docs, train_identifier(docs))
 
@@ -57,7 +59,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 @_in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and correct `n_chars`. All rows stay, and those without a secret are untouched."""
+    """Mask every secret in texts of any length, and correct `n_chars`.
+
+    All rows stay, repeated ones too. Those without a secret, null and empty texts included, are untouched.
+    """
     original = unused_name()
     masked = redact_secrets(docs.withColumn(original, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
@@ -66,8 +71,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 @_in_small_batches
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every row a place in a batch. Long texts are divided, and an empty one is one token."""
-    return pack_documents(docs, TOKENIZER_FILE)
+    """Encode every row, and return its sequences of `token_ids` with their batch and slot.
+
+    Long texts are divided, a null or empty one is just the end token, and repeated rows are all packed.
+    """
+    return pack_documents(docs, BATCH_RANK_FILE)
 
 
 STAGES = [
@@ -78,13 +86,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of a data folder. The result has one row per packed sequence.
+def run(spark: SparkSession, sf_dir: str, *, output_path: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table of a data folder, and store one row per packed sequence.
 
-    The session's own batch size is put back afterwards.
+    The result holds the token ids of the masked texts, and goes to `output_path`, or else to a new
+    path in the shared folder. The copies between the stages, some of them unmasked, are removed
+    when the run ends, and the session's own batch size is put back.
     """
-    docs = read_corpus(spark, sf_dir)
-    with session_setting(spark, *ARROW_BATCHES):
-        for name, stage in STAGES:
+    docs, output_path = read_corpus(spark, sf_dir), output_path or scratch_path(spark, "batches")
+    *cleaning, (_, pack) = STAGES
+    with (
+        output_folder(spark, output_path) as target,
+        temporary_tables(spark, "pipeline"),
+        session_setting(spark, *ARROW_BATCHES),
+    ):
+        for name, stage in cleaning:
             docs = written(stage(spark, docs, sf_dir), name)
-    return docs
+        pack(spark, docs, sf_dir).write.parquet(target)
+    return spark.read.parquet(output_path)
