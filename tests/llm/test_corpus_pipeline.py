@@ -1,11 +1,15 @@
-"""Each stage acts on what is planted for it and leaves the rest alone. The credential here is made up."""
+"""Each stage acts on what is planted for it and leaves the rest alone. The credentials here are made up."""
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
 from corpus_pipeline import ARROW_BATCHES, STAGES, run
+from pointlab.llm.bpe import SHORT_ID
 from pointlab.workspace import small_frame, written
 from tests.builders import write_parquet
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import batch_encoding, private_keys, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -14,6 +18,14 @@ def document(doc_id, text, lang="aa"):
     return doc_id, text, lang, None, text and len(text) or None
 
 
+def decoded(sequences):
+    """The text that each document's sequences spell."""
+    ids = defaultdict(list)
+    for sequence in sorted(sequences, key=lambda row: row.piece):
+        ids[sequence.doc_id] += np.frombuffer(sequence.token_ids, SHORT_ID).tolist()
+    return {doc_id: batch_encoding().decode(own) for doc_id, own in ids.items()}
+
+
 @pytest.fixture(scope="module")
 def clean():
     other_language = [document(n, prose(150, n, "sch ung ei ber zu"), "bb") for n in range(10, 20)]
@@ -41,6 +53,28 @@ def test_stages_one_by_one(spark, clean):
     assert {row[0] for row in packed} == {row[0] for row in masked}
 
 
+@pytest.mark.parametrize("name", ["jaccard_join", "secret_scan", "packing"])
+def test_a_later_stage_alone_keeps_null_and_empty_texts(spark, name):
+    rows = [document(0, None), document(1, ""), document(2, ""), (3, None, None, None, None), document(4, prose(40))]
+    result = dict(STAGES)[name](spark, small_frame(spark, rows, DOCUMENTS), "unused").collect()
+    if name == "packing":
+        assert decoded(result) == {row[0]: f"{row[1] or ''}<|endoftext|>" for row in rows}
+    else:
+        assert sorted(result) == rows
+
+
+def test_a_run_delivers_the_kept_and_masked_texts_and_leaves_no_copy(spark, clean, tmp_path, own_shared_folder):
+    keys = {n: (f"{prose(900, n)} ", *key) for n, key in enumerate(private_keys().values(), 50)}
+    leaking = [document(n, lead + text) for n, (lead, text, _) in keys.items()]
+    dropped = [document(30, None), document(40, clean[1][1])]
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [*clean, *dropped, *leaking])
+
+    sequences = run(spark, str(tmp_path), output_path=str(tmp_path / "batches")).collect()
+    kept = {row[0]: row[1] for row in clean} | {n: lead + masked for n, (lead, _, masked) in keys.items()}
+    assert decoded(sequences) == {doc_id: f"{text}<|endoftext|>" for doc_id, text in kept.items()}
+    assert list((own_shared_folder / "pointlab").iterdir()) == []
+
+
 def test_an_empty_corpus_gives_no_rows_and_leaves_the_session_as_it_was(spark, configure, tmp_path):
     configure(ARROW_BATCHES[0], "9m")
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
