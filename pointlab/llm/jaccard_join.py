@@ -3,7 +3,7 @@
 Equal texts are merged first. The subtrees of an LSH forest that hold several texts are then cut
 into tiles of bounded size and searched by signature alone. Only texts that have a candidate in a
 tile are fetched for it, and verified exactly. Pairs leave a task only if they are asked for, and
-those within a tight group of near copies are counted as a clique instead of being compared.
+those within a large group of near copies are counted once for all trees, as a crowd.
 
 Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a
 shingle is a single shingle. A text without words, null included, is similar to nothing.
@@ -15,11 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointlab.llm.arrays import changes, weighted_ranges
-from pointlab.llm.cliques import choose_centres, clique_members
+from pointlab.llm.crowds import choose_centres, crowd_links, crowd_members
 from pointlab.llm.lsh_forest import DEPTH, MANY_SHINGLES, Forest, jaccard
 from pointlab.llm.tasks import CHUNK_BYTES, slices_of, unused_name, whole_text, with_results
 from pointlab.operators.components import connected_components, lowest_linked
@@ -123,16 +123,16 @@ class _Join:
         return self.leaves.withColumn("own", _block("n_blocks")).withColumn("other", _each_block(F.col("n_blocks")))
 
     def counted_links(self) -> DataFrame:
-        """`links` that count every link once. Those within a clique are counted without being compared."""
+        """`links` that count every link once. Those within a crowd are counted apart from the trees."""
         if not self.has_crowds():
             return self.links(_single_blocks(self.leaves))
-        chosen = choose_centres(self.leaves.where(IS_CROWDED), self.forest)
+        chosen = choose_centres(self.leaves.where(IS_CROWDED))
         chosen = written(chosen.join(self.texts.select("node", "digest", "copies"), "node"), "centres")
-        members = clique_members(self.with_text(chosen), self.forest)
-        cliques = members.selectExpr("node", "centre AS group_id")
-        uncrowded = _single_blocks(_in_groups(self.leaves.where(f"NOT {IS_CROWDED}"), cliques))
-        compared = self.links(uncrowded.unionByName(self.crowded_tiles(cliques)))
-        return compared.unionByName(members.withColumnRenamed("centre", "lowest"))
+        members = crowd_members(self.with_text(chosen), self.forest)
+        crowds = members.selectExpr("node", "centre AS group_id")
+        uncrowded = _single_blocks(_in_mixed_subtrees(_in_groups(self.leaves.where(f"NOT {IS_CROWDED}"), crowds)))
+        compared = self.links(uncrowded.unionByName(self.crowded_tiles(crowds)))
+        return compared.unionByName(crowd_links(members, self.forest))
 
     def spanning_links(self) -> DataFrame:
         """Enough `links` to connect every class.
@@ -226,6 +226,13 @@ def _in_groups(leaves: DataFrame, groups: DataFrame) -> DataFrame:
     return leaves.drop("group_id").join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
 
 
+def _in_mixed_subtrees(leaves: DataFrame) -> DataFrame:
+    """Of subtrees that fit in one block, those that hold more than one group."""
+    subtree = Window.partitionBy("subtree")
+    is_mixed = F.min("group_id").over(subtree) < F.max("group_id").over(subtree)
+    return leaves.withColumn("is_mixed", is_mixed).where("is_mixed").drop("is_mixed")
+
+
 def _components(linked: DataFrame) -> DataFrame:
     return connected_components(linked.selectExpr("task AS tile", "node AS src", "lowest AS dst"))
 

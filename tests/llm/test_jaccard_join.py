@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pointlab.llm import jaccard_join, queries
+from pointlab.llm import crowds, jaccard_join, queries
 from pointlab.llm.jaccard_join import drop_similar, similar_pairs, similarity_classes
 from pointlab.llm.lsh_forest import DEPTH, Forest, jaccard
 from pointlab.operators.joins import BROADCAST_LIMIT_SETTING
@@ -88,20 +88,42 @@ def test_classes_and_link_counts(spark, configure, monkeypatch, texts, block_tex
     assert_same_rows(similarity_classes(documents(spark, texts)), all_classes(dict(enumerate(texts))))
 
 
-def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
-    compared = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counters of the pairs that are compared by their texts, and by their differences from a centre."""
+    by_text, by_difference = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    pairwise_differences = crowds._pairwise_differences
 
-    def counting(sets, pairs):
-        compared.add(pairs.shape[1])
+    def count_texts(sets, pairs):
+        by_text.add(pairs.shape[1])
         return jaccard(sets, pairs)
 
-    monkeypatch.setattr(jaccard_join, "jaccard", counting)
+    def count_differences(rows, columns):
+        by_difference.add(len(rows) * len(columns))
+        return pairwise_differences(rows, columns)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(jaccard_join, "jaccard", count_texts)
+    monkeypatch.setattr(crowds, "_pairwise_differences", count_differences)
+    return by_text, by_difference
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, compared):
     rng, base = random.Random(1), numbered_words(0, 300)
     tight, loose = [edited(base, 1, rng) for _ in range(200)], [edited(base, n_edits, rng) for n_edits in (5, 6, 7)]
     texts = [base, *tight, *tight[:20], *loose, None]
     assert_same_rows(similarity_classes(documents(spark, texts)), all_classes(dict(enumerate(texts))))
-    assert 0 < compared.value <= len(loose) * len(texts)
+    assert 0 < sum(counter.value for counter in compared) <= len(loose) * len(texts)
+
+
+def test_a_loose_crowd_is_compared_once_and_by_its_differences_alone(spark, monkeypatch, compared):
+    for name, size in {"BLOCK_MEMBERS": 60, "ROWS_PER_STRIP": 25, "MATRIX_CELLS": 5_000}.items():
+        monkeypatch.setattr(crowds, name, size)
+    rng, base = random.Random(2), numbered_words(0, 200)
+    texts = [edited(base, 3, rng) for _ in range(400)]
+    texts += texts[:30]
+    assert_same_rows(similarity_classes(documents(spark, texts)), all_classes(dict(enumerate(texts))))
+    assert compared[0].value == 0 and compared[1].value < 0.6 * 400**2
 
 
 def test_links_between_cliques_and_at_their_edges(spark, monkeypatch):
