@@ -1,12 +1,15 @@
 """The network learns from labels, reads whole texts, and gives every odd row a defined answer."""
 
+import zlib
+
 import numpy as np
 import pytest
 
 from pointlab.llm import queries
-from pointlab.llm.byte_cnn import WINDOW, Network, train
+from pointlab.llm.byte_cnn import EMBEDDING, FILTERS_PER_WIDTH, PADDING, STRIDE, WIDTHS, WINDOW, Network, train
 from pointlab.llm.language_id import identify_language, keep_identified, train_identifier
 from pointlab.workspace import small_frame
+from tests.builders import write_parquet
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
 
 SYLLABLES = {"aa": "ka lo mi ren tu", "bb": "sch ung ei ber zu", "cc": "ça é oux que è"}
@@ -52,6 +55,31 @@ def test_held_out_accuracy(spark, sample_dir):
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98
 
 
+def plain_prediction(model, text):
+    """Slide each filter over each window place by place, and let the windows vote by their letters."""
+    network, data, votes = model.network, text.encode().lower(), 0
+    for start in range(0, len(data), STRIDE):
+        embedded = network.embedding.T[list(data[start : start + WINDOW].ljust(WINDOW, bytes([PADDING])))]
+        peaks = [
+            max(weights[: width * EMBEDDING] @ embedded[place : place + width].ravel() for place in range(STRIDE))
+            for weights, width in zip(network.filters, np.repeat(WIDTHS, FILTERS_PER_WIDTH))
+        ]
+        odds = np.exp(np.maximum(peaks + network.filter_bias, 0).astype(float) @ network.output + network.output_bias)
+        votes += odds / odds.sum() * sum(chr(byte).isalpha() or byte >= 0x80 for byte in data[start : start + STRIDE])
+    return model.languages[votes.argmax()], pytest.approx(votes.max() / votes.sum(), rel=1e-4)
+
+
+def test_the_query_equals_a_plain_forward_pass_and_ignores_held_out_labels(spark, tmp_path):
+    is_held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in range(-6, 24)}
+    languages = {doc_id: list(SYLLABLES)[doc_id % 3] for doc_id in is_held_out}
+    texts = {n: f"{text_in(language, 50, n)} 12 {text_in('aa', n % 7 * 4, n)}" for n, language in languages.items()}
+    rows = [(n, text, "misleading" if is_held_out[n] else languages[n]) for n, text in texts.items()]
+    write_parquet(tmp_path / "documents.parquet", f"doc_id BIGINT, {LABELLED}", rows)
+    model = train_identifier(small_frame(spark, [row[1:] for row in rows if not is_held_out[row[0]]], LABELLED))
+    expected = [(n, is_held_out[n], *plain_prediction(model, text)) for n, text in texts.items()]
+    assert sorted(map(tuple, queries.language_id(spark, str(tmp_path)).collect())) == expected
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     mostly_later = text_in("aa", 2_000) + " " + text_in("bb", 250_000)
     texts = [None, "", "12 + 30 = 42 🙂", text_in("cc"), text_in("cc"), text_in("aa").upper(), mostly_later]
