@@ -1,6 +1,7 @@
 """A similarity join of a corpus with itself, by the Jaccard similarity of word n-grams.
 
-Equal texts are merged first. The subtrees of an LSH forest that hold several texts are then cut
+Equal texts are merged first. The pairs that share whole paths in an LSH forest tell how far its
+prefixes must be shortened for the target recall. The subtrees that then hold several texts are cut
 into tiles of bounded size and searched by signature alone. Only texts that have a candidate in a
 tile are fetched for it, and verified exactly. Pairs leave a task only if they are asked for, and
 those within a large group of near copies are counted once for all trees, as a crowd.
@@ -30,6 +31,8 @@ from pointlab.workspace import checkpointed, shuffle_partitions, written
 BLOCK_TEXTS = 768
 BLOCK_SHINGLES = 400_000
 IS_CROWDED = "n_blocks > 1"
+# So many trees are looked at first, to learn how similar the linked texts of a corpus are.
+PILOT_TREES = 4
 
 Links = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
@@ -101,7 +104,6 @@ class _Join:
     """
 
     def __init__(self, docs: DataFrame, forest: Forest, id_column: str, text: str) -> None:
-        self.forest = forest
         docs = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
         self.docs = docs.select("*", _digest(F.col("text")))
         sketched = with_results(self.docs, F.col("text"), "size BIGINT, signature BINARY", partial(_sketch, forest))
@@ -110,14 +112,27 @@ class _Join:
         texts = texts.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         self.texts = written(texts.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-        leaves = self.texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
-        subtree = F.xxhash64("tree", _path(int(forest.shortest_prefixes(MANY_SHINGLES))))
-        leaves = leaves.select("node", "size", "tree", subtree.alias("subtree"))
+        self.forest = forest.adapted_to(self.agreements(forest))
+        leaves = self.leaves_at(forest.trees, int(self.forest.shortest_prefixes(MANY_SHINGLES)))
         sizes = F.count("*").alias("n_texts"), F.ceil(_blocks_filled()).alias("n_blocks")
         self.subtrees = checkpointed(leaves.groupBy("subtree").agg(*sizes).where("n_texts > 1"))
         leaves = written(lookup_join(leaves, self.subtrees, ["subtree"]), "leaves")
         self.leaves = leaves.withColumn("group_id", F.col("node"))
 
+    def leaves_at(self, n_trees: int, depth: int) -> DataFrame:
+        """Every text in each of the first trees, with the `subtree` that its prefix of `depth` labels leads to."""
+        leaves = self.texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+        return leaves.select("node", "size", "tree", F.xxhash64("tree", _path(depth)).alias("subtree"))
+
+    def agreements(self, forest: Forest) -> dict[int, int]:
+        """Pairs that share a whole path, counted by equal labels. A subtree gives one, so no crowd drowns the rest."""
+        subtrees = self.leaves_at(min(forest.trees, PILOT_TREES), DEPTH).groupBy("subtree")
+        pairs = subtrees.agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
+        for end in "ab":
+            pairs = pairs.join(self.texts.selectExpr(f"node AS {end}", f"signature AS of_{end}").hint("merge"), end)
+        is_equal = "place -> substring(of_a, place, 1) = substring(of_b, place, 1)"
+        return dict(pairs.groupBy(F.expr(f"size(filter(sequence(1, length(of_a)), {is_equal}))")).count().collect())
+
     def all_tiles(self) -> DataFrame:
         """Every block with every block of its subtree."""
         return self.leaves.withColumn("own", _block("n_blocks")).withColumn("other", _each_block(F.col("n_blocks")))

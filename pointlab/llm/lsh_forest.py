@@ -5,8 +5,8 @@ often as their Jaccard similarity says. Sorted by path, the texts are the leaves
 every subtree is a run of rows.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ PAIRS_AT_ONCE = 1 << 16
 MATRIX_CELLS = 1 << 22
 # A pair is not verified if its labels agree this many standard deviations less than the threshold implies.
 UNLIKELY = 7
+# In estimating recall, a similarity may lie this many standard deviations from what its labels say.
+PLAUSIBLE = 3
 # From so many shingles on, a text is taken to have possible partners right at the threshold.
 MANY_SHINGLES = 64
 
@@ -28,7 +30,8 @@ MANY_SHINGLES = 64
 class Forest:
     """Texts are linked if their sets of `words`-word shingles have a Jaccard similarity of `threshold` or more.
 
-    Even the weakest possible link is found with the probability `target_recall`.
+    Prefixes are shortened until a link is found with the probability `target_recall`: any possible
+    link, or once the forest is `adapted_to` a corpus, a link like those that the corpus has.
     """
 
     words: int = 5
@@ -36,6 +39,7 @@ class Forest:
     target_recall: float = 0.9999
     trees: int = 32
     seed: int = 0
+    min_prefix: int = 1
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.threshold <= 1 or self.recall(self.threshold, 1) < self.target_recall:
@@ -45,6 +49,23 @@ class Forest:
         """The probability that a pair matches in its first `depth` labels in at least one tree."""
         return 1 - (1 - similarity**depth) ** self.trees
 
+    def adapted_to(self, agreements: Mapping[int, int]) -> "Forest":
+        """This forest with the `min_prefix` at which its estimated recall on a corpus reaches the target.
+
+        `agreements` counts pairs that share a whole path by their number of equal labels. A pair also
+        stands for those like it that did not meet, and is taken to be as weak as its labels allow.
+        One link right at the threshold is always assumed, so little evidence leads to short prefixes.
+        """
+        n_labels = self.trees * DEPTH
+        estimates, counts = np.array(list(agreements)) / n_labels, np.array(list(agreements.values()))
+        doubt = PLAUSIBLE * (self.threshold * (1 - self.threshold) / n_labels) ** 0.5
+        similarities = np.append(np.maximum(estimates - doubt, self.threshold), self.threshold)
+        weights = np.append(counts * (estimates + doubt >= self.threshold), 1) / similarities**DEPTH
+        depth = DEPTH
+        while depth > 1 and np.average(self.recall(similarities, depth), weights=weights) < self.target_recall:
+            depth -= 1
+        return replace(self, min_prefix=depth)
+
     def shortest_prefixes(self, sizes: np.ndarray) -> np.ndarray:
         """How far texts with so many shingles have to shorten their prefixes to reach the target recall.
 
@@ -57,7 +78,7 @@ class Forest:
         depths = np.full(len(weakest), DEPTH)
         while (falls_short := self.recall(weakest, depths) < self.target_recall).any():
             depths -= falls_short
-        return depths.take(sizes, mode="clip")
+        return np.maximum(depths, self.min_prefix).take(sizes, mode="clip")
 
     def shingles(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each text. A text of too few words is one shingle."""

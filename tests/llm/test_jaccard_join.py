@@ -80,6 +80,15 @@ def test_prefixes_shorten_only_until_the_target_recall():
         Forest(trees=2)
 
 
+@pytest.mark.parametrize(("shift", "depth"), [(1, 8), (10, 6), (100, 6)])
+def test_prefixes_follow_the_recall_that_the_corpus_shows(spark, shift, depth):
+    # Pairs that are nearly equal, right at the threshold, and unrelated.
+    texts = [numbered_words(500 * n + start, 500 * n + start + 94) for n in range(300) for start in (0, shift)]
+    join = jaccard_join._Join(documents(spark, texts), Forest(), "doc_id", "text")
+    assert join.forest.shortest_prefixes(5_000) == depth
+    assert join.counted_links().count() == (len(texts) if shift <= 10 else 0)
+
+
 @pytest.mark.parametrize(("block_texts", "broadcast_limit"), [(768, 2**25), (16, 0)])
 def test_classes_and_link_counts(spark, configure, monkeypatch, texts, block_texts, broadcast_limit):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block_texts)
