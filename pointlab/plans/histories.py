@@ -59,6 +59,47 @@ def archive_history_files(
     return HistoryArchive(spark, output_path).index
 
 
+def extend_history_archive(
+    spark: SparkSession,
+    input_path: str,
+    archive_path: str,
+    rejects_path: str,
+    *,
+    layout: str = "runs",
+    file_bytes: int = FILE_BYTES,
+    compression: str = "none",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Add the JSON histories that an archive lacks, starting it if need be, and return its index.
+
+    The input may hold histories that were archived before. Unsound ones go to `rejects_path`, which
+    is all that `overwrite` replaces.
+    """
+    rows = load_history_files(spark, input_path, rejects_path, overwrite=overwrite)
+    archive = HistoryArchive.extend(rows, archive_path, layout=layout, file_bytes=file_bytes, compression=compression)
+    return archive.index
+
+
+def compact_history_archive(
+    spark: SparkSession,
+    archive_path: str,
+    output_path: str,
+    *,
+    file_bytes: int = FILE_BYTES,
+    compression: str = "none",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Rewrite an archive of many small loads as a few full files, and return their index.
+
+    An archive whose files have changed is refused, as the new index would hide the loss.
+    """
+    archive = HistoryArchive(spark, archive_path)
+    if changed := archive.changed_files().first():
+        raise ValueError(f"{changed.file_name} has changed since it was archived.")
+    settings = {"layout": archive.layout_name, "file_bytes": file_bytes, "compression": compression}
+    return HistoryArchive.write(archive.read(), output_path, overwrite=overwrite, **settings).index
+
+
 def load_history_archive(
     spark: SparkSession, archive_path: str, rejects_path: str, *, overwrite: bool = False
 ) -> DataFrame:

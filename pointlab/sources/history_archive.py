@@ -2,23 +2,33 @@
 
 There are two layouts. In `runs`, a line is `{"run_id":7,"history":{...}}` around one whole history.
 In `rows`, a line is a flat object for one cluster at one iteration, which any JSON reader takes for
-a table. An archive keeps its lines in run order under `lines/`, and under `index/` the range of
-runs in each file, so that one run is found without opening the other files.
+a table.
+
+Each load adds a segment. Its lines lie in run order under `lines/<segment>`, and `runs/<segment>` has
+a checksum of each run. `index/` has the range of runs in each file, so that one run is found without
+opening the other files. A segment counts only once it is in the index, so a load that is stopped
+changes nothing. An archive expects one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.functions.planning import computed_once, json_literal
+from pointlab.operators.joins import lookup_join
 from pointlab.sources.files import output_folder
 from pointlab.sources.histories import BOUNDS, LISTS, check_histories, history_rows, render_histories, with_members
-from pointlab.workspace import temporary_tables, written_with_totals
+from pointlab.sources.stored import AppendTable
+from pointlab.workspace import temporary_tables, written, written_with_totals
 
 FILE_BYTES = 128 * 2**20
-INDEX_SCHEMA = "file_name STRING, layout STRING, first_run BIGINT, last_run BIGINT, n_lines BIGINT, checksum BIGINT"
+# Runs that may lie in more files than this are looked for in all of them.
+MAX_LISTED_FILES = 10_000
+INDEX_SCHEMA = "file_name STRING, first_run BIGINT, last_run BIGINT, n_lines BIGINT, checksum BIGINT"
+RUN_SCHEMA = "run_id BIGINT, n_lines BIGINT, checksum BIGINT"
 
 _ROW_TYPES = {
     "iteration": "INT",
@@ -36,16 +46,26 @@ class Layout(NamedTuple):
 
 
 class HistoryArchive:
-    """The archive in a folder."""
+    """The archive in a folder, as its last complete load left it. Opening it takes one listing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._lines_path = spark, f"{path}/lines"
-        self.index = spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index")
-        entry = self.index.first()
-        self.layout = LAYOUTS[entry.layout if entry else "runs"]
+        index = _index_table(spark, path)
+        if not index.loads:
+            raise ValueError(f"There is no archive of histories at {path}.")
+        self._spark, self._path = spark, path
+        self.segments, self.index = index.loads, index.read()
+        self.layout_name = self.segments[0].partition("-")[0]
+        self.layout = LAYOUTS[self.layout_name]
+
+    @classmethod
+    def write(cls, rows: DataFrame, path: str, *, overwrite: bool = False, **settings: str | int) -> "HistoryArchive":
+        """Start an archive with the `settings` of `extend`. An existing one is an error, or is replaced."""
+        with output_folder(rows.sparkSession, path, overwrite=overwrite) as target:
+            cls.extend(rows, target, **settings)
+        return cls(rows.sparkSession, path)
 
     @classmethod
-    def write(
+    def extend(
         cls,
         rows: DataFrame,
         path: str,
@@ -53,29 +73,37 @@ class HistoryArchive:
         layout: str = "runs",
         file_bytes: int = FILE_BYTES,
         compression: str = "none",
-        overwrite: bool = False,
     ) -> "HistoryArchive":
-        """Archive the cluster rows of `history_rows`, in files of about `file_bytes` before compression.
+        """Add the cluster rows of `history_rows`, rendered once, in files of about `file_bytes` before compression.
 
-        The rows are rendered once. An existing archive is never appended to.
+        Runs that the archive holds are skipped, so loads may repeat and overlap. If it holds one of
+        them with other rows, the whole load is refused. No stored line is read or rewritten. The
+        `layout` is that of a new archive; an existing one keeps its own.
         """
         spark = rows.sparkSession
-        with output_folder(spark, path, overwrite=overwrite) as target, temporary_tables(spark, "history-archive"):
-            size = F.sum(F.octet_length("line_text") + 1)
-            lines, (n_bytes,) = written_with_totals(LAYOUTS[layout].render(rows), "lines", size)
+        index = _index_table(spark, path)
+        archive = cls(spark, path) if index.loads else None
+        layout = archive.layout_name if archive else layout
+        with temporary_tables(spark, "history-archive"):
+            lines, size = LAYOUTS[layout].render(rows), F.sum(F.octet_length("line_text") + 1)
+            lines, (n_bytes,) = written_with_totals(archive._of_new_runs(lines) if archive else lines, "lines", size)
+            if archive and not n_bytes:
+                return archive
+            segment = f"{layout}-{uuid.uuid4().hex[:12]}"
             ordered = lines.repartitionByRange(-(-(n_bytes or 1) // file_bytes), "order").sortWithinPartitions("order")
-            ordered.select("line_text").write.text(f"{target}/lines", compression=compression)
-            index = _describe_files(_scan(spark, [f"{target}/lines"]))
-            index.withColumn("layout", F.lit(layout)).write.parquet(f"{target}/index")
+            ordered.select("line_text").write.text(f"{path}/lines/{segment}", compression=compression)
+            lines.groupBy("run_id").agg(*_checksums()).write.parquet(f"{path}/runs/{segment}")
+        index.append(segment, _describe_files(_scan(spark, [f"{path}/lines/{segment}"])))
         return cls(spark, path)
 
     def checked_lines(self, run_ids: Sequence[int] | None = None) -> DataFrame:
         """The parsed lines with their `file_name`, `line_text` and `fault`, of the files that may hold `run_ids`."""
-        paths = [self._lines_path]
+        paths = self._folders("lines")
         if run_ids is not None:
             wanted = json_literal(list(run_ids), "ARRAY<BIGINT>")
             files = self.index.where(F.exists(wanted, lambda run: run.between(F.col("first_run"), F.col("last_run"))))
-            paths = [f"{self._lines_path}/{file.file_name}" for file in files.collect()]
+            if len(listed := files.take(MAX_LISTED_FILES + 1)) <= MAX_LISTED_FILES:
+                paths = [f"{self._path}/lines/{file.file_name}" for file in listed]
         return self.layout.check(_scan(self._spark, paths))
 
     def read(self, run_ids: Sequence[int] | None = None) -> DataFrame:
@@ -87,35 +115,53 @@ class HistoryArchive:
 
     def changed_files(self) -> DataFrame:
         """The files that were lost, added or altered since they were indexed, with their lines then and now."""
-        found = _describe_files(_scan(self._spark, [self._lines_path]))
+        found = _describe_files(_scan(self._spark, self._folders("lines")))
         both = self.index.alias("indexed").join(found.alias("found"), "file_name", "full")
         changed = both.where("NOT (indexed.checksum <=> found.checksum AND indexed.n_lines <=> found.n_lines)")
         return changed.selectExpr("file_name", "indexed.n_lines AS n_indexed", "found.n_lines AS n_found")
 
+    def _folders(self, kind: str) -> list[str]:
+        return [f"{self._path}/{kind}/{segment}" for segment in self.segments]
+
+    def _of_new_runs(self, lines: DataFrame) -> DataFrame:
+        lines = written(lines, "delivered-lines")
+        archived = self._spark.read.schema(RUN_SCHEMA).parquet(*self._folders("runs"))
+        both = lines.groupBy("run_id").agg(*_checksums()).alias("given").join(archived.alias("held"), "run_id")
+        known = both.selectExpr("run_id", "given.n_lines != held.n_lines OR given.checksum != held.checksum AS differs")
+        known, (changed,) = written_with_totals(known, "known-runs", F.min(F.when(F.col("differs"), F.col("run_id"))))
+        if changed is not None:
+            raise ValueError(f"{self._path} already holds another history as run {changed}.")
+        return lookup_join(lines, known, ["run_id"], "anti")
+
+
+def _index_table(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(spark, f"{path}/index", INDEX_SCHEMA)
+
 
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths).selectExpr("_metadata.file_name AS file_name", "value AS line_text")
+    file_name = F.substring_index("_metadata.file_path", "/", -2)
+    return spark.read.text(paths).select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+
+
+def _checksums() -> list[Column]:
+    return [F.count("*").alias("n_lines"), F.sum(F.crc32("line_text")).alias("checksum")]
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
     """Both layouts start a line with its run, so no line has to be parsed for this."""
     run_id = F.regexp_extract("line_text", r'\A\{"run_id":(-?[0-9]++)', 1).try_cast("bigint")
-    return lines.groupBy("file_name").agg(
-        F.min(run_id).alias("first_run"),
-        F.max(run_id).alias("last_run"),
-        F.count("*").alias("n_lines"),
-        F.sum(F.crc32("line_text")).alias("checksum"),
-    )
+    reach = F.min(run_id).alias("first_run"), F.max(run_id).alias("last_run")
+    return lines.groupBy("file_name").agg(*reach, *_checksums())
 
 
 def _render_runs(rows: DataFrame) -> DataFrame:
     line = F.format_string('{"run_id":%s,"history":%s}', "run_id", "history_json")
-    return render_histories(rows).select(F.col("run_id").alias("order"), line.alias("line_text"))
+    return render_histories(rows).select("run_id", F.col("run_id").alias("order"), line.alias("line_text"))
 
 
 def _render_rows(rows: DataFrame) -> DataFrame:
     line = F.to_json(F.struct("run_id", *_ROW_TYPES))
-    return rows.select(F.struct("run_id", "iteration", "label").alias("order"), line.alias("line_text"))
+    return rows.select("run_id", F.struct("run_id", "iteration", "label").alias("order"), line.alias("line_text"))
 
 
 def _check_runs(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pointlab.sources.history_archive import LAYOUTS, HistoryArchive
 from tests.awkward_tables import history
 from tests.builders import write_files
 from tests.compare import assert_same_rows
+from tests.faults import Stopped, stop_before_commit
 
 
 def runs(spark, n_runs, n_iterations=2):
@@ -27,7 +28,7 @@ def runs(spark, n_runs, n_iterations=2):
 
 
 def files_in(folder):
-    return sorted(folder.glob("lines/part-*"))
+    return sorted(folder.glob("lines/*/part-*"))
 
 
 def rewrite(path, lines):
@@ -82,12 +83,53 @@ def test_damaged_lines_are_refused_or_set_aside_and_never_skipped(spark, tmp_pat
     folder, rejects = str(tmp_path / "archive"), str(tmp_path / "rejects")
     assert HistoryArchive.write(runs(spark, 10), folder, layout=layout).changed_files().isEmpty()
     (file,) = files_in(tmp_path / "archive")
+    name = f"{file.parent.name}/{file.name}"
     a, b, c, d, e, *sound = file.read_text().splitlines()
     rewrite(file, [a[:-9], b + c, d.replace("run_id", "id"), e.replace("width", "wide"), *sound])
 
-    with pytest.raises(PySparkException, match=f"A line of {file.name} is damaged"):
+    with pytest.raises(PySparkException, match=f"A line of {name} is damaged"):
         HistoryArchive(spark, folder).read().count()
     assert histories.load_history_archive(spark, folder, rejects).count() == 40 - n_lost
     faults = sorted(row.fault for row in spark.read.parquet(rejects).collect())
     assert faults == sorted(["not_one_object", "not_one_object", "bad_run_id", fault])
-    assert histories.verify_history_archive(spark, folder).collect() == [(file.name, len(sound) + 5, len(sound) + 4)]
+    assert histories.verify_history_archive(spark, folder).collect() == [(name, len(sound) + 5, len(sound) + 4)]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_loads_may_overlap_and_repeat_but_never_change_a_run(spark, tmp_path, layout):
+    rows, folder = runs(spark, 30), str(tmp_path)
+    HistoryArchive.extend(rows.where("run_id < 20"), folder, layout=layout)
+    before = {file: file.read_bytes() for file in files_in(tmp_path)}
+    for _ in range(2):
+        archive = HistoryArchive.extend(rows.where("run_id >= 10"), folder)
+    with pytest.raises(ValueError, match="another history as run 7"):
+        HistoryArchive.extend(runs(spark, 40).where("run_id != 7 OR iteration = 0"), folder)
+
+    assert HistoryArchive(spark, folder).segments == archive.segments and len(archive.segments) == 2
+    assert archive.layout_name == layout and sorted(archive.read().collect()) == rows.collect()
+    assert all(file.read_bytes() == content for file, content in before.items())
+
+
+def test_a_stopped_load_changes_nothing_and_can_be_run_again(spark, tmp_path):
+    rows, folder = runs(spark, 6), str(tmp_path / "archive")
+    with pytest.raises(ValueError, match="no archive"):
+        HistoryArchive(spark, folder)
+    HistoryArchive.extend(rows.where("run_id < 2"), folder)
+    with stop_before_commit(), pytest.raises(Stopped):
+        HistoryArchive.extend(rows, folder)
+    assert len(files_in(tmp_path / "archive")) == 2 and HistoryArchive(spark, folder).read().count() == 12
+    assert sorted(HistoryArchive.extend(rows, folder).read().collect()) == rows.collect()
+
+
+def test_a_growing_folder_is_archived_load_by_load_and_compacted_unless_lines_are_lost(spark, tmp_path):
+    folder, compact = str(tmp_path / "archive"), str(tmp_path / "compact")
+    for n in range(2):
+        source = write_files(tmp_path / "in", {f"{n}.json": [json.dumps(history({0: {0: (n, 1), 1: (1, 2)}}))]})
+        index = histories.extend_history_archive(spark, source, folder, str(tmp_path / f"rejects-{n}"))
+    assert [file.n_lines for file in index.collect()] == [1, 1]
+    assert [file.n_lines for file in histories.compact_history_archive(spark, folder, compact).collect()] == [2]
+    assert_same_rows(HistoryArchive(spark, compact).read(), load_histories(spark, source))
+
+    rewrite(files_in(tmp_path / "archive")[0], [])
+    with pytest.raises(ValueError, match="has changed"):
+        histories.compact_history_archive(spark, folder, str(tmp_path / "other"))
