@@ -1,5 +1,6 @@
 """Jobs that parse raw files once into a point store, and answer pans and zooms from that store alone."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,18 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.geo import POSITION
 from pointlab.functions.grid import Extent
+from pointlab.functions.times import calendar_day
 from pointlab.operators.density import DEVICE_MAP_SIZE
+from pointlab.operators.devices import once_each
 from pointlab.operators.viewports import answerable_views, covering_windows, densities_in_views
 from pointlab.plans.device_etl import read_device_locations
 from pointlab.plans.maps import read_viewports
-from pointlab.sources.point_store import POINTS_PER_FILE, PointStore
+from pointlab.sources.files import list_partitions
+from pointlab.sources.point_store import POINT_SCHEMA, POINTS_PER_FILE, PointStore
 from pointlab.sources.points import read_csv_points, read_links, read_tsv_points
+from pointlab.workspace import scratch_path, temporary_tables
+
+_READERS = {"csv": read_csv_points, "tsv": read_tsv_points, "link": read_links, "device": read_device_locations}
 
 
 def build_point_store(
@@ -31,23 +38,63 @@ def build_point_store(
     `csv`, `tsv`, `link` and `device` are the paths of comma point files, tab point files, link files
     and device logs. Each one that is given becomes the source of that name.
     """
-    inputs = {
-        "csv": (read_csv_points, csv),
-        "tsv": (read_tsv_points, tsv),
-        "link": (read_links, link),
-        "device": (read_device_locations, device),
-    }
-    parsed = [
-        read(spark, path).select(F.lit(source).alias("source"), *POSITION)
-        for source, (read, path) in inputs.items()
-        if path
-    ]
-    if not parsed:
-        raise ValueError(f"A point store needs at least one of the inputs {', '.join(inputs)}.")
-    points = reduce(DataFrame.union, parsed)
+    points = _raw_points(spark, csv=csv, tsv=tsv, link=link, device=device)
     return PointStore.build(points, store_path, points_per_file=points_per_file, overwrite=overwrite).sources
 
 
+def extend_point_store(
+    spark: SparkSession,
+    store_path: str,
+    delivery: str,
+    *,
+    csv: str = "",
+    tsv: str = "",
+    link: str = "",
+    device: str = "",
+    points_per_file: int = POINTS_PER_FILE,
+) -> DataFrame:
+    """Add newly arrived raw files to a point store as a named delivery, and return each source's size and extent.
+
+    The inputs are those of `build_point_store`. A rerun under the same name changes nothing, and is
+    refused if the files now hold other points.
+    """
+    points = _raw_points(spark, csv=csv, tsv=tsv, link=link, device=device)
+    return PointStore.extend(points, store_path, delivery, points_per_file=points_per_file).sources
+
+
+def store_weekly_fixes(
+    fixes: DataFrame, store_path: str, *, source: str = "feed", today: date | None = None
+) -> PointStore:
+    """Add the device feed to a point store in one pass, a delivery for each week of arrivals from Monday on.
+
+    A redelivered report counts once. Weeks that the store holds are skipped, and one that has since
+    changed is refused. So name `today` for a live feed, and its unfinished week waits for a later run.
+    """
+    spark, monday = fixes.sparkSession, F.trunc(calendar_day("received_at"), "week")
+    finished = fixes.where(monday < F.trunc(F.lit(today), "week")) if today else fixes
+    points = once_each(finished, *POSITION, monday.alias("week")).withColumn("source", F.lit(source))
+    with temporary_tables(spark, "weekly-fixes"):
+        staged = scratch_path(spark, "weeks")
+        points.drop("report_id").write.partitionBy("week").parquet(staged)
+        # A feed without any week still leaves a store that can be opened.
+        for week, folder in (list_partitions(spark, staged, "week") or {"none": staged}).items():
+            store = PointStore.extend(spark.read.schema(POINT_SCHEMA).parquet(folder), store_path, f"{source}-{week}")
+    return store
+
+
+def compact_point_store(
+    spark: SparkSession,
+    store_path: str,
+    output_path: str,
+    *,
+    points_per_file: int = POINTS_PER_FILE,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Rewrite a store of many deliveries along one curve, so that a window opens few files again."""
+    store = PointStore(spark, store_path).compacted(output_path, points_per_file=points_per_file, overwrite=overwrite)
+    return store.sources
+
+
 def map_stored_viewports(
     spark: SparkSession,
     store_path: str,
@@ -74,3 +121,11 @@ def extract_stored_window(spark: SparkSession, store_path: str, *, window: Exten
     """Read the points of all sources of a point store that lie in a map window, or else all of them."""
     store = PointStore(spark, store_path)
     return store.within({source: [window or extent] for source, extent in store.extents.items()})
+
+
+def _raw_points(spark: SparkSession, **paths: str) -> DataFrame:
+    given = {source: _READERS[source](spark, path) for source, path in paths.items() if path}
+    if not given:
+        raise ValueError(f"A point store needs at least one of the inputs {', '.join(paths)}.")
+    parsed = (points.select(F.lit(source).alias("source"), *POSITION) for source, points in given.items())
+    return reduce(DataFrame.union, parsed)

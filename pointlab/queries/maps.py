@@ -54,6 +54,12 @@ def point_store_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return pan_zoom.extract_stored_window(spark, _point_store(spark, data_dir), window=MAINLAND)
 
 
+def point_store_weekly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pan and zoom request over the device fixes, answered from a point store that grew week by week."""
+    store = pan_zoom.store_weekly_fixes(device_fixes(spark, data_dir), scratch_path(spark, "point-store"))
+    return pan_zoom.answer_viewports(store, read_table(spark, data_dir, "viewports")).drop("source")
+
+
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per cell of the default grid over their extent."""
     return density.density_grid(valid_points(spark, data_dir))

@@ -111,6 +111,7 @@ _RAW_SOURCES = {"csv": CSV_POINTS, "tsv": TSV_POINTS, "link": LINK_POINTS, "devi
 POINT_STORE_PAN_ZOOM = " UNION ALL ".join(
     f"SELECT '{name}' AS source, * FROM ({_in_viewports(points)})" for name, points in _RAW_SOURCES.items()
 )
+POINT_STORE_WEEKLY_LOADS = _in_viewports(DISTINCT_FIXES)
 POINT_STORE_WINDOW = " UNION ALL ".join(
     f"SELECT '{name}' AS source, longitude, latitude FROM {points} WHERE {ON_MAINLAND}"
     for name, points in _RAW_SOURCES.items()

@@ -2,11 +2,18 @@
 
 Each source's points lie in Parquet files along a Hilbert curve, so every file, row group and page
 covers a compact area. An index of the files' extents tells which files to open, and Parquet's own
-statistics skip the rest inside them. The store is three ordinary tables: `points`, `files` and `sources`.
+statistics skip the rest inside them.
+
+The store is three Parquet tables: `points`, the index `files`, and the size and extent of the `sources`.
+Each delivery adds a segment of files, which counts only once it is in the index. So a load that is
+stopped changes nothing, and requests can be answered during a load. A store expects one writer at a time.
 """
 
+import json
+import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +21,9 @@ from pyspark.sql import functions as F
 from pointlab.functions.curves import with_curve_place
 from pointlab.functions.grid import Extent, extent_aggregates, hull_aggregates
 from pointlab.functions.planning import any_of
-from pointlab.sources.files import output_folder, write_table
-from pointlab.workspace import collect_at_most, small_frame, temporary_tables, written_with_totals
+from pointlab.sources.files import create_file, exists, output_folder
+from pointlab.sources.stored import AppendTable
+from pointlab.workspace import collect_at_most, small_frame, temporary_tables, written, written_with_totals
 
 POINTS_PER_FILE = 8_000_000
 POINTS_PER_PAGE = 2_048
@@ -27,70 +35,144 @@ MAX_LISTED_FILES = 10_000
 POINT_SCHEMA = "source STRING, longitude DOUBLE, latitude DOUBLE"
 SOURCE_SCHEMA = "source STRING, n_points BIGINT, min_lon DOUBLE, max_lon DOUBLE, min_lat DOUBLE, max_lat DOUBLE"
 FILE_SCHEMA = f"file STRING, {SOURCE_SCHEMA}"
+ABSORBED = "absorbed.json"
 
+_COLUMNS = ["source", "longitude", "latitude"]
 _POINT_BYTES = 16
 
 
+class Delivery(NamedTuple):
+    """Points that were added together: the caller's `name` for them, a `fingerprint` of them, and their `segment`."""
+
+    name: str
+    fingerprint: str
+    segment: str
+
+
 class PointStore:
-    """The store in a folder. Opening it reads only the `extents` of the sources that have any points."""
+    """The store in a folder, as its last complete delivery left it. Opening it takes one listing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._points_path = spark, f"{path}/points"
-        self.files = spark.read.schema(FILE_SCHEMA).parquet(f"{path}/files")
-        self.sources = spark.read.schema(SOURCE_SCHEMA).parquet(f"{path}/sources")
-        self.extents = {row.source: Extent(*row[2:]) for row in collect_at_most(self.sources, MAX_SOURCES, "sources")}
+        index = _index_table(spark, path)
+        self._spark, self._path, self.deliveries = spark, path, _deliveries(index)
+        if not self.deliveries:
+            raise ValueError(f"There is no point store at {path}.")
+        self.files = index.read()
+        self.sources = spark.read.schema(SOURCE_SCHEMA).parquet(f"{path}/sources/{self.deliveries[-1].segment}")
+
+    @classmethod
+    def build(cls, points: DataFrame, path: str, *, overwrite: bool = False, **sizes: int) -> "PointStore":
+        """Start a store with the `sizes` of `extend`. An existing one is an error, or is replaced."""
+        with output_folder(points.sparkSession, path, overwrite=overwrite) as target:
+            cls.extend(points, target, "initial", **sizes)
+        return cls(points.sparkSession, path)
 
     @classmethod
-    def build(
+    def extend(
         cls,
         points: DataFrame,
         path: str,
+        name: str,
         *,
         points_per_file: int = POINTS_PER_FILE,
         points_per_page: int = POINTS_PER_PAGE,
-        overwrite: bool = False,
     ) -> "PointStore":
-        """Store finite positions with their `source`, computing them once and shuffling them once.
+        """Add a delivery of finite positions with their `source`, computing them once and shuffling them once.
 
         Repeats and positions off the globe stay, unrounded. A position that very many points share
-        fills as many files as it needs.
+        fills as many files as it needs. No stored point is read or rewritten. A delivery whose `name`
+        the store knows is skipped if it has the same points, and refused if it has others.
         """
-        spark, columns = points.sparkSession, ["source", "longitude", "latitude"]
-        options = {
-            "parquet.page.row.count.limit": points_per_page,
-            "parquet.block.size": points_per_page * PAGES_PER_ROW_GROUP * _POINT_BYTES,
-            # Parquet's dictionary filter would take -0.0 for less than 0.0, and lose points on a window's edge.
-            "parquet.enable.dictionary": False,
-            "compression": "zstd",
-        }
-        with output_folder(spark, path, overwrite=overwrite) as target, temporary_tables(spark, "point-store"):
-            parsed, (n_points,) = written_with_totals(points.select(columns), "points", F.count("*"))
-            salted = parsed.withColumn("salt", F.hash("_metadata.file_name", "_metadata.row_index"))
-            n_files = max(1, -(-n_points // points_per_file))
-            dealt = with_curve_place(salted, "place").repartitionByRange(n_files, "source", "place", "salt")
-            ordered = dealt.sortWithinPartitions("source", "place").select(columns)
-            ordered.write.options(**options).partitionBy("source").parquet(f"{target}/points")
-
-            file = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B")))
-            by_file = spark.read.schema(POINT_SCHEMA).parquet(f"{target}/points").groupBy(file.alias("file"), "source")
-            files = write_table(by_file.agg(F.count("*").alias("n_points"), *extent_aggregates()), f"{target}/files")
-            sources = files.groupBy("source").agg(F.sum("n_points").alias("n_points"), *hull_aggregates())
-            sources.write.parquet(f"{target}/sources")
+        spark, hashes = points.sparkSession, F.sum(F.xxhash64(*_COLUMNS).cast("decimal(28)"))
+        index = _index_table(spark, path)
+        with temporary_tables(spark, "point-store"):
+            parsed, (n_points, digest) = written_with_totals(points.select(_COLUMNS), "points", F.count("*"), hashes)
+            delivery = Delivery(name, f"{n_points}x{digest or 0}", uuid.uuid4().hex[:12])
+            known = _fingerprints(spark, path, _deliveries(index))
+            if name not in known:
+                n_files = max(1, -(-n_points // points_per_file))
+                files = _write_segment(parsed, f"{path}/points", delivery.segment, n_files, points_per_page)
+                by_source = index.read().unionByName(files).groupBy("source")
+                sources = by_source.agg(F.sum("n_points").alias("n_points"), *hull_aggregates())
+                sources.write.parquet(f"{path}/sources/{delivery.segment}")
+                index.append("_".join(delivery), files)
+            elif known[name] != delivery.fingerprint:
+                raise ValueError(f"{path} already holds other points as the delivery {name!r}.")
         return cls(spark, path)
 
+    @cached_property
+    def extents(self) -> dict[str, Extent]:
+        """The saved extent of each source that has any points."""
+        return {row.source: Extent(*row[2:]) for row in collect_at_most(self.sources, MAX_SOURCES, "sources")}
+
+    def compacted(self, path: str, *, overwrite: bool = False, **sizes: int) -> "PointStore":
+        """A copy with a single segment. It remembers these deliveries, so a replay of one still adds nothing."""
+        absorbed = _fingerprints(self._spark, self._path, self.deliveries)
+        with output_folder(self._spark, path, overwrite=overwrite) as target:
+            create_file(self._spark, f"{target}/{ABSORBED}", json.dumps(absorbed).encode())
+            self.extend(self.all_points(), target, f"compaction-{len(absorbed)}", **sizes)
+        return type(self)(self._spark, path)
+
+    def all_points(self) -> DataFrame:
+        """The points of all deliveries."""
+        return self._read([f"segment={delivery.segment}" for delivery in self.deliveries])
+
     def within(self, windows: Mapping[str, Sequence[Extent]]) -> DataFrame:
         """The points that lie in any of a few windows of their source, edges included, each point once."""
         touched = [(F.col("source") == name) & any_of([*map(_overlaps, own)]) for name, own in windows.items()]
         files = self.files.where(any_of(touched)).take(MAX_LISTED_FILES + 1)
+        is_listed = len(files) <= MAX_LISTED_FILES
         parts = [small_frame(self._spark, [], POINT_SCHEMA)]
         for source, own in windows.items():
-            listed = [f"{self._points_path}/{row.file}" for row in files if row.source == source]
-            if paths := listed if len(files) <= MAX_LISTED_FILES else [self._points_path]:
-                points = self._spark.read.schema(POINT_SCHEMA).option("basePath", self._points_path).parquet(*paths)
+            listed = [row.file for row in files if row.source == source]
+            if listed or not is_listed:
+                points = self._read(listed) if is_listed else self.all_points()
                 is_inside = any_of([window.holds_position() for window in own])
                 parts.append(points.where(F.col("source") == source).where(is_inside))
         return reduce(DataFrame.unionByName, parts)
 
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        return _scan(self._spark, f"{self._path}/points", names).select(_COLUMNS)
+
+
+def _index_table(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(spark, f"{path}/files", FILE_SCHEMA)
+
+
+def _deliveries(index: AppendTable) -> list[Delivery]:
+    return [Delivery(*load_id.rsplit("_", 2)) for load_id in index.loads]
+
+
+def _fingerprints(spark: SparkSession, path: str, deliveries: Sequence[Delivery]) -> dict[str, str]:
+    """By name, those of a store's deliveries and of the ones that a compaction has absorbed."""
+    file = f"{path}/{ABSORBED}"
+    absorbed = json.loads(spark.read.text(file).first().value) if exists(spark, file) else {}
+    return absorbed | {delivery.name: delivery.fingerprint for delivery in deliveries}
+
+
+def _scan(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    reader = spark.read.schema(f"{POINT_SCHEMA}, segment STRING").option("basePath", folder)
+    return reader.parquet(*(f"{folder}/{name}" for name in names))
+
+
+def _write_segment(parsed: DataFrame, folder: str, segment: str, n_files: int, points_per_page: int) -> DataFrame:
+    """Store a Parquet table of points along the curve, and return the index rows of the new files."""
+    options = {
+        "parquet.page.row.count.limit": points_per_page,
+        "parquet.block.size": points_per_page * PAGES_PER_ROW_GROUP * _POINT_BYTES,
+        # Parquet's dictionary filter would take -0.0 for less than 0.0, and lose points on a window's edge.
+        "parquet.enable.dictionary": False,
+        "compression": "zstd",
+    }
+    salted = parsed.withColumn("salt", F.hash("_metadata.file_name", "_metadata.row_index"))
+    dealt = with_curve_place(salted, "place").repartitionByRange(n_files, "source", "place", "salt")
+    ordered = dealt.sortWithinPartitions("source", "place").select(_COLUMNS)
+    ordered.write.options(**options).partitionBy("source").parquet(f"{folder}/segment={segment}")
+
+    file = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B")))
+    by_file = _scan(parsed.sparkSession, folder, [f"segment={segment}"]).groupBy(file.alias("file"), "source")
+    return written(by_file.agg(F.count("*").alias("n_points"), *extent_aggregates()), "files")
+
 
 def _overlaps(window: Extent) -> Column:
     """Whether a file's extent touches the window. Adding zero keeps the comparisons, and signed zeros, in Spark."""

@@ -1,5 +1,7 @@
 """A point store answers as a full scan does, and reads little of itself for a small window."""
 
+from datetime import date, datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +10,22 @@ from pointlab.functions.curves import with_curve_place
 from pointlab.functions.grid import Extent
 from pointlab.operators import viewports
 from pointlab.operators.viewports import viewport_densities
-from pointlab.plans.pan_zoom import answer_viewports, build_point_store, extract_stored_window, map_stored_viewports
+from pointlab.plans.pan_zoom import (
+    answer_viewports,
+    build_point_store,
+    compact_point_store,
+    extend_point_store,
+    extract_stored_window,
+    map_stored_viewports,
+    store_weekly_fixes,
+)
 from pointlab.sources import point_store
 from pointlab.sources.point_store import PointStore
 from pointlab.sources.tables import SCHEMAS
 from pointlab.workspace import small_frame
 from tests.builders import log_line, write_files
 from tests.compare import assert_same_rows
+from tests.faults import Stopped, stop_before_commit
 
 N_POINTS = 300_000
 TOWN, FAR_TOWN = Extent(-100.0, -99.0, 40.0, 40.5), Extent(-71.0, -70.0, 25.0, 26.0)
@@ -108,3 +119,38 @@ def test_a_store_needs_an_input_and_is_not_replaced_unasked(spark, points, store
         build_point_store(spark, str(store_path))
     with pytest.raises(FileExistsError):
         PointStore.build(points.where(F.lit(False)), str(store_path))
+
+
+def test_deliveries_count_once_across_stops_replays_and_compaction(spark, tmp_path):
+    # Made-up deliveries. The second repeats a position of the first, and widens the extent.
+    raw = {"day_1": ["1,2", "3,4"], "day 2/b": ["1,2", "-5,6"]}
+    first, second = (write_files(tmp_path / f"raw-{n}", {"file": lines}) for n, lines in enumerate(raw.values()))
+    path, compact = str(tmp_path / "store"), str(tmp_path / "compact")
+    with pytest.raises(ValueError, match="no point store"):
+        map_stored_viewports(spark, path)
+    extend_point_store(spark, path, "day_1", csv=first)
+    with stop_before_commit(), pytest.raises(Stopped):
+        extend_point_store(spark, path, "day 2/b", csv=second)
+    stopped = PointStore(spark, path)
+    assert stopped.all_points().count() == 2 and stopped.extents == {"csv": (2.0, 4.0, 1.0, 3.0)}
+
+    both = [("csv", 4, 2.0, 6.0, -5.0, 3.0)]
+    for _ in range(2):
+        assert extend_point_store(spark, path, "day 2/b", csv=second).collect() == both
+    assert compact_point_store(spark, path, compact).collect() == both
+    assert extend_point_store(spark, compact, "day_1", csv=first).collect() == both
+    for folder, n_files in (path, 2), (compact, 1):
+        with pytest.raises(ValueError, match="other points as the delivery 'day_1'"):
+            extend_point_store(spark, folder, "day_1", csv=second)
+        inside = extract_stored_window(spark, folder, window=Extent(0.0, 2.0, 0.0, 2.0))
+        assert inside.collect() == [("csv", 2.0, 1.0)] * 2 and len(inside.inputFiles()) == n_files
+
+
+def test_an_unfinished_week_of_the_feed_waits_and_a_redelivered_report_counts_once(spark, tmp_path):
+    sunday, monday = (1, datetime(2024, 3, 10, 23, 59), 1.0, 2.0), (2, datetime(2024, 3, 11), 1.0, 2.0)
+    schema = "report_id BIGINT, received_at TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE"
+    fixes = small_frame(spark, [sunday, sunday, monday], schema)
+    assert store_weekly_fixes(fixes, str(tmp_path), today=date(2024, 3, 17)).all_points().count() == 1
+    store = store_weekly_fixes(fixes, str(tmp_path), today=date(2024, 3, 18))
+    assert [delivery.name for delivery in store.deliveries] == ["feed-2024-03-04", "feed-2024-03-11"]
+    assert store.all_points().collect() == [("feed", 2.0, 1.0)] * 2
