@@ -31,6 +31,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load-histories": histories.load_history_files,
     "repair-histories": histories.repair_history_files,
     "archive-histories": histories.archive_history_files,
+    "extend-archive": histories.extend_history_archive,
+    "compact-archive": histories.compact_history_archive,
     "load-archive": histories.load_history_archive,
     "verify-archive": histories.verify_history_archive,
     "restore-history": histories.restore_history,
@@ -39,6 +41,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "map-devices": maps.map_device_logs,
     "map-viewports": maps.map_viewports,
     "build-store": pan_zoom.build_point_store,
+    "extend-store": pan_zoom.extend_point_store,
+    "compact-store": pan_zoom.compact_point_store,
     "map-store": pan_zoom.map_stored_viewports,
     "extract-store": pan_zoom.extract_stored_window,
     "draw-map": maps.draw_map,
