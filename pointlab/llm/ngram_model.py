@@ -16,8 +16,8 @@ from pointlab.llm.ngram_trie import MAX_RANKED, RARE, summed, write_trie
 from pointlab.llm.parcels import unpacked
 from pointlab.llm.tasks import DROP_SHUFFLES_SETTING, PerWorker, chunks, whole_text
 from pointlab.llm.words import words_of
-from pointlab.sources.files import as_uri
-from pointlab.workspace import scratch_path, session_setting, written
+from pointlab.sources.files import as_uri, exists
+from pointlab.workspace import scratch_path, session_setting, temporary_tables, written
 
 BLOCK_BYTES = 1 << 22
 MAX_HOT_CONTEXTS = 1 << 19
@@ -46,6 +46,7 @@ def trie_path(folder: str, shard: int) -> str:
 
 def train_model(
     docs: DataFrame,
+    path: str | None = None,
     *,
     text: str = "text",
     order: int = 3,
@@ -53,7 +54,7 @@ def train_model(
     shard_tokens: int = 1 << 20,
     ranked_words: int = MAX_RANKED - 1,
 ) -> NgramModel:
-    """Count all n-grams of all texts into a new folder under the shared one. None is pruned.
+    """Count all n-grams of all texts into the new folder `path`, or one under the shared folder. None is pruned.
 
     A text's tokens are its words, split at ASCII white space with A to Z in lower case, and one end;
     a null text is empty. Words are told apart by a 63-bit hash. Repeated rows count as often as they
@@ -66,9 +67,11 @@ def train_model(
     if order < 2 or not 0 < discount < 1 or ranked_words >= MAX_RANKED:
         raise ValueError(f"A model needs order >= 2, 0 < discount < 1 and ranked_words < {MAX_RANKED}.")
     spark, texts = docs.sparkSession, docs.select(whole_text(text))
-    folder = as_uri(spark, scratch_path(spark, "ngram-model"))
+    if path and exists(spark, path):
+        raise FileExistsError(f"{path} already exists.")
+    folder = as_uri(spark, path or scratch_path(spark, "ngram-model"))
     # Each shuffle here is read once and is as large as the corpus, so Spark may drop it at once.
-    with session_setting(spark, DROP_SHUFFLES_SETTING, True):
+    with session_setting(spark, DROP_SHUFFLES_SETTING, True), temporary_tables(spark, "ngram-training"):
         counts = written(_totals(texts.mapInArrow(_count_words, "key BIGINT, n BIGINT")), "word-counts")
         # N tokens have fewer than sqrt(2N) different counts.
         n_words_by_count = dict(counts.groupBy("n").count().collect())

@@ -85,12 +85,16 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of every document, by a trigram model that never saw the held-out fifth."""
+    """The log10 probability of every document, by a trigram model that never saw the held-out fifth.
+
+    That `score` mostly reflects a text's length. Rank and filter texts by their `score_per_token`.
+    """
     docs = read_corpus(spark, data_dir)
     model = train_model(docs.where(~_is_held_out(5)))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scores = "base_score", "score", F.expr("score / n_tokens AS score_per_token")
     return score_texts(docs, model).select(
-        "doc_id", _is_held_out(5).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id", _is_held_out(5).alias("held_out"), "n_tokens", "n_known", train_tokens, *scores
     )
 
 

@@ -120,5 +120,15 @@ def test_query_matches_the_unigram_sql_and_beats_it_on_held_out_texts(spark, sam
     rows, database = queries.ngram_scores(spark, sample_dir).collect(), connect(sample_dir)
     ids = [doc_id for (doc_id,) in database.sql("SELECT DISTINCT doc_id FROM documents").fetchall()]
     database.register("folds", pa.table({"doc_id": ids, "held_out": [zlib.crc32(b"%d" % n) % 5 == 1 for n in ids]}))
-    assert_same_rows([row[:-1] for row in rows], database.sql(UNIGRAM_SCORES).fetchall())
+    assert_same_rows([row[:-2] for row in rows], database.sql(UNIGRAM_SCORES).fetchall())
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+    assert all(row.score_per_token == row.score / row.n_tokens for row in rows)
+
+
+def test_a_model_lasts_at_its_own_path_and_leaves_nothing_else_behind(spark, tmp_path, own_shared_folder):
+    docs, path = documents(spark, ["a b c", "a b"]), str(tmp_path / "model")
+    train_model(docs, path)
+    assert not any(file.is_file() for file in own_shared_folder.rglob("*"))
+    assert_same_rows(score_texts(docs, NgramModel.load(path)).select("doc_id", "n_known"), [(0, 4), (1, 3)])
+    with pytest.raises(FileExistsError):
+        train_model(docs, path)
