@@ -70,7 +70,8 @@ def store_weekly_fixes(
     A redelivered report counts once. Weeks that the store holds are skipped, and one that has since
     changed is refused. So name `today` for a live feed, and its unfinished week waits for a later run.
     """
-    spark, monday = fixes.sparkSession, F.trunc(calendar_day("received_at"), "week")
+    refusal = F.raise_error("Some reports have no received_at, and so belong to no week.")
+    spark, monday = fixes.sparkSession, F.coalesce(F.trunc(calendar_day("received_at"), "week"), refusal)
     finished = fixes.where(monday < F.trunc(F.lit(today), "week")) if today else fixes
     points = once_each(finished, *POSITION, monday.alias("week")).withColumn("source", F.lit(source))
     with temporary_tables(spark, "weekly-fixes"):

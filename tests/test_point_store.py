@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pointlab.functions.curves import with_curve_place
@@ -154,3 +155,5 @@ def test_an_unfinished_week_of_the_feed_waits_and_a_redelivered_report_counts_on
     store = store_weekly_fixes(fixes, str(tmp_path), today=date(2024, 3, 18))
     assert [delivery.name for delivery in store.deliveries] == ["feed-2024-03-04", "feed-2024-03-11"]
     assert store.all_points().collect() == [("feed", 2.0, 1.0)] * 2
+    with pytest.raises(PySparkException, match="no received_at"):
+        store_weekly_fixes(small_frame(spark, [(3, None, 1.0, 2.0)], schema), str(tmp_path), today=date(2024, 3, 18))
