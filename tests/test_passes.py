@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from pointlab import workspace
 from pointlab.clustering.assignment import assign
 from pointlab.clustering.minibatch import FIRST_HORIZON, FitSettings
 from pointlab.clustering.per_set import fit_each_set
@@ -99,8 +100,9 @@ def test_transitions_label_each_fix_once(spark, awkward_dir):
 
 
 def test_only_the_addresses_of_nearest_links_are_stored(spark, sample_dir, monkeypatch):
-    stored, store = [], joins.checkpointed
-    monkeypatch.setattr(joins, "checkpointed", lambda frame: stored.append(store(frame)) or stored[-1])
+    stored, store = [], workspace.checkpointed
+    for module in joins, workspace:
+        monkeypatch.setattr(module, "checkpointed", lambda frame: stored.append(store(frame)) or stored[-1])
     links = valid_links(spark, sample_dir)
     nearest_link(points_frame(spark, links.select("longitude", "latitude").take(3)), links).collect()
     assert 0 < max(frame.count() for frame in stored if "link" in frame.columns) <= 3
