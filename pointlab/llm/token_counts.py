@@ -31,9 +31,9 @@ def frequent_lengths(
 ) -> LengthTable:
     """A table of the lengths of up to `entries` frequent pre-tokens.
 
-    They are those of the first `sample_chars` characters of `sample_texts` texts, so the table costs
-    the same for a corpus of any size. It decides only how fast counting is, never a count, and can
-    serve many runs with the same tokenizer.
+    They are those of the first `sample_chars` characters of `sample_texts` texts, though fetching
+    them reads that many in every partition. It decides only how fast counting is, never a count, and
+    can serve many runs with the same tokenizer.
     """
     splitter, counts = Splitter(read_tokenizer_file(tokenizer_file)), Counter()
     sample = docs.select(whole_text(text).substr(1, sample_chars)).limit(sample_texts).toArrow()
