@@ -31,13 +31,14 @@ def frequent_lengths(
 ) -> LengthTable:
     """A table of the lengths of up to `entries` frequent pre-tokens.
 
-    They are those of the first `sample_chars` characters of `sample_texts` texts, though fetching
-    them reads that many in every partition. It decides only how fast counting is, never a count, and
+    They are those of the first `sample_chars` characters of `sample_texts` texts, from only as many
+    partitions as it takes to find them. The table decides how fast counting is, never a count, and
     can serve many runs with the same tokenizer.
     """
     splitter, counts = Splitter(read_tokenizer_file(tokenizer_file)), Counter()
-    sample = docs.select(whole_text(text).substr(1, sample_chars)).limit(sample_texts).toArrow()
-    for chunk in chunks(sample.to_batches()):
+    # Unlike `take`, a limit that is fetched through Arrow shuffles that many rows of every partition.
+    sample = docs.select(whole_text(text).substr(1, sample_chars)).take(sample_texts)
+    for chunk in chunks([pa.record_batch({"text": pa.array((row[0] for row in sample), pa.string())})]):
         counts.update(splitter.split(chunk[0])[0].to_numpy(zero_copy_only=False))
     short = (pretoken for pretoken, _ in counts.most_common() if len(pretoken) <= KEY_BYTES)
     pretokens = pa.array(islice(short, entries), pa.binary())
