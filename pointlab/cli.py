@@ -15,6 +15,7 @@ from pointlab.plans import clustering, device_etl, histories, maps, pan_zoom, po
 from pointlab.session import build_session
 from pointlab.sources.files import write_table
 from pointlab.sources.history_archive import LAYOUTS
+from pointlab.streaming.archiving import archive_arriving_histories
 from pointlab.streaming.cleaning import clean_arriving_logs
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -32,9 +33,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "repair-histories": histories.repair_history_files,
     "archive-histories": histories.archive_history_files,
     "extend-archive": histories.extend_history_archive,
+    "stream-histories": archive_arriving_histories,
     "compact-archive": histories.compact_history_archive,
     "load-archive": histories.load_history_archive,
     "verify-archive": histories.verify_history_archive,
+    "salvage-archive": histories.salvage_history_archive,
     "restore-history": histories.restore_history,
     "map-points": maps.map_point_files,
     "map-links": maps.map_link_files,

@@ -91,7 +91,7 @@ def compact_history_archive(
 ) -> DataFrame:
     """Rewrite an archive of many small loads as a few full files, and return their index.
 
-    An archive whose files have changed is refused, as the new index would hide the loss.
+    An archive whose files have changed is refused, as the new index would hide the loss. Salvage it instead.
     """
     archive = HistoryArchive(spark, archive_path)
     if changed := archive.changed_files().first():
@@ -116,6 +116,20 @@ def verify_history_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     return HistoryArchive(spark, archive_path).changed_files()
 
 
+def salvage_history_archive(
+    spark: SparkSession,
+    archive_path: str,
+    output_path: str,
+    *,
+    file_bytes: int = FILE_BYTES,
+    compression: str = "none",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Copy the intact runs of a damaged archive of histories into a new one, and list the runs that are lost."""
+    archive = HistoryArchive(spark, archive_path)
+    return archive.salvage(output_path, file_bytes=file_bytes, compression=compression, overwrite=overwrite)
+
+
 def restore_history(
     spark: SparkSession, archive_path: str, run_id: int | str, output_path: str, *, overwrite: bool = False
 ) -> DataFrame:

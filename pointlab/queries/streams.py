@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointlab.queries.scoring import stored_model
 from pointlab.sources.tables import SCHEMAS, read_table, table_path
+from pointlab.streaming.archiving import HistoryArchiving
 from pointlab.streaming.cleaning import LogCleaning, ReportDeduplication
 from pointlab.streaming.counts import HourlyClusterCounts, LiveDensityGrid, WordCounts
-from pointlab.streaming.feeds import StreamJob, replay_in_arrival_order, table_feed
+from pointlab.streaming.feeds import StreamJob, history_feed, replay_in_arrival_order, table_feed
 from pointlab.streaming.sessions import DeviceSessions
 from pointlab.streaming.training import DailyTraining
 from pointlab.workspace import scratch_path
@@ -51,6 +52,12 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(DeviceSessions(spark, scratch_path(spark, "live-sessions")), data_dir)
 
 
+def stream_history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters of all sound histories, from an archive that took them as they arrived."""
+    job = HistoryArchiving(spark, scratch_path(spark, "live-histories"))
+    return job.catch_up(history_feed(spark, table_path(data_dir, "cluster_histories")))
+
+
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_feed(spark, table_path(data_dir, name), SCHEMAS[name])
 

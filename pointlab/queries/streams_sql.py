@@ -3,6 +3,7 @@
 from pointlab.queries.common_sql import FIXES, TRACKED_FIXES, labelled
 from pointlab.queries.devices_sql import LOCATIONS_BY_LINE
 from pointlab.queries.files_sql import WORD_COUNT
+from pointlab.queries.histories_sql import CLUSTER_HISTORY_LOAD
 from pointlab.queries.maps_sql import mainland_grid
 
 
@@ -29,3 +30,5 @@ STREAM_DEVICE_SESSIONS = f"""
     SELECT device_id, min(reported_at) AS first_at, max(reported_at) AS last_at, count(*) AS n_fixes,
            avg(longitude) AS longitude, avg(latitude) AS latitude
     FROM numbered GROUP BY device_id, part"""
+
+STREAM_HISTORY_ARCHIVE = CLUSTER_HISTORY_LOAD

@@ -47,11 +47,14 @@ def read_histories(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table(path):
         return across_all_cores(spark.read.schema(SCHEMAS["cluster_histories"]).parquet(path), "run_id")
-    name = source_file_name(spark, path)
+    return named_histories(spark.read.text(path, wholetext=True, recursiveFileLookup=True), path)
+
+
+def named_histories(texts: DataFrame, path: str) -> DataFrame:
+    """`run_id`, `file_name` and `history_json` from a scan or a stream of the whole files at `path`."""
+    name = source_file_name(texts.sparkSession, path)
     run_id = F.coalesce(F.regexp_extract(name, r"\Arun_id=(-?[0-9]+)/part-", 1).try_cast("bigint"), F.xxhash64(name))
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        run_id.alias("run_id"), name.alias("file_name"), F.col("value").alias("history_json")
-    )
+    return texts.select(run_id.alias("run_id"), name.alias("file_name"), F.col("value").alias("history_json"))
 
 
 def check_histories(histories: DataFrame) -> DataFrame:
@@ -83,6 +86,15 @@ def history_rows(checked: DataFrame) -> DataFrame:
     return iterations.select("run_id", "iteration", clusters, "bounds.*").withColumnRenamed("count", "n")
 
 
+def history_version() -> Column:
+    """A hash of a sound history from `check_histories` that ignores its spacing and the order of keys and labels."""
+
+    def in_order(step: Column) -> Column:
+        return F.struct(step.iteration, F.sort_array(F.arrays_zip(*(step.lists[name] for name in LISTS))))
+
+    return F.xxhash64("bounds", F.sort_array(F.transform("iterations", in_order)))
+
+
 def load_histories(spark: SparkSession, path: str) -> DataFrame:
     """The cluster rows of all sound histories at `path`."""
     return history_rows(check_histories(read_histories(spark, path)))

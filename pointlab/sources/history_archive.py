@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.planning import computed_once, json_literal
 from pointlab.operators.joins import lookup_join
-from pointlab.sources.files import output_folder
+from pointlab.sources.files import exists, output_folder
 from pointlab.sources.histories import BOUNDS, LISTS, check_histories, history_rows, render_histories, with_members
 from pointlab.sources.stored import AppendTable
 from pointlab.workspace import temporary_tables, written, written_with_totals
@@ -35,6 +35,7 @@ _ROW_TYPES = {
     **{"n" if name == "count" else name: kind for name, kind in LISTS.items()},
     **dict.fromkeys(BOUNDS, "INT"),
 }
+ROW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ({"run_id": "BIGINT"} | _ROW_TYPES).items())
 
 
 class Layout(NamedTuple):
@@ -57,6 +58,11 @@ class HistoryArchive:
         self.layout_name = self.segments[0].partition("-")[0]
         self.layout = LAYOUTS[self.layout_name]
 
+    @classmethod
+    def if_started(cls, spark: SparkSession, path: str) -> "HistoryArchive | None":
+        """The archive in a folder, or None if no load has been completed there."""
+        return cls(spark, path) if _index_table(spark, path).loads else None
+
     @classmethod
     def write(cls, rows: DataFrame, path: str, *, overwrite: bool = False, **settings: str | int) -> "HistoryArchive":
         """Start an archive with the `settings` of `extend`. An existing one is an error, or is replaced."""
@@ -120,14 +126,47 @@ class HistoryArchive:
         changed = both.where("NOT (indexed.checksum <=> found.checksum AND indexed.n_lines <=> found.n_lines)")
         return changed.selectExpr("file_name", "indexed.n_lines AS n_indexed", "found.n_lines AS n_found")
 
+    def conflicting_runs(self, rows: DataFrame) -> DataFrame:
+        """The `run_id` of each run among some cluster rows that the archive holds with other rows."""
+        return self._compared(self.layout.render(rows), "inner").where("differs").select("run_id")
+
+    def salvage(self, path: str, *, overwrite: bool = False, **settings: str | int) -> DataFrame:
+        """Copy the runs that are still as they were written into a new archive, and list the others.
+
+        A run is copied whole or not at all, so `extend` can bring a lost one back. Missing and
+        unreadable files cost only the runs that were in them. The list, which is also kept in
+        `<path>/lost`, has each lost run's number of lines then and now.
+        """
+        folders = [folder for folder in self._folders("lines") if exists(self._spark, folder)]
+        # The checksums of the runs account for every line that this skips.
+        readable = _scan(self._spark, folders, ignoreCorruptFiles=True).withColumn("run_id", _leading_run())
+        with output_folder(self._spark, path, overwrite=overwrite) as target, temporary_tables(self._spark, "salvage"):
+            lines = written(readable, "readable-lines")
+            runs = written(self._compared(lines, "right"), "runs")
+            intact = lookup_join(lines, runs.where("NOT differs").select("run_id"), ["run_id"], "semi")
+            rows = self.layout.rows(self.layout.check(intact.drop("run_id")))
+            self.extend(rows, target, layout=self.layout_name, **settings)
+            lost = runs.where("differs").drop("differs")
+            lost.write.parquet(f"{target}/lost")
+        return self._spark.read.schema(lost.schema).parquet(f"{path}/lost")
+
     def _folders(self, kind: str) -> list[str]:
         return [f"{self._path}/{kind}/{segment}" for segment in self.segments]
 
+    def _compared(self, lines: DataFrame, how: str) -> DataFrame:
+        """Join the runs of some lines to the archived ones, and tell which of them `differs`."""
+        archived = self._spark.read.schema(RUN_SCHEMA).parquet(*self._folders("runs"))
+        both = lines.groupBy("run_id").agg(*_checksums()).alias("given").join(archived.alias("held"), "run_id", how)
+        return both.selectExpr(
+            "run_id",
+            "held.n_lines AS n_archived",
+            "coalesce(given.n_lines, 0) AS n_found",
+            "NOT (given.n_lines <=> held.n_lines AND given.checksum <=> held.checksum) AS differs",
+        )
+
     def _of_new_runs(self, lines: DataFrame) -> DataFrame:
         lines = written(lines, "delivered-lines")
-        archived = self._spark.read.schema(RUN_SCHEMA).parquet(*self._folders("runs"))
-        both = lines.groupBy("run_id").agg(*_checksums()).alias("given").join(archived.alias("held"), "run_id")
-        known = both.selectExpr("run_id", "given.n_lines != held.n_lines OR given.checksum != held.checksum AS differs")
+        known = self._compared(lines, "inner").select("run_id", "differs")
         known, (changed,) = written_with_totals(known, "known-runs", F.min(F.when(F.col("differs"), F.col("run_id"))))
         if changed is not None:
             raise ValueError(f"{self._path} already holds another history as run {changed}.")
@@ -138,19 +177,22 @@ def _index_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, f"{path}/index", INDEX_SCHEMA)
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    file_name = F.substring_index("_metadata.file_path", "/", -2)
-    return spark.read.text(paths).select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+def _scan(spark: SparkSession, paths: list[str], **options: bool) -> DataFrame:
+    file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file_name")
+    return spark.read.options(**options).text(paths).select(file_name, F.col("value").alias("line_text"))
 
 
 def _checksums() -> list[Column]:
     return [F.count("*").alias("n_lines"), F.sum(F.crc32("line_text")).alias("checksum")]
 
 
-def _describe_files(lines: DataFrame) -> DataFrame:
+def _leading_run() -> Column:
     """Both layouts start a line with its run, so no line has to be parsed for this."""
-    run_id = F.regexp_extract("line_text", r'\A\{"run_id":(-?[0-9]++)', 1).try_cast("bigint")
-    reach = F.min(run_id).alias("first_run"), F.max(run_id).alias("last_run")
+    return F.regexp_extract("line_text", r'\A\{"run_id":(-?[0-9]++)', 1).try_cast("bigint")
+
+
+def _describe_files(lines: DataFrame) -> DataFrame:
+    reach = F.min(_leading_run()).alias("first_run"), F.max(_leading_run()).alias("last_run")
     return lines.groupBy("file_name").agg(*reach, *_checksums())
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from pointlab.functions.times import calendar_day
 from pointlab.sources import files
+from pointlab.sources.histories import named_histories
+from pointlab.sources.tables import SCHEMAS, is_table
 from pointlab.workspace import scratch_path, shuffle_partitions
 
 # How much a micro-batch takes: bytes of files from a live feed, and rows from a replayed archive.
@@ -67,6 +69,13 @@ def table_feed(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return _in_bounded_batches(spark).schema(schema).parquet(posixpath.join(folder, f"{{{name}}}"))
 
 
+def history_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The histories that arrive in a Parquet table or as JSON files, with the ids that `read_histories` gives them."""
+    if is_table(path):
+        return table_feed(spark, path, SCHEMAS["cluster_histories"]).select("*", "_metadata.file_name")
+    return named_histories(_in_bounded_batches(spark).text(path, wholetext=True, recursiveFileLookup=True), path)
+
+
 def replay_in_arrival_order(job: StreamJob, reports: DataFrame, *, max_days: int = 3) -> DataFrame:
     """Backfill a new job from archived reports, in consecutive slices of the feed.
 
