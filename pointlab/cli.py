@@ -48,6 +48,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "compact-store": pan_zoom.compact_point_store,
     "map-store": pan_zoom.map_stored_viewports,
     "extract-store": pan_zoom.extract_stored_window,
+    "count-store": pan_zoom.count_stored_viewports,
+    "search-store": pan_zoom.search_point_store,
     "draw-map": maps.draw_map,
     "validate-points": point_files.validate_point_files,
     "load-catalog": point_files.load_point_catalog,

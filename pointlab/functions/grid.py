@@ -1,12 +1,17 @@
 """Map windows, and the grid cells that positions fall into."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pointlab.functions.geo import EARTH_RADIUS_KM, Position
+
 CELL = ("cell_x", "cell_y")
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy]
+# A window around a circle is this many degrees wider than it, far more than a distance can be off by rounding.
+CIRCLE_MARGIN = 1e-6
 
 
 class Extent(NamedTuple):
@@ -51,6 +56,18 @@ def hull_aggregates() -> list[Column]:
     return [(F.min if name.startswith("min") else F.max)(name).alias(name) for name in Extent._fields]
 
 
+def windows_around(centre: Position, radius_km: float) -> list[Extent]:
+    """The window that covers a circle on the globe, or the two that do if it crosses the 180th meridian."""
+    reach = math.degrees(radius_km / EARTH_RADIUS_KM) + CIRCLE_MARGIN
+    south, north = max(centre.latitude - reach, -90.0), min(centre.latitude + reach, 90.0)
+    if abs(centre.latitude) + reach >= 90:
+        return [Extent(-180.0, 180.0, south, north)]
+    half = math.degrees(math.asin(min(math.sin(math.radians(reach)) / math.cos(math.radians(centre.latitude)), 1)))
+    middles = (centre.longitude + turn for turn in (-360, 0, 360))
+    spans = ((max(middle - half, -180.0), min(middle + half, 180.0)) for middle in middles)
+    return [Extent(west, east, south, north) for west, east in spans if west <= east]
+
+
 def padded_bounds(extent: Extent) -> list[Column]:
     """Whole-degree plot bounds: each extreme truncated toward zero, then moved one degree outward."""
     return [
@@ -69,6 +86,21 @@ def canvas_cell(extent: Extent, width: Column | int, height: Column | int) -> li
     ]
 
 
+def is_undivided(area: Extent, extent: Extent, width: Column | int, height: Column | int) -> Column:
+    """Whether a grid over `extent` misses an area that is given as columns, or has all of it in one `canvas_cell`.
+
+    Even with rounding, a cell never falls as its coordinate rises. So two corners decide for the whole area.
+    """
+
+    def along(first: Column, last: Column, low: Column, high: Column, cells: Column | int) -> tuple[Column, Column]:
+        same_cell = _cell_along(first, low, high, cells) == _cell_along(last, low, high, cells)
+        return (last < low) | (first > high), F.when((first >= low) & (last <= high), same_cell).otherwise(False)
+
+    misses_x, one_column = along(*area[:2], *extent[:2], width)
+    misses_y, one_row = along(*area[2:], *extent[2:], height)
+    return misses_x | misses_y | (one_column & one_row)
+
+
 def degree_cell(cells_per_degree: int) -> list[Column]:
     """The cell of a worldwide grid whose origin is at latitude 0, longitude 0."""
     return [

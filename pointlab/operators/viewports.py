@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointlab.functions.grid import Extent, canvas_cell, hull_aggregates
+from pointlab.functions.grid import Extent, canvas_cell, hull_aggregates, is_undivided
 from pointlab.functions.numeric import is_finite
 from pointlab.functions.planning import json_literal
 from pointlab.operators.bounds import measure_extent
@@ -68,24 +68,45 @@ def covering_windows(views: DataFrame) -> dict[str, list[Extent]]:
     return windows
 
 
-def densities_in_views(points: DataFrame, views: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
+def seen_as_one_point(views: DataFrame) -> Column:
+    """Whether none of the `answerable_views` of a row's `source` tells any two points of the row's extent apart.
+
+    Of more than `MAX_WINDOWS` views, that is claimed only where the extent is a single position.
+    """
+    area, grids = Extent.of_row(), views.select("source", *Extent._fields, "width", "height")
+    if len(rows := grids.take(MAX_WINDOWS + 1)) > MAX_WINDOWS:
+        return (area.min_lon == area.max_lon) & (area.min_lat == area.max_lat)
+
+    def keeps_together(view: Column) -> Column:
+        window = Extent(*(view[name] for name in Extent._fields))
+        return (view.source != F.col("source")) | is_undivided(area, window, view.width, view.height)
+
+    listed = json_literal([row.asDict() for row in rows], f"ARRAY<{grids.schema.simpleString()}>")
+    return F.forall(listed, keeps_together)
+
+
+def densities_in_views(
+    points: DataFrame, views: DataFrame, layers: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """An equalised grid for each of the `answerable_views`, of the points that agree with it in `layers`.
 
     Points meet views in an equi-join on map tiles. Each view uses the smallest tiles that are as
     large as itself, so it lies on at most four, and a point looks up one tile per size in use.
+    With a `weight` column, a row counts as that many points.
     """
     tiles = views
     for tile, axis in (("tile_x", "lon"), ("tile_y", "lat")):
         tiles = tiles.withColumn(tile, F.explode(F.sequence(_tile(f"seen_min_{axis}"), _tile(f"seen_max_{axis}"))))
     keys = [*layers, "exponent", "tile_x", "tile_y"]
     exponents = F.lit([row.exponent for row in views.select("exponent").distinct().collect()]).cast("array<int>")
-    probes = points.select(*layers, "longitude", "latitude", F.explode(exponents).alias("exponent"))
+    n_points = (F.col(weight) if weight else F.lit(1)).alias("n_points")
+    probes = points.select(*layers, "longitude", "latitude", n_points, F.explode(exponents).alias("exponent"))
     probes = probes.withColumns({"tile_x": _tile("longitude"), "tile_y": _tile("latitude")})
 
     window, grid = Extent.of_row(), [*layers, "viewport_id"]
     paired = lookup_join(probes, tiles.select(*keys, "viewport_id", *Extent._fields, "width", "height"), keys)
     cells = paired.where(window.holds_position()).groupBy(*grid, *canvas_cell(window, F.col("width"), F.col("height")))
-    return equalize(cells.agg(F.count("*").alias("n_points")), grid)
+    return equalize(cells.agg(F.sum("n_points").alias("n_points")), grid)
 
 
 def _tile(coordinate: str) -> Column:

@@ -1,17 +1,19 @@
 """Jobs that parse raw files once into a point store, and answer pans and zooms from that store alone."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointlab.functions.geo import POSITION
-from pointlab.functions.grid import Extent
+from pointlab.functions.geo import POSITION, Position, haversine, position
+from pointlab.functions.grid import Extent, windows_around
+from pointlab.functions.planning import json_literal
 from pointlab.functions.times import calendar_day
 from pointlab.operators.density import DEVICE_MAP_SIZE
 from pointlab.operators.devices import once_each
-from pointlab.operators.viewports import answerable_views, covering_windows, densities_in_views
+from pointlab.operators.viewports import answerable_views, covering_windows, densities_in_views, seen_as_one_point
 from pointlab.plans.device_etl import read_device_locations
 from pointlab.plans.maps import read_viewports
 from pointlab.sources.files import list_partitions
@@ -19,6 +21,9 @@ from pointlab.sources.point_store import POINT_SCHEMA, POINTS_PER_FILE, PointSto
 from pointlab.sources.points import read_csv_points, read_links, read_tsv_points
 from pointlab.workspace import scratch_path, temporary_tables
 
+MAX_CENTRES = 128
+
+_CENTRES = "ARRAY<STRUCT<label INT, longitude DOUBLE, latitude DOUBLE>>"
 _READERS = {"csv": read_csv_points, "tsv": read_tsv_points, "link": read_links, "device": read_device_locations}
 
 
@@ -115,7 +120,49 @@ def map_stored_viewports(
 def answer_viewports(store: PointStore, viewports: DataFrame) -> DataFrame:
     """The grids that `viewport_densities` gives for each `source`, reading only the points near the viewports."""
     views = answerable_views(viewports, store.extents)
-    return densities_in_views(store.within(covering_windows(views)), views, ["source"])
+    points = store.weighted_within(covering_windows(views), seen_as_one_point(views))
+    return densities_in_views(points, views, ["source"], weight="n_points")
+
+
+def count_stored_viewports(
+    spark: SparkSession, store_path: str, viewports_path: str | None = None, *, window: Extent | None = None
+) -> DataFrame:
+    """Count each source's points in pan and zoom requests, opening only the files that the edges of a view cross.
+
+    The requests are those of `map_stored_viewports`. One that is unsound or holds no point gives no row.
+    """
+    viewports = read_viewports(spark, viewports_path, window, 1)
+    as_one_cell = viewports.withColumns({side: F.least(side, F.lit(1)) for side in ("width", "height")})
+    return answer_viewports(PointStore(spark, store_path), as_one_cell).select("source", "viewport_id", "n_points")
+
+
+def points_near(store: PointStore, centres: Mapping[int, Position], radius_km: float) -> DataFrame:
+    """The stored points within a great-circle radius of a few centres, once per centre's `label`, with `distance_km`.
+
+    Only the windows around the circles are read. A circle may hold a pole or cross the 180th meridian,
+    and points off the globe are near nothing. For many centres, use `operators.proximity`.
+    """
+    if len(centres) > MAX_CENTRES or not radius_km >= 0:
+        raise ValueError(f"A search needs a radius of 0 or more, and at most {MAX_CENTRES} centres.")
+    if not all(abs(centre.latitude) <= 90 and abs(centre.longitude) <= 180 for centre in centres.values()):
+        raise ValueError("Every centre must lie on the globe.")
+
+    def measured(centre: Column) -> Column:
+        return F.struct(centre.label.alias("label"), haversine(position(), centre).alias("distance_km"))
+
+    windows = [window for centre in centres.values() for window in windows_around(centre, radius_km)]
+    listed = [{"label": label, "longitude": at.longitude, "latitude": at.latitude} for label, at in centres.items()]
+    distances = F.transform(json_literal(listed, _CENTRES), measured)
+    near = F.filter(distances, lambda each: each.distance_km <= radius_km)
+    return store.within(dict.fromkeys(store.extents, windows)).select("*", F.inline(near))
+
+
+def search_point_store(
+    spark: SparkSession, store_path: str, latitude: float | str, longitude: float | str, *, radius_km: float = 10.0
+) -> DataFrame:
+    """Read the points of a point store that lie within a radius of a place, with their distance from it."""
+    place = Position(longitude=float(longitude), latitude=float(latitude))
+    return points_near(PointStore(spark, store_path), {0: place}, radius_km).drop("label")
 
 
 def extract_stored_window(spark: SparkSession, store_path: str, *, window: Extent | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from pointlab.plans import maps, pan_zoom
 from pointlab.plans.daily_loads import update_daily_density
 from pointlab.plans.device_etl import clean_device_logs
 from pointlab.queries.devices import fixes_by_manufacturer
+from pointlab.queries.scoring import stored_centres
+from pointlab.sources.point_store import PointStore
 from pointlab.sources.points import read_tsv_points
 from pointlab.sources.tables import device_fixes, read_table, table_path, valid_links, valid_points
 from pointlab.workspace import checkpointed, scratch_path
@@ -54,6 +56,17 @@ def point_store_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return pan_zoom.extract_stored_window(spark, _point_store(spark, data_dir), window=MAINLAND)
 
 
+def point_store_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points of each raw source every pan and zoom request holds, counted in a point store."""
+    return pan_zoom.count_stored_viewports(spark, _point_store(spark, data_dir), table_path(data_dir, "viewports"))
+
+
+def point_store_near_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of every raw source within 500 km of each `world` centre, found in a point store."""
+    centres = {centre.label: centre for centre in stored_centres(spark, data_dir, "world")}
+    return pan_zoom.points_near(PointStore(spark, _point_store(spark, data_dir)), centres, 500)
+
+
 def point_store_weekly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pan and zoom request over the device fixes, answered from a point store that grew week by week."""
     store = pan_zoom.store_weekly_fixes(device_fixes(spark, data_dir), scratch_path(spark, "point-store"))

@@ -4,12 +4,15 @@ from pointlab.queries.common_sql import (
     CSV_POINTS,
     DISTINCT_FIXES,
     FIXES,
+    KM_TO_CENTRE,
     LINK_POINTS,
+    ON_GLOBE,
     ON_MAINLAND,
     TSV_POINTS,
     VALID_LINKS,
     VALID_POINTS,
     by_manufacturer,
+    centres,
     degree_cell,
 )
 from pointlab.queries.devices_sql import DEVICE_STATUS_ETL
@@ -111,6 +114,13 @@ _RAW_SOURCES = {"csv": CSV_POINTS, "tsv": TSV_POINTS, "link": LINK_POINTS, "devi
 POINT_STORE_PAN_ZOOM = " UNION ALL ".join(
     f"SELECT '{name}' AS source, * FROM ({_in_viewports(points)})" for name, points in _RAW_SOURCES.items()
 )
+POINT_STORE_VIEW_COUNTS = f"""
+    SELECT source, viewport_id, sum(n_points)::BIGINT AS n_points FROM ({POINT_STORE_PAN_ZOOM}) GROUP BY ALL"""
+POINT_STORE_NEAR_CENTRES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS source, longitude, latitude, label, {KM_TO_CENTRE} AS distance_km
+        FROM {points}, {centres("world")} WHERE CASE WHEN {ON_GLOBE} THEN distance_km <= 500 END"""
+    for name, points in _RAW_SOURCES.items()
+)
 POINT_STORE_WEEKLY_LOADS = _in_viewports(DISTINCT_FIXES)
 POINT_STORE_WINDOW = " UNION ALL ".join(
     f"SELECT '{name}' AS source, longitude, latitude FROM {points} WHERE {ON_MAINLAND}"

@@ -2,7 +2,7 @@
 
 Each source's points lie in Parquet files along a Hilbert curve, so every file, row group and page
 covers a compact area. An index of the files' extents tells which files to open, and Parquet's own
-statistics skip the rest inside them.
+statistics skip the rest inside them. A file that falls into a single cell is counted from the index alone.
 
 The store is three Parquet tables: `points`, the index `files`, and the size and extent of the `sources`.
 Each delivery adds a segment of files, which counts only once it is in the index. So a load that is
@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.functions.curves import with_curve_place
@@ -119,8 +119,27 @@ class PointStore:
 
     def within(self, windows: Mapping[str, Sequence[Extent]]) -> DataFrame:
         """The points that lie in any of a few windows of their source, edges included, each point once."""
+        return self._inside(windows, self._touched(windows).take(MAX_LISTED_FILES + 1))
+
+    def weighted_within(self, windows: Mapping[str, Sequence[Extent]], is_summed: Column) -> DataFrame:
+        """As `within`, with `n_points` for the number of points that each row stands for.
+
+        A touched file whose row of the index `is_summed` is not opened. Its south-west corner stands
+        for all of its points, even if that lies outside the windows.
+        """
+        touched = self._touched(windows)
+        files = touched.where(~is_summed).take(MAX_LISTED_FILES + 1)
+        points = self._inside(windows, files).withColumn("n_points", F.lit(1).cast("bigint"))
+        if len(files) > MAX_LISTED_FILES:
+            return points
+        summed = touched.where(is_summed).withColumnsRenamed({"min_lon": "longitude", "min_lat": "latitude"})
+        return points.union(summed.select(points.columns))
+
+    def _touched(self, windows: Mapping[str, Sequence[Extent]]) -> DataFrame:
         touched = [(F.col("source") == name) & any_of([*map(_overlaps, own)]) for name, own in windows.items()]
-        files = self.files.where(any_of(touched)).take(MAX_LISTED_FILES + 1)
+        return self.files.where(any_of(touched))
+
+    def _inside(self, windows: Mapping[str, Sequence[Extent]], files: Sequence[Row]) -> DataFrame:
         is_listed = len(files) <= MAX_LISTED_FILES
         parts = [small_frame(self._spark, [], POINT_SCHEMA)]
         for source, own in windows.items():

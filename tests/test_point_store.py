@@ -74,8 +74,8 @@ def test_the_curve_visits_every_cell_and_only_ever_steps_to_a_neighbour(spark):
 
 
 def test_small_windows_read_a_small_share_and_give_the_grids_of_a_full_scan(spark, points, store, monkeypatch):
-    read, within = [], store.within
-    monkeypatch.setattr(store, "within", lambda windows: read.append(within(windows)) or read[-1])
+    read, inside = [], store._inside
+    monkeypatch.setattr(store, "_inside", lambda windows, files: read.append(inside(windows, files)) or read[-1])
     asked = requests(spark, [TOWN, FAR_TOWN, Extent(-99.5, -99.0, 40.0, 40.2), Extent(10.0, 20.0, 40.0, 50.0)])
     grids = answer_viewports(store, asked).drop("source").collect()
     assert len(grids) > 100
