@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from pointlab.llm.arrays import changes, offsets_of, unrolled
 from pointlab.llm.ntt import occurrences
-from pointlab.llm.tasks import whole_text, with_results
+from pointlab.llm.tasks import bytes_of, slices_of, whole_text, with_results
 
 # Windows are transformed in groups of about this many words, which stay in the processor's cache.
 WORDS_PER_TRANSFORM = 1 << 15
@@ -49,11 +49,21 @@ def collapse_runs(docs: DataFrame, *, text: str = "text", min_repeats: int = 4,
     Texts of any length are searched whole. A null or empty one has no words, no runs and an empty
     `collapsed`. Repeated rows stay, and no rows give no rows.
     """
-    if min_repeats < 3:
-        raise ValueError("A run must repeat its period at least three times.")
+    _check_repeats(min_repeats)
     return with_results(docs, whole_text(text), _RESULTS, partial(_collapse, min_repeats, min_words))
 
 
+def cut_runs(docs: DataFrame, *, text: str = "text", min_repeats: int = 4, min_words: int = 6) -> DataFrame:
+    """Add `shortened`, which has the words that `collapse_runs` keeps in the text's own layout, and `n_cut`.
+
+    Each of the `n_cut` other words goes together with the white space before it, so paragraphs and
+    indentation survive, and a text without a run stays exactly as it is. A null text gives an empty
+    one. Columns of those two names are replaced, repeated rows stay, and no rows give no rows.
+    """
+    _check_repeats(min_repeats)
+    return with_results(docs, whole_text(text), "shortened STRING, n_cut BIGINT", partial(_cut, min_repeats, min_words))
+
+
 def find_runs(symbols: np.ndarray, sizes: np.ndarray, min_repeats: int, min_words: int) -> Runs:
     """All runs of sequences that lie back to back in `symbols`, by start and then period."""
     offsets = offsets_of(sizes)
@@ -81,6 +91,11 @@ def find_runs(symbols: np.ndarray, sizes: np.ndarray, min_repeats: int, min_word
     return Runs(runs.starts - n_fences, runs.ends - n_fences, runs.periods)
 
 
+def _check_repeats(min_repeats: int) -> None:
+    if min_repeats < 3:
+        raise ValueError("A run must repeat its period at least three times.")
+
+
 def _seeds(symbols: np.ndarray, blocks: np.ndarray, scale: int) -> tuple[np.ndarray, np.ndarray]:
     """Each block of `scale` words with each distance of this range of periods at which it occurs again."""
     steps, per_transform = np.arange(3 * scale)[:, None], max(1, WORDS_PER_TRANSFORM // (2 * scale))
@@ -148,7 +163,27 @@ def _collapse(min_repeats: int, min_words: int, texts: pa.Array) -> list[pa.Arra
     fields = [starts - np.repeat(offsets[:-1], np.diff(per_text)), ends - starts, periods]
     runs = pa.ListArray.from_arrays(per_text, pa.StructArray.from_arrays(fields, ["start", "length", "period"]))
 
-    opened, closed = (np.bincount(edges, minlength=len(words) + 1) for edges in (starts + periods, ends))
-    is_kept = np.cumsum(opened - closed)[:-1] == 0
+    is_kept = _outside(starts + periods, ends, len(words))
     kept = pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], words.filter(is_kept))
     return [pa.array(sizes), runs, pc.binary_join(kept, " ")]
+
+
+def _cut(min_repeats: int, min_words: int, texts: pa.Array) -> list[pa.Array]:
+    data, offsets = bytes_of(texts)
+    is_blank = np.isin(data, list(b" \t\n\v\f\r"))
+    edges = np.union1d(np.flatnonzero(changes(is_blank)), offsets)
+    is_word = ~is_blank[edges[:-1]]
+    symbols = slices_of(data, edges).filter(is_word).dictionary_encode().indices.to_numpy()
+    word_ends = edges[1:][is_word]
+    per_text = np.searchsorted(word_ends, offsets, "right")
+    starts, ends, periods = find_runs(symbols, np.diff(per_text), min_repeats, min_words)
+
+    n_cut = np.diff(offsets_of(~_outside(starts + periods, ends, len(symbols)))[per_text])
+    stays = _outside(word_ends[starts + periods - 1], word_ends[ends - 1], len(data))
+    return [slices_of(data[stays], offsets_of(stays)[offsets]).cast(pa.string()), pa.array(n_cut)]
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of `size` places lies in none of some ranges, which may overlap."""
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] == 0

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from pointlab.llm import ntt, periodic_runs
-from pointlab.llm.periodic_runs import collapse_runs, find_runs
+from pointlab.llm.periodic_runs import collapse_runs, cut_runs, find_runs
 from pointlab.llm.queries import read_corpus, run_digests
 from tests.compare import assert_same_rows, fetch
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
@@ -147,3 +147,22 @@ def test_digests_of_the_sample_corpus_need_no_shuffle(spark, sample_dir, capsys)
     assert_same_rows(run_digests(read_corpus(spark, sample_dir)), expected)
     run_digests(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_cutting_keeps_the_layout_and_the_words_of_the_collapsed_text(spark):
+    # Made-up loops: at the end of a text, across lines, and nested.
+    looping = {
+        "  Title\n\n" + "ha " * 9: "  Title\n\nha ",
+        "Start:\n" + "\tsame 字\r\n" * 5 + "\nEnd": "Start:\n\tsame 字\r\n\nEnd",
+        ("x " * 6 + "y\n") * 4: "x y\n",
+        "a b " * 100_000 + "c": "a b c",
+    }
+    texts = [*looping, *looping, *ODD_TEXTS, prose(5_000)]
+    rows = sorted(cut_runs(collapse_runs(documents(spark, texts))).collect(), key=lambda row: row.doc_id)
+    assert [row.shortened for row in rows[: 2 * len(looping)]] == 2 * list(looping.values())
+    for row in rows:
+        assert " ".join(words_in(row.shortened)) == row.collapsed
+        assert row.n_cut == row.n_words - len(words_in(row.shortened))
+        assert row.runs or row.shortened == (row.text or "")
+    assert cut_runs(documents(spark, [None, ""])).select("shortened", "n_cut").collect() == [("", 0)] * 2
+    assert cut_runs(documents(spark, [])).isEmpty()
