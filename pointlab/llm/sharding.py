@@ -58,7 +58,7 @@ class ShardTree:
     ) -> None:
         if not dimensions or target_bytes < 1 or (n_shards is not None and n_shards < 1):
             raise ValueError("Sharding needs a dimension, a positive target and at least one shard.")
-        self._docs = docs
+        self._docs, self._dimensions = docs, list(dimensions)
         self._space = _Space(docs, dimensions)
         self._described = (
             (F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1).alias("size"),
@@ -90,15 +90,34 @@ class ShardTree:
         placed = with_position(points, ["shard"], [*_SLOT_ORDER, "number"], "slot")
         return row_with(placed, {name: F.col(name) for name in ("size", "shard", "slot")})
 
+    def catalog(self) -> DataFrame:
+        """Per shard that has rows: its `n_rows` and `size`, and the `least` and `greatest` value of each dimension.
+
+        A reader that wants one language or a range of years needs only the shards whose limits allow it.
+        """
+        limits = (
+            F.struct(*(extreme(F.col("row")[name]).alias(name) for name in self._dimensions)).alias(side)
+            for side, extreme in (("least", F.min), ("greatest", F.max))
+        )
+        return self._points.groupBy("shard").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size"), *limits)
+
+    def route(self, docs: DataFrame) -> DataFrame:
+        """Add the `shard` in whose box each row of a later delivery falls. The tree and its shards stay as they are."""
+        return row_with(self._at_leaves(docs), {"shard": F.col("shard")})
+
     def write(self, path: str, *, overwrite: bool = False) -> DataFrame:
         """Store the whole rows as one Parquet file per `<path>/shard=<n>`, in slot order, with a single shuffle."""
-        points = self._at_root(self._docs.select(as_row(self._docs), *self._described))
-        for cuts in self._levels:
-            points = self._descended(points, cuts)
+        points = self._at_leaves(self._docs)
         ordered = points.repartitionById(self.n_shards, "shard").sortWithinPartitions("shard", *_SLOT_ORDER)
         rows = row_with(ordered, {"shard": F.col("shard")})
         return write_table(rows, path, partition_by=["shard"], overwrite=overwrite)
 
+    def _at_leaves(self, docs: DataFrame) -> DataFrame:
+        points = self._at_root(docs.select(as_row(docs), *self._described))
+        for cuts in self._levels:
+            points = self._descended(points, cuts)
+        return points
+
     def _at_root(self, points: DataFrame) -> DataFrame:
         """A point's node is named by its first `shard`, and covers a `span` of them."""
         return lookup_join(points, self._copies, ["digest"], "left").withColumns(

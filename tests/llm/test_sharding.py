@@ -112,3 +112,16 @@ def test_the_query_places_every_document_without_python(spark, sample_dir, capsy
     assert_same_rows([(*row[:4], row.grown_shard) for row in found], expected)
     result.explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_later_documents_go_to_the_shard_whose_limits_hold_them(spark):
+    rows = [(n, f"text {n:03d}", None, 1_900 + n, None) for n in range(100)]
+    tree = ShardTree(small_frame(spark, rows, SCHEMA), ["year", "lang"], n_shards=4)
+    expected = [(n, 25, 25 * 9, (1_900 + 25 * n, None), (1_924 + 25 * n, None)) for n in range(4)]
+    assert sorted(tree.catalog().collect()) == expected
+
+    later = [(-1, None, None, None, None), (-2, "", "xx", 1_960, 0.5), *[(-3, prose(20_000), "en", 3_000, None)] * 2]
+    routed = tree.route(with_clashing_columns(small_frame(spark, rows + later, SCHEMA)))
+    expected = [*((n, n // 25) for n in range(100)), (-1, 0), (-2, 2), (-3, 3), (-3, 3)]
+    assert_same_rows(routed.select("doc_id", "shard"), expected)
+    assert tree.route(small_frame(spark, [], SCHEMA)).isEmpty()
