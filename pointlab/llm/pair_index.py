@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointlab.llm.arrays import changes
 from pointlab.llm.bitmaps import MEMBER_BITS, Bitmaps
 from pointlab.llm.tasks import as_row, chunks, row_with
 from pointlab.operators.joins import lookup_join
+from pointlab.sources.files import output_folder
 from pointlab.workspace import written
 
 SCORES = ("n_links", "n_best", "count_sum", "doc_count_sum")
@@ -29,7 +30,7 @@ _FRAGMENT = "bitmap BINARY, block BIGINT, b_id INT, a_id INT"
 
 
 class PairIndex(NamedTuple):
-    """Two tables that can be saved as Parquet.
+    """Two tables, which `save` keeps as Parquet.
 
     `documents` has each indexed `row` under its `number`. `postings` has the `bitmap` of each `a_id`,
     `b_id` and `block`, with the `n_docs` and `n_links` that it stands for.
@@ -51,6 +52,32 @@ class PairIndex(NamedTuple):
         postings = together.mapInArrow(_merge, f"{_FRAGMENT}, n_docs BIGINT, n_links BIGINT")
         return cls(documents, written(postings, "pair-postings"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PairIndex":
+        """The index that `save` left in a folder."""
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls._fields))
+
+    def save(self, path: str, *, overwrite: bool = False) -> "PairIndex":
+        """Store the index for later sessions, which then need neither the texts nor the tokenizers."""
+        spark = self.documents.sparkSession
+        with output_folder(spark, path, overwrite=overwrite) as target:
+            for name, table in self._asdict().items():
+                table.write.parquet(f"{target}/{name}")
+        return self.load(spark, path)
+
+    def documents_linking(self, pairs: DataFrame) -> DataFrame:
+        """The indexed rows that link any `a_id` and `b_id` of a table, found in the bitmaps of those pairs alone.
+
+        A row comes once, with the number `n_pairs` of those pairs that it links and the number
+        `n_matches` of such links, which replace columns of those names. A pair that is given twice
+        counts once, and one that is unknown or holds a null matches nothing.
+        """
+        found = lookup_join(self.postings, pairs.select("a_id", "b_id").distinct(), ["a_id", "b_id"], "semi")
+        shares = found.select("bitmap", "block").mapInArrow(_members, "number BIGINT, n_pairs BIGINT, n_matches BIGINT")
+        sums = {name: F.sum(name).alias(name) for name in shares.columns[1:]}
+        matched = self.documents.join(shares.groupBy("number").agg(*sums.values()).hint("merge"), "number")
+        return row_with(matched, {name: F.col(name) for name in sums})
+
     def pair_counts(self) -> DataFrame:
         """The `n_docs` and `n_links` of every linked pair. It `is_best` if no A id has more links to its B id.
 
@@ -114,6 +141,16 @@ def _credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([block << MEMBER_BITS | linked, *(each[linked] for each in sums)], ["number", *SCORES])
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each member of a chunk's bitmaps: in how many of them it is, and the sum of its counts."""
+    for block, postings in _by_block(batches, lambda chunk: chunk["block"].to_numpy()):
+        pairs, members, n_links = Bitmaps.from_arrow(postings["bitmap"]).postings()
+        held = np.unique(pairs << MEMBER_BITS | members) % (1 << MEMBER_BITS)
+        linked, n_pairs = np.unique(held, return_counts=True)
+        n_matches = np.bincount(members, n_links).astype(np.int64)[linked]
+        yield pa.record_batch({"number": block << MEMBER_BITS | linked, "n_pairs": n_pairs, "n_matches": n_matches})
+
+
 def _by_block(
     batches: Iterator[pa.RecordBatch], blocks_of: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[tuple[int, pa.RecordBatch]]:

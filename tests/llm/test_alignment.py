@@ -20,6 +20,7 @@ from pointlab.llm.pair_index import SCORES, PairIndex
 from pointlab.llm.queries import PIECE_FILE, TOKENIZER_FILE, tokenizer_alignment
 from pointlab.llm.tasks import read_tokenizer_file
 from pointlab.operators.joins import BROADCAST_LIMIT_SETTING
+from pointlab.workspace import small_frame
 from tests.compare import assert_same_rows, fetch
 from tests.llm.corpus import ODD_TEXTS, TRICKY_TEXTS, documents, in_order, prose
 
@@ -129,6 +130,20 @@ def test_odd_repeated_and_very_long_rows(spark, configure, broadcast_limit):
     assert set(in_order(scored, "number")) == {"mine"} and scored.columns.count("n_links") == 1
 
 
+def test_a_saved_index_finds_the_documents_that_link_some_pairs(spark, tmp_path):
+    texts = [*ODD_TEXTS, "the the the", "the the the", prose(20_000), *(prose(30, n) for n in range(20))]
+    links = [{(a_id, b_id): n for a_id, b_id, n in plain_alignment(text)[-1]} for text in texts]
+    wanted = sorted(set().union(*links))[::3]
+    PairIndex.build(align_tokens(documents(spark, texts), TOKENIZER_FILE, PIECE_FILE)).save(str(tmp_path / "index"))
+    index = PairIndex.load(spark, str(tmp_path / "index"))
+
+    pairs = small_frame(spark, [*wanted, wanted[0], (None, 1), (-1, -1)], "a_id INT, b_id INT")
+    matches = ([own[pair] for pair in wanted if pair in own] for own in links)
+    expected = [(doc_id, len(counts), sum(counts)) for doc_id, counts in enumerate(matches) if counts]
+    assert_same_rows(index.documents_linking(pairs).select("doc_id", "n_pairs", "n_matches"), expected)
+    assert index.documents_linking(pairs.limit(0)).isEmpty()
+
+
 def test_pairs_that_tie_are_both_best(spark):
     # The second vocabulary ends both numbers with the same digit, where the first has a token for each.
     index = PairIndex.build(align_tokens(documents(spark, ["10", "20"]), TOKENIZER_FILE, PIECE_FILE))
