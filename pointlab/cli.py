@@ -11,12 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointlab.clustering.minibatch import METRICS, SEED_MOMENTS, FitSettings
 from pointlab.functions.grid import Extent
-from pointlab.plans import clustering, device_etl, histories, maps, pan_zoom, point_files, text, typed_tables
+from pointlab.plans import (
+    clustering,
+    device_etl,
+    histories,
+    maps,
+    pan_zoom,
+    point_files,
+    store_searches,
+    text,
+    typed_tables,
+)
 from pointlab.session import build_session
 from pointlab.sources.files import write_table
 from pointlab.sources.history_archive import LAYOUTS
 from pointlab.streaming.archiving import archive_arriving_histories
 from pointlab.streaming.cleaning import clean_arriving_logs
+from pointlab.streaming.storing import store_arriving_logs
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "clean-logs": device_etl.clean_device_logs,
@@ -50,6 +61,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "extract-store": pan_zoom.extract_stored_window,
     "count-store": pan_zoom.count_stored_viewports,
     "search-store": pan_zoom.search_point_store,
+    "catchments": store_searches.count_around_places,
+    "nearest-stored": store_searches.find_nearest_to_places,
+    "stream-store": store_arriving_logs,
     "draw-map": maps.draw_map,
     "validate-points": point_files.validate_point_files,
     "load-catalog": point_files.load_point_catalog,

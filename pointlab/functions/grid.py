@@ -68,6 +68,22 @@ def windows_around(centre: Position, radius_km: float) -> list[Extent]:
     return [Extent(west, east, south, north) for west, east in spans if west <= east]
 
 
+def each_window_around(centre: Position, radius_km: Column) -> Column:
+    """A generator that repeats a row for each of the `windows_around` its own circle, as the columns of an `Extent`."""
+    reach = F.degrees(radius_km / EARTH_RADIUS_KM) + CIRCLE_MARGIN
+    south, north = F.greatest(centre.latitude - reach, F.lit(-90.0)), F.least(centre.latitude + reach, F.lit(90.0))
+    half = F.degrees(F.asin(F.least(F.sin(F.radians(reach)) / F.cos(F.radians(centre.latitude)), F.lit(1.0))))
+
+    def window(west: Column, east: Column) -> Column:
+        limits = F.greatest(west, F.lit(-180.0)), F.least(east, F.lit(180.0)), south, north
+        return F.struct(*(limit.alias(name) for limit, name in zip(limits, Extent._fields)))
+
+    middles = (centre.longitude + turn for turn in (-360, 0, 360))
+    turned = F.array(*(window(middle - half, middle + half) for middle in middles))
+    around_pole = F.when(F.abs(centre.latitude) + reach >= 90, F.array(window(F.lit(-180.0), F.lit(180.0))))
+    return F.inline(around_pole.otherwise(F.filter(turned, lambda each: each.min_lon <= each.max_lon)))
+
+
 def padded_bounds(extent: Extent) -> list[Column]:
     """Whole-degree plot bounds: each extreme truncated toward zero, then moved one degree outward."""
     return [

@@ -90,23 +90,30 @@ def densities_in_views(
 ) -> DataFrame:
     """An equalised grid for each of the `answerable_views`, of the points that agree with it in `layers`.
 
+    With a `weight` column, a row counts as that many points.
+    """
+    n_points = (F.col(weight) if weight else F.lit(1)).alias("n_points")
+    paired = points_in_views(points.select(*layers, "longitude", "latitude", n_points), views, layers)
+    grid = [*layers, "viewport_id"]
+    cells = paired.groupBy(*grid, *canvas_cell(Extent.of_row(), F.col("width"), F.col("height")))
+    return equalize(cells.agg(F.sum("n_points").alias("n_points")), grid)
+
+
+def points_in_views(points: DataFrame, views: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
+    """Each point beside every one of the `answerable_views` that holds it and agrees with it in `layers`.
+
     Points meet views in an equi-join on map tiles. Each view uses the smallest tiles that are as
     large as itself, so it lies on at most four, and a point looks up one tile per size in use.
-    With a `weight` column, a row counts as that many points.
     """
     tiles = views
     for tile, axis in (("tile_x", "lon"), ("tile_y", "lat")):
         tiles = tiles.withColumn(tile, F.explode(F.sequence(_tile(f"seen_min_{axis}"), _tile(f"seen_max_{axis}"))))
     keys = [*layers, "exponent", "tile_x", "tile_y"]
     exponents = F.lit([row.exponent for row in views.select("exponent").distinct().collect()]).cast("array<int>")
-    n_points = (F.col(weight) if weight else F.lit(1)).alias("n_points")
-    probes = points.select(*layers, "longitude", "latitude", n_points, F.explode(exponents).alias("exponent"))
+    probes = points.select("*", F.explode(exponents).alias("exponent"))
     probes = probes.withColumns({"tile_x": _tile("longitude"), "tile_y": _tile("latitude")})
-
-    window, grid = Extent.of_row(), [*layers, "viewport_id"]
     paired = lookup_join(probes, tiles.select(*keys, "viewport_id", *Extent._fields, "width", "height"), keys)
-    cells = paired.where(window.holds_position()).groupBy(*grid, *canvas_cell(window, F.col("width"), F.col("height")))
-    return equalize(cells.agg(F.sum("n_points").alias("n_points")), grid)
+    return paired.where(Extent.of_row().holds_position())
 
 
 def _tile(coordinate: str) -> Column:

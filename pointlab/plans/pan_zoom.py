@@ -16,11 +16,13 @@ from pointlab.operators.devices import once_each
 from pointlab.operators.viewports import answerable_views, covering_windows, densities_in_views, seen_as_one_point
 from pointlab.plans.device_etl import read_device_locations
 from pointlab.plans.maps import read_viewports
+from pointlab.plans.store_searches import points_around
 from pointlab.sources.files import list_partitions
 from pointlab.sources.point_store import POINT_SCHEMA, POINTS_PER_FILE, PointStore
 from pointlab.sources.points import read_csv_points, read_links, read_tsv_points
-from pointlab.workspace import scratch_path, temporary_tables
+from pointlab.workspace import scratch_path, small_frame, temporary_tables
 
+# Up to this many centres are a constant of the plan. More are joined with the points.
 MAX_CENTRES = 128
 
 _CENTRES = "ARRAY<STRUCT<label INT, longitude DOUBLE, latitude DOUBLE>>"
@@ -137,15 +139,19 @@ def count_stored_viewports(
 
 
 def points_near(store: PointStore, centres: Mapping[int, Position], radius_km: float) -> DataFrame:
-    """The stored points within a great-circle radius of a few centres, once per centre's `label`, with `distance_km`.
+    """The stored points within a great-circle radius of some centres, once per centre's `label`, with `distance_km`.
 
     Only the windows around the circles are read. A circle may hold a pole or cross the 180th meridian,
-    and points off the globe are near nothing. For many centres, use `operators.proximity`.
+    and points off the globe are near nothing. For a table of places, use `store_searches`.
     """
-    if len(centres) > MAX_CENTRES or not radius_km >= 0:
-        raise ValueError(f"A search needs a radius of 0 or more, and at most {MAX_CENTRES} centres.")
+    if not radius_km >= 0:
+        raise ValueError("A search needs a radius of 0 or more.")
     if not all(abs(centre.latitude) <= 90 and abs(centre.longitude) <= 180 for centre in centres.values()):
         raise ValueError("Every centre must lie on the globe.")
+    if len(centres) > MAX_CENTRES:
+        rows = [(label, at.longitude, at.latitude) for label, at in centres.items()]
+        places = small_frame(store.files.sparkSession, rows, "label INT, longitude DOUBLE, latitude DOUBLE")
+        return points_around(store, places, radius_km).select("source", *POSITION, "place.label", "distance_km")
 
     def measured(centre: Column) -> Column:
         return F.struct(centre.label.alias("label"), haversine(position(), centre).alias("distance_km"))

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointlab.clustering.moments import mean_position
 from pointlab.functions.grid import CELL, MAINLAND, degree_cell
 from pointlab.operators import approximate, bounds, density, devices, regions
 from pointlab.operators.density import DEFAULT_SIZE, DEVICE_MAP_SIZE
 from pointlab.operators.images import paint_tiles
 from pointlab.operators.sampling import thin_points
 from pointlab.operators.spreading import spread
-from pointlab.plans import maps, pan_zoom
+from pointlab.plans import maps, pan_zoom, store_searches
 from pointlab.plans.daily_loads import update_daily_density
 from pointlab.plans.device_etl import clean_device_logs
 from pointlab.queries.devices import fixes_by_manufacturer
@@ -67,6 +68,16 @@ def point_store_near_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return pan_zoom.points_near(PointStore(spark, _point_store(spark, data_dir)), centres, 500)
 
 
+def point_store_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points of each raw source lie within 50 km of every stored cluster centre, and how near they are."""
+    return store_searches.catchments(PointStore(spark, _point_store(spark, data_dir)), _centres(spark, data_dir), 50)
+
+
+def point_store_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stored positions nearest to every stored cluster centre within 250 km, by a widening search."""
+    return store_searches.nearest_positions(PointStore(spark, _point_store(spark, data_dir)), _centres(spark, data_dir))
+
+
 def point_store_weekly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pan and zoom request over the device fixes, answered from a point store that grew week by week."""
     store = pan_zoom.store_weekly_fixes(device_fixes(spark, data_dir), scratch_path(spark, "point-store"))
@@ -201,6 +212,10 @@ def approx_density_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.density_preview(device_fixes(spark, data_dir))
 
 
+def _centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "cluster_models").select("model_name", "label", *mean_position())
+
+
 def _point_store(spark: SparkSession, data_dir: str) -> str:
     """Build a store of all four kinds of raw files, and return its path."""
     tables = {"csv": "point_csv_lines", "tsv": "point_tsv_lines", "link": "link_lines", "device": "device_log_lines"}

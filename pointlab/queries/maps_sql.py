@@ -121,6 +121,22 @@ POINT_STORE_NEAR_CENTRES = " UNION ALL ".join(
         FROM {points}, {centres("world")} WHERE CASE WHEN {ON_GLOBE} THEN distance_km <= 500 END"""
     for name, points in _RAW_SOURCES.items()
 )
+_STORED_POINTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS source, longitude, latitude FROM {points}" for name, points in _RAW_SOURCES.items()
+)
+_FROM_ALL_CENTRES = f"""(
+    SELECT *, CASE WHEN {ON_GLOBE} AND abs(mean_lat) <= 90 AND abs(mean_lon) <= 180 THEN {KM_TO_CENTRE} END AS km
+    FROM ({_STORED_POINTS}),
+         (SELECT model_name, label, sum_lon / n AS mean_lon, sum_lat / n AS mean_lat FROM cluster_models))"""
+POINT_STORE_CATCHMENTS = f"""
+    SELECT model_name, label, source, count(*) AS n_points, min(km) AS nearest_km, avg(km) AS mean_km
+    FROM {_FROM_ALL_CENTRES} WHERE km <= 50 GROUP BY ALL"""
+POINT_STORE_NEAREST = f"""
+    SELECT model_name, label, (row_number() OVER nearest_first)::INT AS rank, longitude, latitude, distance_km, n_points
+    FROM (SELECT model_name, label, longitude, latitude, min(km) AS distance_km, count(*) AS n_points
+          FROM {_FROM_ALL_CENTRES} WHERE km <= 250 GROUP BY ALL)
+    WINDOW nearest_first AS (PARTITION BY model_name, label ORDER BY round(distance_km, 6), longitude, latitude)
+    QUALIFY rank <= 5"""
 POINT_STORE_WEEKLY_LOADS = _in_viewports(DISTINCT_FIXES)
 POINT_STORE_WINDOW = " UNION ALL ".join(
     f"SELECT '{name}' AS source, longitude, latitude FROM {points} WHERE {ON_MAINLAND}"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointlab.plans.pan_zoom import answer_viewports
 from pointlab.queries.scoring import stored_model
 from pointlab.sources.tables import SCHEMAS, read_table, table_path
 from pointlab.streaming.archiving import HistoryArchiving
@@ -9,6 +10,7 @@ from pointlab.streaming.cleaning import LogCleaning, ReportDeduplication
 from pointlab.streaming.counts import HourlyClusterCounts, LiveDensityGrid, WordCounts
 from pointlab.streaming.feeds import StreamJob, history_feed, replay_in_arrival_order, table_feed
 from pointlab.streaming.sessions import DeviceSessions
+from pointlab.streaming.storing import LivePointStore
 from pointlab.streaming.training import DailyTraining
 from pointlab.workspace import scratch_path
 
@@ -58,6 +60,13 @@ def stream_history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(history_feed(spark, table_path(data_dir, "cluster_histories")))
 
 
+def stream_point_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pan and zoom request, answered from a point store that took the device logs as they arrived."""
+    job = LivePointStore(spark, scratch_path(spark, "live-points"))
+    job.catch_up(_feed(spark, data_dir, "device_log_lines"))
+    return answer_viewports(job.store(), read_table(spark, data_dir, "viewports")).drop("source")
+
+
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_feed(spark, table_path(data_dir, name), SCHEMAS[name])
 

@@ -4,7 +4,7 @@ from pointlab.queries.common_sql import FIXES, TRACKED_FIXES, labelled
 from pointlab.queries.devices_sql import LOCATIONS_BY_LINE
 from pointlab.queries.files_sql import WORD_COUNT
 from pointlab.queries.histories_sql import CLUSTER_HISTORY_LOAD
-from pointlab.queries.maps_sql import mainland_grid
+from pointlab.queries.maps_sql import DEVICE_VIEWPORT_DENSITY, mainland_grid
 
 
 def _timely(source: str, hours: int) -> str:
@@ -32,3 +32,4 @@ STREAM_DEVICE_SESSIONS = f"""
     FROM numbered GROUP BY device_id, part"""
 
 STREAM_HISTORY_ARCHIVE = CLUSTER_HISTORY_LOAD
+STREAM_POINT_STORE = DEVICE_VIEWPORT_DENSITY

@@ -60,6 +60,13 @@ class PointStore:
         self.files = index.read()
         self.sources = spark.read.schema(SOURCE_SCHEMA).parquet(f"{path}/sources/{self.deliveries[-1].segment}")
 
+    @classmethod
+    def started(cls, spark: SparkSession, path: str) -> "PointStore":
+        """The store in a folder, which is begun without any points if no delivery has been completed there."""
+        if _index_table(spark, path).loads:
+            return cls(spark, path)
+        return cls.extend(small_frame(spark, [], POINT_SCHEMA), path, "start")
+
     @classmethod
     def build(cls, points: DataFrame, path: str, *, overwrite: bool = False, **sizes: int) -> "PointStore":
         """Start a store with the `sizes` of `extend`. An existing one is an error, or is replaced."""

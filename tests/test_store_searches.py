@@ -1,12 +1,16 @@
 """Counts from a point store's index, and searches by radius, give what a full scan gives."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointlab.functions.geo import Position, haversine, on_globe, position
 from pointlab.functions.grid import MAINLAND, Extent, is_undivided, windows_around
 from pointlab.operators import viewports
+from pointlab.operators.joins import BROADCAST_LIMIT_SETTING
 from pointlab.operators.viewports import answerable_views, covering_windows, seen_as_one_point, viewport_densities
+from pointlab.plans import pan_zoom
 from pointlab.plans.pan_zoom import answer_viewports, count_stored_viewports, points_near, search_point_store
+from pointlab.plans.store_searches import catchments, find_nearest_to_places, nearest_positions
 from pointlab.sources import point_store
 from pointlab.sources.point_store import PointStore
 from pointlab.sources.tables import SCHEMAS
@@ -14,6 +18,7 @@ from pointlab.workspace import small_frame
 from tests.compare import assert_same_rows
 from tests.test_point_store import rows_scanned
 
+PLACES = "name STRING, longitude DOUBLE, latitude DOUBLE"
 N_LATTICE = 361 * 183
 N_FALLBACK = N_LATTICE // 2
 WIDE = Extent(-170.0, 180.0, -90.0, 91.0)
@@ -76,8 +81,12 @@ def test_a_window_is_counted_with_its_edges(spark, store_path):
     assert count_stored_viewports(spark, store_path, window=WIDE).collect() == [("gps", 0, 351 * 182 + N_FALLBACK)]
 
 
+@pytest.mark.parametrize("max_centres", [1, pan_zoom.MAX_CENTRES])
 @pytest.mark.parametrize("radius_km", [0, 700, 4_000])
-def test_a_search_finds_all_points_near_the_poles_and_across_the_180th_meridian(points, store, radius_km):
+def test_a_search_finds_all_points_near_the_poles_and_across_the_180th_meridian(
+    points, store, monkeypatch, radius_km, max_centres
+):
+    monkeypatch.setattr(pan_zoom, "MAX_CENTRES", max_centres)
     places = [(179.5, 10.0), (-180.0, -60.0), (20.0, 88.0), (0.0, -90.0), (-85.0, 50.0), (100.0, 83.7)]
     centres = {label: Position(*place) for label, place in enumerate(places)}
     distances = (haversine(position(), centre) for centre in centres.values())
@@ -100,3 +109,41 @@ def test_a_circle_around_half_the_globe_reads_all_of_it():
 def test_an_impossible_search_is_refused(spark, store_path, latitude, radius_km):
     with pytest.raises(ValueError):
         search_point_store(spark, store_path, latitude, 0, radius_km=radius_km)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 2**25])
+def test_each_place_has_its_own_radius_and_odd_places_hold_nothing(spark, store, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    nan, inf = float("nan"), float("inf")
+    sound = [("seam", 180.0, 0.0, 120.0), *[(None, -85.5, 35.5, 1.0)] * 2, ("all", 0.0, 0.0, inf)]
+    odd = [("odd", *circle) for circle in [(None, 0.0, 9.0), (0.0, 91.0, 500.0), (0.0, 0.0, nan), (0.0, 0.0, -1.0)]]
+    found = catchments(store, small_frame(spark, sound + odd, f"{PLACES}, reach DOUBLE"), F.col("reach"))
+    expected = [("seam", 8, 0.0), (None, N_FALLBACK, 0.0), ("all", 361 * 181 + N_FALLBACK, 0.0)]
+    assert_same_rows(found.select("name", "n_points", "nearest_km"), expected)
+
+
+def test_a_widening_search_finds_the_nearest_positions_of_a_full_scan(spark, points, store):
+    rows = [(None, -85.5, 35.5), ("pole", 7.0, 90.0), ("seam", -180.0, 0.5), ("tie", 0.5, 0.5), ("north", -0.0, 80.0)]
+    distances = (haversine(position(), Position(*row[1:])) for row in rows)
+    measured = points.where(on_globe()).groupBy("longitude", "latitude").count().select("*", *distances).collect()
+    expected = []
+    for column, (name, *_) in enumerate(rows, 3):
+        near = sorted((round(each[column], 6), *each[:2], each[column], each[2]) for each in measured)[:5]
+        expected += [(name, rank, *each[1:]) for rank, each in enumerate(near, 1) if each[3] <= 130]
+    places = small_frame(spark, [*rows, rows[0], ("nowhere", None, None)], PLACES)
+    assert_same_rows(nearest_positions(store, places, k=5, max_km=130.0, first_km=20.0), expected)
+
+
+def test_a_search_stops_widening_once_every_place_is_served(spark, store_path, tmp_path, monkeypatch):
+    reads, within = [], PointStore.within
+    monkeypatch.setattr(PointStore, "within", lambda *arguments: reads.append(within(*arguments)) or reads[-1])
+    small_frame(spark, [("field", 10.01, 50.0)], PLACES).write.parquet(str(tmp_path / "places"))
+    found = find_nearest_to_places(spark, store_path, str(tmp_path / "places"), k=1, max_km=float("inf"))
+    assert found.select("name", "longitude", "latitude").collect() == [("field", 10.0, 50.0)]
+    assert len(reads) == 1 and rows_scanned(reads[0]) < N_LATTICE // 100
+
+
+@pytest.mark.parametrize("settings", [{"k": 0}, {"max_km": float("nan")}, {"first_km": 0}])
+def test_an_impossible_search_for_the_nearest_is_refused(spark, store, settings):
+    with pytest.raises(ValueError):
+        nearest_positions(store, small_frame(spark, [], PLACES), **settings)
