@@ -7,19 +7,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlab.llm.arrays import offsets_of
-from pointlab.llm.tasks import PerWorker, read_tokenizer_file, whole_text, with_results
+from pointlab.llm.tasks import PerWorker, bytes_of, read_tokenizer_file, slices_of, whole_text, with_results
 
 # The split pattern of GPT-2 style vocabularies. Each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # No match of that pattern spans one of these places or looks across it: where white space begins,
 # and where punctuation follows a letter or digit.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[.,;:!?、。，]")
+# The first bytes of all white space beyond ASCII, in UTF-8.
+MAY_START_WHITE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 SEGMENT_CHARS = 1 << 15
 PACKED_ID = np.dtype("<u4")
 SHORT_ID = np.dtype("<u2")
@@ -34,15 +37,18 @@ def encode(
     read. A null or empty text has no ids. A long text is encoded in segments that end at safe
     boundaries, so its ids are those of the whole. Repeated rows stay, and no rows give no rows.
     """
-    if first_free_id(rank_file) > np.iinfo(id_type).max:
-        raise ValueError(f"{rank_file} has too many tokens for ids of type {id_type}.")
-    ranks = read_tokenizer_file(rank_file)
-    splitting = PerWorker(docs.sparkSession, _encoding, ranks, SPLIT_PATTERN)
-    unsplit = PerWorker(docs.sparkSession, _encoding, ranks, r"(?s).+")
+    splitting, unsplit = _encodings(docs.sparkSession, rank_file, id_type)
     schema = "token_ids BINARY" if packed else "token_ids ARRAY<INT>"
     return with_results(docs, whole_text(text), schema, partial(_encode, splitting, unsplit, packed, id_type))
 
 
+def encode_by_words(docs: DataFrame, rank_file: str, *, text: str = "text", id_type: np.dtype = PACKED_ID) -> DataFrame:
+    """The result of `encode` with `packed`, but each distinct word of a chunk of texts is encoded only once."""
+    encodings = _encodings(docs.sparkSession, rank_file, id_type)
+    sizes = PerWorker(docs.sparkSession, _token_sizes, read_tokenizer_file(rank_file))
+    return with_results(docs, whole_text(text), "token_ids BINARY", partial(_encode_words, *encodings, sizes, id_type))
+
+
 def decode(
     rows: DataFrame, rank_file: str, *, token_ids: str = "token_ids", id_type: np.dtype = PACKED_ID
 ) -> DataFrame:
@@ -69,10 +75,27 @@ def segments(text: str, length: int = SEGMENT_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def _encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
+def _encodings(spark: SparkSession, rank_file: str, id_type: np.dtype) -> list[PerWorker]:
+    """An encoding that splits its text by the pattern, and one that takes it for a single match."""
+    if first_free_id(rank_file) > np.iinfo(id_type).max:
+        raise ValueError(f"{rank_file} has too many tokens for ids of type {id_type}.")
+    ranks = read_tokenizer_file(rank_file)
+    return [PerWorker(spark, _encoding, ranks, pattern) for pattern in (SPLIT_PATTERN, r"(?s).+")]
+
+
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
     fields = rank_file.split()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2], strict=True)}
-    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2], strict=True)}
+
+
+def _encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=_ranks(rank_file), special_tokens={})
+
+
+def _token_sizes(rank_file: bytes) -> np.ndarray:
+    """The number of bytes that each id stands for."""
+    ranks = _ranks(rank_file)
+    return np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int32)
 
 
 def _encode(
@@ -94,6 +117,37 @@ def _encode(
     return [pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))]
 
 
+def _encode_words(
+    splitting: PerWorker, unsplit: PerWorker, sizes: PerWorker, id_type: np.dtype, texts: pa.Array
+) -> list[pa.Array]:
+    """Words keep their ids in any order, so the distinct ones are strung together and encoded as shorter texts."""
+    data, offsets = bytes_of(texts)
+    is_cut = _starts_word(data, offsets)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = slices_of(data, cuts).dictionary_encode()
+
+    spelled, edges = bytes_of(words.dictionary)
+    # The opening of a text need not start a word, so it has to open one of these texts too.
+    openings = edges[~_starts_word(spelled, edges)[edges]]
+    strung = slices_of(spelled, np.append(0, openings)).cast(pa.large_string())
+    ids = _encode(splitting, unsplit, False, id_type, strung)[0].values.to_numpy()
+    firsts = np.searchsorted(offsets_of(sizes.get()[ids]), edges)
+    packed = slices_of(ids.astype(id_type).view(np.uint8), firsts * id_type.itemsize).cast(pa.binary())
+    return [pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), packed.take(words.indices)), b"")]
+
+
+def _starts_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte and the end: whether it is a space that starts a match of the pattern, whatever precedes it."""
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    after = data[spaces + 1]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[spaces[(after > ord(" ")) & ~np.isin(after, MAY_START_WHITE_SPACE)]] = True
+    # Nothing follows the last byte of a text, although the next text lies there.
+    starts[offsets - 1] = False
+    return starts
+
+
 def _decode(encoding: PerWorker, id_type: np.dtype, sequences: pa.Array) -> list[pa.Array]:
     def raw_bytes(ids: bytes | list | None) -> bytes | None:
         if isinstance(ids, bytes) and len(ids) % id_type.itemsize == 0:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pointlab.functions.planning import json_literal
 from pointlab.llm.arrays import offsets_of
-from pointlab.llm.bpe import SHORT_ID, encode, first_free_id
+from pointlab.llm.bpe import SHORT_ID, encode_by_words, first_free_id
 from pointlab.operators.ordering import with_position
 from pointlab.workspace import written
 
@@ -26,7 +26,7 @@ def pack_documents(
 
     The vocabulary's `first_free_id` ends each document, so a null or empty text is a sequence of that one token.
     """
-    encoded = encode(docs.select(id_column, text), rank_file, text=text, packed=True, id_type=id_type)
+    encoded = encode_by_words(docs.select(id_column, text), rank_file, text=text, id_type=id_type)
     end = F.lit(np.array(first_free_id(rank_file), id_type).tobytes())
     ended = encoded.withColumn("token_ids", F.concat("token_ids", end))
     sized = ended.withColumn("n_tokens", F.length("token_ids") / id_type.itemsize)

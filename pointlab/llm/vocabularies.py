@@ -13,6 +13,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from pointlab.llm.arrays import offsets_of
+from pointlab.llm.bpe import MAY_START_WHITE_SPACE
 from pointlab.llm.pretokens import ALPHABET, Splitter
 from pointlab.llm.tasks import bytes_of, slices_of
 
@@ -20,8 +21,6 @@ CACHE_ENTRIES = 1 << 18
 MAX_CACHED_BYTES = 32
 # How SentencePiece spells a space.
 SPACE_MARK = "▁"
-# The first bytes of all white space beyond ASCII, in UTF-8.
-_MAY_START_WHITE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -35,7 +34,7 @@ def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
     before, after = data[spaces - 1], data[spaces + 1]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(before != ord(" ")) & (after > ord(" ")) & ~np.isin(after, _MAY_START_WHITE_SPACE)]] = True
+    is_cut[spaces[(before != ord(" ")) & (after > ord(" ")) & ~np.isin(after, MAY_START_WHITE_SPACE)]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return slices_of(data, cuts), np.searchsorted(cuts, offsets)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import struct
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
 from pointlab.llm import queries, token_counts
-from pointlab.llm.bpe import SPLIT_PATTERN, decode, encode, segments
+from pointlab.llm.bpe import PACKED_ID, SHORT_ID, SPLIT_PATTERN, decode, encode, encode_by_words, segments
 from pointlab.llm.pretokens import LengthTable, Splitter
 from pointlab.llm.queries import RANK_FILE, TOKENIZER_FILE
 from pointlab.llm.tasks import read_tokenizer_file
@@ -62,6 +63,29 @@ def test_ids_and_round_trip_of_odd_and_long_texts(spark, encoding):
     assert {row.Score for row in rows} == {"mine"}
 
 
+@pytest.mark.parametrize("id_type", [SHORT_ID, PACKED_ID])
+def test_encoding_each_word_once_gives_the_ids_of_whole_texts(spark, encoding, id_type):
+    rng, parts = random.Random(0), [*"     \n\r\t\xa0\u2003\u3000\x85\x1c\x7f«—あab1.'s", "'ll", " the"]
+    jumbled = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    texts = [*ODD_TEXTS, " ", "the", *jumbled, *LONG_TEXTS]
+    found = in_order(encode_by_words(documents(spark, texts), RANK_FILE, id_type=id_type), "token_ids")
+    assert found == [np.array(encoding.encode_ordinary(text or ""), id_type).tobytes() for text in texts]
+
+
+def test_blanks_that_end_a_text_stay_apart_from_the_next_text(spark, tmp_path):
+    # A made-up vocabulary of all bytes and one token for two blanks.
+    tokens = [*(bytes([byte]) for byte in range(256)), b"  "]
+    (tmp_path / "ranks").write_bytes(b"\n".join(b"%b %d" % (base64.b64encode(t), n) for n, t in enumerate(tokens)))
+    docs = small_frame(spark, enumerate(["a  ", "b ", " ", "c"]), "doc_id BIGINT, text STRING").coalesce(1)
+    found = in_order(encode_by_words(docs, str(tmp_path / "ranks")), "token_ids")
+    assert [np.frombuffer(ids, PACKED_ID).tolist() for ids in found] == [[97, 256], [98, 32], [32], [99]]
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_encoding_by_words_needs_no_words(spark, texts):
+    assert in_order(encode_by_words(documents(spark, texts), RANK_FILE), "token_ids") == [b""] * len(texts)
+
+
 def test_millions_of_blanks_and_broken_utf8_make_the_round_trip(spark):
     # The second text is corrupted on purpose: its middle byte is not UTF-8.
     texts = spark.sql("SELECT explode(array(repeat(' ', 2000000) || 'x', string(X'61FF62'))) AS text")
